@@ -4,6 +4,8 @@ Nobody records intent, but it leaves traces. A theme is one marked trait that ru
 a set's cards and sets it apart from the other releases of its time. Drift lacks one of the three.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ OUTLIER_SCORE = 5.0
 
 # What it takes to be a theme: cards to judge by, and three z-scores.
 MIN_CARDS = 10
-MARKED_Z, BROAD_Z, APART_FROM_ERA_Z = 2.5, 3.0, 2.0
+MARKED_Z = 2.5
+APART_FROM_ERA_Z = 2.0
+# A set is judged by the most extreme of its metrics, in either direction, so the bar for breadth
+# is the one that only one in a thousand sets of randomly drawn cards would clear on any of them.
+BROAD_Z = NormalDist().inv_cdf(1 - 0.001 / (2 * len(METRICS)))
 
 # One card can pull a mean. For those metrics, breadth is the share of cards above the usual mean.
 _CARD_VALUES = {"avg_mana_value": "mana_value", "avg_complexity_score": "design_complexity_score"}

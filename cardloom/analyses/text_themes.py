@@ -105,12 +105,13 @@ def _phrases(clauses: DataFrame, needed: int) -> DataFrame:
 
 
 def _bonds(words: DataFrame, needed: int) -> DataFrame:
-    """The frequent pairs of adjacent words that belong together."""
+    """The frequent pairs of adjacent words that belong together. A proper name ends a phrase."""
     frequent = F.col("uses") >= needed
     singles = words.groupBy("word").agg(F.sum("uses").alias("uses")).where(frequent)
     pairs = words.groupBy("before", "word").agg(F.sum("uses").alias("uses")).where(frequent)
     return (
-        pairs.join(singles.toDF("before", "before_uses"), "before")
+        pairs.where("before <> '@'")
+        .join(singles.toDF("before", "before_uses"), "before")
         .join(singles.toDF("word", "word_uses"), "word")
         .where(F.col("uses") >= BOND_SHARE * F.least("before_uses", "word_uses"))
         .selectExpr("before", "word", "true AS is_bond")

@@ -9,7 +9,7 @@ from cardloom.model.catalog import SourceCatalog
 from cardloom.model.scope import card_verdict
 from cardloom.model.staging import front
 from cardloom.plans.extract import delivered_cards
-from cardloom.plans.queries import dataset_documents
+from cardloom.plans.fresh_lakes import dataset_documents
 from cardloom.sources.scratch import new_folder
 from cardloom.sources.sinks import save_table
 from cardloom.sources.store import TableStore

@@ -69,7 +69,7 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
         query, path = queries[name], lake.path("exports", name)
         try:
             result = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
-            row_count = write_csv(result, path)
+            row_count = _export_result(result, path)
         except (PySparkException, Py4JJavaError) as error:
             return {"query_name": name, "success": False, "error": str(error)}
         return {
@@ -84,3 +84,14 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
     now = datetime.now(UTC).isoformat(timespec="seconds")
     lake.write_report("exports", {"total_queries": len(log), "timestamp": now, "results": log})
     return report_frame(lake.spark, log, _LOG)
+
+
+def _export_result(result: DataFrame, path: str) -> int:
+    """Compute all of the result before writing, so that a query which fails touches no file."""
+    # A plan of its own, so that equal queries running side by side do not share one cache entry.
+    held = result.withColumn("_export", F.lit(path)).persist()
+    try:
+        held.write.format("noop").mode("append").save()
+        return write_csv(held.drop("_export"), path)
+    finally:
+        held.unpersist()

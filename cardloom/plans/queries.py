@@ -11,40 +11,20 @@ from cardloom.model.queries import core_card_faces
 from cardloom.model.specs import CORE_FACES, key_order
 from cardloom.model.staging import front
 from cardloom.plans.export import STANDARD_ANALYSES, SavedQuery, export_queries
-from cardloom.plans.extract import extract, landed_documents
+from cardloom.plans.extract import extract
+from cardloom.plans.fresh_lakes import dataset_documents, filtered_lake, warehouse_lake
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import rebuild
 from cardloom.plans.refresh import refresh
 from cardloom.plans.scope_filter import filter_scope
 from cardloom.plans.staging import build_staging
-from cardloom.plans.warehouse import build_warehouse, load_warehouse
+from cardloom.plans.warehouse import build_warehouse
 from cardloom.sources.archives import card_entries, parse_card_entries, set_records
 from cardloom.sources.sinks import read_csv, write_preview
 from cardloom.sources.tables import read_table
 
 
-def filtered_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake that holds the filtered layer of the source tables."""
-    lake, catalog = Lake.fresh(spark), SourceCatalog.read(spark, data_dir)
-    filter_scope(lake, catalog.raw_cards, catalog.raw_sets)
-    return lake
-
-
-def warehouse_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake that holds the warehouse of the source tables."""
-    lake = Lake.fresh(spark)
-    load_warehouse(lake, SourceCatalog.read(spark, data_dir))
-    return lake
-
-
-def dataset_documents(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Land one dataset's archives in a fresh lake, which also reports the unreadable ones."""
-    lake = Lake.fresh(spark)
-    extract(lake, read_table(spark, data_dir, "source_archives").where(F.col("dataset") == dataset))
-    return landed_documents(lake)
-
-
 def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify, unpack and land every archive; one row per archive with its outcome."""
     return extract(Lake.fresh(spark), read_table(spark, data_dir, "source_archives"))

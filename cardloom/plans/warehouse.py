@@ -28,7 +28,7 @@ class SchemaGateError(ValueError):
 
 
 def build_warehouse(lake: Lake) -> DataFrame:
-    """Replace the warehouse layer from the saved staging tables; return ``warehouse_summary``."""
+    """Replace the warehouse layer from the saved staging tables; return the size of each table."""
     staging = lake.tables("staging")
     try:
         staging.require(STAGING)

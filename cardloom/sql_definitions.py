@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the queries return, written apart from their Spark code.
 
 Each package keeps one ``sql/<name>.sql`` file per result. A file names the results that it builds
-on in a ``-- uses:`` line. The tests compare every query with its definition.
+on in a ``-- uses:`` line. ``{{name}}`` stands for a whole other definition, which then reads any
+source table that the file has redefined. The tests compare every query with its definition.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -31,4 +33,5 @@ def _with_inputs(name: str) -> list[str]:
 def standalone_sql(name: str) -> str:
     """One statement for the result that reads nothing but the source tables."""
     steps = (f"{step} AS MATERIALIZED (\n{_definitions()[step]})" for step in _with_inputs(name))
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return _EMBEDDED.sub(lambda match: standalone_sql(match[1]), statement)
