@@ -57,8 +57,7 @@ def _mono_counts_by_era(catalog: Catalog) -> DataFrame:
 def mechanic_frequency_by_color(catalog: Catalog, top: int = 20) -> DataFrame:
     """The most used mechanics, with the percentage of each color's cards that have them."""
     counts = (
-        catalog.designs.where("is_mono")
-        .withColumn("mechanic", F.explode(with_overall(F.col("keywords"))))
+        catalog.designs.withColumn("mechanic", F.explode(with_overall(F.col("keywords"))))
         .groupBy("mechanic")
         .agg(*_mono_counts())
     )
@@ -76,7 +75,7 @@ def mechanic_frequency_by_color(catalog: Catalog, top: int = 20) -> DataFrame:
         .select("mechanic", *map(percent, COLORS), _mono_cards().alias(cards))
         .orderBy(F.isnull("mechanic"), F.desc(cards), "mechanic")
         .limit(top)
-        .where("mechanic IS NOT NULL")
+        .where(f"mechanic IS NOT NULL AND {cards} > 0")
     )
 
 

@@ -10,7 +10,7 @@ from cardloom.sources.scratch import materialize
 
 
 def set_family_roots(raw_sets: DataFrame) -> DataFrame:
-    """Every set, kept or not, with its root and depth, and whether its chain of parents is sound."""
+    """Every set, kept or not, with its root and depth, and whether its parents are sound."""
     links = raw_sets.selectExpr("code AS node", "parent_code AS parent").distinct()
     status = (
         F.when(F.isnull("root"), "cyclic")

@@ -54,15 +54,14 @@ def _together(keywords: DataFrame) -> DataFrame:
 
 def mechanic_pairs(catalog: Catalog) -> DataFrame:
     """The mechanics that share cards, with how many times more often than by chance they do."""
+    lift = F.expr("double(cards_with_both) * cards / (double(cards_with_a) * cards_with_b)")
     return (
         _together(catalog.designs.select(with_overall(F.col("keywords")).alias("keywords")))
         .withColumn("cards_with_a", overall("cards_with_both", "mechanic_b", "mechanic_a"))
         .withColumn("cards_with_b", overall("cards_with_both", "mechanic_a", "mechanic_b"))
         .withColumn("cards", overall("cards_with_a", "mechanic_a", "mechanic_b"))
         .where("mechanic_a < mechanic_b")
-        .withColumn(
-            "lift", F.expr("double(cards_with_both) * cards / (double(cards_with_a) * cards_with_b)")
-        )
+        .withColumn("lift", lift)
         .drop("cards")
     )
 
@@ -91,7 +90,7 @@ def frequent_trait_sets(
     needed = max(min_cards, math.ceil(min_share * cards), 1)
     if cards < needed:
         return report_frame(spark, [], "traits array<string>, cards bigint, support double")
-    # MLlib rounds support times cards up; aiming half a card low lands exactly on the count.
+    # MLlib takes the ceiling of support times cards; half a card less gives exactly the count.
     found = FPGrowth(minSupport=(needed - 0.5) / cards).fit(baskets).freqItemsets
     return found.where("size(items) > 1").select(
         F.sort_array("items").alias("traits"),

@@ -23,6 +23,21 @@ def design_complexity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.design_complexity_trend(SourceCatalog.read(spark, data_dir))
 
 
+def complexity_trend_undated_apart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complexity trend with undated cards in their own row instead of in the latest era."""
+    return trends.design_complexity_trend(SourceCatalog.read(spark, data_dir), undated="Undated")
+
+
+def early_rulings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rulings per card in each era, in all and within the card's first year."""
+    return trends.early_rulings_trend(SourceCatalog.read(spark, data_dir))
+
+
+def mana_curve_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mana values of each era's cards are distributed."""
+    return trends.mana_curve_by_era(SourceCatalog.read(spark, data_dir))
+
+
 def keyword_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keywords permanent and other cards carry in each era."""
     return trends.keyword_density_trend(SourceCatalog.read(spark, data_dir))

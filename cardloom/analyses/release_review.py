@@ -21,7 +21,7 @@ from cardloom.sources.scratch import Scratch
 TOP_OUTLIERS = 10
 OUTLIER_SCORE = 5.0
 
-# What it takes to be a theme: cards to judge by, and three z-scores.
+# What it takes to be a theme: enough cards, and three z-scores.
 MIN_CARDS = 10
 MARKED_Z = 2.5
 APART_FROM_ERA_Z = 2.0
@@ -37,7 +37,7 @@ _SHOWN = ("set_id", "set_name", "release_year", "set_type", SCORE)
 
 
 def set_theme_or_drift(catalog: Catalog) -> DataFrame:
-    """Judge each outlier among the expansion and core sets by its most extreme metric.
+    """Classify each outlier among the expansion and core sets by its most extreme metric.
 
     ``verdict`` is theme, drift or inconclusive, and ``reason`` says why. The evidence is signed:
     ``metric_z_score`` against all sets, ``era_z_score`` against those of the same era, and

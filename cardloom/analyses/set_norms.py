@@ -47,15 +47,15 @@ def with_norms(profiles: DataFrame) -> DataFrame:
 
 
 def with_deviation_score(profiles: DataFrame) -> DataFrame:
-    """Add the norms, the deviation score and its parts. One metric without spread nulls the score."""
+    """Add the norms, the deviation score and its parts. A metric without spread nulls it."""
     parts = with_norms(profiles).withColumns(_score_parts())
     return parts.withColumn(SCORE, total(map(F.col, SCORE_PARTS)))
 
 
 def standardized_points(catalog: Catalog) -> tuple[DataFrame, int]:
-    """Save each set's ``id`` with the ``point`` of its signed z-scores; also return their number."""
+    """Save each set's ``id`` with the ``point`` of its signed z-scores, and count them."""
     point = F.array(*(F.zeroifnull(z_score(metric, F.col("norms"))) for metric in METRICS))
-    points = with_norms(catalog.set_profiles).select(F.col("set_id").alias("id"), point.alias("point"))
+    points = with_norms(catalog.set_profiles).select("set_id", point).toDF("id", "point")
     saved, measured = Scratch(points.sparkSession).save_measured(points)
     return saved, measured["row_count"]
 
@@ -108,7 +108,7 @@ def set_outliers(catalog: Catalog, top: int = 10) -> DataFrame:
 
 
 def masked_set_outliers(catalog: Catalog, limit: float = 7.0) -> DataFrame:
-    """Outliers that more extreme ones hide, found by taking outliers out of the norms repeatedly."""
+    """Outliers that more extreme ones hide, found by peeling outliers off the norms."""
     peeled = peel_outliers(catalog.set_profiles.select("set_id", *METRICS), SCORE_PARTS, limit)
     return peeled.selectExpr("set_id", "removed_in AS removed_in_round", "score AS deviation_score")
 

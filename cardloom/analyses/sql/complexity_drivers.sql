@@ -7,7 +7,8 @@ SELECT
     avg(text_tokens) AS avg_text_tokens,
     avg(rulings_count) AS avg_rulings_count,
     avg(design_complexity_score) AS avg_complexity_score,
-    avg_complexity_score - lag(avg_complexity_score) OVER (PARTITION BY flag ORDER BY release_period)
+    avg_complexity_score
+        - lag(avg_complexity_score) OVER (PARTITION BY flag ORDER BY release_period)
         AS complexity_change
 FROM (
     SELECT

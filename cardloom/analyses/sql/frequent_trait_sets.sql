@@ -1,7 +1,7 @@
 -- uses: core_card_faces, stage_types, stage_keywords, stage_cards
 WITH RECURSIVE
-    card_traits AS (
-        SELECT card_key, 'color:' || unnest(list_intersect(colors, ['W', 'U', 'B', 'R', 'G'])) AS tag
+    card_traits(card_key, tag) AS (
+        SELECT card_key, 'color:' || unnest(list_intersect(colors, ['W', 'U', 'B', 'R', 'G']))
         FROM core_card_faces
         UNION
         SELECT card_key, 'type:' || lower(type) FROM stage_types WHERE type_kind = 'type'

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.functions.nested import keys_with_value, labels_of, with_overall
+from cardloom.functions.dates import parse_day
+from cardloom.functions.nested import array_count, keys_with_value, labels_of, with_overall
 from cardloom.functions.numbers import round_places, round_whole
 from cardloom.model.catalog import Catalog
 from cardloom.model.eras import release_period
@@ -13,14 +14,17 @@ from cardloom.operators.aggregates import flag_percent, flag_share, overall
 TRAILING_YEARS = 5
 PERCENTILES = (50, 90, 99)
 
-# Quantiles are within a 10,000th of the ranks; distinct counts have a standard error of 0.6 percent.
+# Quantiles are within a 10,000th of the ranks; distinct counts have a standard error of 0.6%.
 _QUANTILE_ACCURACY = 10_000
 _SKETCH_BITS = 15
 
 
-def design_complexity_trend(catalog: Catalog) -> DataFrame:
-    """Per era: mean text size, rulings and complexity, and the multicolored and multi-face part."""
-    return catalog.cards.groupBy(release_period()).agg(
+def design_complexity_trend(catalog: Catalog, undated: str | None = None) -> DataFrame:
+    """Per era: mean text size, rulings and complexity, and the multicolored and multi-face part.
+
+    With a label in ``undated``, cards without a first printing get a row of their own.
+    """
+    return catalog.cards.groupBy(release_period(undated=undated)).agg(
         round_whole(F.avg("text_tokens")).alias("avg_text_tokens_per_card"),
         round_places(F.avg("rulings_count"), 2).alias("avg_rulings_count_per_card"),
         round_whole(F.avg("design_complexity_score")).alias("avg_design_complexity_score"),
@@ -173,3 +177,39 @@ def format_legality_by_era(catalog: Catalog) -> DataFrame:
         .where("format_name IS NOT NULL")
         .drop("cards")
     )
+
+
+def early_rulings_trend(catalog: Catalog, days: int = 365) -> DataFrame:
+    """Per era: the rulings per dated card in all, and those published within its first year.
+
+    Rulings pile up with age, which makes old cards look more complex than they were designed to be.
+    The early rulings compare the eras on equal terms.
+    """
+
+    def is_early(published: Column) -> Column:
+        return F.datediff(parse_day(published), "first_printing_date") <= days
+
+    early = array_count(F.filter("ruling_dates", is_early))
+    return (
+        catalog.cards.where("first_printing_date IS NOT NULL")
+        .withColumn("early_rulings", early)
+        .groupBy(release_period())
+        .agg(
+            F.count("*").alias("cards"),
+            F.avg("rulings_count").alias("avg_rulings"),
+            F.avg("early_rulings").alias("avg_early_rulings"),
+        )
+    )
+
+
+def mana_curve_by_era(catalog: Catalog) -> DataFrame:
+    """Per era and mana value: the cards other than lands, their share, and the share up to it."""
+    era = Window.partitionBy("release_period")
+    era_cards = F.sum("cards").over(era)
+    return (
+        catalog.cards.where("NOT is_land AND mana_value IS NOT NULL")
+        .groupBy(release_period(), "mana_value")
+        .agg(F.count("*").alias("cards"))
+        .withColumn("card_share", F.col("cards") / era_cards)
+        .withColumn("cumulative_share", F.sum("cards").over(era.orderBy("mana_value")) / era_cards)
+    )

@@ -80,6 +80,16 @@ def unresolved_printings(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_data.unresolved_printings(SourceCatalog.read(spark, data_dir))
 
 
+def set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kept set's published size its kept cards cover."""
+    return raw_data.set_coverage(SourceCatalog.read(spark, data_dir))
+
+
+def archives_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that have to be downloaded again."""
+    return raw_data.archives_to_refetch(read_table(spark, data_dir, "source_archives"))
+
+
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared fields that arrive in card changes."""
     return raw_data.unknown_field_report(read_table(spark, data_dir, "card_feed"))

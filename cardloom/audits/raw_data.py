@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from cardloom.changes.card_feed import parse_card_feed
 from cardloom.functions.nested import all_elements, differing_fields, flag_cardinality
 from cardloom.model.catalog import SourceCatalog, each_listed_set
-from cardloom.model.scope import PAPER_CONSTRUCTED, ScopeRules, card_exclusions, set_verdict
-from cardloom.model.staging import CARD_LEVEL_FIELDS, card_id, stage_sets
+from cardloom.model.scope import (
+    PAPER_CONSTRUCTED,
+    ScopeRules,
+    card_exclusions,
+    card_verdict,
+    set_verdict,
+)
+from cardloom.model.staging import CARD_LEVEL_FIELDS, face_count, front, stage_sets, with_card_id
 from cardloom.operators.aggregates import named
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.rules import KEPT
+from cardloom.sources.archives import EXTRACTED, inspect_archives
 from cardloom.sources.schemas import FACE_FIELDS
 
 
@@ -32,7 +39,7 @@ def scope_rule_hits(raw_cards: DataFrame, rules: ScopeRules = PAPER_CONSTRUCTED)
 
 def card_ids(raw_cards: DataFrame) -> DataFrame:
     """Every card's id and the number of cards that have it. Only shared ids are joined back."""
-    ids = raw_cards.select("card_key", card_id().alias("id"))
+    ids = with_card_id(raw_cards).selectExpr("card_key", "card_id AS id")
     shared = ids.groupBy("id").count().where("count > 1")
     return lookup_join(ids, shared, ["id"], spread_by=["card_key"], how="left").selectExpr(
         "card_key", "id", "coalesce(count, 1) AS cards_with_id"
@@ -45,7 +52,7 @@ def front_face_consistency(raw_cards: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(*(F.col("faces")[name].alias(name) for name in fields))
     differing = differing_fields(F.col("front"), F.col("face"), fields)
     return (
-        raw_cards.where("array_size(faces.layout) > 1")
+        raw_cards.where(face_count() > 1)
         .select("card_key", zipped.alias("faces"))
         .selectExpr("card_key", "faces[0] AS front", "posexplode(faces) AS (position, face)")
         .where("position > 0")
@@ -82,6 +89,41 @@ def unresolved_printings(catalog: SourceCatalog) -> DataFrame:
     )
 
 
+def set_coverage(catalog: SourceCatalog) -> DataFrame:
+    """Per kept set: its published size against the cards that list it, and those of them kept.
+
+    A set's profile speaks only for its kept cards, so a low ``coverage`` is a reason to doubt it.
+    """
+    is_kept = (card_verdict(catalog.rules) == KEPT).alias("is_kept")
+    listed = (
+        catalog.raw_cards.select(front("printings").alias("printings"), is_kept)
+        .select(each_listed_set(), "is_kept")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("listed_cards"), F.count_if("is_kept").alias("kept_cards"))
+    )
+    return (
+        catalog.sets.selectExpr("id AS set_id", "total_cards AS published_cards")
+        .join(listed, "set_id", "left")
+        .fillna(0, ["listed_cards", "kept_cards"])
+        .withColumn("coverage", F.try_divide("kept_cards", "published_cards"))
+    )
+
+
+def archives_to_refetch(archives: DataFrame) -> DataFrame:
+    """The addresses of which no download could be extracted, with how the last attempt failed."""
+    return (
+        inspect_archives(archives)
+        .groupBy("download_url")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("status", "archive_id").alias("last_status"),
+            F.bool_or(F.col("status") == EXTRACTED).alias("has_succeeded"),
+        )
+        .where("NOT has_succeeded")
+        .drop("has_succeeded")
+    )
+
+
 def unknown_field_report(card_feed: DataFrame) -> DataFrame:
     """The face fields that arrive in card changes although the declared schema lacks them."""
     members = F.transform(F.from_json("faces_json", "array<map<string,string>>"), F.map_keys)

@@ -6,7 +6,9 @@ SELECT
     min(published_at) AS first_seen,
     max(published_at) AS last_seen
 FROM (
-    SELECT *, unnest(flatten([json_keys(f) FOR f IN json_extract(faces_json, '$[*]')])) AS field_name
+    SELECT
+        *,
+        unnest(flatten([json_keys(f) FOR f IN json_extract(faces_json, '$[*]')])) AS field_name
     FROM card_records
     WHERE status = 'upsert'
 )

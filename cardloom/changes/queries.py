@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.changes import card_feed, history, impact, set_feed
-from cardloom.functions.nested import array_count
 from cardloom.model.catalog import SourceCatalog
 from cardloom.model.scope import card_verdict
-from cardloom.model.staging import front
+from cardloom.model.staging import face_count
 from cardloom.plans.extract import delivered_cards
 from cardloom.plans.fresh_lakes import dataset_documents
 from cardloom.sources.scratch import new_folder
@@ -36,8 +35,8 @@ def merge_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_key",
         "origin",
         "feed_id",
-        array_count(F.col("faces.text")).alias("face_count"),
-        front("text").alias("text"),
+        face_count().alias("face_count"),
+        F.get("faces.text", 0).alias("text"),
         card_verdict().alias("verdict"),
     )
 

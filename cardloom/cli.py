@@ -21,7 +21,6 @@ from cardloom.plans.staging import build_staging
 from cardloom.plans.warehouse import SchemaGateError, build_warehouse, warehouse_summary
 from cardloom.session import build_session
 from cardloom.sources.archives import read_archive_files
-from cardloom.sources.sinks import write_parquet
 from cardloom.sources.store import MissingTablesError
 from cardloom.sources.tables import read_table
 
@@ -109,7 +108,7 @@ def _query(
     result = query(spark, data, folder) if folder else query(spark, data)
     if not out:
         return result
-    print(f"{write_parquet(result, f'{out}/{name}')['row_count']} rows in {out}/{name}")
+    result.write.parquet(out)
     return None
 
 
@@ -142,7 +141,7 @@ _OPTIONS = {
     "downloads": "a folder of cards/*.xz and sets/*.xz, each with a .sha256 file",
     "queries": "a folder of .sql files",
     "folder": "where a model is saved, or where a stream keeps its tables and resumes from",
-    "out": "a folder to save the result in, as Parquet, instead of showing it",
+    "out": "a new folder to save the result in, as Parquet, instead of showing it",
 }
 _POSITIONALS = {
     "stage": {"choices": list(STAGES)},

@@ -41,7 +41,12 @@ def any_map_entry(maps: Column, keys: Collection[str], values: Collection[str])
     def matches(entry: Column) -> Column:
         return entry["value"].isin(list(values)) & F.lower(entry["key"]).isin(words)
 
-    return is_true(F.exists(maps, lambda entries: F.exists(F.map_entries(entries), matches)))
+    def has_match(entries: Column) -> Column:
+        # Looking up one key as it is usually spelled settles most maps without copying them.
+        direct = F.try_element_at(entries, F.lit(next(iter(words), None))).isin(list(values))
+        return direct | F.exists(F.map_entries(entries), matches)
+
+    return is_true(F.exists(maps, has_match))
 
 
 def sole_member_in(lists: Column, wanted: Collection[str]) -> Column:

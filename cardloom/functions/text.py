@@ -36,12 +36,15 @@ def slug_key(name: Column) -> Column:
 
     A name without a Latin letter or a digit gives the empty string.
     """
-    folds = _unaccented()
+    folds, lowered = _unaccented(), F.lower(name)
     # translate drops the characters that have no counterpart, here the marks.
-    text = F.translate(F.lower(name), "".join(folds) + _COMBINING_MARKS, "".join(folds.values()))
+    folded = F.translate(lowered, "".join(folds) + _COMBINING_MARKS, "".join(folds.values()))
     for letter, spelling in _SPELLED_OUT.items():
-        text = F.replace(text, F.lit(letter), F.lit(spelling))
-    text = F.regexp_replace(text, "(?<=[0-9]),(?=[0-9])", "")
+        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    folded = F.regexp_replace(folded, "(?<=[0-9]),(?=[0-9])", "")
+    # Most names are ASCII without a comma, and can skip all of that.
+    is_plain = (F.octet_length(name) == F.length(name)) & ~name.contains(",")
+    text = F.when(is_plain, lowered).otherwise(folded)
     return F.btrim(F.regexp_replace(text, "[^a-z0-9]+", "-"), F.lit("-"))
 
 

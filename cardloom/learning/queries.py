@@ -28,7 +28,9 @@ def creature_cost_model(spark: SparkSession, data_dir: str, folder: str | None =
     return creature_cost.creature_cost_model(catalog, folder or new_folder(spark, "model"))
 
 
-def estimate_design_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def estimate_design_year(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Learn the year from a card's design and estimate it for held-out and undated cards."""
     catalog = SourceCatalog.read(spark, data_dir)
     return design_year.estimate_design_year(catalog, folder or new_folder(spark, "model"))

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.nested import any_child_in, multi_hot
+from cardloom.functions.nested import any_child_in, array_count, multi_hot
 from cardloom.model.scope import PAPER_CONSTRUCTED, ScopeRules, filter_cards, filter_sets
 from cardloom.model.semantic import (
     CARD_DESIGN,
@@ -17,9 +17,9 @@ from cardloom.model.semantic import (
     FIRST_PRINTING_YEAR,
     set_design_profile,
 )
-from cardloom.model.staging import front, stage_faces, stage_sets
+from cardloom.model.staging import card_keywords, face_count, front, stage_faces, stage_sets
 from cardloom.model.vocabulary import TYPE_FLAGS, TYPE_LISTS
-from cardloom.model.warehouse import core_faces, describe_cards, nested_totals, with_first_printing
+from cardloom.model.warehouse import core_faces, describe_cards, with_first_printing
 from cardloom.operators.joins import explode_join
 from cardloom.sources.tables import read_table
 
@@ -37,8 +37,9 @@ class Catalog(ABC):
     def designs(self) -> DataFrame:
         """One row per card, with all that is known of it without looking at its sets.
 
-        That is the card view without the first printing, plus ``printings``, ``legalities``,
-        ``keyword_count`` and the lists ``keywords``, ``types``, ``supertypes`` and ``subtypes``.
+        That is the card view without the first printing, plus ``legalities``, ``keyword_count`` and
+        the lists ``printings``, ``ruling_dates``, ``keywords``, ``types``, ``supertypes`` and
+        ``subtypes``.
         """
 
     @property
@@ -91,12 +92,13 @@ def each_listed_set() -> Column:
 
 @cache
 def _type_flags() -> dict[str, Column]:
-    return multi_hot(F.transform("types", F.lower), TYPE_FLAGS)
+    return multi_hot(F.col("card_types"), TYPE_FLAGS)
 
 
 def card_designs(cards: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of ``Catalog.designs`` for nested cards, computed without a shuffle."""
-    return CARD_DESIGN.extend(describe_cards(cards, carry).withColumns(_type_flags()))
+    typed = describe_cards(cards, carry).withColumn("card_types", F.transform("types", F.lower))
+    return CARD_DESIGN.extend(typed.withColumns(_type_flags()))
 
 
 class SourceCatalog(Catalog):
@@ -112,7 +114,7 @@ class SourceCatalog(Catalog):
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The catalog of the source tables in a folder."""
-        return cls(read_table(spark, data_dir, "raw_cards"), read_table(spark, data_dir, "raw_sets"))
+        return cls(*(read_table(spark, data_dir, name) for name in ("raw_cards", "raw_sets")))
 
     @cached_property
     def kept_cards(self) -> DataFrame:
@@ -126,7 +128,8 @@ class SourceCatalog(Catalog):
 
     @cached_property
     def sets(self) -> DataFrame:
-        return stage_sets(self.kept_sets).distinct()
+        # Records with one code are copies; unlike distinct, this leaves unused columns unread.
+        return stage_sets(self.kept_sets).dropDuplicates(["id"])
 
     @cached_property
     def designs(self) -> DataFrame:
@@ -138,11 +141,12 @@ class SourceCatalog(Catalog):
 
     @cached_property
     def faces(self) -> DataFrame:
-        totals = nested_totals()
         of_card = {
             "printings": front("printings"),
             "types_by_face": F.col("faces.types"),
-            **{name: totals[name] for name in ("face_count", "keywords", "keyword_count")},
+            "face_count": face_count(),
+            "keywords": card_keywords(),
+            "keyword_count": array_count(card_keywords()),
         }
         return core_faces(stage_faces(self.kept_cards.withColumns(of_card), carry=list(of_card)))
 
@@ -192,7 +196,13 @@ class PublishedCatalog(Catalog):
             F.collect_set(F.when(F.col("type_kind") == kind, F.col("type"))).alias(field)
             for kind, field in TYPE_LISTS.items()
         )
-        of_card = self._of_card("first_printing_set", "printings", "legalities", "keyword_count")
+        of_card = self._of_card(
+            "first_printing_set",
+            "printings",
+            "legalities",
+            "keyword_count",
+            "rulings.date AS ruling_dates",
+        )
         return (
             self._with_keywords(self._view("v_card_design_features"))
             .join(of_card, "card_key", "left")
@@ -225,7 +235,7 @@ class PublishedCatalog(Catalog):
         return self._spark.table(f"{self._analytics}.{name}")
 
     def _of_card(self, *columns: str) -> DataFrame:
-        return self._table("cards").select("card_key", *columns).dropDuplicates(["card_key"])
+        return self._table("cards").selectExpr("card_key", *columns).dropDuplicates(["card_key"])
 
     def _with_keywords(self, rows: DataFrame) -> DataFrame:
         listed = F.collect_list("keyword").alias("keywords")

@@ -38,9 +38,12 @@ ERA_FUNCTIONS = (
 )
 
 
-def release_period(year: str = "first_printing_year") -> Column:
-    """The era of the named year column, as the column ``release_period``."""
-    return F.expr(_label_sql(year)).alias("release_period")
+def release_period(year: str = "first_printing_year", undated: str | None = None) -> Column:
+    """The era of a year given in SQL, as ``release_period``; ``undated`` labels a null year."""
+    era = F.expr(_label_sql(year))
+    if undated is not None:
+        era = F.when(F.expr(year).isNull(), undated).otherwise(era)
+    return era.alias("release_period")
 
 
 def register_era_functions(spark: SparkSession, persistent: bool = False) -> None:

@@ -9,7 +9,7 @@ from cardloom.model.catalog import SourceCatalog
 from cardloom.model.eras import register_era_functions
 from cardloom.model.scope import card_verdict, set_verdict
 from cardloom.model.semantic import CARD_DESIGN, COLOR_MECHANICS, CREATURE_DESIGN
-from cardloom.model.specs import CORE_CARDS, FIRST_PRINTING_COLUMNS, LEGALITY_COLUMNS, ROLLUP_COLUMNS
+from cardloom.model.specs import FIRST_PRINTING_COLUMNS, LEGALITY_COLUMNS, ROLLUP_COLUMNS
 from cardloom.sources.tables import read_table
 
 
@@ -77,8 +77,8 @@ def first_printings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse cards: staged cards with all derived features."""
-    cards = SourceCatalog.read(spark, data_dir).cards
-    return _with_listed_legalities(cards.selectExpr(*CORE_CARDS.columns))
+    catalog = SourceCatalog.read(spark, data_dir)
+    return _with_listed_legalities(warehouse.core_cards(catalog.kept_cards, catalog.sets))
 
 
 def core_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,11 +120,13 @@ def set_exclusions(rules: ScopeRules) -> dict[str, Column]:
     }
 
 
+@cache
 def card_verdict(rules: ScopeRules = PAPER_CONSTRUCTED) -> Column:
     """A card's first reason for exclusion, or ``kept``."""
     return first_match(card_exclusions(rules))
 
 
+@cache
 def set_verdict(rules: ScopeRules = PAPER_CONSTRUCTED) -> Column:
     """A raw set record's first reason for exclusion, or ``kept``."""
     return first_match(set_exclusions(rules))

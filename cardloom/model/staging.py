@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.nested import distinct_tags
+from cardloom.functions.nested import array_count, distinct_tags
 from cardloom.functions.text import first_truthy, slug_key
 from cardloom.model.specs import SETS, STAGED_CARDS, STAGED_FACES
 from cardloom.model.vocabulary import TYPE_LISTS
@@ -30,18 +30,28 @@ CARD_LEVEL_FIELDS = {
     "rulings": "rulings",
 }
 
+_FRONT = "get(faces, 0)"
 _COPIED_FACE_FIELDS = ("side", "colors", "defense", "loyalty", "power", "text", "toughness", "type")
 
 
 @cache
-def card_id() -> Column:
-    """The card's readable id."""
+def _card_id() -> Column:
     return slug_key(F.col("card_key"))
 
 
+def with_card_id(cards: DataFrame) -> DataFrame:
+    """Add the readable ``card_id``, unless the cards have it already."""
+    return cards if "card_id" in cards.columns else cards.withColumn("card_id", _card_id())
+
+
+def face_count() -> Column:
+    """The card's number of faces, from a field that the scope rules read anyway."""
+    return array_count(F.col("faces.layout"))
+
+
 def front(field: str) -> Column:
     """A field of the card's first face; null without faces."""
-    return F.expr(f"get(faces, 0).{field}")
+    return F.expr(f"{_FRONT}.{field}")
 
 
 @cache
@@ -51,42 +61,47 @@ def card_keywords() -> Column:
 
 
 def _each_face(cards: DataFrame, fields: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per face with the given fields. Zipping them first leaves the others unread."""
-    zipped = ", ".join(f"faces.{field}" for field in fields)
+    """One row per face with the given fields.
+
+    Each field is picked from a list of its own. Exploding the faces themselves would read all their
+    fields, whichever of them a query goes on to use.
+    """
+    card = ["card_key", "card_id"]
+    picked = (f"{field}[position] AS {field}" for field in fields)
     return (
-        cards.withColumn("card_id", card_id())
-        .selectExpr("*", f"posexplode(arrays_zip({zipped})) AS (position, face)")
-        .selectExpr("card_key", "card_id", "bigint(position) AS face_index", "face.*", *carry)
+        with_card_id(cards)
+        .selectExpr(*card, *(f"faces.{field} AS {field}" for field in ("layout", *fields)), *carry)
+        .selectExpr("*", "posexplode(layout) AS (position, face_layout)")
+        .selectExpr(*card, "bigint(position) AS face_index", *picked, *carry)
     )
 
 
+@cache
+def _face_values() -> dict[str, Column]:
+    return {
+        "name": first_truthy(F.col("faceName"), F.col("name"), blank=""),
+        "mana_value": first_truthy(F.col("faceManaValue"), F.col("manaValue"), blank=0),
+        "mana_cost": F.col("manaCost"),
+    }
+
+
 def stage_cards(cards: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One typed row per card, from its front face. Input columns named in ``carry`` are kept."""
-    flat = cards.select(
-        "card_key",
-        card_id().alias("id"),
-        *(front(field).alias(column) for column, field in CARD_LEVEL_FIELDS.items()),
-        *carry,
-    )
+    from_front = (f"{_FRONT}.{field} AS {column}" for column, field in CARD_LEVEL_FIELDS.items())
+    flat = with_card_id(cards).selectExpr("card_key", "card_id AS id", *from_front, *carry)
     return conform(flat, STAGED_CARDS)
 
 
 def stage_faces(cards: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One typed row per face. A face without its own name or cost takes the card's."""
     fields = ("faceName", "name", "faceManaValue", "manaValue", "manaCost", *_COPIED_FACE_FIELDS)
-    flat = _each_face(cards, fields, carry).withColumns(
-        {
-            "name": first_truthy(F.col("faceName"), F.col("name"), blank=""),
-            "mana_value": first_truthy(F.col("faceManaValue"), F.col("manaValue"), blank=0),
-            "mana_cost": F.col("manaCost"),
-        }
-    )
+    flat = _each_face(cards, fields, carry).withColumns(_face_values())
     return conform(flat.selectExpr(*STAGED_FACES.columns, *carry), STAGED_FACES)
 
 
 def stage_keywords(cards: DataFrame) -> DataFrame:
     """One row per card and distinct keyword."""
-    return cards.withColumn("card_id", card_id()).select(
+    return with_card_id(cards).select(
         "card_key", "card_id", F.explode(card_keywords()).alias("keyword")
     )
 

@@ -22,9 +22,11 @@ from cardloom.functions.nested import (
 )
 from cardloom.functions.numbers import parse_numeric, safe_ratio
 from cardloom.functions.text import pattern_flag, token_count
-from cardloom.model.specs import CORE_CARDS, CORE_FACES
+from cardloom.model.specs import CORE_CARDS, FIRST_PRINTING_COLUMNS
 from cardloom.model.staging import (
     card_keywords,
+    face_count,
+    front,
     stage_cards,
     stage_faces,
     stage_keywords,
@@ -57,7 +59,7 @@ def _face_features() -> dict[str, Column]:
 
 @cache
 def _card_features() -> dict[str, Column]:
-    """Features of a staged card that has its totals."""
+    """Features of a staged card that has its totals and ``ruling_dates``."""
     color_count = flag_cardinality(map(F.col, COLOR_FLAGS))
     return {
         "color_count": color_count,
@@ -66,30 +68,39 @@ def _card_features() -> dict[str, Column]:
         "is_multi": color_count > 1,
         "legalities_count": count_map_values(F.col("legalities"), PLAYABLE_STATUSES),
         # Counting the dates leaves the long texts of the rulings unread.
-        "rulings_count": array_count(F.col("rulings.date")),
+        "rulings_count": array_count(F.col("ruling_dates")),
         "printings_count": array_count(F.col("printings")),
         **map_key_flags(F.col("legalities"), FORMAT_FLAGS, PLAYABLE_STATUSES),
     }
 
 
 @cache
-def nested_totals() -> dict[str, Column]:
-    """A card's totals from its ``faces``, and the lists of tags that they count."""
-    tags = {
-        field: distinct_tags(all_elements(F.col(f"faces.{field}"))) for field in TYPE_LISTS.values()
-    }
-    every_type = F.concat(*tags.values())
+def _from_faces() -> dict[str, Column]:
+    """All that a card's features need of its ``faces``.
+
+    It is taken first, because handing ``faces`` on to later steps would read all their fields.
+    """
+    types = {field: all_elements(F.col(f"faces.{field}")) for field in TYPE_LISTS.values()}
     return {
-        # The scope rules read the layouts anyway, so counting them costs no further column.
-        "face_count": array_count(F.col("faces.layout")),
+        "face_count": face_count(),
         "text_length": F.length(F.concat_ws("", "faces.text")).cast("bigint"),
         "text_tokens": token_count(F.concat_ws(" ", "faces.text")),
+        **{field: distinct_tags(listed) for field, listed in types.items()},
+        "keywords": card_keywords(),
+        "face_colors": all_elements(F.col("faces.colors")),
+        "ruling_dates": front("rulings.date"),
+    }
+
+
+@cache
+def _from_lists() -> dict[str, Column]:
+    """The totals over those lists."""
+    every_type = F.concat(*TYPE_LISTS.values())
+    return {
         "type_count": F.nullifzero(array_count(F.array_distinct(every_type))),
-        "keyword_count": array_count(card_keywords()),
+        "keyword_count": array_count(F.col("keywords")),
         "is_legendary": any_child_in(every_type, ["legendary"]),
-        **multi_hot(all_elements(F.col("faces.colors")), COLOR_FLAGS),
-        "keywords": card_keywords(),
-        **tags,
+        **multi_hot(F.col("face_colors"), COLOR_FLAGS),
     }
 
 
@@ -132,6 +143,12 @@ def with_first_printing(
     )
 
 
+def _with_first_printing_whole(cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same for wide rows of which every column is wanted; they travel cheaper as one value."""
+    packed = cards.selectExpr("card_key", "printings", "struct(*) AS card")
+    return with_first_printing(packed, sets).select("card.*", *FIRST_PRINTING_COLUMNS)
+
+
 def mark_first_printings(printings: DataFrame) -> DataFrame:
     """Add ``is_first_printing`` to expanded printings. A window holds one card's own list."""
     first = earliest_id("set_id", "release_date", "printing_index")
@@ -141,26 +158,42 @@ def mark_first_printings(printings: DataFrame) -> DataFrame:
 
 def describe_cards(cards: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Nested cards as warehouse cards without a first printing, plus their lists of tags."""
-    staged = stage_cards(cards, carry=["faces", *carry])
-    return staged.withColumns(nested_totals()).drop("faces").withColumns(_card_features())
+    return (
+        stage_cards(cards.withColumns(_from_faces()), carry=[*_from_faces(), *carry])
+        .withColumns(_from_lists())
+        .withColumns(_card_features())
+    )
+
+
+def core_cards(cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """The warehouse table of kept nested cards."""
+    undated = [name for name in CORE_CARDS.columns if name not in FIRST_PRINTING_COLUMNS]
+    return _with_first_printing_whole(describe_cards(cards).selectExpr(*undated), sets)
 
 
 def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five warehouse tables from the five staging tables.
 
-    Everything joined to the cards is already grouped by ``card_key``, so the wide card rows are
-    shuffled once.
+    The narrow totals are all grouped by ``card_key`` and so join without a further shuffle; the
+    wide card rows take part in the last join only.
     """
     sets = staging["sets"].distinct()
     first_printings = with_first_printing(staging["cards"].select("card_key", "printings"), sets)
-    cards = reduce(
+    totals = reduce(
         lambda joined, part: joined.join(part, "card_key", "left"),
-        [*_grouped_totals(staging), first_printings.drop("printings")],
-        staging["cards"],
+        _grouped_totals(staging),
+        first_printings.drop("printings"),
     )
     absent = {"keyword_count": 0, "is_legendary": False, **dict.fromkeys(COLOR_FLAGS, False)}
+    cards = (
+        staging["cards"]
+        .join(totals.fillna(absent), "card_key")
+        .withColumn("ruling_dates", F.col("rulings.date"))
+        .withColumns(_card_features())
+        .drop("ruling_dates")
+    )
     return {
-        "cards": _declared_first(cards.fillna(absent).withColumns(_card_features())),
+        "cards": _declared_first(cards),
         "card_faces": core_faces(staging["faces"]),
         "keywords": staging["keywords"].distinct(),
         "types": staging["types"].distinct(),
@@ -171,8 +204,8 @@ def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame
 def tables_from_nested(cards: DataFrame, sets: DataFrame) -> dict[str, DataFrame]:
     """The same tables from kept nested cards and distinct staged sets, skipping staging."""
     return {
-        "cards": with_first_printing(describe_cards(cards), sets).selectExpr(*CORE_CARDS.columns),
-        "card_faces": core_faces(stage_faces(cards)).selectExpr(*CORE_FACES.columns),
+        "cards": core_cards(cards, sets),
+        "card_faces": core_faces(stage_faces(cards)),
         "keywords": stage_keywords(cards),
         "types": stage_types(cards),
         "sets": sets,

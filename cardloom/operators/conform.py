@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import parse_day
 from cardloom.functions.numbers import parse_numeric, parse_whole_number, whole_number
 
-# What a missing value of each declared type becomes, as SQL literals.
-_DEFAULTS = {"string": "''", "bigint": "0", "boolean": "false"}
+# What a missing value of each declared type becomes.
+_DEFAULTS = {"string": "", "bigint": 0, "boolean": False}
 
 # Conversions that are stricter than a cast, by stored and declared type.
 _CONVERSIONS = {
@@ -43,28 +44,27 @@ class TableSpec:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
+@cache
+def _filled(name: str, stored: str, declared: str) -> Column:
+    return F.coalesce(name, F.lit(_DEFAULTS[declared]).cast(stored))
+
+
+@cache
+def _converted(name: str, stored: str, declared: str) -> Column:
+    convert = _CONVERSIONS.get((stored, declared))
+    return convert(F.col(name)) if convert else F.col(name).try_cast(declared)
+
+
 def fill_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace missing text, whole numbers and flags by the empty string, 0 and false."""
     filled = {
-        name: F.expr(f"coalesce(`{name}`, CAST({_DEFAULTS[spec.columns[name]]} AS {stored}))")
+        name: _filled(name, stored, spec.columns[name])
         for name, stored in rows.dtypes
         if spec.columns.get(name) in _DEFAULTS and name not in spec.nullable
     }
     return rows.withColumns(filled)
 
 
-def conversions(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
-    """For each column that lacks its declared type, the expression that converts it."""
-    converted = {}
-    for name, stored in rows.dtypes:
-        declared = spec.columns.get(name, stored)
-        if convert := _CONVERSIONS.get((stored, declared)):
-            converted[name] = convert(F.col(name))
-        elif declared != stored:
-            converted[name] = F.col(name).try_cast(declared)
-    return converted
-
-
 def coerce_types(
     rows: DataFrame, spec: TableSpec, failure_flags: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -72,7 +72,11 @@ def coerce_types(
 
     ``failure_flags`` maps the name of a flag to add to the column whose failures it marks.
     """
-    converted = conversions(rows, spec)
+    converted = {
+        name: _converted(name, stored, spec.columns[name])
+        for name, stored in rows.dtypes
+        if spec.columns.get(name, stored) != stored
+    }
     flags = {
         flag: F.col(name).isNotNull() & converted.get(name, F.col(name)).isNull()
         for flag, name in (failure_flags or {}).items()

@@ -49,7 +49,7 @@ def resolve_roots(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``a``, ``b`` with the lowest of its ``component``.
+    """Give each ``node`` of the undirected edges ``a``, ``b`` its ``component``: its lowest node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its lowest node. A hub's
@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         links = scratch.save(links)
-        ends = links.selectExpr("stack(2, high, low, 1, 0, low, low, 0, 1) AS (node, low, down, up)")
+        # Each link as its two ends see it: pointing down from the high one and up from the low one.
+        ends = links.selectExpr("low", "stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
         nodes, counts = scratch.save_measured(
             ends.groupBy("node").agg(
                 F.min("low").alias("component"),

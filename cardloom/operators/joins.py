@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,16 +76,21 @@ def earliest_related(
         lookup_join(listed, known, [on], spread_by=key, how="left")
         .groupBy(*key)
         .agg(
-            *(F.expr(f"any_value(`{name}`, true) AS `{name}`") for name in carried),
+            *map(_only_value, carried),
             earliest_id(on, date, "_position").alias(on),
             F.min(date).alias(date),
         )
     )
 
 
+@cache
+def _only_value(name: str) -> Column:
+    return F.expr(f"any_value(`{name}`, true) AS `{name}`")
+
+
 def earliest_id(id_column: str, date: str, position: str) -> Column:
     """Aggregate: the id with the earliest date, then the lowest position; null if none is dated."""
-    return F.min_by(id_column, F.when(F.col(date).isNotNull(), F.struct(date, position)))
+    return F.expr(f"min_by({id_column}, if({date} IS NULL, NULL, struct({date}, {position})))")
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:

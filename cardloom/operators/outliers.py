@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.aggregates import deviation_parts, global_moments, total
+from cardloom.operators.aggregates import deviation_parts, moments, total
 from cardloom.sources.scratch import Scratch
 
 PASSES_PER_SAVE = 12
@@ -28,45 +28,41 @@ def peel_outliers(
     remain. The rows are saved again only every ``passes_per_save`` passes, which keeps that list
     short however long the peeling takes.
     """
+
+    def score(norms: Column) -> Column:
+        return total(deviation_parts(score_parts, norms).values())
+
+    norms = moments(metric for part in score_parts.values() for metric in part).alias("norms")
+    scores = F.transform("history", score)
+    first_above = F.array_position(F.transform("scores", lambda each: each > limit), True)
     scratch = Scratch(rows.sparkSession)
-    metrics = [metric for part in score_parts.values() for metric in part]
-    scores = F.transform("history", lambda norms: total(deviation_parts(score_parts, norms).values()))
-    above = F.transform("scores", lambda score: score > limit)
-    remaining, passes, finished = scratch.save(rows), 0, []
-    norms_type = global_moments(remaining, metrics).dtypes[0][1]
+    remaining = scratch.save(rows)
+    history_type = f"array<{remaining.agg(norms).dtypes[0][1]}>"
 
-    def judged(history: list[str]) -> DataFrame:
-        norms_so_far = F.from_json(F.lit(f"[{','.join(history)}]"), f"array<{norms_type}>")
+    def scored(candidates: DataFrame, history: list[dict]) -> DataFrame:
         return (
-            remaining.withColumn("history", norms_so_far)
+            candidates.withColumn("history", F.from_json(F.lit(json.dumps(history)), history_type))
             .withColumn("scores", scores)
-            .withColumn("position", F.nullifzero(F.array_position(above, True)))
+            .withColumn("first_above", first_above)
         )
 
-    while True:
-        history, is_stable = [], False
-        while not is_stable and len(history) <= passes_per_save:
-            staying = judged(history).where("position IS NULL")
-            norms = global_moments(staying, metrics).select(F.to_json("norms")).first()[0]
-            is_stable = bool(history) and _counts(norms) == _counts(history[-1])
-            if not is_stable:
-                history.append(norms)
-        outcome = judged(history).select(*rows.columns, *_outcome(passes))
-        if is_stable:
-            return reduce(DataFrame.unionByName, finished, outcome)
-        outcome = scratch.save(outcome)
-        finished.append(outcome.where("removed_in IS NOT NULL"))
-        remaining = outcome.where("removed_in IS NULL").select(*rows.columns)
-        passes += len(history)
-
-
-def _counts(norms_json: str) -> list[int]:
-    """A removed row has a score and so all metrics; equal counts mean that none was removed."""
-    return [moments["count"] for moments in json.loads(norms_json).values()]
-
+    def outcome(candidates: DataFrame, history: list[dict], earlier_passes: int) -> DataFrame:
+        return scored(candidates, history).selectExpr(
+            *rows.columns,
+            f"nullif(first_above, 0) + {earlier_passes} AS removed_in",
+            "element_at(scores, if(first_above = 0, -1, int(first_above))) AS score",
+        )
 
-def _outcome(earlier_passes: int) -> list[Column]:
-    return [
-        (F.col("position") + earlier_passes).alias("removed_in"),
-        F.expr("element_at(scores, int(coalesce(position, -1))) AS score"),
-    ]
+    history, removed, count_before = [], [], None
+    while True:
+        staying = scored(remaining, history).where("first_above = 0")
+        summary = staying.agg(F.count("*").alias("rows"), norms).first().asDict(recursive=True)
+        earlier_passes = len(removed) * passes_per_save
+        if summary["rows"] == count_before:
+            return reduce(DataFrame.union, removed, outcome(remaining, history, earlier_passes))
+        if len(history) == passes_per_save:
+            saved = scratch.save(outcome(remaining, history, earlier_passes))
+            removed.append(saved.where("removed_in IS NOT NULL"))
+            remaining, history = saved.where("removed_in IS NULL").select(*rows.columns), []
+        history.append(summary["norms"])
+        count_before = summary["rows"]

@@ -54,8 +54,8 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> Li
     among_inputs, with_target = covariance[:-1, :-1], covariance[:-1, -1]
     spread = np.sqrt(np.diag(among_inputs))
     spread[spread == 0] = 1
-    correlation = among_inputs / np.outer(spread, spread)
-    weights = np.linalg.pinv(correlation, _COLLINEAR, hermitian=True) @ (with_target / spread) / spread
+    inverse = np.linalg.pinv(among_inputs / np.outer(spread, spread), _COLLINEAR, hermitian=True)
+    weights = inverse @ (with_target / spread) / spread
     return LinearModel(
         intercept=float(summary.means[-1] - weights @ summary.means[:-1]),
         coefficients=dict(zip(inputs, weights.tolist())),

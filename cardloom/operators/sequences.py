@@ -10,7 +10,9 @@ from cardloom.functions.dates import time_slot
 SLOT_SECONDS = 60
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, name: str
+) -> DataFrame:
     """Add ``value`` of the key's row before this one, as ``name``. A key's times are distinct."""
     return _with_neighbor(rows, key, time, value, name, step=-1)
 

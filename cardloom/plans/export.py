@@ -1,5 +1,6 @@
 """Running saved queries over the published views and exporting each result as CSV."""
 
+import re
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
@@ -16,7 +17,7 @@ from cardloom.sources import files
 from cardloom.sources.sinks import write_csv
 
 # Spark SQL text, or a function of the published catalog.
-type SavedQuery = str | Callable[[Catalog], DataFrame]
+SavedQuery = str | Callable[[Catalog], DataFrame]
 
 STANDARD_ANALYSES: dict[str, SavedQuery] = {
     "01_design_complexity_trend": lambda catalog: (
@@ -44,6 +45,7 @@ STANDARD_ANALYSES: dict[str, SavedQuery] = {
     "07_set_outliers": set_norms.set_outliers,
 }
 
+_FOLDER_NAME = re.compile(r"\w[\w -]*")
 _LOG = (
     "query_name string, success boolean, row_count bigint, result_columns string,"
     " output_path string, error string"
@@ -63,6 +65,8 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
 
     Queries are started and logged in name order. One that fails is logged and the others go on.
     """
+    if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
+        raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
     catalog = PublishedCatalog(lake.spark)
 
     def export(name: str) -> dict:

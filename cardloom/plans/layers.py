@@ -21,16 +21,23 @@ def sorted_replacements(
 
 
 def write_previews(lake: Lake, layer: str, specs: Mapping[str, TableSpec]) -> None:
-    """Write the first rows of a layer's freshly replaced tables as CSV.
-
-    Their files are in key order and only the first can be empty, so a few of them are enough.
-    """
+    """Write the first rows of each of a layer's tables as CSV."""
     store = lake.tables(layer)
 
     def preview(name: str) -> None:
-        table = store.read(name)
-        file_names = sorted(path.rpartition("/")[2] for path in table.inputFiles())
-        leading = table.where(F.col("_metadata.file_name").isin(file_names[: PREVIEW_ROWS + 1]))
-        write_preview(leading, key_order(specs[name]), lake.path("previews", layer, name))
+        order = key_order(specs[name])
+        rows = _near_the_start(store.read(name), order[0])
+        write_preview(rows, order, lake.path("previews", layer, name))
 
     for_each(lake.spark, specs, preview)
+
+
+def _near_the_start(table: DataFrame, column: str) -> DataFrame:
+    """Narrow a saved table to a part that surely holds its first rows by the column.
+
+    Any hundred rows give an upper bound. Those that open the first file of a sorted table give one
+    by which Parquet skips nearly all the rest.
+    """
+    first_file = table.sparkSession.read.schema(table.schema).parquet(min(table.inputFiles()))
+    values = [row[column] for row in first_file.select(column).take(PREVIEW_ROWS)]
+    return table.where(F.col(column) <= max(values)) if len(values) == PREVIEW_ROWS else table

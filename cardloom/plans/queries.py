@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.nested import array_count
 from cardloom.model.catalog import SourceCatalog
 from cardloom.model.queries import core_card_faces
 from cardloom.model.specs import CORE_FACES, key_order
-from cardloom.model.staging import front
+from cardloom.model.staging import face_count, front
 from cardloom.plans.export import STANDARD_ANALYSES, SavedQuery, export_queries
 from cardloom.plans.extract import extract
 from cardloom.plans.fresh_lakes import dataset_documents, filtered_lake, warehouse_lake
@@ -36,7 +35,7 @@ def read_card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(
         "archive_id",
         "card_key",
-        array_count(F.col("faces")).alias("face_count"),
+        face_count().alias("face_count"),
         front("layout").alias("layout"),
         front("manaValue").alias("mana_value"),
         front("text").alias("text"),

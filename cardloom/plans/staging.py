@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from cardloom.model.specs import STAGING
-from cardloom.model.staging import stage_sets, staging_tables
+from cardloom.model.staging import stage_sets, staging_tables, with_card_id
 from cardloom.operators.quality import check_not_null, check_schema, check_unique
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
@@ -28,8 +28,8 @@ def build_staging(lake: Lake) -> DataFrame:
     """Replace the staging layer; return each table's row count and numbers of findings."""
     filtered, store = read_filtered(lake), lake.tables("staging")
     with Scratch(lake.spark) as scratch:
-        # Parse the JSON once; each of the four card tables then reads only its own columns.
-        tables = staging_tables(scratch.save(filtered["cards"]), filtered["sets"])
+        # The JSON is parsed once; each of the four card tables then reads only its own columns.
+        tables = staging_tables(scratch.save(with_card_id(filtered["cards"])), filtered["sets"])
         written = store.commit(sorted_replacements(tables, STAGING))
     saved = {name: store.read(name) for name in STAGING}
     schema_findings = check_schema(saved, STAGING)

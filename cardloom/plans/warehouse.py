@@ -13,7 +13,7 @@ from cardloom.operators.conform import TableSpec
 from cardloom.operators.quality import check_schema
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
-from cardloom.sources.store import MissingTablesError
+from cardloom.sources.store import MissingTablesError, Replace
 
 # Where a refresh notes the last change applied to each card and set. A full build starts afresh.
 CARD_VERSIONS, SET_VERSIONS = "card_versions", "set_versions"
@@ -37,14 +37,18 @@ def build_warehouse(lake: Lake) -> DataFrame:
         raise
     staged = {name: staging.read(name) for name in STAGING}
     pass_schema_gate(lake, staged, STAGING)
-    _save(lake, tables_from_staging(staged))
+    tables = tables_from_staging(staged)
+    pass_schema_gate(lake, tables, WAREHOUSE)
+    _save(lake, sorted_replacements(tables, WAREHOUSE))
     write_previews(lake, "warehouse", WAREHOUSE)
     return warehouse_summary(lake)
 
 
 def load_warehouse(lake: Lake, catalog: SourceCatalog) -> None:
-    """Write the same tables straight from source tables, when no layer in between is wanted."""
-    _save(lake, tables_from_nested(catalog.kept_cards, catalog.sets))
+    """Write the same rows straight from source tables: no layer between, no sort, no previews."""
+    tables = tables_from_nested(catalog.kept_cards, catalog.sets)
+    pass_schema_gate(lake, tables, WAREHOUSE)
+    _save(lake, {name: Replace(rows) for name, rows in tables.items()})
 
 
 def pass_schema_gate(
@@ -70,11 +74,8 @@ def warehouse_summary(lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, sizes).withColumn("schema_validation_passed", F.lit(True))
 
 
-def _save(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
-    pass_schema_gate(lake, tables, WAREHOUSE)
-    written = lake.tables("warehouse").commit(
-        sorted_replacements(tables, WAREHOUSE), forget=(CARD_VERSIONS, SET_VERSIONS)
-    )
+def _save(lake: Lake, writes: Mapping[str, Replace]) -> None:
+    written = lake.tables("warehouse").commit(writes, forget=(CARD_VERSIONS, SET_VERSIONS))
     row_counts = {name: table.base_rows for name, table in written.items()}
     lake.write_report("warehouse", {"schema_validation_passed": True, "row_counts": row_counts})
 

@@ -23,7 +23,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def for_each[K, V](spark: SparkSession, keys: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
+def for_each(spark: SparkSession, keys: Iterable, action: Callable) -> dict:
     """Run one independent Spark action per key, side by side, and return the results by key.
 
     Executors that one action leaves idle take tasks of the others. A failure is raised once all

@@ -73,4 +73,5 @@ def write_preview(rows: DataFrame, order: Sequence[str], path: str) -> int:
 
 def in_key_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort a whole table. Ties go by input split, so even many copies of a row spread out."""
-    return rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    with_split = rows.withColumn("_split", F.spark_partition_id())
+    return with_split.orderBy(*order, "_split").drop("_split")

@@ -65,7 +65,7 @@ class Upsert:
     keys: DataFrame
 
 
-type Write = Replace | Append | Upsert
+Write = Replace | Append | Upsert
 
 
 @dataclass(frozen=True)

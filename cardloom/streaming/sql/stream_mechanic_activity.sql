@@ -4,6 +4,6 @@ SELECT
     coalesce(keyword, '') AS mechanic,
     count(DISTINCT feed_id) AS versions,
     count(DISTINCT card_key) AS cards
-FROM (SELECT feed_id, card_key, published_on, unnest(faces[1].keywords) AS keyword FROM card_records)
+FROM (SELECT *, unnest(faces[1].keywords) AS keyword FROM card_records)
 WHERE feed_id IN (SELECT p.feed_id FROM parse_card_feed p WHERE verdict = 'kept')
 GROUP BY ALL

@@ -63,7 +63,7 @@ def set_change(feed_id: int, code: str | None, hour: float, **fields) -> dict:
 
 
 def archive(archive_id: int, dataset: str, document=None, **fields) -> dict:
-    """An archive of a document, or of bytes, whose checksum fits unless the fields say otherwise."""
+    """An archive of a document or of bytes, whose checksum fits unless the fields say otherwise."""
     text = document if isinstance(document, bytes) else json.dumps(document).encode()
     content = fields.get("content", lzma.compress(text, preset=0))
     name = f"{dataset}-{archive_id}.json.xz"

@@ -12,18 +12,18 @@ UNKNOWN_CODES = ["NEW1", "NEW2", "S01 "]
 STATS = ["0", "1", "2", "2", "3", "3", "4", "*", "1+*", ".5", "+1", " 2 ", "1e1", "1d", "NaN", ""]
 DATES = ["TBA", "", "2001-02-30", "2001-2-3", "2001-02-03 ", "2001-02-03T00:00", "0000-01-01", None]
 SIZES = ["120", "120.0", " 120 ", "1.2e2", "-0", "120.5", "1,200", "120d", "", "9" * 19, None]
-KEYWORDS = ["Soar", "Soar", "Soar", "Dig", "Dig", "Hum", "soar", "Soar ", "Élan", "😀", "～", "", None]
+KEYWORDS = ["Soar"] * 3 + ["Dig", "Dig", "Hum", "soar", "Soar ", "Élan", "😀", "～", "", None]
 TYPES = ["Creature"] * 6 + ["creature", "Artifact", "Enchantment", "Instant", "SORCERY", "Land"]
 TEXTS = [
     "Draw a card.",
     "When {} arrives, draw a card.",
     ' Say "{}", then\\rest.\r\nRest\tagain. ',
-    "One two　three\x1cfour​five\x85six 😀",
+    "One\u00a0two\u3000three\x1cfour\u200bfive\x85six 😀",
     "\r",
     "",
     None,
 ]
-NAMES = ["Ann's Map", "10,000 Bées", "ÆRIE", "Straße", "Café", "İz", "1,2,3", "終", "-", "a|b"]
+NAMES = ["Ann's Map", "10,000 Bées", "ÆRIE", "Straße", "Cafe\u0301", "İz", "1,2,3", "終", "-", "a|b"]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -138,6 +138,8 @@ def _archives(dice: random.Random, cards: list[dict], sets: list[dict]) -> list[
 
     meta = {"date": "2026-01-05", "version": None}
     whole = json.dumps({"meta": meta, "data": some_cards()}).encode()
+    bad_texts = [whole[:-1], whole + b"{}", b"3", b"[NaN]", b"[\xff]", b""]
+    bad_contents = [None, b"", lzma.compress(b"[")[:-4], whole]
     contents = [
         ("cards", whole, {}),
         ("cards", whole, {}),
@@ -148,8 +150,8 @@ def _archives(dice: random.Random, cards: list[dict], sets: list[dict]) -> list[
         ("Cards", whole, {}),
         *(("cards", odd, {}) for odd in ({}, {"data": {}}, {"data": None, "A": []}, some_sets())),
         *(("sets", odd, {}) for odd in ([], {"data": {"A": {}}}, {"code": "A"})),
-        *(("cards", bad, {}) for bad in (whole[:-1], whole + b"{}", b"3", b"[NaN]", b"[\xff]", b"")),
-        *(("cards", None, {"content": bad}) for bad in (None, b"", lzma.compress(b"[")[:-4], whole)),
+        *(("cards", text, {}) for text in bad_texts),
+        *(("cards", None, {"content": content}) for content in bad_contents),
         *(("sets", [{"code": "LOST"}], {"sidecar": bad}) for bad in (None, " \n", "ab12")),
     ]
     return [archive(number, *content[:2], **content[2]) for number, content in enumerate(contents)]

@@ -11,7 +11,7 @@ from cardloom.sources.tables import table_path
 
 
 def opened_archives(data_dir: str) -> list[dict]:
-    """The archives in order, each with its ``status`` and, if extracted, ``text`` and ``entries``."""
+    """The archives in order, each with its ``status``, ``text`` and ``entries``."""
     rows = pq.read_table(table_path(data_dir, "source_archives")).sort_by("archive_id").to_pylist()
     return [row | {"text": None, "entries": {}} | _open(row) for row in rows]
 
@@ -24,7 +24,8 @@ def newest_cards(data_dir: str) -> dict[str, list | None]:
 def newest_sets(data_dir: str) -> list[dict]:
     """Each delivered set that has a code in its newest copy."""
     records = (record for row in _of(data_dir, "sets") for record in row["entries"].values())
-    return list({record["code"]: record for record in records if record["code"] is not None}.values())
+    by_code = {record["code"]: record for record in records}
+    return [record for code, record in by_code.items() if code is not None]
 
 
 def _of(data_dir: str, dataset: str) -> list[dict]:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardloom.audits.raw_data import archives_to_refetch
 from cardloom.changes.queries import delivery_diff
 from cardloom.plans import queries
 from cardloom.plans.extract import delivered_cards, extract, landed_documents
@@ -108,8 +109,13 @@ def test_card_and_set_documents(spark, folder):
                 sets.append(source | {"record_index": key} | entry)
                 continue
             front = (entry or [None])[0] or {}
-            shown = {name: front.get(name) for name in ("layout", "mana_value", "text", "printings")}
-            shown["mana_value"] = front.get("manaValue") and float(front["manaValue"])
+            cost = front.get("manaValue")
+            shown = {
+                "layout": front.get("layout"),
+                "mana_value": None if cost is None else float(cost),
+                "text": front.get("text"),
+                "printings": front.get("printings"),
+            }
             cards.append(source | {"card_key": key, "face_count": len(entry or [])} | shown)
     assert_same_rows(queries.read_card_documents(spark, folder), cards)
     assert_same_rows(queries.read_set_documents(spark, folder), sets)
@@ -157,3 +163,14 @@ def test_downloaded_files_are_numbered_as_they_landed(spark, lake, tmp_path):
     assert keyed(outcomes, "archive_name", "status")["unchecked.json.xz"] == "no_sidecar"
     [owl] = records(delivered_cards(landed_documents(lake)))
     assert owl["faces"][0]["text"] == "newer"
+
+
+def test_an_address_needs_refetching_until_one_download_is_sound(spark):
+    downloads = [
+        archive(1, "sets", [], download_url="mended", sidecar="ab12"),
+        archive(2, "sets", [], download_url="mended"),
+        archive(3, "sets", [], download_url="broken", content=None),
+        archive(4, "sets", b"[", download_url="broken"),
+    ]
+    found = archives_to_refetch(table(spark, "source_archives", downloads)).collect()
+    assert found == [("broken", 2, "bad_json")]

@@ -6,7 +6,7 @@ from cardloom.changes import card_feed, set_feed
 from cardloom.changes.history import legality_history
 from cardloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, defined, keyed, records
-from tests.made_up import START, card, delete, face, table, upsert
+from tests.made_up import card, delete, face, table, upsert
 
 
 def test_only_one_strict_array_of_objects_is_a_card(spark, tmp_path):
@@ -28,7 +28,7 @@ def test_an_older_record_neither_overwrites_nor_revives(spark, store):
         return {row["card_key"]: (row["origin"], row["feed_id"]) for row in merged}
 
     card_feed.start_card_catalog(store, table(spark, "raw_cards", map(card, "abc")))
-    newer = [upsert(1, "a", 5, [face()]), delete(2, "b", 5), delete(3, "x", 5), upsert(4, "n", 5, [])]
+    newer = [upsert(1, "a", 5, [{}]), delete(2, "b", 5), delete(3, "x", 5), upsert(4, "n", 5, [])]
     expected = {"a": ("updated", 1), "c": ("untouched", None), "n": ("inserted", 4)}
     assert merge(*newer) == merge(*newer) == expected
     assert merge(upsert(0, "a", 5, []), upsert(8, "b", 4, []), upsert(9, "x", 4, [])) == expected
@@ -57,7 +57,7 @@ def test_a_status_runs_until_the_next_record_that_differs(spark):
     ]
     history = records(legality_history(table(spark, "card_feed", feed)).orderBy("valid_from"))
     hours = [
-        (row["status"], *(row[end] and row[end].hour - START.hour for end in ("valid_from", "valid_to")))
+        (row["status"], row["valid_from"].hour, row["valid_to"] and row["valid_to"].hour)
         for row in history
     ]
     assert hours == [("Legal", 0, 2), ("Legal", 3, 4), ("Banned", 4, None)]

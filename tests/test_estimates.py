@@ -37,7 +37,8 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def test_quantiles_lie_at_their_ranks(spark, folder):
-    scores = dict(list(table("era_cards", folder).groupby("release_period").design_complexity_score))
+    eras = table("era_cards", folder).groupby("release_period")
+    scores = dict(list(eras.design_complexity_score))
     found = records(analyses.approx_complexity_quantiles(spark, folder))
     assert len(found) == 3 * len(scores)
     for row in found:
@@ -150,9 +151,8 @@ def test_creature_costs_are_the_least_squares_fit(spark, folder, tmp_path):
     faces = faces[~faces.has_variable_mana_cost]
     keywords = faces.card_key.map(Counter(table("stage_keywords", folder).card_key))
     colors = faces[list(COLOR_FLAGS)].sum(axis=1)
-    inputs = np.column_stack(
-        [np.ones(len(faces)), faces.power, faces.toughness, colors, keywords, faces.first_printing_year]
-    )
+    stats = faces[["power", "toughness", "first_printing_year"]]
+    inputs = np.column_stack([np.ones(len(faces)), stats, colors, keywords])
     fitted = inputs @ np.linalg.lstsq(inputs, faces.mana_value)[0]
     found = learning.creature_cost_model(spark, folder, str(tmp_path)).toPandas()
     assert len(found) == len(faces)

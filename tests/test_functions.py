@@ -29,7 +29,7 @@ def check(spark, function, kind: str, expected: dict):
 
 
 def plain_slug(name: str) -> str:
-    text = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", name.lower()))
+    text = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name.lower()))
     text = text.translate(str.maketrans({"æ": "ae", "œ": "oe", "ø": "o", "ß": "ss"}))
     return "-".join(re.findall("[a-z0-9]+", re.sub("(?<=[0-9]),(?=[0-9])", "", text)))
 
@@ -59,8 +59,8 @@ def test_tokens_are_those_of_python_split(spark):
 
 
 def test_numbers_are_plain_finite_decimals(spark):
-    numbers = {"3": 3.0, "+1": 1.0, ".5": 0.5, "5.": 5.0, " -1e2 ": -100.0}
-    others = ["*", "1+*", "1d", "1f", "NaN", "inf", "1e999", "0x1p1", "٣", ".", "e1", "1\n", "", None]
+    numbers = {"3": 3.0, "+1": 1.0, ".5": 0.5, "5.": 5.0, " -1e2 ": -100.0, None: None}
+    others = ["*", "1+*", "1d", "1f", "NaN", "inf", "1e999", "0x1p1", "٣", ".", "e1", "1\n", ""]
     check(spark, parse_numeric, "string", numbers | dict.fromkeys(others))
 
 
@@ -75,8 +75,9 @@ def test_whole_numbers_are_exact_to_the_last_bit(spark):
         "9007199254740993": 2**53 + 1,
         "9223372036854775807.0": 2**63 - 1,
         "-9223372036854775808": -(2**63),
+        "": None,
     }
-    others = ["9223372036854775808", "1." + "0" * 40 + "1", "1e19", "1e2147483647", "1e-9", "1,2", ""]
+    others = ["9223372036854775808", "1." + "0" * 40 + "1", "1e19", "1e2147483647", "1e-9", "1,2"]
     check(spark, parse_whole_number, "string", expected | dict.fromkeys(others))
     doubles = {2.0: 2, -(2.0**63): -(2**63), 2.0**63: None, 0.5: None, float("inf"): None}
     check(spark, whole_number, "double", doubles | {float("nan"): None})

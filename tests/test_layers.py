@@ -181,7 +181,7 @@ def test_analyses_run_on_the_published_catalog_too(spark, built, messy_dir, anal
 
 def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tmp_path):
     (tmp_path / "00_unbound.sql").write_text("SELECT nothing FROM core.cards")
-    (tmp_path / "08_own.sql").write_text("SELECT id, printings FROM core.cards ORDER BY id LIMIT 3;")
+    (tmp_path / "08_own.sql").write_text("SELECT id, printings FROM core.cards LIMIT 3;")
     (tmp_path / "09_crash.sql").write_text("SELECT int(name) FROM core.sets")
     publish(built)
     queries = STANDARD_ANALYSES | read_sql_folder(spark, str(tmp_path))
@@ -213,6 +213,12 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
         assert written == sorted(written, key=orders[name[:2]])
 
 
+@pytest.mark.parametrize("name", ["..", "", "a/../..", "report.json"])
+def test_a_query_name_cannot_point_outside_its_own_folder(lake, name):
+    with pytest.raises(ValueError, match="folder name"):
+        export_queries(lake, {name: "SELECT 1"})
+
+
 def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, messy_dir, tmp_path):
     load_warehouse(lake, source(spark, messy_dir))
     feeds = [read_table(spark, messy_dir, name) for name in ("card_feed", "set_feed")]
@@ -225,7 +231,8 @@ def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, messy_dir, tmp_
     cards, sets = defined("merged_cards", messy_dir), defined("merged_sets", messy_dir)
     merged_dir = add_files(tmp_path / "merged", raw_cards=cards, raw_sets=sets)
     for name in ("cards", "card_faces", "keywords", "types"):
-        assert_same_rows(comparable(lake, "warehouse", name), defined(DEFINITIONS[name], merged_dir))
+        expected = defined(DEFINITIONS[name], merged_dir)
+        assert_same_rows(comparable(lake, "warehouse", name), expected)
     kept_sets = [
         {name: row[name] for name in WAREHOUSE["sets"].columns}
         for row in defined("merge_set_feed", messy_dir)

@@ -62,7 +62,8 @@ def test_features_span_all_faces_but_keywords_only_the_front(spark):
     front = face(colors=["W"], text="a b", keywords=["Soar", "Soar"], rulings=[None])
     back = face(colors=["U"], text="c", keywords=["Dig"], subtypes=["legendary"], types=["LAND"])
     [row] = records(catalog(spark, [card("a", front, back)]).designs)
-    assert (row["color_count"], row["keywords"], row["design_complexity_score"]) == (2, ["Soar"], 13)
+    assert (row["color_count"], row["design_complexity_score"]) == (2, 13)
+    assert row["keywords"] == ["Soar"]
     assert row["is_multi"] and row["is_legendary"] and row["is_land"]
 
 
@@ -88,11 +89,11 @@ def test_permanent_wins_and_other_types_form_their_own_group(spark):
 
 
 def test_concentration_needs_fifty_cards_and_subtracts_rounded_shares(spark):
-    counts = {("Gap", "R"): 40, ("Gap", "G"): 20, ("Tie", "W"): 25, ("Tie", "R"): 25, ("Few", "U"): 49}
+    pools = {"Gap": "R" * 40 + "G" * 20, "Tie": "W" * 25 + "R" * 25, "Few": "U" * 49}
     cards = [
-        card(f"{keyword}{color}{number}", keywords=[keyword], colors=[color])
-        for (keyword, color), count in counts.items()
-        for number in range(count)
+        card(f"{keyword}{number}", keywords=[keyword], colors=[color])
+        for keyword, pool in pools.items()
+        for number, color in enumerate(pool)
     ]
     rows = records(colors.mechanic_color_concentration(catalog(spark, cards)))
     found = {row["mechanic"]: (row["dominant_color"], row["concentration_gap"]) for row in rows}

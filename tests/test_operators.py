@@ -30,7 +30,7 @@ def dice():
 def test_a_salted_join_equals_a_plain_one(harsh_spark, how):
     keys = [1] * 50 + [2, 3, None]
     facts = frame(harsh_spark, enumerate(keys), "id int, key int")
-    lookup = frame(harsh_spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key int, label string")
+    lookup = frame(harsh_spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key int, tag string")
     salted = lookup_join(facts, lookup, ["key"], ["id"], how)
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
@@ -69,7 +69,8 @@ def test_page_rank_solves_its_equations(spark, dice, small_graph_links):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "widespread_above"), [(Fraction(1, 4), 1), (Fraction(1, 4), 4), (Fraction(2, 3), 3)]
+    ("threshold", "widespread_above"),
+    [(Fraction(1, 4), 1), (Fraction(1, 4), 4), (Fraction(2, 3), 3)],
 )
 def test_no_overlapping_pair_is_missed(spark, dice, threshold, widespread_above):
     lists = [dice.sample(range(30), dice.choice([1, 1, 2, 3, 8])) for _ in range(50)]
@@ -91,7 +92,7 @@ def test_dominators_among_many_distinct_values(spark, dice):
         (number, number % 3 // 2, dice.randrange(5), dice.random(), dice.randrange(9), 1)
         for number in range(200)
     ]
-    rows += [(200 + number, *row[1:2], number % 5, *row[3:]) for number, row in enumerate(rows[:40])]
+    rows += [(200 + number, row[1], number % 5, *row[3:]) for number, row in enumerate(rows[:40])]
 
     def beaten_in(own: tuple) -> list[int]:
         later = (row for row in rows if row[1] == own[1] and row[2] > own[2] and row[3:] != own[3:])
@@ -107,8 +108,9 @@ def test_neighbors_in_time_across_slots(spark, dice):
     seconds = sorted(dice.sample(range(2000), 80))
     values = [dice.choice([None, second]) for second in seconds]
     rows = [(key, START + timedelta(seconds=s), v) for key in "ab" for s, v in zip(seconds, values)]
-    rows = with_next(frame(spark, rows, "key string, at timestamp, v int"), ["key"], "at", "v", "next")
-    found = records(with_previous(rows, ["key"], "at", "v", "previous").orderBy("key", "at"))
+    events = frame(spark, rows, "key string, at timestamp, v int")
+    events = with_next(events, ["key"], "at", "v", "next")
+    found = records(with_previous(events, ["key"], "at", "v", "previous").orderBy("key", "at"))
     assert [row["next"] for row in found] == [*values[1:], None] * 2
     assert [row["previous"] for row in found] == [None, *values[:-1]] * 2
 
@@ -128,7 +130,8 @@ def test_peeling_takes_as_many_passes_as_it_needs(spark, passes_per_save):
     values = [number % 5 for number in range(40)] + [30.0**power for power in range(1, 8)] + [None]
     rows = frame(spark, enumerate(values), "id int, x double")
     found = keyed(peel_outliers(rows, {"z": ["x"]}, 3.0, passes_per_save), "id")
-    assert [found[id]["removed_in"] for id in range(48)] == [None] * 40 + [7, 6, 5, 4, 3, 2, 1, None]
+    passes = [found[number]["removed_in"] for number in range(48)]
+    assert passes == [None] * 40 + [7, 6, 5, 4, 3, 2, 1, None]
     assert found[0]["score"] == pytest.approx(2 / np.std(values[:40], ddof=1))
     assert found[47]["score"] is None
 

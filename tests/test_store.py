@@ -93,5 +93,6 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_csv_returns_awkward_text_unchanged(spark, tmp_path):
     parts = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é😀", "\x00", "null", "\\N"]
     texts = [first + second for first in parts for second in ["", *parts]]
-    write_csv(frame(spark, zip(texts, texts), "a string, b string").coalesce(1), str(tmp_path / "t"))
-    assert read_csv(spark, str(tmp_path / "t"), ["a", "b"]).collect() == list(zip(texts, texts))
+    pairs, path = list(zip(texts, texts)), str(tmp_path / "t")
+    write_csv(frame(spark, pairs, "a string, b string").coalesce(1), path)
+    assert read_csv(spark, path, ["a", "b"]).collect() == pairs

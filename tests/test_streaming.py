@@ -23,7 +23,7 @@ def crash_before_commit(store, writes, batch):
 
 @pytest.fixture
 def run_with_stops(spark, tmp_path, monkeypatch):
-    """Deliver shuffled rows in three parts, with a made-up crash after one commit and before one."""
+    """Deliver shuffled rows in three parts, with made-up crashes after and before a commit."""
 
     def run(query):
         tables, commit = messy_tables(), TableStore.commit
