@@ -10,7 +10,7 @@ from cardloom.model.catalog import card_designs
 from cardloom.model.scope import filter_cards
 from cardloom.model.staging import front
 from cardloom.operators.aggregates import latest_per_key
-from cardloom.operators.sequences import with_next, with_previous
+from cardloom.operators.sequences import with_next, with_previous, with_time_slots
 
 
 def legality_history(feed: DataFrame) -> DataFrame:
@@ -20,24 +20,25 @@ def legality_history(feed: DataFrame) -> DataFrame:
     a status begins, changes or ends. An interval runs from one such moment to the next.
     """
     nothing = F.expr("CAST(map() AS map<string, string>)")
+    statuses = F.coalesce(front("legalities"), nothing)
     records = (
-        parse_card_feed(feed)
+        parse_card_feed(with_time_slots(feed, "published_at"))
         .where(IS_GOOD)
-        .select("card_key", *VERSION, F.coalesce(front("legalities"), nothing).alias("new"))
+        .select("card_key", "slot", *VERSION, statuses.alias("new"))
+        .withColumnRenamed("published_at", "valid_from")
     )
-    versions = latest_per_key(records, ["card_key", "published_at"], ["feed_id"])
+    versions = latest_per_key(records, ["card_key", "valid_from"], ["feed_id"])
     moments = (
-        with_previous(versions, ["card_key"], "published_at", value="new", name="old")
+        with_previous(versions, ["card_key"], "valid_from", value="new", name="old")
         .withColumn("old", F.coalesce("old", nothing))
         .withColumn("format_name", F.explode(F.array_union(F.map_keys("new"), F.map_keys("old"))))
         .where("new[format_name] IS DISTINCT FROM old[format_name]")
-        .selectExpr(
-            "card_key", "format_name", "new[format_name] AS status", "published_at AS valid_from"
-        )
+        .selectExpr("card_key", "format_name", "new[format_name] AS status", "valid_from", "slot")
     )
-    return with_next(
+    intervals = with_next(
         moments, ["card_key", "format_name"], "valid_from", value="valid_from", name="valid_to"
-    ).where("status IS NOT NULL")
+    )
+    return intervals.where("status IS NOT NULL").drop("slot")
 
 
 def catalog_by_day(raw_cards: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Each job on the change feeds in ``data_dir``. Saved tables go to a fresh shared folder."""
+"""Each job on the change feeds in ``data_dir``.
+
+Saved tables go to ``folder``, where a later merge carries on, or else to a new shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +11,17 @@ from cardloom.model.catalog import SourceCatalog
 from cardloom.model.scope import card_verdict
 from cardloom.model.staging import face_count
 from cardloom.plans.extract import delivered_cards
-from cardloom.plans.fresh_lakes import dataset_documents
-from cardloom.sources.scratch import new_folder
+from cardloom.plans.from_tables import dataset_documents
+from cardloom.sources.scratch import output_folder
 from cardloom.sources.sinks import save_table
 from cardloom.sources.store import TableStore
 from cardloom.sources.tables import read_table
 
 
-def parse_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_card_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each card change once, with its status; the bad ones are also saved to a quarantine."""
     feed = read_table(spark, data_dir, "card_feed")
-    return card_feed.screen_card_feed(feed, new_folder(spark, "card-feed"))
+    return card_feed.screen_card_feed(feed, output_folder(spark, folder))
 
 
 def conform_set_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +29,11 @@ def conform_set_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_feed.conform_set_feed(read_table(spark, data_dir, "set_feed"))
 
 
-def merge_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_card_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the raw cards and merge their changes in; one row per card of the result."""
-    store = TableStore(spark, new_folder(spark, "card-catalog"))
-    card_feed.start_card_catalog(store, read_table(spark, data_dir, "raw_cards"))
+    store = TableStore(spark, output_folder(spark, folder))
+    if "cards" not in store:
+        card_feed.start_card_catalog(store, read_table(spark, data_dir, "raw_cards"))
     card_feed.merge_card_changes(store, read_table(spark, data_dir, "card_feed"))
     return card_feed.merged_cards(store).select(
         "card_key",
@@ -41,10 +45,11 @@ def merge_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_set_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_set_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the raw sets and merge their changes in; one row per set of the result."""
-    store = TableStore(spark, new_folder(spark, "set-list"))
-    set_feed.start_set_list(store, read_table(spark, data_dir, "raw_sets"))
+    store = TableStore(spark, output_folder(spark, folder))
+    if "sets" not in store:
+        set_feed.start_set_list(store, read_table(spark, data_dir, "raw_sets"))
     set_feed.merge_set_changes(store, read_table(spark, data_dir, "set_feed"))
     return set_feed.merged_sets(store)
 
@@ -55,16 +60,16 @@ def first_printing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.first_printing_restatement(catalog, read_table(spark, data_dir, "set_feed"))
 
 
-def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_diff(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each card in the archives as added, changed or unchanged against the raw cards."""
-    delivered = delivered_cards(dataset_documents(spark, data_dir, "cards"))
+    delivered = delivered_cards(dataset_documents(spark, data_dir, "cards", folder))
     return impact.delivery_diff(read_table(spark, data_dir, "raw_cards"), delivered)
 
 
-def legality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def legality_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save and return the intervals of each card's status in each format."""
     intervals = history.legality_history(read_table(spark, data_dir, "card_feed"))
-    return save_table(intervals, new_folder(spark, "legality-history"))
+    return save_table(intervals, output_folder(spark, folder))
 
 
 def catalog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.changes.card_feed import merge_card_changes, start_card_catalog
-from cardloom.changes.set_feed import merge_set_changes, start_set_list
 from cardloom.directory import all_queries
 from cardloom.model.catalog import SourceCatalog
 from cardloom.plans.export import STANDARD_ANALYSES, export_queries, read_sql_folder
@@ -73,17 +71,6 @@ def _refresh(lake: Lake, data: str) -> DataFrame:
     return warehouse_summary(lake)
 
 
-def _merge(lake: Lake, data: str) -> None:
-    """Apply both feeds to the unfiltered cards and sets, which the first run saves."""
-    store = lake.tables("merged")
-    if "cards" not in store:
-        start_card_catalog(store, read_table(lake.spark, data, "raw_cards"))
-    if "sets" not in store:
-        start_set_list(store, read_table(lake.spark, data, "raw_sets"))
-    merge_card_changes(store, read_table(lake.spark, data, "card_feed"))
-    merge_set_changes(store, read_table(lake.spark, data, "set_feed"))
-
-
 def _export(lake: Lake, queries: str | None = None) -> DataFrame:
     """Export the seven standard analyses, and any saved SQL, as CSV."""
     publish(lake)
@@ -127,7 +114,6 @@ COMMANDS = {
     "rebuild": _rebuild,
     "resume": _resume,
     "refresh": _refresh,
-    "merge": _merge,
     "export": _export,
     "sql": _sql,
     "query": _query,
@@ -140,7 +126,7 @@ _OPTIONS = {
     "data": "the folder that holds the source tables",
     "downloads": "a folder of cards/*.xz and sets/*.xz, each with a .sha256 file",
     "queries": "a folder of .sql files",
-    "folder": "where a model is saved, or where a stream keeps its tables and resumes from",
+    "folder": "where the query saves its tables or its model; streams and merges resume there",
     "out": "a new folder to save the result in, as Parquet, instead of showing it",
 }
 _POSITIONALS = {

@@ -14,14 +14,9 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def time_slot(instant: Column, seconds: int) -> Column:
-    """The number of whole periods of the given length between 1970 and the instant."""
-    return F.floor(F.unix_seconds(instant) / seconds)
-
-
 def utc_day(instant: Column) -> Column:
     """The day in UTC on which the instant falls."""
-    return F.date_from_unix_date(time_slot(instant, _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_week_start(instant: Column) -> Column:

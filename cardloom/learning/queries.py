@@ -1,31 +1,31 @@
 """Each model, learned from the source tables in ``data_dir``.
 
-What is learned is saved under ``folder``, or else in a fresh shared folder.
+What is learned is saved under ``folder``, or else in a new shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.learning import archetypes, card_color, creature_cost, design_year
 from cardloom.model.catalog import SourceCatalog
-from cardloom.sources.scratch import new_folder
+from cardloom.sources.scratch import output_folder
 
 
 def set_archetypes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cluster the sets into six design archetypes."""
     catalog = SourceCatalog.read(spark, data_dir)
-    return archetypes.set_archetypes(catalog, folder or new_folder(spark, "model"))
+    return archetypes.set_archetypes(catalog, output_folder(spark, folder))
 
 
 def predict_card_color(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn the colors from older cards and predict those of recent ones."""
     catalog = SourceCatalog.read(spark, data_dir)
-    return card_color.predict_card_color(catalog, folder or new_folder(spark, "model"))
+    return card_color.predict_card_color(catalog, output_folder(spark, folder))
 
 
 def creature_cost_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn the usual mana value of a creature's stats."""
     catalog = SourceCatalog.read(spark, data_dir)
-    return creature_cost.creature_cost_model(catalog, folder or new_folder(spark, "model"))
+    return creature_cost.creature_cost_model(catalog, output_folder(spark, folder))
 
 
 def estimate_design_year(
@@ -33,4 +33,4 @@ def estimate_design_year(
 ) -> DataFrame:
     """Learn the year from a card's design and estimate it for held-out and undated cards."""
     catalog = SourceCatalog.read(spark, data_dir)
-    return design_year.estimate_design_year(catalog, folder or new_folder(spark, "model"))
+    return design_year.estimate_design_year(catalog, output_folder(spark, folder))

@@ -27,7 +27,7 @@ STAGED_CARDS = TableSpec(
     },
     key=("id",),
     required=("id",),
-    nullable=("layout", "edh_rec_rank"),
+    unfilled=("card_key", "layout", "edh_rec_rank"),
 )
 
 STAGED_FACES = TableSpec(
@@ -49,7 +49,7 @@ STAGED_FACES = TableSpec(
     },
     key=("card_id", "face_index"),
     required=("card_id", "face_index"),
-    nullable=("side", "defense", "loyalty", "mana_cost", "power", "toughness"),
+    unfilled=("card_key", "side", "defense", "loyalty", "mana_cost", "power", "toughness"),
 )
 
 KEYWORDS = TableSpec(
@@ -82,7 +82,7 @@ SETS = TableSpec(
     },
     key=("id",),
     required=("id",),
-    nullable=("parent_set", "type"),
+    unfilled=("parent_set", "type"),
 )
 
 ROLLUP_COLUMNS = {

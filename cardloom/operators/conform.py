@@ -30,13 +30,13 @@ class TableSpec:
         columns: The type of each column, spelled as in ``DataFrame.dtypes``.
         key: Columns whose values together should occur only once.
         required: Columns that should be neither null nor empty.
-        nullable: Columns in which null has a meaning, so that it is never filled.
+        unfilled: Columns that keep their nulls instead of getting a default.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    nullable: tuple[str, ...] = ()
+    unfilled: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -60,7 +60,7 @@ def fill_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     filled = {
         name: _filled(name, stored, spec.columns[name])
         for name, stored in rows.dtypes
-        if spec.columns.get(name) in _DEFAULTS and name not in spec.nullable
+        if spec.columns.get(name) in _DEFAULTS and name not in spec.unfilled
     }
     return rows.withColumns(filled)
 

@@ -33,7 +33,7 @@ def nearest_neighbors(
     holds three blocks at a time. More points get more curves, which keeps the recall up.
     """
     blocks = count / block_points
-    curves = 1 if blocks <= 2 else math.ceil(2.5 * math.log2(blocks))
+    curves = 1 if blocks <= 2 else math.ceil(1.5 * math.log2(blocks))
     placed = points.mapInArrow(
         partial(_place_on_curves, curves=curves),
         "id string, point array<double>, curve int, position bigint",

@@ -5,40 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import time_slot
+# There are at most 2 to the power of this many slots.
+_MAX_SLOT_BITS = 14
 
-SLOT_SECONDS = 60
+
+def with_time_slots(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``slot``, a number that rises with time and that about equally many rows share.
+
+    There are a few slots per shuffle partition. They end at quantiles of the time, so a burst of
+    rows is split like any other stretch.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min((4 * partitions).bit_length(), _MAX_SLOT_BITS)
+    slots, instant = 2**bits, f"unix_micros({time})"
+    fractions = ", ".join(f"{end / slots}D" for end in range(1, slots))
+    ends = rows.selectExpr(f"percentile_approx({instant}, array({fractions}), {10 * slots})")
+    listed = ", ".join(f"{end}L" for end in ends.first()[0] or [0])
+    halves = ", ".join(str(2**bit) for bit in reversed(range(bits)))
+    step = f"if(get(array({listed}), slot + half - 1) < {instant}, slot + half, slot)"
+    return rows.withColumn("slot", F.expr(f"aggregate(array({halves}), 0, (slot, half) -> {step})"))
 
 
 def with_previous(
     rows: DataFrame, key: Sequence[str], time: str, value: str, name: str
 ) -> DataFrame:
-    """Add ``value`` of the key's row before this one, as ``name``. A key's times are distinct."""
+    """Add to slotted rows, as ``name``, the ``value`` of their key's row before them."""
     return _with_neighbor(rows, key, time, value, name, step=-1)
 
 
 def with_next(rows: DataFrame, key: Sequence[str], time: str, value: str, name: str) -> DataFrame:
-    """Add ``value`` of the key's row after this one, as ``name``. A key's times are distinct."""
+    """Add to slotted rows, as ``name``, the ``value`` of their key's row after them."""
     return _with_neighbor(rows, key, time, value, name, step=1)
 
 
 def _with_neighbor(
     rows: DataFrame, key: Sequence[str], time: str, value: str, name: str, step: int
 ) -> DataFrame:
-    """``lead`` over a key's rows without bringing them all to one task.
+    """``lead`` over a key's rows, whose times are distinct, without bringing them to one task.
 
-    Rows first find their neighbor within their own minute. Only the first and the last row of each
-    minute then meet the rest of the key, so the clock bounds every window partition.
+    Rows first find their neighbor within their own slot. Only the first and the last row of each
+    slot then meet the rest of the key.
     """
-    in_slot = Window.partitionBy(*key, "_slot").orderBy(time)
-    slotted = rows.withColumn("_slot", time_slot(F.col(time), SLOT_SECONDS)).withColumns(
+    in_slot = Window.partitionBy(*key, "slot").orderBy(time)
+    marked = rows.withColumns(
         {
             "_in_slot": F.lead(value, step).over(in_slot),
             "_looks_outside": F.lead(time, step).over(in_slot).isNull(),
             "_seen_from_outside": F.lag(time, step).over(in_slot).isNull(),
         }
     )
-    inner_slot = F.expr("if(_looks_outside OR _seen_from_outside, NULL, _slot)")
+    inner_slot = F.expr("if(_looks_outside OR _seen_from_outside, NULL, slot)")
     among_ends = Window.partitionBy(*key, inner_slot).orderBy(time)
     neighbor = F.when(F.col("_looks_outside"), F.lead(value, step).over(among_ends))
-    return slotted.select(*rows.columns, neighbor.otherwise(F.col("_in_slot")).alias(name))
+    return marked.select(*rows.columns, neighbor.otherwise(F.col("_in_slot")).alias(name))

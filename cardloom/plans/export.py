@@ -1,7 +1,8 @@
 """Running saved queries over the published views and exporting each result as CSV."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -63,31 +64,38 @@ def read_sql_folder(spark: SparkSession, folder: str) -> dict[str, SavedQuery]:
 def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
     """Export each query under its name and return the run log, which is saved too.
 
-    Queries are started and logged in name order. One that fails is logged and the others go on.
+    Queries are submitted and logged in name order, and their results are written side by side. One
+    that fails is logged and the others go on.
     """
     if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
         raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
     catalog = PublishedCatalog(lake.spark)
+    log = {name: {"query_name": name, "success": False} for name in sorted(queries)}
+    results = {}
 
-    def export(name: str) -> dict:
-        query, path = queries[name], lake.path("exports", name)
-        try:
-            result = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
-            row_count = _export_result(result, path)
-        except (PySparkException, Py4JJavaError) as error:
-            return {"query_name": name, "success": False, "error": str(error)}
-        return {
-            "query_name": name,
-            "success": True,
-            "row_count": row_count,
-            "result_columns": ", ".join(result.columns),
-            "output_path": path,
-        }
-
-    log = list(for_each(lake.spark, sorted(queries), export).values())
-    now = datetime.now(UTC).isoformat(timespec="seconds")
-    lake.write_report("exports", {"total_queries": len(log), "timestamp": now, "results": log})
-    return report_frame(lake.spark, log, _LOG)
+    def export(name: str) -> None:
+        path, columns = lake.path("exports", name), ", ".join(results[name].columns)
+        with _noting_failure(log[name]):
+            rows = _export_result(results[name], path)
+            log[name].update(success=True, row_count=rows, result_columns=columns, output_path=path)
+
+    for name in log:
+        query = queries[name]
+        with _noting_failure(log[name]):
+            results[name] = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
+    for_each(lake.spark, results, export)
+
+    entries, now = list(log.values()), datetime.now(UTC).isoformat(timespec="seconds")
+    lake.write_report("exports", {"total_queries": len(log), "timestamp": now, "results": entries})
+    return report_frame(lake.spark, entries, _LOG)
+
+
+@contextmanager
+def _noting_failure(entry: dict) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        entry["error"] = str(error)
 
 
 def _export_result(result: DataFrame, path: str) -> int:

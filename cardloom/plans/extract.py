@@ -4,6 +4,7 @@ The layer has ``documents``, cut into rows so that no later task reads a whole o
 record per extracted archive, and ``failures``. A failed archive lands nothing and stops nothing.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from cardloom.sources.schemas import RAW_SETS
 from cardloom.sources.scratch import Scratch
 from cardloom.sources.sinks import write_json_lines, write_parquet
 
+_LOG = logging.getLogger(__name__)
+
 OUTCOME = TableSpec(
     {
         "archive_id": "bigint",
@@ -57,12 +60,14 @@ def extract(lake: Lake, archives: DataFrame) -> DataFrame:
                 "ingested_at": F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
             }
         )
-        side_by_side(
+        *_, failures = side_by_side(
             lake.spark,
             lambda: write_parquet(split_documents(inspected), lake.path("raw", "documents")),
             lambda: write_json_lines(provenance, provenance_path),
             lambda: write_json_lines(outcomes.where(F.col("status") != EXTRACTED), failures_path),
         )
+    if failures:
+        _LOG.warning("%d archives could not be read; see %s", failures, failures_path)
     return lake.spark.read.schema(OUTCOME.ddl).json([provenance_path, failures_path])
 
 

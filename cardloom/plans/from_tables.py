@@ -1,4 +1,4 @@
-"""Lakes filled up to some layer from the source tables in ``data_dir``, for one-off runs."""
+"""Lakes filled up to some layer from the source tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,24 @@ from cardloom.plans.warehouse import load_warehouse
 from cardloom.sources.tables import read_table
 
 
-def filtered_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake that holds the filtered layer of the source tables."""
-    lake, catalog = Lake.fresh(spark), SourceCatalog.read(spark, data_dir)
+def filtered_lake(spark: SparkSession, data_dir: str, folder: str | None = None) -> Lake:
+    """A lake that holds the filtered layer of the source tables."""
+    lake, catalog = Lake.at(spark, folder), SourceCatalog.read(spark, data_dir)
     filter_scope(lake, catalog.raw_cards, catalog.raw_sets)
     return lake
 
 
-def warehouse_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake that holds the warehouse of the source tables."""
-    lake = Lake.fresh(spark)
+def warehouse_lake(spark: SparkSession, data_dir: str, folder: str | None = None) -> Lake:
+    """A lake that holds the warehouse of the source tables."""
+    lake = Lake.at(spark, folder)
     load_warehouse(lake, SourceCatalog.read(spark, data_dir))
     return lake
 
 
-def dataset_documents(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Land one dataset's archives in a fresh lake, which also reports the unreadable ones."""
-    lake = Lake.fresh(spark)
+def dataset_documents(
+    spark: SparkSession, data_dir: str, dataset: str, folder: str | None = None
+) -> DataFrame:
+    """Land one dataset's archives in a lake, which also reports the unreadable ones."""
+    lake = Lake.at(spark, folder)
     extract(lake, read_table(spark, data_dir, "source_archives").where(F.col("dataset") == dataset))
     return landed_documents(lake)

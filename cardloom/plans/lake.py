@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from cardloom.sources import files
-from cardloom.sources.scratch import new_folder
+from cardloom.sources.scratch import output_folder
 from cardloom.sources.store import MissingTablesError, TableStore
 
 
@@ -21,9 +21,9 @@ class Lake:
     root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Self:
-        """An empty lake in the cluster's shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "lake"))
+    def at(cls, spark: SparkSession, folder: str | None = None) -> Self:
+        """The lake in a folder or, without one, an empty lake in the shared checkpoint folder."""
+        return cls(spark, output_folder(spark, folder))
 
     def path(self, *parts: str) -> str:
         """A path within the lake."""

@@ -1,6 +1,7 @@
 """What the staging and the warehouse layer have in common: sorted tables with previews."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ def _near_the_start(table: DataFrame, column: str) -> DataFrame:
     Any hundred rows give an upper bound. Those that open the first file of a sorted table give one
     by which Parquet skips nearly all the rest.
     """
-    first_file = table.sparkSession.read.schema(table.schema).parquet(min(table.inputFiles()))
+    path = unquote(min(table.inputFiles()))
+    first_file = table.sparkSession.read.schema(table.schema).parquet(path)
     values = [row[column] for row in first_file.select(column).take(PREVIEW_ROWS)]
     return table.where(F.col(column) <= max(values)) if len(values) == PREVIEW_ROWS else table

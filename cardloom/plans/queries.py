@@ -1,4 +1,7 @@
-"""Each batch job, run on the source tables in ``data_dir`` into a fresh lake."""
+"""Each batch job, run on the source tables in ``data_dir``.
+
+The lake that it writes lies in ``folder``, or else in a new shared folder.
+"""
 
 from collections.abc import Mapping
 
@@ -11,7 +14,7 @@ from cardloom.model.specs import CORE_FACES, key_order
 from cardloom.model.staging import face_count, front
 from cardloom.plans.export import STANDARD_ANALYSES, SavedQuery, export_queries
 from cardloom.plans.extract import extract
-from cardloom.plans.fresh_lakes import dataset_documents, filtered_lake, warehouse_lake
+from cardloom.plans.from_tables import dataset_documents, filtered_lake, warehouse_lake
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import rebuild
@@ -24,15 +27,15 @@ from cardloom.sources.sinks import read_csv, write_preview
 from cardloom.sources.tables import read_table
 
 
-def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Verify, unpack and land every archive; one row per archive with its outcome."""
-    return extract(Lake.fresh(spark), read_table(spark, data_dir, "source_archives"))
+    return extract(Lake.at(spark, folder), read_table(spark, data_dir, "source_archives"))
 
 
-def read_card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_card_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One row per entry of every readable card document, with a few fields of its front face."""
-    entries = parse_card_entries(card_entries(dataset_documents(spark, data_dir, "cards")))
-    return entries.select(
+    entries = card_entries(dataset_documents(spark, data_dir, "cards", folder))
+    return parse_card_entries(entries).select(
         "archive_id",
         "card_key",
         face_count().alias("face_count"),
@@ -43,52 +46,59 @@ def read_card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_set_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_set_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One row per record of every readable set document."""
-    return set_records(dataset_documents(spark, data_dir, "sets"))
+    return set_records(dataset_documents(spark, data_dir, "sets", folder))
 
 
-def filter_scope_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_scope_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the filtered layer; the number of records per dataset and outcome."""
     catalog = SourceCatalog.read(spark, data_dir)
-    return filter_scope(Lake.fresh(spark), catalog.raw_cards, catalog.raw_sets)
+    return filter_scope(Lake.at(spark, folder), catalog.raw_cards, catalog.raw_sets)
 
 
-def build_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_staging_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the filtered and the staging layer; the size and findings of each staging table."""
-    return build_staging(filtered_lake(spark, data_dir))
+    return build_staging(filtered_lake(spark, data_dir, folder))
 
 
-def build_warehouse_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse_layer(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the layers up to the warehouse; the size of each warehouse table."""
-    lake = filtered_lake(spark, data_dir)
+    lake = filtered_lake(spark, data_dir, folder)
     build_staging(lake)
     return build_warehouse(lake)
 
 
-def publish_semantic_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_semantic_layer(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the warehouse and publish it; the number of rows of each view."""
-    return view_sizes(spark, publish(warehouse_lake(spark, data_dir)))
+    return view_sizes(spark, publish(warehouse_lake(spark, data_dir, folder)))
 
 
 def export_analyses(
-    spark: SparkSession, data_dir: str, queries: Mapping[str, SavedQuery] = STANDARD_ANALYSES
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    queries: Mapping[str, SavedQuery] = STANDARD_ANALYSES,
 ) -> DataFrame:
     """Write and publish the warehouse and export the saved queries; the run log."""
-    lake = warehouse_lake(spark, data_dir)
+    lake = warehouse_lake(spark, data_dir, folder)
     publish(lake)
     return export_queries(lake, queries)
 
 
-def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build every layer from the archives alone; the published card view."""
-    rebuild(Lake.fresh(spark), read_table(spark, data_dir, "source_archives"))
+    rebuild(Lake.at(spark, folder), read_table(spark, data_dir, "source_archives"))
     return spark.table("analytics.v_card_design_features")
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the warehouse and apply both feeds; the main features of the refreshed cards."""
-    lake = warehouse_lake(spark, data_dir)
+    lake = warehouse_lake(spark, data_dir, folder)
     refresh(lake, read_table(spark, data_dir, "card_feed"), read_table(spark, data_dir, "set_feed"))
     cards = lake.tables("warehouse").read("cards")
     return cards.select(
@@ -108,9 +118,9 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview_card_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_card_faces(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the CSV preview of the warehouse faces; its numbered rows as read back."""
-    path = Lake.fresh(spark).path("previews", "warehouse", "card_faces")
+    path = Lake.at(spark, folder).path("previews", "warehouse", "card_faces")
     faces = core_card_faces(spark, data_dir)
     write_preview(faces, key_order(CORE_FACES), path)
     shown = ("card_id", "face_index", "name", "colors", "mana_cost", "text")

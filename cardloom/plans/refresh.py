@@ -45,13 +45,11 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         keys["cards"] = changed_cards.union(redated.select("card_key"))
 
         pass_schema_gate(lake, rows, WAREHOUSE)
-        store.commit(
-            {
-                **{name: Upsert(rows[name], keys[name]) for name in WAREHOUSE},
-                CARD_VERSIONS: Upsert(card_changes.select("card_key", *VERSION), changed_cards),
-                SET_VERSIONS: Upsert(set_changes.select("id", *VERSION), changed_sets),
-            }
-        )
+        versions = {
+            CARD_VERSIONS: Upsert(card_changes.select("card_key", *VERSION), changed_cards),
+            SET_VERSIONS: Upsert(set_changes.select("id", *VERSION), changed_sets),
+        }
+        store.commit({name: Upsert(rows[name], keys[name]) for name in WAREHOUSE} | versions)
 
 
 def _redated(

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -17,9 +23,7 @@ def build_session(
 
     The library works with any session: no result depends on its time zone or ANSI mode.
     """
-    builder = SparkSession.builder.appName("cardloom").config(
-        map={"spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("cardloom").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

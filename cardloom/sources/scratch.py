@@ -3,6 +3,7 @@
 Lineage is cut by writing a table there, so losing an executor never loses an intermediate result.
 """
 
+import logging
 import tempfile
 from itertools import count
 from typing import Self
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
 
+_LOG = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,11 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/cardloom-{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, folder: str | None) -> str:
+    """The folder that a caller has named for a job's output, or else a new shared one."""
+    if folder is None:
+        folder = _new_folder(spark, "output")
+        _LOG.info("saving to %s", folder)
+    return folder
+
+
 class Scratch:
     """A new folder of intermediate tables.
 
@@ -41,7 +52,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path = new_folder(spark, "scratch")
+        self._path = _new_folder(spark, "scratch")
         self._numbers = count()
         self._file_system, self._location = files.locate(spark, self._path)
         self._file_system.mkdirs(self._location)

@@ -89,7 +89,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = files.qualified(spark, root)
         manifest = self._newest_manifest()
         self._commits = manifest["commits"]
         self.last_batch = manifest["last_batch"]

@@ -1,12 +1,12 @@
 """Each streaming job, run over the tables in ``data_dir`` until it has caught up.
 
-Tables and checkpoint go to ``folder``, where a later run resumes, or else to a fresh shared folder.
+Tables and checkpoint go to ``folder``, where a later run resumes, or else to a new shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.model.catalog import SourceCatalog
-from cardloom.sources.scratch import new_folder
+from cardloom.sources.scratch import output_folder
 from cardloom.sources.store import TableStore
 from cardloom.sources.tables import stream_table
 from cardloom.streaming.archives import start_archive_ingest
@@ -17,7 +17,7 @@ from cardloom.streaming.staging import start_staging_upserts
 
 
 def _store(spark: SparkSession, folder: str | None) -> TableStore:
-    return TableStore(spark, folder or new_folder(spark, "stream"))
+    return TableStore(spark, output_folder(spark, folder))
 
 
 def stream_archive_ingest(

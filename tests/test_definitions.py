@@ -1,21 +1,34 @@
 """Every query that has a SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardloom.directory import all_queries
 from cardloom.sql_definitions import definition_names
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, records
 
 DEFINED = [name for name in all_queries() if name in definition_names()]
+SETTINGS = {"messy": ("spark", "messy_dir"), "sample_unbroadcast": ("harsh_spark", "data_dir")}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_rows(spark, messy_dir, name):
-    expected = defined(name, messy_dir)
-    assert expected
-    assert_same_rows(all_queries()[name](spark, messy_dir), expected)
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request):
+    """What each selected query and its definition return. Small queries run a few at a time."""
+    spark, folder = map(request.getfixturevalue, SETTINGS[request.param])
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def both(name: str) -> tuple[list, list]:
+        return records(all_queries()[name](spark, folder)), defined(name, folder)
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(both, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_catalog_without_broadcasts(harsh_spark, data_dir, name):
-    assert_same_rows(all_queries()[name](harsh_spark, data_dir), defined(name, data_dir))
+def test_query_equals_its_definition(outcomes, name):
+    actual, expected = outcomes[name].result()
+    assert expected
+    assert_same_rows(actual, expected)

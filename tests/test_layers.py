@@ -105,7 +105,8 @@ def test_the_warehouse_is_derived_from_staging(built, messy_dir):
 def test_tables_and_previews_are_in_key_order(built, layer, specs):
     for name, spec in specs.items():
         order = list(key_order(spec))
-        paths = sorted(Path(built.tables(layer).folder(name)).glob("*.parquet"))
+        folder = Path(built.tables(layer).folder(name).removeprefix("file:"))
+        paths = sorted(folder.glob("*.parquet"))
         keys = [tuple(row.values()) for row in pq.read_table(paths, columns=order).to_pylist()]
         assert keys == sorted(keys)
         preview = csv_rows(built.path("previews", layer, name))

@@ -1,6 +1,7 @@
 """The scalable operators against brute force."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -15,7 +16,7 @@ from cardloom.operators.neighbors import nearest_neighbors
 from cardloom.operators.outliers import peel_outliers
 from cardloom.operators.overlap import overlapping_groups
 from cardloom.operators.regression import fit_least_squares
-from cardloom.operators.sequences import with_next, with_previous
+from cardloom.operators.sequences import with_next, with_previous, with_time_slots
 from cardloom.operators.trailing import trailing_moments
 from tests.comparing import assert_same_rows, keyed, records
 from tests.made_up import START, frame
@@ -105,16 +106,24 @@ def test_dominators_among_many_distinct_values(spark, dice):
 
 
 def test_neighbors_in_time_across_slots(spark, dice):
-    seconds = sorted(dice.sample(range(2000), 80))
+    seconds = sorted(dice.sample(range(2000), 400))
     values = [dice.choice([None, second]) for second in seconds]
     rows = [(key, START + timedelta(seconds=s), v) for key in "ab" for s, v in zip(seconds, values)]
-    events = frame(spark, rows, "key string, at timestamp, v int")
+    events = with_time_slots(frame(spark, rows, "key string, at timestamp, v int"), "at")
     events = with_next(events, ["key"], "at", "v", "next")
     found = records(with_previous(events, ["key"], "at", "v", "previous").orderBy("key", "at"))
     assert [row["next"] for row in found] == [*values[1:], None] * 2
     assert [row["previous"] for row in found] == [None, *values[:-1]] * 2
 
 
+def test_time_slots_split_a_burst(spark):
+    burst = [START + timedelta(microseconds=number) for number in range(3000)]
+    calm = [START + timedelta(days=number) for number in range(-100, 100)]
+    slotted = with_time_slots(frame(spark, zip(burst + calm), "at timestamp"), "at")
+    slots = [row["slot"] for row in records(slotted.orderBy("at"))]
+    assert slots == sorted(slots) and max(Counter(slots).values()) < 100
+
+
 def test_trailing_moments_keep_their_precision_around_large_values(spark, dice):
     rows = [(START.date() + timedelta(dice.randrange(60)), 1e9 + dice.random()) for _ in range(90)]
     found = trailing_moments(frame(spark, rows, "at date, x double"), "at", ["x"], days=7)

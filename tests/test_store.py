@@ -1,6 +1,5 @@
 """Saved tables and working space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -38,14 +37,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store):
     assert saved(store) == [(1, "e"), (2, "h"), (3, "d")]
 
 
-def test_changes_are_folded_and_folders_reused(store, monkeypatch):
+def test_changes_are_folded_and_folders_reused(store, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_AFTER_CHANGES", 1)
     for number in range(6):
         row = (number % 2, str(number))
         store.commit({"t": upsert(store, [row[0]], row), "log": Append(rows(store, row))})
     assert saved(store) == [(0, "4"), (1, "5")]
     assert len(saved(store, "log")) == 6
-    assert sorted(path.name for path in Path(store.root, "t").iterdir()) == ["a", "b"]
+    assert sorted(path.name for path in (tmp_path / "store" / "t").iterdir()) == ["a", "b"]
 
 
 def test_a_failed_commit_changes_no_table(store):
