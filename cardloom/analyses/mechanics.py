@@ -41,14 +41,16 @@ def mechanic_lifecycle(catalog: Catalog) -> DataFrame:
 def _together(keywords: DataFrame) -> DataFrame:
     """Count the cards per two tags of their list ``keywords``; a null pairs with every tag.
 
-    The pairs come from the few tags within one row and are summed before the shuffle.
+    Cards with the same list are counted first, so pairs are formed once per distinct list.
     """
     return (
-        keywords.withColumn("mechanic_a", F.explode("keywords"))
+        keywords.groupBy(F.sort_array("keywords").alias("keywords"))
+        .count()
+        .withColumn("mechanic_a", F.explode("keywords"))
         .withColumn("mechanic_b", F.explode("keywords"))
         .where("(mechanic_a < mechanic_b) IS NOT FALSE")
         .groupBy("mechanic_a", "mechanic_b")
-        .agg(F.count("*").alias("cards_with_both"))
+        .agg(F.sum("count").alias("cards_with_both"))
     )
 
 

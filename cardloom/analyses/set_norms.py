@@ -12,7 +12,7 @@ from cardloom.operators.joins import attach_totals, lookup_join
 from cardloom.operators.neighbors import nearest_neighbors
 from cardloom.operators.outliers import peel_outliers
 from cardloom.operators.trailing import trailing_moments
-from cardloom.sources.scratch import Scratch, materialize
+from cardloom.sources.scratch import materialize
 
 TYPE_SHARES = tuple(
     f"{card_type}_type_share"
@@ -52,12 +52,10 @@ def with_deviation_score(profiles: DataFrame) -> DataFrame:
     return parts.withColumn(SCORE, total(map(F.col, SCORE_PARTS)))
 
 
-def standardized_points(catalog: Catalog) -> tuple[DataFrame, int]:
-    """Save each set's ``id`` with the ``point`` of its signed z-scores, and count them."""
+def standardized_points(catalog: Catalog) -> DataFrame:
+    """Each set's ``id`` with the ``point`` of its signed z-scores, saved for repeated reading."""
     point = F.array(*(F.zeroifnull(z_score(metric, F.col("norms"))) for metric in METRICS))
-    points = with_norms(catalog.set_profiles).select("set_id", point).toDF("id", "point")
-    saved, measured = Scratch(points.sparkSession).save_measured(points)
-    return saved, measured["row_count"]
+    return materialize(with_norms(catalog.set_profiles).select("set_id", point).toDF("id", "point"))
 
 
 def expansion_set_design_profile(catalog: Catalog) -> DataFrame:
@@ -132,7 +130,6 @@ def trailing_set_outliers(catalog: Catalog, days: int = FIVE_YEARS_IN_DAYS) -> D
 
 def similar_sets(catalog: Catalog, neighbors: int = 5) -> DataFrame:
     """Each set's closest sets by standardized design profile, as comparables for its review."""
-    points, count = standardized_points(catalog)
-    return nearest_neighbors(points, count, neighbors).toDF(
+    return nearest_neighbors(standardized_points(catalog), neighbors).toDF(
         "set_id", "neighbor_rank", "neighbor_id", "distance"
     )

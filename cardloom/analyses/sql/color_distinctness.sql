@@ -1,3 +1,4 @@
+-- How alike each two colors are in their mechanics, per era.
 -- uses: mono_mechanics
 WITH
     profiles AS (

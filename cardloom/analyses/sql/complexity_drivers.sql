@@ -1,3 +1,4 @@
+-- Which card types carry the rise in complexity from era to era.
 -- uses: era_cards
 SELECT
     release_period,

@@ -1,3 +1,4 @@
+-- The complexity trend with undated cards in their own row instead of in the latest era.
 -- uses: era_cards
 SELECT
     if(first_printing_year IS NULL, 'Undated', release_period) AS release_period,

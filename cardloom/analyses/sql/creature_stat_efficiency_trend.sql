@@ -1,3 +1,4 @@
+-- Creature stats per mana in each era, overall and by color.
 -- uses: creature_design_features, year_eras
 SELECT
     release_period,

@@ -1,3 +1,4 @@
+-- Text size, rulings, complexity, and multicolored and multi-face designs per era.
 -- uses: era_cards
 SELECT
     release_period,

@@ -1,3 +1,4 @@
+-- Rulings per card in each era, in all and within the card's first year.
 -- uses: era_cards
 SELECT
     release_period,

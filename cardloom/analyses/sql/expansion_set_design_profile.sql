@@ -1,3 +1,4 @@
+-- A rounded design fingerprint of every expansion.
 -- uses: set_design_profile
 SELECT
     set_name,

@@ -1,3 +1,4 @@
+-- How much of each era's card pool is playable or banned in each format.
 -- uses: era_cards
 SELECT
     lower(entry.key) AS format_name,

@@ -1,3 +1,4 @@
+-- The recurring combinations of colors, types and keywords.
 -- uses: core_card_faces, stage_types, stage_keywords, stage_cards
 WITH RECURSIVE
     card_traits(card_key, tag) AS (

@@ -1,3 +1,4 @@
+-- The cards that repeat a design under another name.
 -- uses: stage_faces, first_printings
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- How many keywords permanent and other cards carry in each era.
 -- uses: era_cards
 SELECT
     CASE

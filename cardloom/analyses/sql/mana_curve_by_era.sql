@@ -1,3 +1,4 @@
+-- How the mana values of each era's cards are distributed.
 -- uses: era_cards
 SELECT DISTINCT
     release_period,

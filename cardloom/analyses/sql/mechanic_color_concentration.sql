@@ -1,3 +1,4 @@
+-- Each common mechanic's two leading colors and the gap between them.
 -- uses: mechanic_color_shares
 SELECT
     mechanic,

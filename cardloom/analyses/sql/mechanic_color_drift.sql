@@ -1,3 +1,4 @@
+-- Whether each common mechanic stays with one color from era to era.
 -- uses: mono_mechanics
 SELECT
     *,

@@ -1,3 +1,4 @@
+-- Each common mechanic's five colors, ranked by share.
 -- uses: mono_mechanics
 SELECT
     mechanic,

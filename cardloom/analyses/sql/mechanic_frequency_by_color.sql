@@ -1,3 +1,4 @@
+-- How common the 20 most used mechanics are among each color's monocolored cards.
 -- uses: mono_mechanics
 WITH percentages AS (
     SELECT mechanic, color, count(*) AS cards, round(100 * count(*) / pool * 10) / 10 AS percent

@@ -1,3 +1,4 @@
+-- When each mechanic appeared, peaked, rested and was last used.
 -- uses: color_mechanics
 WITH years AS (
     SELECT mechanic, first_printing_year AS yr, count(*) AS n

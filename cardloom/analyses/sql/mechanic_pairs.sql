@@ -1,3 +1,4 @@
+-- The mechanics that share cards, and how far above chance.
 -- uses: stage_keywords, stage_cards
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY keyword) AS cards FROM stage_keywords)
 SELECT

@@ -1,3 +1,4 @@
+-- The three most complex cards of every set.
 -- uses: set_pools
 SELECT
     set_id,

@@ -1,3 +1,4 @@
+-- Each dated set's new cards and reprints, and their complexity.
 -- uses: set_pools
 SELECT
     set_id,

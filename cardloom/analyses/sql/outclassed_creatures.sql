@@ -1,3 +1,4 @@
+-- For each creature, the later ones of its colors that beat its printed stats.
 -- uses: creature_design_features
 WITH faces AS (
     SELECT *, concat(is_white, is_blue, is_black, is_red, is_green) AS colors

@@ -1,3 +1,4 @@
+-- How long each reprinted card waited between releases.
 -- uses: card_printings
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- The groups of sets that largely shared card pools link, directly or not.
 -- uses: set_overlap
 WITH RECURSIVE reachable(set_id, other) AS (
     SELECT DISTINCT set_id, set_id FROM set_pools

@@ -1,3 +1,4 @@
+-- Every profiled set's deviation from the release norms.
 -- uses: set_metric_baseline
 WITH parts AS (
     SELECT

@@ -1,3 +1,4 @@
+-- The sets, cards and span of releases of each product family.
 -- uses: set_pools, set_family_roots
 WITH members AS (
     SELECT

@@ -1,3 +1,4 @@
+-- Each set's root and depth in the hierarchy of sets, with broken links exposed.
 WITH RECURSIVE
     links AS (SELECT DISTINCT code, parent_code FROM raw_sets),
     descent(code, root_code, depth, status) AS (

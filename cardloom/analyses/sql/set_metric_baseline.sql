@@ -1,3 +1,4 @@
+-- The mean and spread of eleven design metrics over all profiled sets.
 -- uses: set_metric_values
 SELECT
     metric,

@@ -1,3 +1,4 @@
+-- The ten expansion and core sets that deviate most.
 -- uses: set_deviation_scores
 SELECT
     set_name,

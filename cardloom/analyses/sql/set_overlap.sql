@@ -1,3 +1,4 @@
+-- The pairs of sets that largely print the same cards.
 -- uses: set_pools
 WITH sized AS (SELECT set_id, card_key, count(*) OVER (PARTITION BY set_id) AS cards FROM set_pools)
 SELECT

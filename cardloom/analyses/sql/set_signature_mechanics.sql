@@ -1,3 +1,4 @@
+-- The three mechanics that each set uses most above the catalog's rate.
 -- uses: set_pools
 SELECT
     set_id,

@@ -1,3 +1,4 @@
+-- Each expansion and core set against the releases of the five years before it.
 -- uses: set_design_profile
 SELECT
     own.set_id,

@@ -1,3 +1,4 @@
+-- Complexity year by year, with its median and a five-year trailing mean.
 -- uses: card_design_features
 SELECT DISTINCT
     first_printing_year,

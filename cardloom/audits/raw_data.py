@@ -14,7 +14,7 @@ from cardloom.model.scope import (
     set_verdict,
 )
 from cardloom.model.staging import CARD_LEVEL_FIELDS, face_count, front, stage_sets, with_card_id
-from cardloom.operators.aggregates import named
+from cardloom.operators.aggregates import named, with_computed
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.rules import KEPT
 from cardloom.sources.archives import EXTRACTED, inspect_archives
@@ -128,11 +128,12 @@ def unknown_field_report(card_feed: DataFrame) -> DataFrame:
     """The face fields that arrive in card changes although the declared schema lacks them."""
     members = F.transform(F.from_json("faces_json", "array<map<string,string>>"), F.map_keys)
     unknown = F.array_except(all_elements(members), F.lit(list(FACE_FIELDS)))
-    # Few records have such a field, so only those are parsed in full to see if they are good.
-    suspects = card_feed.withColumn("field_name", F.explode(unknown))
+    # Only the records that have such a field are parsed in full, to see if they are good.
+    suspects = with_computed(card_feed, "extra", unknown).where("array_size(extra) > 0")
     return (
         parse_card_feed(suspects)
         .where("status = 'upsert'")
+        .withColumn("field_name", F.explode("extra"))
         .groupBy("field_name")
         .agg(
             F.count_distinct("feed_id").alias("records"),

@@ -1,3 +1,4 @@
+-- The null and empty values in each key column of the staging tables.
 -- uses: staging_keys
 SELECT
     table_name,

@@ -1,3 +1,4 @@
+-- The card-level fields on which the faces of a card disagree.
 -- uses: face_field_values
 SELECT card_key, field_name, count(*) AS differing_faces, min(later.face_index) AS first_face_index
 FROM face_field_values front

@@ -1,3 +1,4 @@
+-- Per source file, the cards that each scope rule catches.
 -- uses: card_rule_hits
 SELECT
     source_file,

@@ -1,3 +1,4 @@
+-- How much of each kept set's published size its kept cards cover.
 -- uses: core_sets, scope_cards
 SELECT
     id AS set_id,

@@ -1,3 +1,4 @@
+-- The undeclared fields that arrive in card changes.
 -- uses: card_records
 SELECT
     field_name,

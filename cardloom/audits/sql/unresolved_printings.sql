@@ -1,3 +1,4 @@
+-- The set codes that cannot date a card.
 -- uses: first_printings
 SELECT
     code AS set_code,

@@ -1,3 +1,4 @@
+-- Every archive's digest against the one in its checksum file.
 SELECT
     archive_id,
     nullif(regexp_extract(sidecar, '[^\pZ\t-\r\x{85}\x1c-\x1f]+'), '') AS expected_sha256,

@@ -1,3 +1,4 @@
+-- The size and mean complexity of the catalog in scope after each day of card changes.
 -- uses: card_records
 WITH
     versions AS MATERIALIZED (

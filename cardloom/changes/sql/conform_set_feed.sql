@@ -1,3 +1,4 @@
+-- Each set change once in the staging types, with flags for values that did not convert.
 SELECT
     feed_id,
     coalesce(code, '') AS id,

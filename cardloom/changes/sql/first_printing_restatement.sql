@@ -1,3 +1,4 @@
+-- The cards whose first printing changes when the set changes are applied.
 -- uses: first_printings, merged_sets, year_eras
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- Save and return the intervals of each card's status in each format.
 -- uses: card_records
 WITH
     versions AS (

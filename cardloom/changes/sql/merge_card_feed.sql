@@ -1,3 +1,4 @@
+-- Save the raw cards and merge their changes in; one row per card of the result.
 -- uses: merged_cards
 SELECT
     card_key, origin, feed_id, coalesce(len(faces), 0) AS face_count, faces[1].text AS text, verdict

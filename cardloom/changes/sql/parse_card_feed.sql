@@ -1,3 +1,4 @@
+-- Each card change once, with its status; the bad ones are also saved to a quarantine.
 -- uses: card_records
 SELECT feed_id, card_key, status, len(faces) AS face_count, verdict
 FROM card_records

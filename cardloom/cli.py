@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.directory import all_queries
 from cardloom.model.catalog import SourceCatalog
-from cardloom.plans.export import STANDARD_ANALYSES, export_queries, read_sql_folder
+from cardloom.plans.export import STANDARD_ANALYSES, export_queries
 from cardloom.plans.extract import extract
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish, view_sizes
@@ -19,6 +19,7 @@ from cardloom.plans.staging import build_staging
 from cardloom.plans.warehouse import SchemaGateError, build_warehouse, warehouse_summary
 from cardloom.session import build_session
 from cardloom.sources.archives import read_archive_files
+from cardloom.sources.files import read_sql_folder
 from cardloom.sources.store import MissingTablesError
 from cardloom.sources.tables import read_table
 
@@ -33,6 +34,14 @@ def _archives(spark: SparkSession, data: str | None, downloads: str | None) -> D
     return read_table(spark, data, "source_archives")
 
 
+def _publish_with(lake: Lake, definitions: str | None) -> list[str]:
+    views = publish(lake)
+    if definitions:
+        for statement in read_sql_folder(lake.spark, definitions).values():
+            lake.spark.sql(statement)
+    return views
+
+
 def _extract(lake: Lake, data: str | None = None, downloads: str | None = None) -> DataFrame:
     """Verify and unpack archives into the raw layer."""
     outcomes = extract(lake, _archives(lake.spark, data, downloads))
@@ -47,9 +56,9 @@ def _filter(lake: Lake, data: str | None = None) -> DataFrame:
     return filter_scope(lake, catalog.raw_cards, catalog.raw_sets)
 
 
-def _publish(lake: Lake) -> DataFrame:
+def _publish(lake: Lake, definitions: str | None = None) -> DataFrame:
     """Register the warehouse tables, era functions and semantic views for SQL."""
-    return view_sizes(lake.spark, publish(lake))
+    return view_sizes(lake.spark, _publish_with(lake, definitions))
 
 
 def _rebuild(lake: Lake, data: str | None = None, downloads: str | None = None) -> DataFrame:
@@ -71,17 +80,17 @@ def _refresh(lake: Lake, data: str) -> DataFrame:
     return warehouse_summary(lake)
 
 
-def _export(lake: Lake, queries: str | None = None) -> DataFrame:
+def _export(lake: Lake, queries: str | None = None, definitions: str | None = None) -> DataFrame:
     """Export the seven standard analyses, and any saved SQL, as CSV."""
-    publish(lake)
+    _publish_with(lake, definitions)
     saved = read_sql_folder(lake.spark, queries) if queries else {}
     log = export_queries(lake, STANDARD_ANALYSES | saved)
     return log.select("query_name", "success", "row_count", "output_path")
 
 
-def _sql(lake: Lake, statement: str) -> DataFrame:
+def _sql(lake: Lake, statement: str, definitions: str | None = None) -> DataFrame:
     """Run Spark SQL over the published views."""
-    publish(lake)
+    _publish_with(lake, definitions)
     return lake.spark.sql(statement)
 
 
@@ -125,7 +134,8 @@ _OPTIONS = {
     "lake": "the folder that holds the layers",
     "data": "the folder that holds the source tables",
     "downloads": "a folder of cards/*.xz and sets/*.xz, each with a .sha256 file",
-    "queries": "a folder of .sql files",
+    "queries": "a folder of .sql files, each with one query",
+    "definitions": "a folder of .sql files that create your own functions and views",
     "folder": "where the query saves its tables or its model; streams and merges resume there",
     "out": "a new folder to save the result in, as Parquet, instead of showing it",
 }
@@ -164,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = build_session()
     try:
         result = function(**arguments)
-    except (MissingTablesError, SchemaGateError) as error:
+    except (FileNotFoundError, MissingTablesError, SchemaGateError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         result.show(SHOWN_ROWS, truncate=80)

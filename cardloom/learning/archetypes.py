@@ -18,11 +18,7 @@ def set_archetypes(
 
     The clusters' means, as z-scores per metric, and their sizes are saved under ``folder``.
     """
-    points, count = standardized_points(catalog)
-    if count:
-        assigned = _cluster(points, archetypes, starts)
-    else:
-        assigned = points.withColumn("archetype", F.lit(0))
+    assigned = _cluster(standardized_points(catalog), archetypes, starts)
     centers = (F.avg(F.col("point")[axis]).alias(metric) for axis, metric in enumerate(METRICS))
     means = assigned.groupBy("archetype").agg(F.count("*").alias("archetype_sets"), *centers)
     squares = (f"pow(point[{axis}] - {metric}, 2)" for axis, metric in enumerate(METRICS))
@@ -36,11 +32,16 @@ def set_archetypes(
 
 
 def _cluster(points: DataFrame, archetypes: int, starts: int) -> DataFrame:
+    # MLlib fails with fewer different points than clusters, and takes no single cluster.
+    k = min(archetypes, points.select("point").distinct().count())
+    if k < 2:
+        return points.withColumn("archetype", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=archetypes, seed=seed, maxIter=100, tol=0.01, predictionCol="archetype")
-        return means.fit(vectors)
+        # A step of the seeding may find just one new center when most points are equal.
+        means = KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=100, tol=0.01)
+        return means.setPredictionCol("archetype").fit(vectors)
 
     models = for_each(points.sparkSession, range(starts), fit).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

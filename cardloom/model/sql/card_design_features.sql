@@ -1,3 +1,4 @@
+-- The card view: year, color structure, type flags and complexity score.
 -- uses: core_cards
 SELECT
     card_key,

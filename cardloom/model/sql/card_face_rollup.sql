@@ -1,3 +1,4 @@
+-- Each card's counts, text size and color structure over all of its faces.
 -- uses: core_card_faces, stage_types, stage_keywords
 SELECT
     *,

@@ -1,3 +1,4 @@
+-- Where each card may be played, and how many rulings and printings it has.
 -- uses: stage_cards
 SELECT
     card_key,

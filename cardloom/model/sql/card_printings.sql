@@ -1,3 +1,4 @@
+-- Each listing of a kept set by a kept card, with the set's details.
 -- uses: first_printings
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- The mechanics view: every keyword of a card with the card's year and colors.
 -- uses: card_design_features
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- The warehouse faces: staged faces with numeric stats and flags.
 -- uses: stage_faces
 SELECT
     * EXCLUDE (stats),

@@ -1,3 +1,4 @@
+-- The warehouse cards: staged cards with all derived features.
 -- uses: card_face_rollup, card_legality_features, first_printings
 SELECT *
 FROM stage_cards

@@ -1,3 +1,4 @@
+-- The creature view: faces with numeric stats, and their stats per mana.
 -- uses: core_card_faces, stage_types, first_printings
 SELECT
     card_key,

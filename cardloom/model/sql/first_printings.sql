@@ -1,3 +1,4 @@
+-- The earliest dated, kept set in which each card was printed.
 -- uses: listed_codes, core_sets
 SELECT card_key, first_printing_set, first_printing_date
 FROM stage_cards

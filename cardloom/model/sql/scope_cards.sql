@@ -1,3 +1,4 @@
+-- Every card with its first reason for exclusion, or kept.
 -- uses: card_rule_hits
 SELECT
     card_key,

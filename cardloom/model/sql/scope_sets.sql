@@ -1,3 +1,4 @@
+-- Every set record with its reason for exclusion, or kept.
 SELECT
     code,
     CASE

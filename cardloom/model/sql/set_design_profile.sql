@@ -1,3 +1,4 @@
+-- The set view: cost, complexity, types and colors of the cards printed in each set.
 -- uses: card_printings, card_design_features
 SELECT
     set_id,

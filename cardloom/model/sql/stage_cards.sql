@@ -1,3 +1,4 @@
+-- Kept cards, flattened to one typed row each.
 -- uses: kept_faces
 SELECT
     card_key,

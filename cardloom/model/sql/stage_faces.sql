@@ -1,3 +1,4 @@
+-- Every face of a kept card as a typed row.
 -- uses: kept_faces
 SELECT
     card_key,

@@ -1,3 +1,4 @@
+-- The types, supertypes and subtypes of every kept face.
 -- uses: kept_faces
 SELECT DISTINCT card_key, card_id, face_index, type_kind, coalesce(word, '') AS type
 FROM (

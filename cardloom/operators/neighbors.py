@@ -21,9 +21,9 @@ _KEY_BITS = 60
 
 
 def nearest_neighbors(
-    points: DataFrame, count: int, neighbors: int, block_points: int = BLOCK_POINTS
+    points: DataFrame, neighbors: int, block_points: int = BLOCK_POINTS
 ) -> DataFrame:
-    """Find close neighbors for each of the ``count`` rows of ``id`` and standardized ``point``.
+    """Find close neighbors for each row of ``id`` and standardized ``point``.
 
     The result has ``id``, ``rank`` from 1, ``neighbor`` and their exact Euclidean ``distance``.
 
@@ -32,6 +32,7 @@ def nearest_neighbors(
     curves win. A range sort balances any distribution, copies of one point included, and a task
     holds three blocks at a time. More points get more curves, which keeps the recall up.
     """
+    count = points.count()
     blocks = count / block_points
     curves = 1 if blocks <= 2 else math.ceil(1.5 * math.log2(blocks))
     placed = points.mapInArrow(

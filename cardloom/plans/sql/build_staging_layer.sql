@@ -1,3 +1,4 @@
+-- Write the filtered and the staging layer; the size and findings of each staging table.
 -- uses: check_missing_keys, check_repeated_keys
 SELECT *, missing_keys + repeated_keys = 0 AS validation_passed
 FROM (

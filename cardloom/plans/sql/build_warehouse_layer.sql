@@ -1,3 +1,4 @@
+-- Write the layers up to the warehouse; the size of each warehouse table.
 -- uses: core_cards
 SELECT *, true AS schema_validation_passed
 FROM (

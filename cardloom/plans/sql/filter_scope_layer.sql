@@ -1,3 +1,4 @@
+-- Write the filtered layer; the number of records per dataset and outcome.
 -- uses: scope_cards, scope_sets
 SELECT dataset, outcome, count(*) FILTER (outcome IN (verdict, 'total') AND verdict > '') AS records
 FROM (

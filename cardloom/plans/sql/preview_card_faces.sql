@@ -1,3 +1,4 @@
+-- Write the CSV preview of the warehouse faces; its numbered rows as read back.
 -- uses: core_card_faces
 SELECT
     row_number() OVER (ORDER BY card_id, face_index, card_key) AS row_position,

@@ -1,3 +1,4 @@
+-- Write the warehouse and publish it; the number of rows of each view.
 -- uses: build_warehouse_layer, creature_design_features, color_mechanics, set_design_profile
 SELECT 'core.' || table_name AS view_name, row_count FROM build_warehouse_layer
 UNION ALL

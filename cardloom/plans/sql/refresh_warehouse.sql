@@ -1,3 +1,4 @@
+-- Write the warehouse and apply both feeds; the main features of the refreshed cards.
 -- uses: merged_cards, merged_sets
 WITH raw_cards AS (FROM merged_cards), raw_sets AS (FROM merged_sets)
 SELECT

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from contextlib import closing
+from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,12 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)
@@ -39,6 +34,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_sql_folder(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The statement in each ``.sql`` file of a folder, by the file's name and in name order."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    file_system, pattern = locate(spark, f"{folder}/*.sql")
+    paths = sorted(found.getPath().toString() for found in file_system.globStatus(pattern))
+    return {PurePosixPath(path).stem: read_text(spark, path) for path in paths}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     file_system, location = locate(spark, path)

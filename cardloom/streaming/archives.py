@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardloom.operators.joins import lookup_join
 from cardloom.sources.archives import (
     EXTRACTED,
     card_entries,
@@ -13,13 +14,16 @@ from cardloom.sources.archives import (
     parse_card_entries,
     set_records,
     split_documents,
+    verify_checksums,
 )
 from cardloom.sources.schemas import SOURCE_ARCHIVES
 from cardloom.sources.store import Append, TableStore, Write
 from cardloom.streaming.batches import Batch, add_to_counts, start_batches
 
 _GROUP = ["dataset", "status"]
-_CONTENT = [*_GROUP, "actual_sha256"]
+
+# Archives that agree in these have the same outcome, so only the first of them is opened.
+_CONTENT = ["dataset", "checksum", "actual_sha256"]
 
 
 def start_archive_ingest(
@@ -28,33 +32,52 @@ def start_archive_ingest(
     """Append to ``card_entries``, ``set_records`` and ``quarantine``, and maintain ``totals``."""
 
     def plan_writes(batch: Batch) -> dict[str, Write]:
-        contents = (
-            batch.rows.where("actual_sha256 IS NOT NULL")
-            .groupBy(*_CONTENT)
-            .agg(F.min("archive_id").alias("archive_id"))
-        )
-        new_contents = batch.scratch.save(store.unseen("contents", contents, _CONTENT))
-        first_copies = batch.rows.join(new_contents, "archive_id", "left_semi")
-        documents = batch.scratch.save(split_documents(first_copies))
+        opened = batch.scratch.save(inspect_archives(_first_copies(batch.rows, store)))
+        documents = batch.scratch.save(split_documents(opened))
         landed = {"cards": card_entries(documents), "sets": set_records(documents)}
-        increments = [
-            batch.rows.selectExpr(*_GROUP, "1L AS deliveries"),
-            new_contents.selectExpr(*_GROUP, "1L AS distinct_contents"),
-            *(
-                rows.selectExpr(
-                    f"'{dataset}' AS dataset", f"'{EXTRACTED}' AS status", "1L AS landed_records"
-                )
-                for dataset, rows in landed.items()
-            ),
-        ]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), increments)
-        failed = batch.rows.where(F.col("status") != EXTRACTED)
+        new_contents = opened.select(*_CONTENT, "status")
+        deliveries = _with_status(batch.rows, new_contents, store)
+        failed = deliveries.where(F.col("status") != EXTRACTED)
+        increments = _increments(deliveries, new_contents, landed)
         return {
             "card_entries": Append(parse_card_entries(landed["cards"])),
             "set_records": Append(landed["sets"]),
             "quarantine": Append(failed.select(*SOURCE_ARCHIVES.columns, "status")),
             "contents": Append(new_contents),
-            "totals": add_to_counts(store, "totals", stacked, _GROUP),
+            "totals": add_to_counts(store, "totals", increments, _GROUP),
         }
 
-    return start_batches(inspect_archives(archives), store, plan_writes, every=every)
+    verified = verify_checksums(archives).withColumnRenamed("status", "checksum")
+    return start_batches(verified, store, plan_writes, every=every)
+
+
+def _first_copies(archives: DataFrame, store: TableStore) -> DataFrame:
+    """One archive for each content that no earlier batch has brought."""
+    contents = (
+        archives.where("actual_sha256 IS NOT NULL")
+        .groupBy(*_CONTENT)
+        .agg(F.min("archive_id").alias("archive_id"))
+    )
+    return archives.join(store.unseen("contents", contents, _CONTENT), "archive_id", "left_semi")
+
+
+def _with_status(archives: DataFrame, new_contents: DataFrame, store: TableStore) -> DataFrame:
+    """Give every archive the status that the first copy of its content got."""
+    known = new_contents
+    if "contents" in store:
+        known = known.unionByName(store.lookup("contents", archives.select(*_CONTENT).distinct()))
+    with_status = lookup_join(archives, known, _CONTENT, spread_by=["archive_id"], how="left")
+    return with_status.withColumn("status", F.coalesce("status", "checksum"))
+
+
+def _increments(
+    deliveries: DataFrame, new_contents: DataFrame, landed: dict[str, DataFrame]
+) -> DataFrame:
+    parts = [
+        deliveries.selectExpr(*_GROUP, "1L AS deliveries"),
+        new_contents.selectExpr(*_GROUP, "1L AS distinct_contents"),
+    ]
+    for dataset, rows in landed.items():
+        group = (f"'{dataset}' AS dataset", f"'{EXTRACTED}' AS status")
+        parts.append(rows.selectExpr(*group, "1L AS landed_records"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -1,3 +1,4 @@
+-- Monitor the card feed; its records, repeats and late records per day and status.
 -- uses: card_records
 SELECT
     published_on AS feed_day,

@@ -1,3 +1,4 @@
+-- Count the published versions and cards per week and mechanic.
 -- uses: parse_card_feed
 SELECT
     date_trunc('week', published_on)::DATE AS week_start,

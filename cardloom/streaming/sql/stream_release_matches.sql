@@ -1,3 +1,4 @@
+-- Pair set announcements with the card versions within a week of them that list the set.
 -- uses: card_records
 SELECT DISTINCT
     announced.feed_id AS set_feed_id,

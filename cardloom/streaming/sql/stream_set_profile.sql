@@ -1,3 +1,4 @@
+-- Keep the set profiles current from the card feed; the profiles that result.
 -- uses: merged_cards
 WITH raw_cards AS (FROM merged_cards)
 SELECT

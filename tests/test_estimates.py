@@ -11,8 +11,10 @@ import pytest
 from cardloom.analyses import queries as analyses
 from cardloom.analyses.set_norms import METRICS, SCORE_PARTS
 from cardloom.learning import queries as learning
+from cardloom.learning.archetypes import set_archetypes
 from cardloom.model.vocabulary import COLOR_FLAGS
 from tests.comparing import defined, keyed, records
+from tests.made_up import card, catalog, raw_set
 
 
 @pytest.fixture(params=["messy_dir", "data_dir"])
@@ -120,6 +122,14 @@ def test_archetypes_are_as_tight_as_the_best_of_ten_plain_runs(spark, data_dir,
     assert (found.distance**2).sum() <= 1.2 * min(map(plain_cost, range(10)))
 
 
+@pytest.mark.parametrize("costs", [[1], [1, 1, 1], [1, 1, 2]])
+def test_equal_sets_share_an_archetype(spark, tmp_path, costs):
+    cards = [card(f"{n}", printings=[f"{n}"], manaValue=cost) for n, cost in enumerate(costs)]
+    sets = [raw_set(row["card_key"]) for row in cards]
+    found = records(set_archetypes(catalog(spark, cards, sets), str(tmp_path)).orderBy("set_id"))
+    assert [row["archetype_sets"] for row in found] == [costs.count(cost) for cost in costs]
+
+
 def test_colors_are_predicted_by_naive_bayes_on_older_cards(spark, folder, tmp_path):
     traits = defaultdict(set)
     for row in defined("stage_keywords", folder) + defined("stage_types", folder):

@@ -14,13 +14,14 @@ from cardloom.functions.nested import sorted_entries
 from cardloom.model.catalog import PublishedCatalog, SourceCatalog
 from cardloom.model.specs import STAGING, WAREHOUSE, key_order
 from cardloom.plans import rebuild, warehouse
-from cardloom.plans.export import STANDARD_ANALYSES, export_queries, read_sql_folder
+from cardloom.plans.export import STANDARD_ANALYSES, export_queries
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish
 from cardloom.plans.refresh import refresh
 from cardloom.plans.scope_filter import filter_scope, read_filtered
 from cardloom.plans.staging import build_staging
 from cardloom.plans.warehouse import SchemaGateError, build_warehouse, load_warehouse
+from cardloom.sources.files import read_sql_folder
 from cardloom.sources.store import MissingTablesError, Replace
 from cardloom.sources.tables import read_table
 from tests.comparing import assert_same_rows, defined, keyed
@@ -261,3 +262,14 @@ def test_each_stage_runs_alone_and_a_rerun_gives_the_same(spark, lake, messy_dir
     assert "2021-Present" in run("sql", "SELECT analytics_release_period(NULL) FROM core.cards")
     cli.main(["query", "scope_sets", "--data", messy_dir])
     assert "manually_excluded" in capsys.readouterr().out
+
+
+def test_own_functions_and_views_can_be_queried(spark, built, tmp_path, capsys):
+    statements = [
+        "CREATE OR REPLACE FUNCTION shouted(text STRING) RETURNS STRING RETURN upper(text)",
+        "CREATE OR REPLACE VIEW analytics.loud AS SELECT shouted(name) AS name FROM core.sets",
+    ]
+    for number, statement in enumerate(statements):
+        (tmp_path / f"{number}.sql").write_text(statement)
+    cli.main(["sql", "TABLE analytics.loud", "--lake", built.root, "--definitions", str(tmp_path)])
+    assert "ALPHA" in capsys.readouterr().out

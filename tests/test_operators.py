@@ -150,7 +150,7 @@ def test_nearest_neighbors_with_a_third_of_the_points_equal(spark, count):
     points = np.random.default_rng(3).normal(size=(count, 11))
     points[: count // 3] = 0.5
     rows = frame(spark, zip(map(str, range(count)), points), "id string, point array<double>")
-    found = records(nearest_neighbors(rows, count, 5))
+    found = records(nearest_neighbors(rows, 5))
     wanted = max(min(5, count - 1), 0)
     pairs = {(int(row["id"]), int(row["neighbor"])): row["distance"] for row in found}
     assert len(found) == len(pairs) == count * wanted and all(a != b for a, b in pairs)
