@@ -78,3 +78,25 @@ def check_unique(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
         .where("row_count > 1")
         .select("table_name", F.concat_ws("|", *parts).alias("key_text"), "row_count")
     )
+
+
+def count_problems(rows: DataFrame, spec: TableSpec, failures: Mapping[str, str]) -> list[dict]:
+    """Sum up a table's missing keys, repeated keys and failed values, in one pass over it.
+
+    ``failures`` maps a column to the SQL condition under which its conversion has failed. Each
+    ``problem`` that occurs is returned with its ``columns`` and how often it was ``found``.
+    """
+    per_key = rows.groupBy(*spec.key).agg(
+        F.expr("count(*) AS rows"),
+        *(F.expr(f"count_if({failed}) AS failed_{column}") for column, failed in failures.items()),
+    )
+    counts = {("repeated_keys", ", ".join(spec.key)): "count_if(rows > 1)"}
+    for column in spec.required:
+        counts["missing_keys", column] = f"sum(if(string({column}) <> '', 0, rows))"
+    for column in failures:
+        counts["failed_values", column] = f"sum(failed_{column})"
+    return [
+        {"problem": problem, "columns": columns, "found": found}
+        for (problem, columns), found in zip(counts, per_key.selectExpr(*counts.values()).first())
+        if found
+    ]

@@ -4,21 +4,25 @@ Findings never stop the write and never remove a row.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from cardloom.model.specs import STAGING
 from cardloom.model.staging import stage_sets, staging_tables, with_card_id
-from cardloom.operators.quality import check_not_null, check_schema, check_unique
+from cardloom.operators.quality import check_schema, count_problems
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
 from cardloom.plans.scope_filter import read_filtered
-from cardloom.session import report_frame, side_by_side
+from cardloom.session import for_each, report_frame, side_by_side
 from cardloom.sources.scratch import Scratch
 
-_PROBLEMS = ("missing_keys", "repeated_keys", "failed_values")
-_REPORT = (
+# How a failed conversion shows. A missing cost is filled, so a null one has failed.
+_FAILURES = {
+    "cards": {"mana_value": "mana_value IS NULL"},
+    "faces": {"mana_value": "mana_value IS NULL"},
+    "sets": {"release_date": "bad_date"},
+}
+_SUMMARY = (
     "table_name string, row_count bigint, missing_keys bigint, repeated_keys bigint,"
     " failed_values bigint, validation_passed boolean"
 )
@@ -31,58 +35,41 @@ def build_staging(lake: Lake) -> DataFrame:
         # The JSON is parsed once; each of the four card tables then reads only its own columns.
         tables = staging_tables(scratch.save(with_card_id(filtered["cards"])), filtered["sets"])
         written = store.commit(sorted_replacements(tables, STAGING))
-    saved = {name: store.read(name) for name in STAGING}
-    schema_findings = check_schema(saved, STAGING)
-    findings, _ = side_by_side(
+
+    # Only the raw sets can tell a date that was missing from one that did not convert.
+    flagged_sets = stage_sets(filtered["sets"], failure_flags={"bad_date": "release_date"})
+    checked = {name: store.read(name) for name in STAGING} | {"sets": flagged_sets}
+    problems, _ = side_by_side(
         lake.spark,
-        lambda: _count_findings(saved, filtered["sets"]),
+        lambda: _find_problems(lake, checked),
         lambda: write_previews(lake, "staging", STAGING),
     )
+    summary = [_summarize(name, written[name].base_rows, problems[name]) for name in STAGING]
+    lake.write_report("staging", _report(summary, check_schema(checked, STAGING), problems))
+    return report_frame(lake.spark, summary, _SUMMARY)
 
-    rows = {
-        name: {"table_name": name, "row_count": table.base_rows, **dict.fromkeys(_PROBLEMS, 0)}
-        for name, table in written.items()
-    }
-    for finding in findings:
-        rows[finding["table_name"]][finding["problem"]] += finding["found"]
-    for row in rows.values():
-        row["validation_passed"] = row["missing_keys"] == row["repeated_keys"] == 0
-    keys_are_sound = all(row["validation_passed"] for row in rows.values())
-    lake.write_report(
-        "staging",
-        {
-            "validation_passed": keys_are_sound and not schema_findings,
-            "findings": schema_findings + findings,
-            "row_counts": {name: row["row_count"] for name, row in rows.items()},
-            "total_errors": len(schema_findings) + sum(finding["found"] for finding in findings),
-        },
-    )
-    return report_frame(lake.spark, rows.values(), _REPORT)
 
+def _find_problems(lake: Lake, tables: Mapping[str, DataFrame]) -> dict[str, list[dict]]:
+    def of_table(name: str) -> list[dict]:
+        return count_problems(tables[name], STAGING[name], _FAILURES.get(name, {}))
+
+    return for_each(lake.spark, tables, of_table)
 
-def _count_findings(saved: Mapping[str, DataFrame], raw_sets: DataFrame) -> list[dict]:
-    """How often each problem occurs per table and column: at most fifteen numbers, from one job."""
-    flagged_sets = stage_sets(raw_sets, failure_flags={"is_bad": "release_date"})
-    unconverted = {
-        ("cards", "mana_value"): saved["cards"].where("mana_value IS NULL"),
-        ("faces", "mana_value"): saved["faces"].where("mana_value IS NULL"),
-        ("sets", "release_date"): flagged_sets.where("is_bad"),
+
+def _summarize(name: str, row_count: int, problems: list[dict]) -> dict:
+    counts = dict.fromkeys(("missing_keys", "repeated_keys", "failed_values"), 0)
+    for problem in problems:
+        counts[problem["problem"]] += problem["found"]
+    passed = counts["missing_keys"] == counts["repeated_keys"] == 0
+    return {"table_name": name, "row_count": row_count, **counts, "validation_passed": passed}
+
+
+def _report(summary: list[dict], schema_findings: list[dict], problems: Mapping[str, list]) -> dict:
+    findings = [{"table_name": name, **problem} for name in problems for problem in problems[name]]
+    keys_are_sound = all(table["validation_passed"] for table in summary)
+    return {
+        "validation_passed": keys_are_sound and not schema_findings,
+        "findings": schema_findings + findings,
+        "row_counts": {table["table_name"]: table["row_count"] for table in summary},
+        "total_errors": len(schema_findings) + sum(finding["found"] for finding in findings),
     }
-    occurrences = [
-        check_not_null(saved, STAGING).selectExpr(
-            "table_name", "column_name", "'missing_keys' AS problem", "null_rows + empty_rows AS n"
-        ),
-        check_unique(saved, STAGING).selectExpr("table_name", "NULL", "'repeated_keys'", "1"),
-        *(
-            rows.selectExpr(f"'{table}'", f"'{column}'", "'failed_values'", "1")
-            for (table, column), rows in unconverted.items()
-        ),
-    ]
-    counts = (
-        reduce(DataFrame.union, occurrences)
-        .where("n > 0")
-        .groupBy("table_name", "column_name", "problem")
-        .sum("n")
-        .withColumnRenamed("sum(n)", "found")
-    )
-    return [row.asDict() for row in sorted(counts.collect(), key=str)]
