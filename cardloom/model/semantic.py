@@ -140,9 +140,14 @@ SET_METRICS = {
 }
 
 
+def _mean(column: str) -> str:
+    """Only the mana value can be null. The other means share one count, which is cheaper."""
+    return "avg(mana_value)" if column == "mana_value" else f"sum(double({column})) / count(*)"
+
+
 def _set_profile_sql(cards: str, sets: str) -> str:
     """Printings are summed per code before the join, so even a huge set joins as one row."""
-    means = ", ".join(f"avg(double({column})) AS {name}" for name, column in SET_METRICS.items())
+    means = ", ".join(f"{_mean(column)} AS {name}" for name, column in SET_METRICS.items())
     return f"""
         SELECT id AS set_id, name AS set_name, release_date,
             bigint(year(release_date)) AS release_year, type AS set_type,

@@ -14,6 +14,7 @@ from cardloom.analyses import colors, creatures, set_norms, trends
 from cardloom.model.catalog import Catalog, PublishedCatalog
 from cardloom.plans.lake import Lake
 from cardloom.session import for_each, report_frame
+from cardloom.sources.scratch import Scratch
 from cardloom.sources.sinks import write_csv
 
 # Spark SQL text, or a function of the published catalog.
@@ -91,10 +92,6 @@ def _noting_failure(entry: dict) -> Iterator[None]:
 
 def _export_result(result: DataFrame, path: str) -> int:
     """Compute all of the result before writing, so that a query which fails touches no file."""
-    # A plan of its own, so that equal queries running side by side do not share one cache entry.
-    held = result.withColumn("_export", F.lit(path)).persist()
-    try:
-        held.write.format("noop").mode("append").save()
-        return write_csv(held.drop("_export"), path)
-    finally:
-        held.unpersist()
+    with Scratch(result.sparkSession) as scratch:
+        numbered = scratch.save(result.withColumn("_row", F.monotonically_increasing_id()))
+        return write_csv(numbered.orderBy("_row").drop("_row"), path)

@@ -40,9 +40,11 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
 
         rows = tables_from_nested(kept_versions(card_changes), all_sets) | {"sets": new_sets}
         keys = dict.fromkeys(WAREHOUSE, changed_cards) | {"sets": changed_sets}
-        redated = scratch.save(_redated(store.read("cards"), changed_cards, changed_sets, all_sets))
+        cards = store.read("cards")
+        restated = scratch.save(_restated(cards, changed_cards, changed_sets, all_sets))
+        redated = cards.drop(*FIRST_PRINTING_COLUMNS).join(restated, "card_key")
         rows["cards"] = rows["cards"].unionByName(redated)
-        keys["cards"] = changed_cards.union(redated.select("card_key"))
+        keys["cards"] = changed_cards.union(restated.select("card_key"))
 
         pass_schema_gate(lake, rows, WAREHOUSE)
         versions = {
@@ -52,15 +54,23 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         store.commit({name: Upsert(rows[name], keys[name]) for name in WAREHOUSE} | versions)
 
 
-def _redated(
+def _restated(
     cards: DataFrame, changed_cards: DataFrame, changed_sets: DataFrame, all_sets: DataFrame
 ) -> DataFrame:
-    """The unchanged cards that list a changed set, with their first printing worked out again."""
+    """The new first printing of each otherwise unchanged card whose changed sets give it one.
+
+    Only the cards that list a changed set are dated again, and only by their keys and printings.
+    """
     listed = cards.select("card_key", each_listed_set())
     affected = (
         lookup_join(listed, changed_sets.toDF("set_id"), ["set_id"], ["card_key"], "left_semi")
         .select("card_key")
         .join(changed_cards, "card_key", "left_anti")
     )
-    undated = cards.join(affected, "card_key", "left_semi").drop(*FIRST_PRINTING_COLUMNS)
-    return with_first_printing(undated, all_sets)
+    first_printing = F.struct(*FIRST_PRINTING_COLUMNS)
+    candidates = cards.select("card_key", "printings", first_printing.alias("before"))
+    return (
+        with_first_printing(candidates.join(affected, "card_key", "left_semi"), all_sets)
+        .where(first_printing != F.col("before"))
+        .select("card_key", *FIRST_PRINTING_COLUMNS)
+    )

@@ -98,6 +98,8 @@ def add_files(folder: Path, **tables: list[dict]) -> str:
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SOURCE_TABLES[name].ddl))
-        number = len(list(path.iterdir()))
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{number}.parquet")
+        # A running stream must not see the file before it is whole.
+        hidden = path / "_incoming"
+        pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+        hidden.rename(path / f"part-{len(list(path.iterdir()))}.parquet")
     return str(folder)

@@ -181,6 +181,12 @@ def test_analyses_run_on_the_published_catalog_too(spark, built, messy_dir, anal
     assert_same_rows(analysis(PublishedCatalog(spark)), defined(analysis.__name__, messy_dir))
 
 
+def test_the_published_catalog_joins_only_what_an_analysis_uses(spark, built):
+    publish(built)
+    trend = trends.design_complexity_trend(PublishedCatalog(spark))
+    assert "Join" not in trend._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tmp_path):
     (tmp_path / "00_unbound.sql").write_text("SELECT nothing FROM core.cards")
     (tmp_path / "08_own.sql").write_text("SELECT id, printings FROM core.cards LIMIT 3;")
@@ -213,6 +219,7 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
         written = [expected[tuple(row.values())] for row in csv_rows(log[name]["output_path"])]
         assert len(written) == len(expected) == log[name]["row_count"]
         assert written == sorted(written, key=orders[name[:2]])
+        assert len(list(Path(log[name]["output_path"]).glob("*.csv"))) == 1
 
 
 @pytest.mark.parametrize("name", ["..", "", "a/../..", "report.json"])

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardloom.sources.store import TableStore
+from cardloom.sources.tables import stream_table
 from cardloom.streaming import queries
+from cardloom.streaming.monitors import start_feed_health
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import add_files, card, delete, raw_set
 from tests.messy import messy_tables
@@ -111,3 +113,16 @@ def test_a_set_that_loses_its_last_card_is_removed(spark, tmp_path):
     )
     [profile] = queries.stream_set_profile(spark, data_dir).collect()
     assert profile[:3] == ("B", 1, 3.0)
+
+
+def test_a_standing_query_takes_up_files_as_they_arrive(spark, store, tmp_path):
+    feed = stream_table(spark, add_files(tmp_path, card_feed=[delete(1, "a", 0)]), "card_feed")
+    query = start_feed_health(feed, store, every="1 second")
+    try:
+        query.processAllAvailable()
+        add_files(tmp_path, card_feed=[delete(1, "a", 0), delete(2, "b", 1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    [counts] = store.read("daily_counts").collect()
+    assert (counts.records, counts.repeated_rows) == (2, 1)
