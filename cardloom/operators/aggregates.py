@@ -31,9 +31,10 @@ def conditional_means(value: Column, segments: Mapping[str, Column]) -> dict[str
 
 
 def overall(value: str, tag: str, *by: str) -> Column:
-    """After grouping by tags from ``with_overall``: the value that the null tag has for ``by``.
+    """The ``value`` over all rows of a group ``by``, placed beside the values per ``tag``.
 
-    A window partition is one row per tag, so this is for tags from a vocabulary.
+    It follows a grouping by tags from ``with_overall``, where the null tag stands for all rows. A
+    window partition has one row per tag, so the tags should come from a vocabulary.
     """
     return F.max(F.when(F.col(tag).isNull(), F.col(value))).over(Window.partitionBy(*by))
 

@@ -21,6 +21,7 @@ def with_time_slots(rows: DataFrame, time: str) -> DataFrame:
     fractions = ", ".join(f"{end / slots}D" for end in range(1, slots))
     ends = rows.selectExpr(f"percentile_approx({instant}, array({fractions}), {10 * slots})")
     listed = ", ".join(f"{end}L" for end in ends.first()[0] or [0])
+    # A binary search for the number of slots that end before the instant.
     halves = ", ".join(str(2**bit) for bit in reversed(range(bits)))
     step = f"if(get(array({listed}), slot + half - 1) < {instant}, slot + half, slot)"
     return rows.withColumn("slot", F.expr(f"aggregate(array({halves}), 0, (slot, half) -> {step})"))

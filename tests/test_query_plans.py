@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cardloom.directory import all_queries
+from cardloom.model.warehouse import with_first_printing
 
 
 def run(spark, data_dir: str, name: str) -> str:
@@ -62,6 +63,22 @@ def test_sets_too_large_to_broadcast_are_joined_with_salt(harsh_spark, data_dir)
     assert re.search(r"hashpartitioning\(set_id#\d+, _salt", plan)
 
 
+def test_adaptive_execution_can_split_a_salted_hot_key_further(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    cards = session.range(0, 200_000, 1, 8).selectExpr(
+        "id AS card_key", "array(string(if(id % 3 = 0, 0, id % 5000))) AS printings"
+    )
+    sets = session.range(5000).selectExpr("string(id) AS id", "current_date() AS release_date")
+    dated = with_first_printing(cards, sets.dropDuplicates(["id"]))
+    earliest = dated.selectExpr("count(first_printing_date)")
+    assert earliest.collect() == [(200_000,)]
+    assert "skew=true" in earliest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_printings_are_summed_before_they_are_shuffled(harsh_spark, data_dir):
     plan = run(harsh_spark, data_dir, "set_design_profile")
     assert shuffles(plan) == 2
