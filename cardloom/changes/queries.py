@@ -69,7 +69,7 @@ def delivery_diff(spark: SparkSession, data_dir: str, folder: str | None = None)
 def legality_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save and return the intervals of each card's status in each format."""
     intervals = history.legality_history(read_table(spark, data_dir, "card_feed"))
-    return save_table(intervals, output_folder(spark, folder))
+    return save_table(intervals, f"{output_folder(spark, folder)}/legality_history")
 
 
 def catalog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

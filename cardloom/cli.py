@@ -174,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["spark"] = build_session()
     try:
         result = function(**arguments)
-    except (FileNotFoundError, MissingTablesError, SchemaGateError) as error:
+    except (FileExistsError, FileNotFoundError, MissingTablesError, SchemaGateError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         result.show(SHOWN_ROWS, truncate=80)

@@ -86,7 +86,7 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
 def _noting_failure(entry: dict) -> Iterator[None]:
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, FileExistsError) as error:
         entry["error"] = str(error)
 
 

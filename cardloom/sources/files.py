@@ -27,6 +27,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_free_for_output(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is at the path, or only a folder of part files that a job has written."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return True
+
+    def count(pattern: str) -> int:
+        return len(file_system.globStatus(locate(spark, f"{path}/{pattern}")[1]))
+
+    written = count("{part-*,_SUCCESS,_temporary,_changes,.*.crc}")
+    return file_system.isDirectory(location) and written == count("*")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

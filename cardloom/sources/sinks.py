@@ -1,11 +1,12 @@
-"""Writers. Each replaces its earlier output and measures the rows while it writes them."""
+"""Writers. Each replaces an earlier output, but nothing else, and measures what it writes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.aggregates import named
+from cardloom.sources import files
 
 PREVIEW_ROWS = 100
 
@@ -21,18 +22,18 @@ _CSV_DIALECT = {
 }
 
 
-def _write(
-    rows: DataFrame, metrics: Mapping[str, Column], save: Callable[[DataFrameWriter], None]
-) -> dict:
+def _write(rows: DataFrame, path: str, kind: str, metrics: Mapping[str, Column], **options) -> dict:
+    if not files.is_free_for_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *named(metrics))
-    save(observed.write.mode("overwrite"))
+    observed.write.save(path, kind, mode="overwrite", **options)
     return observation.get
 
 
 def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> dict:
     """Write a Parquet table; return its ``row_count`` and the given aggregates."""
-    return _write(rows, metrics, lambda writer: writer.parquet(path))
+    return _write(rows, path, "parquet", metrics)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -43,7 +44,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, path: str) -> int:
     """Write UTF-8 JSON, one record per line so that readers can split it; return the row count."""
-    return _write(rows, {}, lambda writer: writer.json(path, encoding="UTF-8"))["row_count"]
+    return _write(rows, path, "json", {}, encoding="UTF-8")["row_count"]
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
@@ -57,7 +58,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
         return F.to_json(column).alias(name) if kind.endswith(">") else column
 
     cells = rows.select(*(flat(name, kind) for name, kind in rows.dtypes))
-    return _write(cells, {}, lambda writer: writer.csv(path, **_CSV_DIALECT))["row_count"]
+    return _write(cells, path, "csv", {}, **_CSV_DIALECT)["row_count"]
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

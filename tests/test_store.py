@@ -89,6 +89,18 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_writer_replaces_an_earlier_output_but_nothing_else(spark, tmp_path):
+    path = tmp_path / "out"
+    for count in (3, 2):
+        assert write_csv(spark.range(count), str(path)) == count
+    assert read_csv(spark, str(path), ["id"]).count() == 2
+    (path / "notes.txt").write_text("mine")
+    for taken in (path, path / "notes.txt", tmp_path):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(taken))
+    assert (path / "notes.txt").read_text() == "mine"
+
+
 def test_csv_returns_awkward_text_unchanged(spark, tmp_path):
     parts = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é😀", "\x00", "null", "\\N"]
     texts = [first + second for first in parts for second in ["", *parts]]
