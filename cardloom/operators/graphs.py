@@ -64,26 +64,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes, counts = scratch.save_measured(
             ends.groupBy("node").agg(
                 F.min("low").alias("component"),
+                F.sum("down").alias("lower"),
+                F.sum("up").alias("higher"),
                 F.expr("sum(down) > 1 OR (sum(down) = 1 AND sum(up) > 0) AS is_open"),
             ),
             open=F.count_if("is_open"),
         )
         if not counts["open"]:
             return nodes.select("node", "component")
-        links = _small_star(_large_star(links, nodes))
+        links = _small_star(_large_star(links, nodes), nodes)
 
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link every node's higher neighbors to the lowest node that it knows."""
     lowest = nodes.selectExpr("node AS low", "component")
-    return lookup_join(links, lowest, ["low"], ["high"]).selectExpr("high", "component AS low")
+    sizes = nodes.selectExpr("node AS low", "higher AS size")
+    moved = lookup_join(links, lowest, ["low"], ["high"], sizes=sizes)
+    return moved.selectExpr("high", "component AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link every node and its lower neighbors to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    sizes = nodes.selectExpr("node AS high", "lower AS size")
     return (
-        lookup_join(links, lowest, ["high"], ["low"])
+        lookup_join(links, lowest, ["high"], ["low"], sizes=sizes)
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

@@ -1,12 +1,16 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SALTS = 8
+# Only the busiest keys are spread, which bounds what is broadcast about them. Any other key holds
+# less than this fraction of the rows.
+MAX_BUSY_KEYS = 10_000
+MIN_ROWS_PER_SALT = 128
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -16,14 +20,55 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
-def salt_of(*columns: str) -> Column:
+def salt_count(spark: SparkSession) -> int:
+    """Over how many tasks one key is spread at most: as many as a shuffle has."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def salt_of(columns: Sequence[str], salts: Column) -> Column:
     """One of the salts, chosen by the columns' values so that a retried task chooses alike."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+    return F.pmod(F.xxhash64(*columns), salts).cast("int")
+
+
+def each_salt(salts: Column) -> Column:
+    """Copy a row once for every value that ``salt_of`` can take."""
+    return F.explode(F.sequence(F.lit(0), salts.cast("int") - 1))
+
+
+def busy_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``_salts`` of the keys whose ``size`` calls for several, in proportion to that size."""
+    busiest = (
+        sizes.select(*on, "size")
+        .where(F.col("size") > MIN_ROWS_PER_SALT)
+        .orderBy(F.desc("size"), *on)
+        .limit(MAX_BUSY_KEYS)
+    )
+    even_share = F.sum("size").over(Window.partitionBy()) / salt_count(sizes.sparkSession)
+    salts = F.ceil(F.col("size") / F.greatest(even_share, F.lit(MIN_ROWS_PER_SALT)))
+    return busiest.select(*on, salts.alias("_salts"))
 
 
-def all_salts() -> Column:
-    """The list of every value that ``salt_of`` can take."""
-    return F.sequence(F.lit(0), F.lit(SALTS - 1))
+def with_salts(rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the ``_salts`` of each row's key, out of ``busy_keys``."""
+    return rows.join(F.broadcast(busy), busy.columns[:-1], "left").fillna({"_salts": 1})
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join two tables that have ``_salts``: the lookup is copied, and the facts are dealt out.
+
+    Facts with a null key match nothing, so they are spread freely.
+    """
+    has_null = reduce(or_, (F.col(name).isNull() for name in on))
+    salts = F.when(has_null, 2**31 - 1).otherwise(F.col("_salts"))
+    dealt = facts.withColumn("_salt", salt_of(spread_by, salts))
+    copies = lookup.withColumn("_salt", each_salt(F.col("_salts"))).drop("_salts")
+    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -32,19 +77,21 @@ def lookup_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to a smaller table; ``how`` is an inner, left, semi or anti join.
 
-    A lookup that passes the size check is broadcast. A larger one is copied once per salt, and the
-    facts of each key are dealt out to the copies by their ``spread_by`` columns. Both sides then
-    come straight from a shuffle, which is what adaptive execution needs to split further any
-    partition that is still too large.
+    A lookup that passes the size check is broadcast. Otherwise the facts of each key are counted,
+    unless ``sizes`` has their ``size`` already. Those of a busy key are dealt out by ``spread_by``
+    over a share of all shuffle partitions, and only that key's lookup rows are copied.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    dealt = facts.withColumn("_salt", salt_of(*spread_by))
-    copies = lookup.withColumn("_salt", F.explode(all_salts()))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    if sizes is None:
+        sizes = facts.groupBy(*on).agg(F.count("*").alias("size")).dropna()
+    busy = busy_keys(sizes, on)
+    joined = salted_join(with_salts(facts, busy), with_salts(lookup, busy), on, spread_by, how)
+    return joined.drop("_salts")
 
 
 def explode_join(

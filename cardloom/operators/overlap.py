@@ -1,11 +1,12 @@
 """An exact similarity join: the pairs of groups that largely have the same members."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import all_salts, lookup_join, salt_of
+from cardloom.operators.joins import each_salt, lookup_join, salt_count, salt_of
 from cardloom.sources.scratch import Scratch
 
 # A member of more groups than this is widespread.
@@ -111,11 +112,10 @@ def _meetings(entries: DataFrame, threshold: Fraction) -> DataFrame:
         renamed = {name: f"{name}_{suffix}" for name in ("group", "size", "wide", "reach")}
         return entries.where(in_prefix).withColumn("salt", salt).withColumnsRenamed(renamed)
 
-    is_wide = F.col("tier") > 0
-    own_salt = F.when(is_wide, salt_of("group")).otherwise(0)
-    every_salt = F.explode(F.when(is_wide, all_salts()).otherwise(F.array(F.lit(0))))
-    smaller = side("a", 2 * threshold / (1 + threshold), every_salt)
-    larger = side("b", threshold, own_salt).drop("weight", "tier")
+    # Both sides are large here, so the root of the partitions balances copies against spread.
+    salts = F.when(F.col("tier") > 0, math.isqrt(salt_count(entries.sparkSession)) + 1).otherwise(1)
+    smaller = side("a", 2 * threshold / (1 + threshold), each_salt(salts))
+    larger = side("b", threshold, salt_of(["group"], salts)).drop("weight", "tier")
     return smaller.join(larger, ["member", "salt"]).where(
         "size_a < size_b OR (size_a = size_b AND group_a < group_b)"
     )
