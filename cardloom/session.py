@@ -1,5 +1,6 @@
 """Starting a Spark session and working with it."""
 
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression slows down the building of plans.
@@ -24,7 +27,17 @@ def build_session(
     The library works with any session: no result depends on its time zone or ANSI mode.
     """
     builder = SparkSession.builder.appName("cardloom").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    session = (builder.master(master) if master else builder).getOrCreate()
+    prepare_local_session(session)
+    return session
+
+
+def prepare_local_session(spark: SparkSession) -> None:
+    """Give a session on a single machine a temporary checkpoint folder, unless it names one."""
+    context = spark.sparkContext
+    is_named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not is_named and context.master.partition("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
 
 
 def for_each(spark: SparkSession, keys: Iterable, action: Callable) -> dict:

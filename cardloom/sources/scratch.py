@@ -4,30 +4,31 @@ Lineage is cut by writing a table there, so losing an executor never loses an in
 """
 
 import logging
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cardloom.session import CHECKPOINT_SETTING
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
 
 _LOG = logging.getLogger(__name__)
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. A local session that names none uses its SQL warehouse."""
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,6 +44,19 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
     return folder
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 class Scratch:
     """A new folder of intermediate tables.
 
@@ -68,7 +82,8 @@ class Scratch:
     def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Write the rows and read them back, with ``row_count`` and other aggregates over them."""
         path = f"{self._path}/{next(self._numbers)}"
-        measured = write_parquet(rows, path, **metrics)
+        with _releasing_shuffles(self._spark):
+            measured = write_parquet(rows, path, **metrics)
         return self._spark.read.schema(rows.schema).parquet(path), measured
 
     def save(self, rows: DataFrame) -> DataFrame:
