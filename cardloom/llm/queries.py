@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from cardloom.llm.bpe import BytePairCodec
 from cardloom.llm.frames import whole_text
 from cardloom.llm.html_text import extract_text
+from cardloom.llm.jaccard_join import jaccard_join
+from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.mixing import plan_mix, repeating_weights
+from cardloom.llm.quality import assess, fit_line_model
 from cardloom.llm.secret_scan import BASE_RULES, find_secrets
-from cardloom.llm.tables import read_documents, read_pages
+from cardloom.llm.tables import read_documents, read_labels, read_pages
 from cardloom.llm.token_counts import TokenCounter
+from cardloom.llm.toxicity import fit_toxicity
 from cardloom.llm.vocabularies import tokenizer_file
 
 SOURCE_WEIGHTS = (1, 2, 3)
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+FOLDS = 5
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +31,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or nearly equals."""
+    rewritten = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return rewritten.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, with counts and a digest of those that the base rules find."""
 
@@ -78,3 +89,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the visible text of each web page."""
     pages = read_pages(spark, data_dir).withColumn("page", extract_text("html"))
     return pages.select("page_id", "url", "page.title", "page.text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, the share of it that is content, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    model = fit_line_model(docs, read_labels(spark, data_dir))
+    verdicts = docs.select("doc_id", assess("text", model).alias("verdict"))
+    return verdicts.select("doc_id", "verdict.*").drop("is_content")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word n-grams."""
+    return jaccard_join(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    model = fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    return docs.withColumn("toxicity", model.score("text")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        "toxicity.evidence",
+    )
