@@ -13,10 +13,12 @@ import pyarrow.compute as pc
 
 from cardloom.llm.arrays import Texts, offsets_of, owners_of, ranges
 
+STEM_MARK = "*"
 MAX_TERM_LENGTH = 48
 # The lengths from which a word may be one edit, and two edits, away from a term.
 EDIT_LENGTHS = (4, 7)
 MAX_EDITS = len(EDIT_LENGTHS)
+_NO_MATCH = (MAX_EDITS + 1) << 32
 _BRANCHES_AT_ONCE = 2**17
 
 
@@ -26,20 +28,25 @@ def allowed_edits(lengths: np.ndarray | int) -> np.ndarray:
 
 
 class LexiconTrie:
-    """Terms as a trie whose nodes are numbered level by level, so that siblings are neighbours."""
+    """Terms as a trie whose nodes are numbered level by level, so that siblings are neighbours.
+
+    A term that ends in ``STEM_MARK`` is a stem: it matches, with no edits, all words that start so.
+    """
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
+        spellings = [term.removesuffix(STEM_MARK) for term in terms]
+        if not all(0 < len(spelling) <= MAX_TERM_LENGTH for spelling in spellings):
             raise ValueError(f"a term must have from 1 to {MAX_TERM_LENGTH} characters")
         self.terms = list(terms)
-        prefixes = {""} | {term[:end] for term in terms for end in range(len(term) + 1)}
+        prefixes = {""} | {one[:end] for one in spellings for end in range(len(one) + 1)}
         paths = sorted(prefixes, key=lambda path: (len(path), path))
         node_of = {path: node for node, path in enumerate(paths)}
         parents = np.array([node_of[path[:-1]] for path in paths[1:]], int)
         self._children = np.bincount(parents, minlength=len(paths))
         self._first_child = offsets_of(self._children)[:-1] + 1
-        self._term_at = np.full(len(paths), -1)
-        self._term_at[[node_of[term] for term in terms]] = range(len(terms))
+        self._term_at, self._stem_at = np.full((2, len(paths)), -1)
+        for place, (term, spelling) in enumerate(zip(terms, spellings)):
+            (self._term_at if term == spelling else self._stem_at)[node_of[spelling]] = place
         last_points = [ord(path[-1]) if path else -1 for path in paths]
         self._alphabet, self._letter_at = np.unique(last_points, return_inverse=True)
         # Every automaton walks the first levels whole, which bounds how many may walk together.
@@ -54,11 +61,11 @@ class LexiconTrie:
         """
         lengths = pc.utf8_length(words).to_numpy()
         short_enough = np.flatnonzero(lengths <= MAX_TERM_LENGTH + MAX_EDITS)
-        best = np.full(len(words), MAX_EDITS + 1 << 32)
+        best = np.full(len(words), _NO_MATCH)
         for start in range(0, len(short_enough), self._words_at_once):
             some = short_enough[start : start + self._words_at_once]
             best[some] = self._walk(words.take(some), lengths[some])
-        return np.where(best >> 32 <= MAX_EDITS, best & 2**32 - 1, -1), best >> 32
+        return np.where(best < _NO_MATCH, best % 2**32, -1), best >> 32
 
     def _walk(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word the least of ``edits << 32 | term`` over the terms that it accepts.
@@ -68,7 +75,7 @@ class LexiconTrie:
         """
         places, budget = self._letter_places(words, lengths), allowed_edits(lengths)
         final = np.left_shift(1, lengths, dtype=np.int64)
-        best = np.full(len(words), MAX_EDITS + 1 << 32)
+        best = np.full(len(words), _NO_MATCH)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
         states = [np.full(len(words), (2 << edits) - 1) for edits in range(MAX_EDITS + 1)]
         while len(word):
@@ -84,7 +91,9 @@ class LexiconTrie:
             found = np.flatnonzero((within_budget & accepting != 0) & (self._term_at[node] >= 0))
             edits = sum(state[found] & accepting[found] == 0 for state in states)
             np.minimum.at(best, word[found], edits << 32 | self._term_at[node[found]])
-            alive = np.flatnonzero(within_budget & 2 * accepting - 1)
+            stemmed = np.flatnonzero((states[0] != 0) & (self._stem_at[node] >= 0))
+            np.minimum.at(best, word[stemmed], self._stem_at[node[stemmed]])
+            alive = np.flatnonzero(within_budget & (2 * accepting - 1))
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
         return best
 

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import in_steps, list_offsets, lists_of, offsets_of, owners_of, records_of
 from cardloom.llm.fitting import fit_logistic, logistic
 from cardloom.llm.frames import in_tasks, labelled_sample, whole_text
-from cardloom.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, LexiconTrie
+from cardloom.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, STEM_MARK, LexiconTrie
+from cardloom.operators.aggregates import named
 from cardloom.sources.scratch import Scratch
 
 STEP_BYTES = 2**22
 
+# A word or stem is judged once it is in this many texts, and a stem needs as many distinct words.
+MIN_SIGHTINGS = 3
+STEM_LENGTHS = range(4, 9)
+# The expected share of learned terms that got into the lexicon by chance.
+FALSE_TERM_RATE = 0.1
+
 # Digits and signs that are typed in place of letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
@@ -81,7 +88,7 @@ class _Tokens:
         by_token = lists_of(self._word_codes, self._form_offsets).take(self.codes)
         texts = owners_of(list_offsets(by_token)[self.offsets])
         pairs = pd.unique(texts << 32 | by_token.flatten().to_numpy())
-        return pairs >> 32, pairs & 2**32 - 1
+        return pairs >> 32, pairs % 2**32
 
     def strongest_words(self, strengths: np.ndarray) -> np.ndarray:
         """For each form, its word of the greatest strength."""
@@ -165,7 +172,7 @@ class ToxicityModel:
         opening = tokens.places_matching(rf"^[(\[]*{_QUOTE_MARK}")
         closing = tokens.places_matching(rf"{_QUOTE_MARK}[)\].,;:!?]*$")
         addressing = tokens.places_of(ADDRESSING)
-        is_quoted = (back_to(opening) <= back_to(closing, "left")) & (
+        is_quoted = (back_to(opening) < back_to(closing, "left")) & (
             np.maximum(back_to(opening), on_to(closing)) <= weights.quotation_window
         )
         is_addressed = np.minimum(back_to(addressing), on_to(addressing)) <= weights.window
@@ -190,24 +197,25 @@ def fit_toxicity(
     """Learn a model from the texts of documents whose ``toxic`` (0 or 1) is in ``labels``.
 
     At most ``max_documents`` of them are used, chosen by hash; copies of a text count once. The
-    lexicon holds the ``known_terms``, in lower case, and up to ``max_terms`` words that are found
+    lexicon holds the ``known_terms``, in lower case, and up to ``max_terms`` words and stems found
     mostly in toxic texts. Up to ``max_harmless`` words that merely look like a term are exempt.
     Without toxic examples or known terms, every text gets the same low score.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sample, counts = scratch.save_measured(
+        sample = scratch.save(
             labelled_sample(docs, labels, "toxic", max_documents)
             .groupBy(whole_text("text").alias("text"))
-            .agg(F.max("label").alias("label")),
-            toxic=F.count_if("label"),
+            .agg(F.max("label").alias("label"))
         )
-        vocabulary = scratch.save(
+        sums = {name: F.zeroifnull(F.sum(name)) for name in ("texts", "toxic")}
+        vocabulary, totals = scratch.save_measured(
             sample.mapInArrow(_word_counts, "word string, texts bigint, toxic bigint")
             .groupBy("word")
-            .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+            .agg(*named(sums)),
+            **sums,
         )
-        base_rate = (counts["toxic"] + 1) / (counts["row_count"] + 10)
-        learned = _telling_words(vocabulary, base_rate, max_terms)
+        base_rate = (totals["toxic"] + 1) / (totals["texts"] + 10)
+        learned = _telling_terms(vocabulary.unionByName(_stems(vocabulary)), base_rate, max_terms)
         lexicon = LexiconTrie(list(dict.fromkeys([*known_terms, *learned])))
 
         def nearest(words: pa.Array) -> pa.Array:
@@ -215,7 +223,8 @@ def fit_toxicity(
 
         match = in_tasks(nearest, F.col("word"), "term bigint, edits bigint")
         near = scratch.save(vocabulary.withColumn("match", match)).where("match.term >= 0")
-        is_harmless = F.expr("match.edits > 0 AND texts >= 3 AND 2 * toxic < texts")
+        is_harmless = F.expr(f"texts >= {MIN_SIGHTINGS} AND 2 * toxic < texts")
+        is_harmless &= ~F.col("word").isin(list(known_terms))
         harmless = near.where(is_harmless).orderBy(F.desc("texts"), "word").limit(max_harmless)
         model = ToxicityModel(
             lexicon,
@@ -236,22 +245,40 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"word": tokens.words, "texts": found, "toxic": found * label})
 
 
-def _telling_words(vocabulary: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """The words whose texts are toxic far more often than chance allows, the surest first."""
+def _stems(vocabulary: DataFrame) -> DataFrame:
+    """The counts of the word beginnings that several words have, which pool their inflections."""
+    length = F.explode(F.lit(list(STEM_LENGTHS))).alias("length")
+    return (
+        vocabulary.select("*", length)
+        .where(F.length("word") >= F.col("length"))
+        .groupBy(F.concat(F.left("word", "length"), F.lit(STEM_MARK)).alias("word"))
+        .agg(F.expr("sum(texts) AS texts"), F.expr("sum(toxic) AS toxic"), F.expr("count(1) AS n"))
+        .where(F.col("n") >= MIN_SIGHTINGS)
+        .drop("n")
+    )
+
+
+def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
+    """The words and stems whose texts are toxic far more often than chance allows, surest first.
+
+    Their binomial likelihood ratios are cut off as by Benjamini and Hochberg (1995).
+    """
     toxic, texts = F.col("toxic"), F.col("texts")
 
     def surprise(count: Column, rate: float) -> Column:
         return F.when(count > 0, count * F.log(count / (texts * rate))).otherwise(0)
 
-    likelihood_ratio = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
-    telling = vocabulary.where(
-        F.length("word").between(2, MAX_TERM_LENGTH)
-        & (toxic >= 3)
-        & (toxic / texts >= (1 + base_rate) / 2)
-        & (likelihood_ratio >= 5)
+    judged = counts.where(texts >= MIN_SIGHTINGS).where(F.length("word").between(2, MAX_TERM_LENGTH))
+    surest = (
+        judged.where(toxic / texts >= (1 + base_rate) / 2)
+        .withColumn("log_ratio", surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
+        .orderBy(F.desc("log_ratio"), "word")
+        .limit(limit)
+        .toArrow()
     )
-    surest = telling.orderBy(likelihood_ratio.desc(), "word").limit(limit)
-    return surest.toArrow()["word"].to_pylist()
+    by_chance = judged.count() * np.exp(-surest["log_ratio"].to_numpy())
+    passing = np.flatnonzero(by_chance <= FALSE_TERM_RATE * np.arange(1, len(surest) + 1))
+    return surest["word"].to_pylist()[: passing.max(initial=-1) + 1]
 
 
 def _strengths(matches: DataFrame, terms: int, base_rate: float) -> np.ndarray:
