@@ -54,10 +54,10 @@ _PRIOR_WEIGHTS = {
     "words_in_repeats": -2.0,
     "doubled_words": -4.0,
     "repeats_a_line": -2.0,
-    "is_stub": -2.0,
-    "is_notice": -6.0,
+    "is_stub": -3.0,
+    "is_notice": -8.0,
 }
-UNTRAINED = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0, -1.0], [-1.0, 0]]))
+UNTRAINED = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0, -2.0], [-2.0, 0]]))
 
 # Kinds of bytes that are counted per line. Inner bytes are those after a character's first.
 _BYTE_KINDS = {
@@ -158,9 +158,9 @@ def fit_line_model(
     """Train the line labeller on documents whose ``quality`` (0 or 1) is in ``labels``.
 
     At most ``max_lines`` lines of ``max_documents`` documents are used, chosen by hash. A line
-    counts as content if its document is good and it is neither a stub nor a notice. Chains run on
-    from one passage into the next, so that they show changes of label too. Unless there are both
-    good and bad documents, the result is ``UNTRAINED``.
+    counts as content if its document is good, unless it is a notice or in a run of stubs. Chains
+    run on from one passage into the next, so that they show changes of label too. Unless there are
+    both good and bad documents, the result is ``UNTRAINED``.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -183,7 +183,9 @@ def fit_line_model(
     is_good = sample["label"].to_numpy().reshape(-1, TRAINING_CHAIN)
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(*is_good.shape, -1)
     by_name = dict(zip(_PRIOR_WEIGHTS, np.moveaxis(features, -1, 0)))
-    is_content = is_good & (by_name["is_stub"] + by_name["is_notice"] == 0)
+    stubs = np.pad(by_name["is_stub"] > 0, [(0, 0), (1, 1)])
+    in_menu = stubs[:, 1:-1] & (stubs[:, :-2] | stubs[:, 2:])
+    is_content = is_good & ~in_menu & (by_name["is_notice"] == 0)
     return UNTRAINED.fitted(features, is_content.astype(int))
 
 
