@@ -31,7 +31,7 @@ def latest_set_records(feed: DataFrame) -> DataFrame:
 def start_set_list(store: TableStore, raw_sets: DataFrame) -> None:
     """Save a snapshot of raw sets as the table ``sets``, for changes to be merged into."""
     snapshot = _judged(unversioned(raw_sets.distinct())).withColumn("in_snapshot", F.lit(True))
-    store.commit({"sets": Replace(snapshot)})
+    store.commit({"sets": Replace(snapshot, key=["id"])})
 
 
 def merge_set_changes(store: TableStore, feed: DataFrame) -> None:

@@ -36,7 +36,7 @@ def is_free_for_output(spark: SparkSession, path: str) -> bool:
     def count(pattern: str) -> int:
         return len(file_system.globStatus(locate(spark, f"{path}/{pattern}")[1]))
 
-    written = count("{part-*,_SUCCESS,_temporary,_changes,.*.crc}")
+    written = count("{part-*,_SUCCESS,_temporary,_changes,_bucket=*,.*.crc}")
     return file_system.isDirectory(location) and written == count("*")
 
 

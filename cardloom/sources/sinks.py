@@ -31,9 +31,11 @@ def _write(rows: DataFrame, path: str, kind: str, metrics: Mapping[str, Column],
     return observation.get
 
 
-def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> dict:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
+) -> dict:
     """Write a Parquet table; return its ``row_count`` and the given aggregates."""
-    return _write(rows, path, "parquet", metrics)
+    return _write(rows, path, "parquet", metrics, partitionBy=list(partition_by) or None)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -72,7 +74,12 @@ def write_preview(rows: DataFrame, order: Sequence[str], path: str) -> int:
     return write_csv(rows.orderBy(*order).limit(PREVIEW_ROWS), path)
 
 
-def in_key_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort a whole table. Ties go by input split, so even many copies of a row spread out."""
+def in_key_order(rows: DataFrame, order: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Sort a whole table. Ties go by input split, so even many copies of a row spread out.
+
+    With ``distinct``, the few copies that a table may have are dropped within the same shuffle.
+    """
+    if distinct:
+        return rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
     with_split = rows.withColumn("_split", F.spark_partition_id())
     return with_split.orderBy(*order, "_split").drop("_split")

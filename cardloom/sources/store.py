@@ -6,9 +6,10 @@ state, and the next commit writes over whatever a stopped one left. One job writ
 """
 
 import json
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,14 @@ from cardloom.session import for_each
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
 
-# Changes are folded into a new base once they are this many and hold this share of its rows, so
-# the cost of rewriting stays proportional to the rows that changed.
-FOLD_AFTER_CHANGES = 16
+# Changes are folded into a new base once they hold this share of its rows, and merged into one
+# folder once they are this many. So rewriting costs in proportion to the rows that changed.
 FOLD_AFTER_SHARE = 0.25
+MAX_CHANGES = 16
+
+# The base of a table that is looked up by key has a folder per bucket of keys.
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 2**16
 
 _APPENDED = "SELECT {columns} FROM {base} UNION ALL SELECT {columns} FROM {changes}"
 _UPSERTED = """
@@ -42,16 +47,18 @@ class MissingTablesError(LookupError):
 
 @dataclass(frozen=True)
 class Replace:
-    """The table becomes these rows."""
+    """The table becomes these rows, in buckets of ``key`` if it is to be looked up by one."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Append:
-    """The table gains these rows."""
+    """The table gains these rows. A new table is laid out as by ``Replace``."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -64,20 +71,32 @@ class Upsert:
     rows: DataFrame
     keys: DataFrame
 
+    @property
+    def key(self) -> list[str]:
+        """The columns by which rows are matched, and a new table is laid out."""
+        return self.keys.columns
+
 
 Write = Replace | Append | Upsert
 
 
 @dataclass(frozen=True)
 class SavedTable:
-    """A table's entry in the manifest."""
+    """A table's entry in the manifest; ``changes`` has the numbers of the live change folders."""
 
     columns: dict[str, str]
     generation: int
     base_rows: int
-    changes: int = 0
+    bucket_key: Sequence[str]
+    buckets: int
+    changes: Sequence[int] = ()
     changed_rows: int = 0
-    key: list[str] = field(default_factory=list)
+    upsert_key: Sequence[str] = ()
+
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row or of a key."""
+        return F.pmod(F.xxhash64(*self.bucket_key), F.lit(self.buckets)).cast("int")
 
 
 class TableStore:
@@ -85,6 +104,7 @@ class TableStore:
 
     Attributes:
         last_batch: The number of the last streaming batch committed, or -1.
+        stream_id: The streaming query that numbers those batches, if any.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,7 +112,7 @@ class TableStore:
         self.root = files.qualified(spark, root)
         manifest = self._newest_manifest()
         self._commits = manifest["commits"]
-        self.last_batch = manifest["last_batch"]
+        self.last_batch, self.stream_id = manifest["last_batch"], manifest["stream_id"]
         self._tables = {name: SavedTable(**entry) for name, entry in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -110,27 +130,25 @@ class TableStore:
 
     def folder(self, name: str) -> str:
         """The table's base: a plain Parquet folder, and all of the table after a ``Replace``."""
-        return self._base_folder(name, self._tables[name].generation)
+        return self._base_folder(name, self._tables[name])
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         if name not in self:
             raise MissingTablesError(self.root, [name])
-        table = self._tables[name]
-        ddl = TableSpec(table.columns).ddl
-        base = self.spark.read.schema(ddl).parquet(self.folder(name))
-        if not table.changes:
-            return base
-        reader = self.spark.read.schema(f"{ddl}, _change int, _is_row boolean")
-        changes = reader.parquet(self._change_folders(name))
-        return self.spark.sql(self._query(name, "{base}", "{changes}"), base=base, changes=changes)
+        return self._rows(name, self._tables[name])
 
     def lookup(self, name: str, keys: DataFrame, among: Column | str = "true") -> DataFrame:
-        """The table's rows that match a row of ``keys``; few keys spare the table a shuffle.
+        """The table's rows that match a row of ``keys``; only their buckets of the base are read.
 
         ``among`` is a condition that all such rows meet, by which Parquet can skip files.
         """
-        return self.read(name).where(among).join(keys, keys.columns, "left_semi")
+        table, folders = self._tables[name], None
+        if table.buckets > 1:
+            touched = keys.select(table.bucket).distinct().collect()
+            folders = [f"{self.folder(name)}/_bucket={bucket}" for (bucket,) in touched]
+            folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._rows(name, table, folders).where(among).join(keys, keys.columns, "left_semi")
 
     def unseen(
         self, name: str, rows: DataFrame, key: list[str], among: Column | str = "true"
@@ -143,10 +161,9 @@ class TableStore:
 
     def select_sql(self, name: str) -> str:
         """SQL for the table's current rows that reads the files where they lie."""
-        base = f"parquet.`{self.folder(name)}`"
-        if not self._tables[name].changes:
-            return f"SELECT * FROM {base}"
-        return self._query(name, base, f"parquet.`{self._change_folders(name)}`")
+        table = self._tables[name]
+        folders = self.folder(name), self._change_folders(name, table)
+        return _query(table, *(f"parquet.`{folder}`" for folder in folders))
 
     def commit(
         self, writes: Mapping[str, Write], batch: int | None = None, forget: Iterable[str] = ()
@@ -159,6 +176,7 @@ class TableStore:
         manifest = {
             "commits": self._commits + 1,
             "last_batch": last_batch,
+            "stream_id": self.stream_id,
             "tables": {name: asdict(table) for name, table in tables.items()},
         }
         files.write_report(self.spark, self._manifest_path(self._commits + 1), manifest)
@@ -168,63 +186,88 @@ class TableStore:
     def prepare(self, name: str, write: Write) -> SavedTable:
         """Save the files of one write where no reader looks yet."""
         if isinstance(write, Replace) or name not in self:
-            return self._write_base(name, write.rows)
-        table = self._tables[name]
-        if (
-            table.changes < FOLD_AFTER_CHANGES
-            or table.changed_rows < FOLD_AFTER_SHARE * table.base_rows
-        ):
-            return self._write_change(name, write)
-        staying = self.read(name)
-        if isinstance(write, Upsert):
-            staying = staying.join(write.keys, write.keys.columns, "left_anti")
-        return self._write_base(name, staying.unionByName(write.rows).select(*table.columns))
-
-    def _write_base(self, name: str, rows: DataFrame) -> SavedTable:
-        generation = self._tables[name].generation + 1 if name in self else 0
-        measured = write_parquet(rows, self._base_folder(name, generation))
-        return SavedTable(dict(rows.dtypes), generation, measured["row_count"])
-
-    def _write_change(self, name: str, write: Append | Upsert) -> SavedTable:
+            return self._write_base(name, write.rows, write.key)
         table = self._tables[name]
         if dict(write.rows.dtypes) != table.columns:
             raise ValueError(f"{name} has the columns {table.columns}, not {write.rows.dtypes}")
-        number = table.changes + 1
-        rows, key = write.rows, []
+        change = write.rows.withColumn("_is_row", F.lit(True))
         if isinstance(write, Upsert):
-            key = write.keys.columns
-            rows = (
-                rows.withColumn("_is_row", F.lit(True))
-                .unionByName(write.keys, allowMissingColumns=True)
-                .withColumn("_change", F.lit(number))
-            )
-        count = write_parquet(rows, f"{self.folder(name)}/_changes/{number}")["row_count"]
-        if not count:
+            table = replace(table, upsert_key=write.key)
+            change = change.unionByName(write.keys, allowMissingColumns=True)
+        table = self._write_change(name, table, change)
+        if table.changed_rows > FOLD_AFTER_SHARE * table.base_rows:
+            return self._write_base(name, self._rows(name, table), table.bucket_key)
+        return self._merge_changes(name, table) if len(table.changes) >= MAX_CHANGES else table
+
+    def _write_base(self, name: str, rows: DataFrame, key: Sequence[str]) -> SavedTable:
+        generation = self._tables[name].generation + 1 if name in self else 0
+        buckets = min(math.ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS) if key else 1
+        table = SavedTable(dict(rows.dtypes), generation, 0, key, buckets)
+        folders = ["_bucket"] if buckets > 1 else []
+        if folders:
+            rows = rows.withColumn("_bucket", table.bucket).hint("rebalance", "_bucket")
+        measured = write_parquet(rows, self._base_folder(name, table), partition_by=folders)
+        return replace(table, base_rows=measured["row_count"])
+
+    def _write_change(self, name: str, table: SavedTable, change: DataFrame) -> SavedTable:
+        number = max(table.changes, default=0) + 1
+        folder = self._change_folders(name, replace(table, changes=[number]))
+        numbered = change.withColumn("_change", F.lit(number))
+        counts = write_parquet(numbered, folder, new=F.count("_is_row"))
+        if not (changed := max(counts["new"], counts["row_count"] - counts["new"])):
             return table
-        return replace(table, changes=number, changed_rows=table.changed_rows + count, key=key)
+        changes = [*table.changes, number]
+        return replace(table, changes=changes, changed_rows=table.changed_rows + changed)
+
+    def _merge_changes(self, name: str, table: SavedTable) -> SavedTable:
+        changes = self._changes(name, table)
+        if table.upsert_key:
+            latest = changes.groupBy(*table.upsert_key).agg(F.max("_change").alias("_change"))
+            changes = changes.join(latest, latest.columns, "left_semi")
+        merged = self._write_change(name, replace(table, changed_rows=0), changes)
+        return replace(merged, changes=merged.changes[-1:])
+
+    def _rows(self, name: str, table: SavedTable, folders: list[str] | None = None) -> DataFrame:
+        folders = [self._base_folder(name, table)] if folders is None else folders
+        reader = self.spark.read.schema(TableSpec(table.columns).ddl)
+        base = reader.parquet(*folders).drop("_bucket")
+        if not table.changes:
+            return base
+        query = _query(table, "{base}", "{changes}")
+        return self.spark.sql(query, base=base, changes=self._changes(name, table))
 
-    def _query(self, name: str, base: str, changes: str) -> str:
-        table = self._tables[name]
-        return (_UPSERTED if table.key else _APPENDED).format(
-            columns=", ".join(table.columns), key=", ".join(table.key), base=base, changes=changes
-        )
+    def _changes(self, name: str, table: SavedTable) -> DataFrame:
+        ddl = f"{TableSpec(table.columns).ddl}, _change int, _is_row boolean"
+        return self.spark.read.schema(ddl).parquet(self._change_folders(name, table))
 
-    def _base_folder(self, name: str, generation: int) -> str:
+    def _base_folder(self, name: str, table: SavedTable) -> str:
         """Two folders take turns, so a table never holds more than its last two generations."""
-        return f"{self.root}/{name}/{'ab'[generation % 2]}"
+        return f"{self.root}/{name}/{'ab'[table.generation % 2]}"
 
-    def _change_folders(self, name: str) -> str:
-        numbers = ",".join(str(number + 1) for number in range(self._tables[name].changes))
-        return f"{self.folder(name)}/_changes/{{{numbers}}}"
+    def _change_folders(self, name: str, table: SavedTable) -> str:
+        """These take turns too, in a ring of twice as many as can be live."""
+        slots = [str(number % (2 * MAX_CHANGES)) for number in table.changes]
+        listed = slots[0] if len(slots) == 1 else "{" + ",".join(slots) + "}"
+        return f"{self._base_folder(name, table)}/_changes/{listed}"
 
     def _manifest_path(self, commits: int) -> str:
         return f"{self.root}/manifest-{commits % 2}.json"
 
     def _newest_manifest(self) -> dict:
         """Two files take turns, so a manifest cut short by a crash leaves the one before it."""
-        found = [{"commits": 0, "last_batch": -1, "tables": {}}]
+        found = [{"commits": 0, "last_batch": -1, "stream_id": None, "tables": {}}]
         for path in map(self._manifest_path, (0, 1)):
             if files.exists(self.spark, path):
                 with suppress(json.JSONDecodeError):
                     found.append(json.loads(files.read_text(self.spark, path)))
         return max(found, key=lambda manifest: manifest["commits"])
+
+
+def _query(table: SavedTable, base: str, changes: str) -> str:
+    columns = ", ".join(table.columns)
+    if not table.changes:
+        return f"SELECT {columns} FROM {base}"
+    template = _UPSERTED if table.upsert_key else _APPENDED
+    return template.format(
+        columns=columns, key=", ".join(table.upsert_key), base=base, changes=changes
+    )

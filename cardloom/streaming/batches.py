@@ -6,6 +6,7 @@ which are committed together with their results and the batch number. A batch th
 after a stop is either skipped or redone from the same state.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -13,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardloom.sources import files
 from cardloom.sources.scratch import Scratch
 from cardloom.sources.store import TableStore, Upsert, Write
 
 
+class LostCheckpointError(RuntimeError):
+    """A store's tables hold batches that the checkpoint beside them does not know of."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one batch, saved so that they can be read several times.
@@ -48,13 +54,26 @@ def start_batches(
     """Commit what ``plan_writes`` makes of each batch.
 
     The query ends once it has caught up, unless ``every`` gives an interval such as "5 minutes".
-    Its checkpoint lies in the store's folder, so starting it again resumes.
+    Its checkpoint lies in the store's folder, so starting it again resumes. If that checkpoint has
+    been lost or set back, batch numbers mean nothing any more, and the query fails.
     """
     span = {"earliest": F.min(time), "latest": F.max(time)} if time else {}
+    checkpoint = f"{store.root}/_checkpoint"
+
+    def stream_id() -> str | None:
+        if files.exists(store.spark, metadata := f"{checkpoint}/metadata"):
+            return json.loads(files.read_text(store.spark, metadata))["id"]
+        return None
+
+    if store.stream_id not in (None, stream_id()):
+        raise LostCheckpointError(f"{checkpoint} is not that of the stream {store.stream_id}")
 
     def commit(rows: DataFrame, number: int) -> None:
-        if number <= store.last_batch:
+        if number < store.last_batch:
+            raise LostCheckpointError(f"{checkpoint} is at batch {number}, not {store.last_batch}")
+        if number == store.last_batch:
             return
+        store.stream_id = stream_id()
         with Scratch(store.spark) as scratch:
             saved, measured = scratch.save_measured(rows, **span)
             batch = Batch(saved, scratch, tuple(measured[end] for end in span))
@@ -62,7 +81,7 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def running_sums(store: TableStore, table: str, increments: DataFrame, key: list[str]) -> DataFrame:

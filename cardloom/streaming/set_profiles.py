@@ -65,10 +65,10 @@ def current_profiles(store: TableStore) -> DataFrame:
 
 
 def _save_snapshot(catalog: Catalog, store: TableStore) -> None:
-    cards = catalog.designs.withColumn("given", F.struct(*_GIVEN))
-    store.commit({"cards": Replace(unversioned(cards).select("card_key", *VERSION, "given"))})
+    cards = unversioned(catalog.designs.withColumn("given", F.struct(*_GIVEN)))
+    store.commit({"cards": Replace(cards.select("card_key", *VERSION, "given"), key=["card_key"])})
     sums = _sums_per_set(catalog, store.read("cards").withColumn("sign", F.lit(1)))
-    store.commit({"profiles": Replace(_with_means(sums))})
+    store.commit({"profiles": Replace(_with_means(sums), key=["set_id"])})
 
 
 def _sums_per_set(catalog: Catalog, signed: DataFrame) -> DataFrame:

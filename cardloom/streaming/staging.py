@@ -29,13 +29,14 @@ def start_staging_upserts(
             unapplied(latest_card_records(batch.rows), store, "versions", "card_key")
         )
         changed, kept = changes.select("card_key"), kept_versions(changes)
+        new_bad_records = store.unseen("quarantine", bad_records(batch.rows), ["feed_id"])
         return {
             "cards": Upsert(stage_cards(kept, carry=["feed_id"]), changed),
             "faces": Upsert(stage_faces(kept, carry=["feed_id"]), changed),
             "keywords": Upsert(stage_keywords(kept), changed),
             "types": Upsert(stage_types(kept), changed),
             "versions": Upsert(changes.select("card_key", *VERSION), changed),
-            "quarantine": Append(store.unseen("quarantine", bad_records(batch.rows), ["feed_id"])),
+            "quarantine": Append(new_bad_records, key=["feed_id"]),
         }
 
     return start_batches(parse_card_feed(card_feed), store, plan_writes, every=every)

@@ -29,7 +29,9 @@ def saved(store: TableStore, name: str = "t") -> list[tuple]:
     return found
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(store):
+@pytest.mark.parametrize("fold_after_share", [0, 100])
+def test_an_upsert_replaces_all_rows_of_its_keys(store, monkeypatch, fold_after_share):
+    monkeypatch.setattr(store_module, "FOLD_AFTER_SHARE", fold_after_share)
     store.commit({"t": Replace(rows(store, (1, "a"), (1, "b"), (2, "c"), (3, "d")))})
     store.commit({"t": upsert(store, [1, 2, 4], (1, "e"), (4, "f"), (4, "g"))})
     assert saved(store) == [(1, "e"), (3, "d"), (4, "f"), (4, "g")]
@@ -37,13 +39,34 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store):
     assert saved(store) == [(1, "e"), (2, "h"), (3, "d")]
 
 
-def test_changes_are_folded_and_folders_reused(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_AFTER_CHANGES", 1)
+def test_small_batches_on_a_large_base_read_their_buckets_and_pile_nothing_up(
+    store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
+    expected = dict.fromkeys(range(1000), "old")
+    store.commit({"t": Replace(rows(store, *expected.items()), key=["key"])})
+    base_files = set(store.read("t").inputFiles())
+    for number in range(8):
+        store.commit({"t": upsert(store, [number, number + 1], (number, "new"))})
+        expected[number] = "new"
+        del expected[number + 1]
+    found = store.lookup("t", frame(store.spark, [(3,), (8,), (500,)], "key int"))
+    assert sorted(found.collect()) == [(3, "new"), (500, "old")]
+    assert len(base_files) == 20 and len(base_files.intersection(found.inputFiles())) <= 3
+    live_files = set(store.read("t").inputFiles())
+    assert live_files > base_files
+    assert len({path.rpartition("/")[0] for path in live_files - base_files}) < 3
+    assert len(list((tmp_path / "store/t/a/_changes").iterdir())) <= 6
+    assert saved(store) == sorted(expected.items())
+
+
+def test_large_changes_are_folded_at_once_and_folders_reused(store, tmp_path):
     for number in range(6):
         row = (number % 2, str(number))
         store.commit({"t": upsert(store, [row[0]], row), "log": Append(rows(store, row))})
     assert saved(store) == [(0, "4"), (1, "5")]
-    assert len(saved(store, "log")) == 6
+    assert len(saved(store, "log")) == 6 and "/_changes/" not in store.select_sql("t")
     assert sorted(path.name for path in (tmp_path / "store" / "t").iterdir()) == ["a", "b"]
 
 

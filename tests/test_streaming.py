@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order, the batches and the stops in between."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cardloom.sources.store import TableStore
 from cardloom.sources.tables import stream_table
 from cardloom.streaming import queries
+from cardloom.streaming.batches import LostCheckpointError
 from cardloom.streaming.monitors import start_feed_health
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import add_files, card, delete, raw_set
@@ -126,3 +128,12 @@ def test_a_standing_query_takes_up_files_as_they_arrive(spark, store, tmp_path):
         query.stop()
     [counts] = store.read("daily_counts").collect()
     assert (counts.records, counts.repeated_rows) == (2, 1)
+
+
+def test_tables_without_their_checkpoint_refuse_to_go_on(spark, tmp_path):
+    data_dir = add_files(tmp_path / "in", card_feed=[delete(1, "a", 0)])
+    queries.stream_feed_health(spark, data_dir, str(tmp_path / "out"))
+    checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(tmp_path / "out", tmp_path / "bare", ignore=checkpoint)
+    with pytest.raises(LostCheckpointError):
+        queries.stream_feed_health(spark, data_dir, str(tmp_path / "bare"))
