@@ -16,7 +16,8 @@ from cardloom.sources.store import Replace, TableStore, Upsert
 IS_GOOD = "status IN ('upsert', 'delete')"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of faces_json"
+# No text can contain its own digest, so no record can forge this mark.
+_END_MARK = "sha2(faces_json, 256)"
 
 
 def _faces(text: Column) -> Column:
@@ -24,7 +25,7 @@ def _faces(text: Column) -> Column:
 
     Alone, ``from_json`` would take a lone object for a list and ignore whatever follows a list.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',[{{"name":"{_END_MARK}"}}]]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(',[{"name":"'), F.expr(_END_MARK), F.lit('"}]]'))
     return F.from_json(wrapped, f"array<{FACES_TYPE}>", _STRICT_JSON)
 
 
@@ -35,7 +36,7 @@ def parse_card_feed(feed: DataFrame) -> DataFrame:
     records keep their ``faces_json``.
     """
     to_parse = F.expr("if(card_key IS NOT NULL AND change_kind = 'upsert', faces_json, NULL)")
-    is_whole = f"array_size(parsed) = 2 AND get(get(parsed, 1), 0).name = '{_END_MARK}'"
+    is_whole = f"array_size(parsed) = 2 AND get(get(parsed, 1), 0).name = {_END_MARK}"
     status = """
         CASE
             WHEN card_key IS NULL THEN 'no_key'
@@ -95,7 +96,7 @@ def start_card_catalog(store: TableStore, raw_cards: DataFrame) -> None:
     snapshot = unversioned(raw_cards).selectExpr(
         "card_key", *VERSION, "faces", "true AS in_snapshot", "false AS is_deleted"
     )
-    store.commit({"cards": Replace(snapshot)})
+    store.commit({"cards": Replace(snapshot, key=["card_key"])})
 
 
 def merge_card_changes(store: TableStore, feed: DataFrame) -> None:

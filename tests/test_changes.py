@@ -13,6 +13,7 @@ def test_only_one_strict_array_of_objects_is_a_card(spark, tmp_path):
     good = ["[]", " [null, {}] ", json.dumps([face(extra={"a": [1]})])]
     bad = [None, "", "null", "{}", "[1]", "[[]]", "[]]", "[],[]", "[] x", "[{},]", "[{'a':1}]"]
     bad += ['[{"a":NaN}]', '[{"manaValue":Infinity}]', '[{"a":"\n"}]', '[{"a":01}]', "[/**/]"]
+    bad += [f'[{{}}],[{{"name":"{mark}"}}]] junk' for mark in ("end of faces_json", "0" * 64)]
     rows = [upsert(number, "Owl", 0, text) for number, text in enumerate(good + bad)]
     feed = table(spark, "card_feed", rows * 2)
     statuses = keyed(card_feed.screen_card_feed(feed, str(tmp_path)), "feed_id", "status")
