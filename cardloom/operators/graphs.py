@@ -1,15 +1,12 @@
-"""Graph algorithms as repeated joins. Each pass is saved in the shared checkpoint folder."""
+"""Graph algorithms as repeated joins. Their passes are saved in the shared checkpoint folder."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.joins import lookup_join
-from cardloom.session import report_frame
+from cardloom.operators.joins import busy_keys, fits_broadcast, lookup_join, salted_join, with_salts
 from cardloom.sources.scratch import Scratch
 
-# A graph with at most this many links is a small summary, which is ranked without further jobs.
-SMALL_GRAPH_LINKS = 250_000
+PASSES_PER_SAVE = 6
 
 
 def resolve_roots(links: DataFrame) -> DataFrame:
@@ -94,58 +91,44 @@ def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_links: int = SMALL_GRAPH_LINKS,
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Weighted PageRank over ``source``, ``target``, ``weight``, where every node is a source.
 
     The result has ``node``, its number of outgoing ``links`` and its ``rank``. Iteration ends when
-    a pass moves the ranks by less than ``tolerance`` in total.
+    the last pass before a save moves the ranks by less than ``tolerance`` in total.
     """
     scratch = Scratch(links.sparkSession)
-    links, counts = scratch.save_measured(links)
-    if 0 < counts["row_count"] <= small_graph_links:
-        return _small_page_rank(links, damping, tolerance)
+    links = scratch.save(links)
+    nodes = links.groupBy("source").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+    nodes, counts = scratch.save_measured(with_salts(nodes, busy_keys(nodes, ["source"])))
+    even_share = 1 / max(counts["row_count"], 1)
 
-    nodes, counts = scratch.save_measured(
-        links.groupBy("source").agg(F.count("*").alias("links"), F.sum("weight").alias("total"))
+    # A loop without a share carries a node's salts and its earlier rank through each pass.
+    loops = nodes.selectExpr("source", "source AS target", "0D AS share", "_salts AS own_salts")
+    shares = scratch.save(
+        lookup_join(links, nodes.select("source", "total"), ["source"], ["target"], sizes=nodes)
+        .selectExpr("source", "target", "weight / total AS share")
+        .unionByName(loops, allowMissingColumns=True)
     )
-    even_share = 1 / max(counts["row_count"], 1)
-    ranks, moved = nodes.withColumn("rank", F.lit(even_share)), 1.0
-    while moved >= tolerance:
-        received = (
-            lookup_join(links, ranks, ["source"], spread_by=["target"])
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.expr("sum(rank * weight / total) AS received"))
-        )
-        rank = (1 - damping) * even_share + damping * F.zeroifnull("received")
-        ranks, measured = scratch.save_measured(
-            ranks.join(received, "source", "left").select(
-                *nodes.columns, rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved")
-            ),
-            moved=F.sum("moved"),
+    may_broadcast = fits_broadcast(nodes)
+
+    def next_ranks(ranks: DataFrame) -> DataFrame:
+        ranks = ranks.select("source", "rank", "_salts")
+        if may_broadcast:
+            sent = shares.join(F.broadcast(ranks), "source")
+        else:
+            salted = with_salts(shares, nodes.where("_salts > 1").select("source", "_salts"))
+            sent = salted_join(salted, ranks, ["source"], spread_by=["target"])
+        return sent.groupBy(F.col("target").alias("source")).agg(
+            ((1 - damping) * even_share + damping * F.expr("sum(rank * share)")).alias("rank"),
+            F.expr("max(if(own_salts IS NULL, NULL, rank)) AS earlier"),
+            F.expr("max(own_salts) AS _salts"),
         )
-        moved = measured["moved"] or 0.0
-    return ranks.selectExpr("source AS node", "links", "rank")
-
 
-def _small_page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = links.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    nodes, source = np.unique(table["source"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(nodes, table["target"].to_numpy())
-    weight = table["weight"].to_numpy()
-    share = weight / np.bincount(source, weight)[source]
-    rank, moved = np.full(len(nodes), 1 / len(nodes)), 1.0
+    ranks, moved = nodes.withColumn("rank", F.lit(even_share)), 1.0
     while moved >= tolerance:
-        received = np.bincount(target, rank[source] * share, len(nodes))
-        updated = (1 - damping) / len(nodes) + damping * received
-        rank, moved = updated, np.abs(updated - rank).sum()
-    rows = (
-        {"node": node, "links": count, "rank": value}
-        for node, count, value in zip(nodes.tolist(), np.bincount(source).tolist(), rank.tolist())
-    )
-    node_type = dict(links.dtypes)["source"]
-    return report_frame(links.sparkSession, rows, f"node {node_type}, links bigint, rank double")
+        for _ in range(PASSES_PER_SAVE):
+            ranks = next_ranks(ranks)
+        ranks, measured = scratch.save_measured(ranks, moved=F.expr("sum(abs(rank - earlier))"))
+        moved = measured["moved"] or 0.0
+    return nodes.join(ranks, "source").selectExpr("source AS node", "size AS links", "rank")

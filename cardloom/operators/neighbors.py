@@ -11,12 +11,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.operators.running import with_running_total
+
 # Tasks get the helpers below with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_POINTS = 256
-_MIN_TASK_BLOCKS = 8
-_MAX_TASK_POINTS = 1_000_000
+_BLOCKS_PER_GROUP = 64
 _KEY_BITS = 60
 
 
@@ -29,30 +30,28 @@ def nearest_neighbors(
 
     Every curve is a Z-order over its own random rotation of the space. Points are sorted along it,
     and each keeps the nearest ones in its block and the two blocks beside it; the best over all
-    curves win. A range sort balances any distribution, copies of one point included, and a task
-    holds three blocks at a time. More points get more curves, which keeps the recall up.
+    curves win. Blocks are cut by rank along the curve, so they balance any distribution and depend
+    on the points alone, not on the cluster. More points get more curves, which keeps the recall up.
     """
     count = points.count()
-    blocks = count / block_points
-    curves = 1 if blocks <= 2 else math.ceil(1.5 * math.log2(blocks))
+    curves = math.ceil(1.5 * math.log2(2 + count / block_points))
     placed = points.mapInArrow(
         partial(_place_on_curves, curves=curves),
         "id string, point array<double>, curve int, position bigint",
     )
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, int(blocks * curves / _MIN_TASK_BLOCKS)),
-        math.ceil((count * curves + 1) / _MAX_TASK_POINTS),
-    )
-    order = ("curve", "position", "id")
+    ranked = with_running_total(placed, "rank", F.lit(1), ["curve", "position", "id"])
+    block = F.expr(f"(rank - 1 - curve * {count}L) div {block_points}")
+    # A group of blocks is searched together, and gets a copy of the block on either side of it.
+    groups = (F.floor((block + shift) / _BLOCKS_PER_GROUP) for shift in (-1, 0, 1))
+
+    def search(key: tuple, rows: pa.Table) -> pa.Table:
+        return _search_group(rows.sort_by("id"), key[1].as_py(), neighbors)
+
     found = (
-        placed.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .select("id", "point")
-        .mapInArrow(
-            partial(_search_blocks, neighbors=neighbors, block_points=block_points),
-            "id string, neighbor string, distance double",
-        )
+        ranked.select("id", "point", "curve", block.alias("block"), F.array(*groups).alias("group"))
+        .withColumn("group", F.explode(F.array_distinct("group")))
+        .groupBy("curve", "group")
+        .applyInArrow(search, "id string, neighbor string, distance double")
     )
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor"))), 1, neighbors)
     return (
@@ -91,34 +90,21 @@ def _z_order(coordinates: np.ndarray, seed: int) -> np.ndarray:
     return position
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        whole = len(rows) - len(rows) % size
-        yield from (rows.slice(start, size) for start in range(0, whole, size))
-        rest = [rows.slice(whole)]
-    yield from filter(len, rest)
-
-
-def _search_blocks(
-    batches: Iterable[pa.RecordBatch], neighbors: int, block_points: int
-) -> Iterator[pa.RecordBatch]:
-    recent = []
-    for block in _blocks(batches, block_points):
-        if recent:
-            yield _nearest(recent[-1], pa.concat_batches([*recent, block]), neighbors)
-        recent = [*recent[-1:], block]
-    if recent:
-        yield _nearest(recent[-1], pa.concat_batches(recent), neighbors)
+def _search_group(rows: pa.Table, group: int, neighbors: int) -> pa.Table:
+    [rows] = rows.combine_chunks().to_batches()
+    blocks = rows["block"].to_numpy()
+    found = (
+        _nearest(rows.filter(blocks == block), rows.filter(abs(blocks - block) <= 1), neighbors)
+        for block in np.unique(blocks[blocks // _BLOCKS_PER_GROUP == group])
+    )
+    columns = {"id": pa.string(), "neighbor": pa.string(), "distance": pa.float64()}
+    return pa.Table.from_batches(found, pa.schema(columns))
 
 
 def _nearest(block: pa.RecordBatch, around: pa.RecordBatch, neighbors: int) -> pa.RecordBatch:
-    """The nearest other points of ``around``, which includes the block, to each of its points."""
-    # Where one curve ends and the next begins, a point can be there twice.
-    pool_ids, first = np.unique(around["id"].to_numpy(zero_copy_only=False), return_index=True)
-    own_ids = block["id"].to_numpy(zero_copy_only=False)
-    pool, own = _coordinates(around)[first], _coordinates(block)
+    """The nearest other points of ``around``, which includes the block and is sorted by id."""
+    pool_ids, own_ids = (rows["id"].to_numpy(zero_copy_only=False) for rows in (around, block))
+    pool, own = _coordinates(around), _coordinates(block)
     # Squared distances, less the point's own squared length, which does not affect their order.
     closeness = (pool * pool).sum(axis=1) - 2 * own @ pool.T
     closeness[np.arange(len(own)), np.searchsorted(pool_ids, own_ids)] = np.inf

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -101,6 +102,15 @@ def test_similar_sets_are_the_nearest(spark, folder):
         assert row["distance"] == pytest.approx(sorted(exact[row["set_id"]])[row["neighbor_rank"]])
 
 
+def test_similar_sets_are_nearly_always_the_nearest_among_many(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    points = standardized(profiles(folder)).fillna(0)
+    fifth = dict(zip(points.index, np.sort(distances(points.values, points.values))[:, 5]))
+    found = records(analyses.similar_sets(spark, folder))
+    assert len(found) == 5 * len(points) > 5000
+    assert np.mean([row["distance"] <= fifth[row["set_id"]] + 1e-6 for row in found]) >= 0.95
+
+
 def test_archetypes_are_as_tight_as_the_best_of_ten_plain_runs(spark, data_dir, tmp_path):
     found = learning.set_archetypes(spark, data_dir, str(tmp_path)).toPandas().set_index("set_id")
     points = standardized(profiles(data_dir)).fillna(0).loc[found.index]

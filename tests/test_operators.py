@@ -29,7 +29,7 @@ def dice():
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(harsh_spark, how):
-    keys = [1] * 50 + [2, 3, None]
+    keys = [1] * 500 + [2, 3, None]
     facts = frame(harsh_spark, enumerate(keys), "id int, key int")
     lookup = frame(harsh_spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key int, tag string")
     salted = lookup_join(facts, lookup, ["key"], ["id"], how)
@@ -56,14 +56,14 @@ def test_components_of_a_shuffled_path_a_hub_and_a_ring(spark, dice):
     assert found == {node: node // 100 * 100 for edge in edges for node in edge}
 
 
-@pytest.mark.parametrize("small_graph_links", [0, 100])
-def test_page_rank_solves_its_equations(spark, dice, small_graph_links):
-    weights = np.zeros((6, 6))
+@pytest.mark.parametrize("session", ["spark", "harsh_spark"])
+def test_page_rank_solves_its_equations(request, dice, session):
+    spark, weights = request.getfixturevalue(session), np.zeros((6, 6))
     for a, b in combinations(range(6), 2):
         weights[a, b] = weights[b, a] = dice.randint(0, 9)
     links = [(int(a), int(b), weights[a, b]) for a, b in zip(*weights.nonzero())]
     links = frame(spark, links, "source int, target int, weight double")
-    ranks = keyed(page_rank(links, 0.85, 1e-6, small_graph_links), "node")
+    ranks = keyed(page_rank(links, 0.85, 1e-6), "node")
     exact = np.linalg.solve(np.eye(6) - 0.85 * weights / weights.sum(axis=0), np.full(6, 0.15 / 6))
     assert [ranks[node]["rank"] for node in range(6)] == pytest.approx(exact, abs=1e-6)
     assert [ranks[node]["links"] for node in range(6)] == (weights > 0).sum(axis=1).tolist()
@@ -160,6 +160,16 @@ def test_nearest_neighbors_with_a_third_of_the_points_equal(spark, count):
     assert sum(distance <= bar[a] + 1e-9 for (a, _), distance in pairs.items()) >= 0.95 * len(pairs)
 
 
+def test_neighbors_do_not_depend_on_how_the_work_is_split(spark, harsh_spark):
+    points = list(zip(map(str, range(900)), np.random.default_rng(4).normal(size=(900, 11))))
+    columns = "id string, point array<double>"
+    one, other = (
+        nearest_neighbors(frame(session, points, columns).coalesce(splits), 5, block_points=6)
+        for session, splits in [(spark, 8), (harsh_spark, 1)]
+    )
+    assert_same_rows(one, other)
+
+
 def test_least_squares_with_constant_and_collinear_inputs(spark):
     a, b, noise = np.random.default_rng(5).normal(size=(3, 50))
     inputs = np.column_stack([a, b, a - 2 * b, np.full(50, 0.1)])
