@@ -18,10 +18,11 @@ from cardloom.sources.archives import (
     DOCUMENT_PIECES,
     EXTRACTED,
     card_entries,
-    inspect_archives,
+    closing_rows,
+    open_archives,
     parse_card_entries,
     set_records,
-    split_documents,
+    sound_documents,
 )
 from cardloom.sources.schemas import RAW_SETS
 from cardloom.sources.scratch import Scratch
@@ -50,8 +51,9 @@ def extract(lake: Lake, archives: DataFrame) -> DataFrame:
     """Replace the raw layer by what the archives hold; return the outcome for each archive."""
     provenance_path, failures_path = lake.path("raw", "provenance"), lake.path("raw", "failures")
     with Scratch(lake.spark) as scratch:
-        inspected = scratch.save(inspect_archives(archives))
-        outcomes = inspected.withColumn(
+        opened = scratch.save(open_archives(archives))
+        closing = scratch.save(closing_rows(opened))
+        outcomes = closing.withColumn(
             "sha256_verified", F.expr("(expected_sha256 = actual_sha256) IS TRUE")
         ).selectExpr(*OUTCOME.columns)
         provenance = outcomes.where(F.col("status") == EXTRACTED).withColumns(
@@ -62,13 +64,19 @@ def extract(lake: Lake, archives: DataFrame) -> DataFrame:
         )
         *_, failures = side_by_side(
             lake.spark,
-            lambda: write_parquet(split_documents(inspected), lake.path("raw", "documents")),
+            lambda: write_parquet(sound_documents(opened, closing), lake.path("raw", "documents")),
             lambda: write_json_lines(provenance, provenance_path),
             lambda: write_json_lines(outcomes.where(F.col("status") != EXTRACTED), failures_path),
         )
     if failures:
         _LOG.warning("%d archives could not be read; see %s", failures, failures_path)
-    return lake.spark.read.schema(OUTCOME.ddl).json([provenance_path, failures_path])
+    return archive_outcomes(lake)
+
+
+def archive_outcomes(lake: Lake) -> DataFrame:
+    """What became of each archive when the raw layer was written."""
+    paths = [lake.path("raw", name) for name in ("provenance", "failures")]
+    return lake.spark.read.schema(OUTCOME.ddl).json(paths)
 
 
 def landed_documents(lake: Lake) -> DataFrame:
@@ -77,13 +85,22 @@ def landed_documents(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(DOCUMENT_PIECES.ddl).parquet(lake.path("raw", "documents"))
 
 
+def newest_cards(documents: DataFrame) -> DataFrame:
+    """Each card's newest entry, with its ``archive_id``. The older copies are never parsed."""
+    return parse_card_entries(latest_per_key(card_entries(documents), ["card_key"], ["archive_id"]))
+
+
+def newest_sets(documents: DataFrame) -> DataFrame:
+    """Each code's newest set record, with its ``archive_id`` and ``record_index``."""
+    coded = set_records(documents).where("code IS NOT NULL")
+    return latest_per_key(coded, ["code"], ["archive_id", "record_index"])
+
+
 def delivered_cards(documents: DataFrame) -> DataFrame:
-    """Each card of a delivery in its newest copy. The older copies are never parsed."""
-    newest = latest_per_key(card_entries(documents), ["card_key"], ["archive_id"])
-    return parse_card_entries(newest).select("card_key", "faces")
+    """The raw cards that a delivery amounts to."""
+    return newest_cards(documents).select("card_key", "faces")
 
 
 def delivered_sets(documents: DataFrame) -> DataFrame:
-    """Each set of a delivery that has a code, in its newest copy."""
-    coded = set_records(documents).where("code IS NOT NULL")
-    return latest_per_key(coded, ["code"], ["archive_id", "record_index"]).select(*RAW_SETS.columns)
+    """The raw sets that a delivery amounts to."""
+    return newest_sets(documents).select(*RAW_SETS.columns)

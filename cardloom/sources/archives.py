@@ -12,20 +12,37 @@ from pyspark.sql.types import StructType
 from cardloom.functions.text import first_token
 from cardloom.operators.aggregates import with_computed
 from cardloom.operators.conform import TableSpec
+from cardloom.operators.joins import lookup_join
 from cardloom.sources.schemas import FACES_TYPE, RAW_SETS, SET_DOCUMENT_NAMES, SOURCE_ARCHIVES
 from cardloom.sources.scratch import materialize
-from cardloom.sources.unpacking import describe, pieces, unpacked_chunks
+from cardloom.sources.unpacking import read_archive
 
 VERIFIED = "verified"
 EXTRACTED = "extracted"
 
-_DESCRIPTION = TableSpec(
+# What is known of an archive before it is opened, and the columns of its rows afterwards.
+_VERIFIED_COLUMNS = {
+    "archive_id": "bigint",
+    "archive_name": "string",
+    "dataset": "string",
+    "download_url": "string",
+    "status": "string",
+    "expected_sha256": "string",
+    "actual_sha256": "string",
+}
+_OPENED = TableSpec(
     {
-        "status": "string",
+        **_VERIFIED_COLUMNS,
         "data_date": "string",
         "data_version": "string",
         "json_size_bytes": "bigint",
         "has_envelope": "boolean",
+        "piece": "bigint",
+        "lead": "string",
+        "json": "string",
+        "entry_index": "bigint",
+        "entry_key": "string",
+        "under_data": "boolean",
     }
 )
 
@@ -91,50 +108,58 @@ def verify_checksums(archives: DataFrame) -> DataFrame:
     return archives.withColumns(digests).withColumn("status", status)
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Verify every archive, and only then open it to see whether it can be extracted.
+def open_archives(archives: DataFrame) -> DataFrame:
+    """Verify every archive and only then read it, once. The content does not travel any further.
 
-    The status verified becomes bad_archive, bad_json or extracted. An extracted archive also gets
-    its document's ``data_date``, ``data_version`` and ``json_size_bytes``.
+    An archive gives a row for each piece of its document and then one closing row, which alone has
+    a ``status``. Save the result, and take ``closing_rows`` and ``sound_documents`` from that.
     """
-    schema = StructType.fromDDL(_DESCRIPTION.ddl)
-    arrow_type = pa.struct(to_arrow_schema(schema))
-
-    @F.arrow_udf(schema)
-    def described(contents: pa.Array) -> pa.Array:
-        found = [describe(content.as_py()) if content.is_valid else {} for content in contents]
-        return pa.array(found, arrow_type)
-
-    verified_content = F.when(F.col("status") == VERIFIED, F.col("content"))
-    facts = {name: F.col("found")[name] for name in _DESCRIPTION.columns}
-    return (
-        verify_checksums(archives)
-        .withColumn("found", described(verified_content))
-        .withColumns(facts | {"status": F.coalesce("found.status", "status")})
-        .drop("found")
-    )
-
-
-def split_documents(inspected: DataFrame) -> DataFrame:
-    """The documents of the extracted archives, as ``DOCUMENT_PIECES`` rows."""
-    schema = StructType.fromDDL(DOCUMENT_PIECES.ddl)
+    schema = StructType.fromDDL(_OPENED.ddl)
     arrow_schema = to_arrow_schema(schema)
 
-    def rows_of(archive: dict) -> Iterator[tuple]:
-        for number, piece in enumerate(pieces(unpacked_chunks(archive["content"]))):
-            is_entry = piece.under_data == archive["has_envelope"]
-            entry = (piece.position, piece.name) if is_entry else (None, None)
-            yield archive["archive_id"], archive["dataset"], number, piece.lead, piece.text, *entry
+    def rows_of(archive: dict) -> Iterator[dict]:
+        source = {name: archive[name] for name in ("archive_id", "dataset")}
+        found = read_archive(archive.pop("content")) if archive["status"] == VERIFIED else [{}]
+        for number, piece in enumerate(found):
+            if isinstance(piece, dict):
+                yield archive | piece | {"piece": number}
+            else:
+                yield source | {
+                    "piece": number,
+                    "lead": piece.lead,
+                    "json": piece.text,
+                    "entry_index": piece.position,
+                    "entry_key": piece.name,
+                    "under_data": piece.under_data,
+                }
+
+    def open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        verified = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for rows in batched(chain.from_iterable(map(rows_of, verified)), _PIECES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
+
+    verified = verify_checksums(archives).select(*_VERIFIED_COLUMNS, "content")
+    return verified.mapInArrow(open_all, schema)
+
+
+def closing_rows(opened: DataFrame) -> DataFrame:
+    """One row per archive, whose status verified has become bad_archive, bad_json or extracted.
+
+    An extracted archive also has its document's ``data_date``, ``data_version`` and size.
+    """
+    return opened.where("status IS NOT NULL")
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for rows in batched(chain.from_iterable(map(rows_of, archives)), _PIECES_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
+def sound_documents(opened: DataFrame, closing: DataFrame) -> DataFrame:
+    """The documents of those archives that ended as extracted, as ``DOCUMENT_PIECES`` rows."""
+    sound = closing.where(F.col("status") == EXTRACTED).select("archive_id", "has_envelope")
+    sizes = closing.selectExpr("archive_id", "piece AS size")
+    pieces = opened.where("status IS NULL").select(*DOCUMENT_PIECES.columns, "under_data")
+    is_entry = F.col("under_data") == F.col("has_envelope")
     return (
-        inspected.where(F.col("status") == EXTRACTED)
-        .select("archive_id", "dataset", "has_envelope", "content")
-        .mapInArrow(split, schema)
+        lookup_join(pieces, sound, ["archive_id"], spread_by=["piece"], sizes=sizes)
+        .withColumns({name: F.when(is_entry, F.col(name)) for name in ("entry_index", "entry_key")})
+        .select(*DOCUMENT_PIECES.columns)
     )
 
 

@@ -9,6 +9,7 @@ import json
 import lzma
 import re
 import sys
+from collections import deque
 from collections.abc import Iterator
 from typing import Any, NamedTuple
 
@@ -138,9 +139,13 @@ def pieces(chunks: Iterator[bytes]) -> Iterator[Piece]:
     yield Piece(cursor.cut())
 
 
-def describe(content: bytes) -> dict:
-    """Read an archive to its end: its ``status`` and, if it is sound, facts about the document."""
-    size = 0
+def read_archive(content: bytes) -> Iterator[Piece | dict]:
+    """Read an archive once: the pieces of its document, and last a description.
+
+    The description has the ``status`` and, if that is extracted, facts about the document. With any
+    other status, the pieces that came before it are not to be used.
+    """
+    size, envelope = 0, {}
 
     def measured() -> Iterator[bytes]:
         nonlocal size
@@ -150,34 +155,31 @@ def describe(content: bytes) -> dict:
 
     chunks = measured()
     try:
-        envelope = _envelope(chunks)
-        # After bad JSON, damage further on still makes it a bad archive.
-        for _ in chunks:
-            pass
+        for piece in pieces(chunks):
+            if not piece.under_data and piece.name in ("meta", "data"):
+                envelope[piece.name] = piece.value
+            yield piece
     except lzma.LZMAError:
-        return {"status": "bad_archive"}
-    if envelope is None:
-        return {"status": "bad_json"}
-    meta = envelope["meta"] if isinstance(envelope.get("meta"), dict) else {}
-    return {
-        "status": "extracted",
-        "data_date": _label(meta.get("date")),
-        "data_version": _label(meta.get("version")),
-        "json_size_bytes": size,
-        "has_envelope": "data" in envelope,
-    }
-
-
-def _envelope(chunks: Iterator[bytes]) -> dict | None:
-    """Which of ``meta`` and ``data`` the document has, with the former's value; None if bad."""
-    try:
-        return {
-            piece.name: piece.value
-            for piece in pieces(chunks)
-            if not piece.under_data and piece.name in ("meta", "data")
-        }
+        yield {"status": "bad_archive"}
     except (ValueError, RecursionError):
-        return None
+        yield {"status": "bad_json" if _unpacks_to_the_end(chunks) else "bad_archive"}
+    else:
+        meta = envelope["meta"] if isinstance(envelope.get("meta"), dict) else {}
+        yield {
+            "status": "extracted",
+            "data_date": _label(meta.get("date")),
+            "data_version": _label(meta.get("version")),
+            "json_size_bytes": size,
+            "has_envelope": "data" in envelope,
+        }
+
+
+def _unpacks_to_the_end(chunks: Iterator[bytes]) -> bool:
+    try:
+        deque(chunks, maxlen=0)
+    except lzma.LZMAError:
+        return False
+    return True
 
 
 def _label(value: Any) -> str:

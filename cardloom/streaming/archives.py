@@ -10,10 +10,11 @@ from cardloom.operators.joins import lookup_join
 from cardloom.sources.archives import (
     EXTRACTED,
     card_entries,
-    inspect_archives,
+    closing_rows,
+    open_archives,
     parse_card_entries,
     set_records,
-    split_documents,
+    sound_documents,
     verify_checksums,
 )
 from cardloom.sources.schemas import SOURCE_ARCHIVES
@@ -32,10 +33,11 @@ def start_archive_ingest(
     """Append to ``card_entries``, ``set_records`` and ``quarantine``, and maintain ``totals``."""
 
     def plan_writes(batch: Batch) -> dict[str, Write]:
-        opened = batch.scratch.save(inspect_archives(_first_copies(batch.rows, store)))
-        documents = batch.scratch.save(split_documents(opened))
+        opened = batch.scratch.save(open_archives(_first_copies(batch.rows, store)))
+        closing = batch.scratch.save(closing_rows(opened))
+        documents = batch.scratch.save(sound_documents(opened, closing))
         landed = {"cards": card_entries(documents), "sets": set_records(documents)}
-        new_contents = opened.select(*_CONTENT, "status")
+        new_contents = closing.select(*_CONTENT, "status")
         deliveries = _with_status(batch.rows, new_contents, store)
         failed = deliveries.where(F.col("status") != EXTRACTED)
         increments = _increments(deliveries, new_contents, landed)
@@ -43,7 +45,7 @@ def start_archive_ingest(
             "card_entries": Append(parse_card_entries(landed["cards"])),
             "set_records": Append(landed["sets"]),
             "quarantine": Append(failed.select(*SOURCE_ARCHIVES.columns, "status")),
-            "contents": Append(new_contents),
+            "contents": Append(new_contents, key=_CONTENT),
             "totals": add_to_counts(store, "totals", increments, _GROUP),
         }
 
