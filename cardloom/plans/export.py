@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -58,15 +59,19 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
 
     Queries are submitted and logged in name order, and their results are written side by side. One
     that fails is logged and the others go on.
+
+    Each run writes to a new folder, which the saved log then names as its ``output_folder``. So a
+    rerun replaces the output as a whole, and no CSV of a failed or dropped query is left in it.
     """
     if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
         raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
     catalog = PublishedCatalog(lake.spark)
     log = {name: {"query_name": name, "success": False} for name in sorted(queries)}
-    results = {}
+    results, started = {}, datetime.now(UTC)
+    folder = lake.path("exports", f"{started:%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}")
 
     def export(name: str) -> None:
-        path, columns = lake.path("exports", name), ", ".join(results[name].columns)
+        path, columns = f"{folder}/{name}", ", ".join(results[name].columns)
         with _noting_failure(log[name]):
             rows = _export_result(results[name], path)
             log[name].update(success=True, row_count=rows, result_columns=columns, output_path=path)
@@ -77,8 +82,9 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
             results[name] = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
     for_each(lake.spark, results, export)
 
-    entries, now = list(log.values()), datetime.now(UTC).isoformat(timespec="seconds")
-    lake.write_report("exports", {"total_queries": len(log), "timestamp": now, "results": entries})
+    entries = list(log.values())
+    run = {"timestamp": started.isoformat(timespec="seconds"), "output_folder": folder}
+    lake.write_report("exports", {"total_queries": len(log), **run, "results": entries})
     return report_frame(lake.spark, entries, _LOG)
 
 
