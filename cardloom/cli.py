@@ -13,6 +13,7 @@ from cardloom.plans.extract import extract
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import STAGES, filter_delivery, rebuild, resume
+from cardloom.plans.reconcile import OUTCOMES, reconcile
 from cardloom.plans.refresh import refresh
 from cardloom.plans.scope_filter import filter_scope
 from cardloom.plans.staging import build_staging
@@ -80,6 +81,11 @@ def _refresh(lake: Lake, data: str) -> DataFrame:
     return warehouse_summary(lake)
 
 
+def _reconcile(lake: Lake) -> DataFrame:
+    """Trace every delivered record to the warehouse, and fail if one is lost or doubled."""
+    return reconcile(lake).groupBy("dataset", "status").sum("records", *OUTCOMES)
+
+
 def _export(lake: Lake, queries: str | None = None, definitions: str | None = None) -> DataFrame:
     """Export the seven standard analyses, and any saved SQL, as CSV."""
     _publish_with(lake, definitions)
@@ -123,6 +129,7 @@ COMMANDS = {
     "rebuild": _rebuild,
     "resume": _resume,
     "refresh": _refresh,
+    "reconcile": _reconcile,
     "export": _export,
     "sql": _sql,
     "query": _query,

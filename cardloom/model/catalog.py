@@ -37,9 +37,9 @@ class Catalog(ABC):
     def designs(self) -> DataFrame:
         """One row per card, with all that is known of it without looking at its sets.
 
-        That is the card view without the first printing, plus ``legalities``, ``keyword_count`` and
-        the lists ``printings``, ``ruling_dates``, ``keywords``, ``types``, ``supertypes`` and
-        ``subtypes``.
+        That is the card view without the first printing, plus ``legalities``, ``keyword_count``,
+        ``edh_rec_rank`` and the lists ``printings``, ``ruling_dates``, ``keywords``, ``types``,
+        ``supertypes`` and ``subtypes``.
         """
 
     @property
@@ -201,6 +201,7 @@ class PublishedCatalog(Catalog):
             "printings",
             "legalities",
             "keyword_count",
+            "edh_rec_rank",
             "rulings.date AS ruling_dates",
         )
         return (

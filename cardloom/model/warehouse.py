@@ -35,6 +35,9 @@ from cardloom.model.staging import (
 from cardloom.model.vocabulary import COLOR_FLAGS, FORMAT_FLAGS, PLAYABLE_STATUSES, TYPE_LISTS
 from cardloom.operators.joins import earliest_id, earliest_related
 
+# The tables that are the distinct rows of their staging tables.
+TAG_TABLES = ("keywords", "types")
+
 # Symbols in a printed cost that stand for an amount chosen during play.
 _VARIABLE_COST = "[*XYZxyz]"
 
@@ -143,12 +146,6 @@ def with_first_printing(
     )
 
 
-def _with_first_printing_whole(cards: DataFrame, sets: DataFrame) -> DataFrame:
-    """The same for wide rows of which every column is wanted; they travel cheaper as one value."""
-    packed = cards.selectExpr("card_key", "printings", "struct(*) AS card")
-    return with_first_printing(packed, sets).select("card.*", *FIRST_PRINTING_COLUMNS)
-
-
 def mark_first_printings(printings: DataFrame) -> DataFrame:
     """Add ``is_first_printing`` to expanded printings. A window holds one card's own list."""
     first = earliest_id("set_id", "release_date", "printing_index")
@@ -166,16 +163,22 @@ def describe_cards(cards: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def core_cards(cards: DataFrame, sets: DataFrame) -> DataFrame:
-    """The warehouse table of kept nested cards."""
+    """The warehouse table of kept nested cards.
+
+    Cards are dated by their keys and printings alone, so their wide rows take part in one join.
+    """
     undated = [name for name in CORE_CARDS.columns if name not in FIRST_PRINTING_COLUMNS]
-    return _with_first_printing_whole(describe_cards(cards).selectExpr(*undated), sets)
+    listings = cards.select("card_key", front("printings").alias("printings"))
+    first_printings = with_first_printing(listings, sets).drop("printings")
+    return describe_cards(cards).selectExpr(*undated).join(first_printings, "card_key")
 
 
 def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five warehouse tables from the five staging tables.
 
     The narrow totals are all grouped by ``card_key`` and so join without a further shuffle; the
-    wide card rows take part in the last join only.
+    wide card rows take part in the last join only. The ``TAG_TABLES`` still have any repeated rows,
+    which are dropped in the shuffle that sorts them.
     """
     sets = staging["sets"].distinct()
     first_printings = with_first_printing(staging["cards"].select("card_key", "printings"), sets)
@@ -195,8 +198,7 @@ def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return {
         "cards": _declared_first(cards),
         "card_faces": core_faces(staging["faces"]),
-        "keywords": staging["keywords"].distinct(),
-        "types": staging["types"].distinct(),
+        **{name: staging[name] for name in TAG_TABLES},
         "sets": sets,
     }
 

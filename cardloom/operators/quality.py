@@ -80,23 +80,33 @@ def check_unique(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
     )
 
 
-def count_problems(rows: DataFrame, spec: TableSpec, failures: Mapping[str, str]) -> list[dict]:
-    """Sum up a table's missing keys, repeated keys and failed values, in one pass over it.
-
-    ``failures`` maps a column to the SQL condition under which its conversion has failed. Each
-    ``problem`` that occurs is returned with its ``columns`` and how often it was ``found``.
+def count_problems(
+    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], failures: Mapping[str, tuple]
+) -> list[dict]:
+    """Sum up the missing keys, repeated keys and failed values of all tables, in one pass.
+
+    ``failures`` names, for some tables, a column and the SQL condition under which its conversion
+    has failed. Each ``problem`` that occurs is returned with its ``table_name``, its ``columns``
+    and how often it was ``found``.
     """
-    per_key = rows.groupBy(*spec.key).agg(
-        F.expr("count(*) AS rows"),
-        *(F.expr(f"count_if({failed}) AS failed_{column}") for column, failed in failures.items()),
+    keys, counts = [], {}
+    for name, spec in specs.items():
+        converted, has_failed = failures.get(name, (None, "false"))
+        parts = [f"string({column}) AS part_{place}" for place, column in enumerate(spec.key)]
+        keys.append(tables[name].selectExpr(f"'{name}' AS name", *parts, f"{has_failed} AS failed"))
+        counts[name, "repeated_keys", ", ".join(spec.key)] = "int(rows > 1)"
+        for column in spec.required:
+            place = spec.key.index(column)
+            counts[name, "missing_keys", column] = f"if(part_{place} <> '', 0, rows)"
+        counts[name, "failed_values", converted] = "failed"
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
+    totals = (
+        stacked.groupBy(*stacked.drop("failed").columns)
+        .agg(F.expr("count(*) AS rows"), F.expr("count_if(failed) AS failed"))
+        .selectExpr(*(f"sum(if(name = '{key[0]}', {count}, 0))" for key, count in counts.items()))
     )
-    counts = {("repeated_keys", ", ".join(spec.key)): "count_if(rows > 1)"}
-    for column in spec.required:
-        counts["missing_keys", column] = f"sum(if(string({column}) <> '', 0, rows))"
-    for column in failures:
-        counts["failed_values", column] = f"sum(failed_{column})"
     return [
-        {"problem": problem, "columns": columns, "found": found}
-        for (problem, columns), found in zip(counts, per_key.selectExpr(*counts.values()).first())
+        {"table_name": name, "problem": problem, "columns": columns, "found": found}
+        for (name, problem, columns), found in zip(counts, totals.first())
         if found
     ]

@@ -7,7 +7,8 @@ from cardloom.model.catalog import SourceCatalog
 from cardloom.plans.extract import extract, landed_documents
 from cardloom.plans.lake import Lake
 from cardloom.plans.scope_filter import filter_scope
-from cardloom.plans.warehouse import load_warehouse
+from cardloom.plans.staging import build_staging
+from cardloom.plans.warehouse import build_warehouse
 from cardloom.sources.tables import read_table
 
 
@@ -19,9 +20,10 @@ def filtered_lake(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def warehouse_lake(spark: SparkSession, data_dir: str, folder: str | None = None) -> Lake:
-    """A lake that holds the warehouse of the source tables."""
-    lake = Lake.at(spark, folder)
-    load_warehouse(lake, SourceCatalog.read(spark, data_dir))
+    """A lake that holds the layers of the source tables up to the warehouse."""
+    lake = filtered_lake(spark, data_dir, folder)
+    build_staging(lake)
+    build_warehouse(lake)
     return lake
 
 

@@ -1,10 +1,9 @@
 """What the staging and the warehouse layer have in common: sorted tables with previews."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardloom.model.specs import key_order
 from cardloom.operators.conform import TableSpec
@@ -15,31 +14,24 @@ from cardloom.sources.store import Replace
 
 
 def sorted_replacements(
-    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
+    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], distinct: Collection[str] = ()
 ) -> dict[str, Replace]:
-    """The writes that replace each table by its rows in key order."""
-    return {name: Replace(in_key_order(tables[name], key_order(specs[name]))) for name in specs}
+    """The writes that replace each table by its rows in key order, some by their distinct rows."""
+    return {
+        name: Replace(in_key_order(tables[name], key_order(spec), name in distinct))
+        for name, spec in specs.items()
+    }
 
 
 def write_previews(lake: Lake, layer: str, specs: Mapping[str, TableSpec]) -> None:
-    """Write the first rows of each of a layer's tables as CSV."""
+    """Write the first rows of each of a layer's sorted tables as CSV."""
     store = lake.tables(layer)
 
     def preview(name: str) -> None:
-        order = key_order(specs[name])
-        rows = _near_the_start(store.read(name), order[0])
-        write_preview(rows, order, lake.path("previews", layer, name))
+        table, order = store.read(name), key_order(specs[name])
+        path, (first, *others) = lake.path("previews", layer, name), sorted(table.inputFiles())
+        first_file = lake.spark.read.schema(table.schema).parquet(unquote(first))
+        if write_preview(first_file, order, path) < PREVIEW_ROWS and others:
+            write_preview(table, order, path)
 
     for_each(lake.spark, specs, preview)
-
-
-def _near_the_start(table: DataFrame, column: str) -> DataFrame:
-    """Narrow a saved table to a part that surely holds its first rows by the column.
-
-    Any hundred rows give an upper bound. Those that open the first file of a sorted table give one
-    by which Parquet skips nearly all the rest.
-    """
-    path = unquote(min(table.inputFiles()))
-    first_file = table.sparkSession.read.schema(table.schema).parquet(path)
-    values = [row[column] for row in first_file.select(column).take(PREVIEW_ROWS)]
-    return table.where(F.col(column) <= max(values)) if len(values) == PREVIEW_ROWS else table

@@ -1,31 +1,73 @@
 """Stage 5: make the warehouse, the era functions and the semantic views available to SQL."""
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.model.eras import register_era_functions
 from cardloom.model.semantic import view_definitions
 from cardloom.model.specs import WAREHOUSE
 from cardloom.plans.lake import Lake
+from cardloom.sources import files
+from cardloom.sources.store import SavedTable, TableStore, Write
 from cardloom.sources.views import register_views
 
 
 def publish(lake: Lake, core: str = "core", analytics: str = "analytics") -> list[str]:
-    """Point the views of two namespaces at the warehouse as it is now; return their names.
+    """Point the views of two namespaces at the warehouse; return their names.
 
-    No data is copied. If a table is missing, nothing is published.
+    No data is copied. If a table is missing, nothing is published. From now on the views follow
+    every build and refresh that runs with the same Spark catalog.
     """
     spark, store = lake.spark, lake.tables("warehouse")
     store.require(WAREHOUSE)
+    followers = sorted({core, *_followers(store)})
+    files.write_report(spark, _followers_path(store), {"namespaces": followers})
     register_era_functions(spark, persistent=True)
-    namespaces = {
-        core: {name: store.select_sql(name) for name in WAREHOUSE},
-        analytics: view_definitions(core),
-    }
-    return [
-        name
-        for namespace, views in namespaces.items()
-        for name in register_views(spark, namespace, lake.path("namespaces", namespace), views)
-    ]
+    names = _point_at_tables(lake, store, core)
+    location = lake.path("namespaces", analytics)
+    return names + register_views(spark, analytics, location, view_definitions(core), store.root)
+
+
+def commit_warehouse(
+    lake: Lake, writes: Mapping[str, Write], forget: Iterable[str] = ()
+) -> dict[str, SavedTable]:
+    """Commit to the warehouse, and move the views that are published on it along.
+
+    Views that a stopped job has left behind are moved first, since the files that they read are
+    the ones about to be written over.
+    """
+    store = lake.tables("warehouse")
+    _move_views(lake, store)
+    written = store.commit(writes, forget=forget)
+    _move_views(lake, store)
+    return written
+
+
+def _point_at_tables(lake: Lake, store: TableStore, core: str) -> list[str]:
+    tables = {name: store.select_sql(name) for name in WAREHOUSE}
+    return register_views(lake.spark, core, lake.path("namespaces", core), tables, store.root)
+
+
+def _move_views(lake: Lake, store: TableStore) -> None:
+    """A view's comment names its warehouse, so names that another lake has taken over are left."""
+    catalog = lake.spark.catalog
+    for core in _followers(store):
+        view = f"{core}.cards"
+        if catalog.tableExists(view) and catalog.getTable(view).description == store.root:
+            _point_at_tables(lake, store, core)
+
+
+def _followers(store: TableStore) -> list[str]:
+    """The namespaces in which the warehouse's tables have been published."""
+    if not files.exists(store.spark, _followers_path(store)):
+        return []
+    return json.loads(files.read_text(store.spark, _followers_path(store)))["namespaces"]
+
+
+def _followers_path(store: TableStore) -> str:
+    return f"{store.root}/published.json"
 
 
 def view_sizes(spark: SparkSession, views: list[str]) -> DataFrame:

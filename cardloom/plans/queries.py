@@ -18,10 +18,11 @@ from cardloom.plans.from_tables import dataset_documents, filtered_lake, warehou
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import rebuild
+from cardloom.plans.reconcile import reconcile
 from cardloom.plans.refresh import refresh
 from cardloom.plans.scope_filter import filter_scope
 from cardloom.plans.staging import build_staging
-from cardloom.plans.warehouse import build_warehouse
+from cardloom.plans.warehouse import warehouse_summary
 from cardloom.sources.archives import card_entries, parse_card_entries, set_records
 from cardloom.sources.sinks import read_csv, write_preview
 from cardloom.sources.tables import read_table
@@ -66,9 +67,7 @@ def build_warehouse_layer(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write the layers up to the warehouse; the size of each warehouse table."""
-    lake = filtered_lake(spark, data_dir, folder)
-    build_staging(lake)
-    return build_warehouse(lake)
+    return warehouse_summary(warehouse_lake(spark, data_dir, folder))
 
 
 def publish_semantic_layer(
@@ -96,6 +95,13 @@ def full_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None)
     return spark.table("analytics.v_card_design_features")
 
 
+def reconcile_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Build from the archives and audit the result; what became of each archive's records."""
+    lake = Lake.at(spark, folder)
+    rebuild(lake, read_table(spark, data_dir, "source_archives"))
+    return reconcile(lake)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the warehouse and apply both feeds; the main features of the refreshed cards."""
     lake = warehouse_lake(spark, data_dir, folder)

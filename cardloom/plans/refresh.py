@@ -12,6 +12,7 @@ from cardloom.model.warehouse import tables_from_nested, with_first_printing
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.rules import KEPT
 from cardloom.plans.lake import Lake
+from cardloom.plans.publish import commit_warehouse
 from cardloom.plans.warehouse import CARD_VERSIONS, SET_VERSIONS, pass_schema_gate
 from cardloom.session import side_by_side
 from cardloom.sources.scratch import Scratch
@@ -22,7 +23,7 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
     """Apply both feeds to the five warehouse tables in one commit.
 
     The tables then equal those of a full build from the changed sources. Records that are no newer
-    than what was applied before are ignored. Publish again to point the views at the result.
+    than what was applied before are ignored. Published views follow.
     """
     store = lake.tables("warehouse")
     store.require(WAREHOUSE)
@@ -40,18 +41,20 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
 
         rows = tables_from_nested(kept_versions(card_changes), all_sets) | {"sets": new_sets}
         keys = dict.fromkeys(WAREHOUSE, changed_cards) | {"sets": changed_sets}
-        cards = store.read("cards")
-        restated = scratch.save(_restated(cards, changed_cards, changed_sets, all_sets))
-        redated = cards.drop(*FIRST_PRINTING_COLUMNS).join(restated, "card_key")
-        rows["cards"] = rows["cards"].unionByName(redated)
-        keys["cards"] = changed_cards.union(restated.select("card_key"))
+        if not changed_sets.isEmpty():
+            cards = store.read("cards")
+            restated = scratch.save(_restated(cards, changed_cards, changed_sets, all_sets))
+            redated = cards.drop(*FIRST_PRINTING_COLUMNS).join(restated, "card_key")
+            rows["cards"] = rows["cards"].unionByName(redated)
+            keys["cards"] = changed_cards.union(restated.select("card_key"))
 
         pass_schema_gate(lake, rows, WAREHOUSE)
         versions = {
             CARD_VERSIONS: Upsert(card_changes.select("card_key", *VERSION), changed_cards),
             SET_VERSIONS: Upsert(set_changes.select("id", *VERSION), changed_sets),
         }
-        store.commit({name: Upsert(rows[name], keys[name]) for name in WAREHOUSE} | versions)
+        tables = {name: Upsert(rows[name], keys[name]) for name in WAREHOUSE}
+        commit_warehouse(lake, tables | versions)
 
 
 def _restated(

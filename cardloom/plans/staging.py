@@ -3,8 +3,6 @@
 Findings never stop the write and never remove a row.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from cardloom.model.specs import STAGING
@@ -13,14 +11,14 @@ from cardloom.operators.quality import check_schema, count_problems
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
 from cardloom.plans.scope_filter import read_filtered
-from cardloom.session import for_each, report_frame, side_by_side
+from cardloom.session import report_frame, side_by_side
 from cardloom.sources.scratch import Scratch
 
 # How a failed conversion shows. A missing cost is filled, so a null one has failed.
 _FAILURES = {
-    "cards": {"mana_value": "mana_value IS NULL"},
-    "faces": {"mana_value": "mana_value IS NULL"},
-    "sets": {"release_date": "bad_date"},
+    "cards": ("mana_value", "mana_value IS NULL"),
+    "faces": ("mana_value", "mana_value IS NULL"),
+    "sets": ("release_date", "bad_date"),
 }
 _SUMMARY = (
     "table_name string, row_count bigint, missing_keys bigint, repeated_keys bigint,"
@@ -41,31 +39,24 @@ def build_staging(lake: Lake) -> DataFrame:
     checked = {name: store.read(name) for name in STAGING} | {"sets": flagged_sets}
     problems, _ = side_by_side(
         lake.spark,
-        lambda: _find_problems(lake, checked),
+        lambda: count_problems(checked, STAGING, _FAILURES),
         lambda: write_previews(lake, "staging", STAGING),
     )
-    summary = [_summarize(name, written[name].base_rows, problems[name]) for name in STAGING]
+    summary = [_summarize(name, written[name].base_rows, problems) for name in STAGING]
     lake.write_report("staging", _report(summary, check_schema(checked, STAGING), problems))
     return report_frame(lake.spark, summary, _SUMMARY)
 
 
-def _find_problems(lake: Lake, tables: Mapping[str, DataFrame]) -> dict[str, list[dict]]:
-    def of_table(name: str) -> list[dict]:
-        return count_problems(tables[name], STAGING[name], _FAILURES.get(name, {}))
-
-    return for_each(lake.spark, tables, of_table)
-
-
 def _summarize(name: str, row_count: int, problems: list[dict]) -> dict:
     counts = dict.fromkeys(("missing_keys", "repeated_keys", "failed_values"), 0)
     for problem in problems:
-        counts[problem["problem"]] += problem["found"]
+        if problem["table_name"] == name:
+            counts[problem["problem"]] += problem["found"]
     passed = counts["missing_keys"] == counts["repeated_keys"] == 0
     return {"table_name": name, "row_count": row_count, **counts, "validation_passed": passed}
 
 
-def _report(summary: list[dict], schema_findings: list[dict], problems: Mapping[str, list]) -> dict:
-    findings = [{"table_name": name, **problem} for name in problems for problem in problems[name]]
+def _report(summary: list[dict], schema_findings: list[dict], findings: list[dict]) -> dict:
     keys_are_sound = all(table["validation_passed"] for table in summary)
     return {
         "validation_passed": keys_are_sound and not schema_findings,

@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.model.catalog import SourceCatalog
 from cardloom.model.specs import STAGING, WAREHOUSE
-from cardloom.model.warehouse import tables_from_nested, tables_from_staging
+from cardloom.model.warehouse import TAG_TABLES, tables_from_staging
 from cardloom.operators.conform import TableSpec
 from cardloom.operators.quality import check_schema
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
-from cardloom.sources.store import MissingTablesError, Replace
+from cardloom.plans.publish import commit_warehouse
+from cardloom.session import report_frame
+from cardloom.sources.store import MissingTablesError
 
 # Where a refresh notes the last change applied to each card and set. A full build starts afresh.
 CARD_VERSIONS, SET_VERSIONS = "card_versions", "set_versions"
@@ -27,8 +28,11 @@ class SchemaGateError(ValueError):
         self.findings = findings
 
 
-def build_warehouse(lake: Lake) -> DataFrame:
-    """Replace the warehouse layer from the saved staging tables; return the size of each table."""
+def build_warehouse(lake: Lake, specs: Mapping[str, TableSpec] = WAREHOUSE) -> DataFrame:
+    """Replace the warehouse layer from the saved staging tables; return the size of each table.
+
+    ``specs`` are the tables' declared schemas. Published views follow a build that passes.
+    """
     staging = lake.tables("staging")
     try:
         staging.require(STAGING)
@@ -38,19 +42,15 @@ def build_warehouse(lake: Lake) -> DataFrame:
     staged = {name: staging.read(name) for name in STAGING}
     pass_schema_gate(lake, staged, STAGING)
     tables = tables_from_staging(staged)
-    pass_schema_gate(lake, tables, WAREHOUSE)
-    _save(lake, sorted_replacements(tables, WAREHOUSE))
-    write_previews(lake, "warehouse", WAREHOUSE)
+    pass_schema_gate(lake, tables, specs)
+    writes = sorted_replacements(tables, specs, distinct=TAG_TABLES)
+    written = commit_warehouse(lake, writes, forget=(CARD_VERSIONS, SET_VERSIONS))
+    row_counts = {name: table.base_rows for name, table in written.items()}
+    lake.write_report("warehouse", {"schema_validation_passed": True, "row_counts": row_counts})
+    write_previews(lake, "warehouse", specs)
     return warehouse_summary(lake)
 
 
-def load_warehouse(lake: Lake, catalog: SourceCatalog) -> None:
-    """Write the same rows straight from source tables: no layer between, no sort, no previews."""
-    tables = tables_from_nested(catalog.kept_cards, catalog.sets)
-    pass_schema_gate(lake, tables, WAREHOUSE)
-    _save(lake, {name: Replace(rows) for name, rows in tables.items()})
-
-
 def pass_schema_gate(
     lake: Lake, tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
 ) -> None:
@@ -63,21 +63,19 @@ def pass_schema_gate(
 def warehouse_summary(lake: Lake) -> DataFrame:
     """The rows and distinct ids of each saved warehouse table."""
     store = lake.tables("warehouse")
-    sizes = (
-        store.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(spec.key[0]).alias("distinct_ids"),
-        )
+    ids = (
+        store.read(name).selectExpr(f"'{name}' AS table_name", f"{spec.key[0]} AS id")
         for name, spec in WAREHOUSE.items()
     )
-    return reduce(DataFrame.union, sizes).withColumn("schema_validation_passed", F.lit(True))
-
-
-def _save(lake: Lake, writes: Mapping[str, Replace]) -> None:
-    written = lake.tables("warehouse").commit(writes, forget=(CARD_VERSIONS, SET_VERSIONS))
-    row_counts = {name: table.base_rows for name, table in written.items()}
-    lake.write_report("warehouse", {"schema_validation_passed": True, "row_counts": row_counts})
+    # A row without an id for each table, so that an empty one is listed too.
+    names = ({"table_name": name} for name in WAREHOUSE)
+    listed = report_frame(lake.spark, names, "table_name string, id string")
+    return (
+        reduce(DataFrame.union, ids, listed)
+        .groupBy("table_name")
+        .agg(F.expr("count(*) - 1 AS row_count"), F.count_distinct("id").alias("distinct_ids"))
+        .withColumn("schema_validation_passed", F.lit(True))
+    )
 
 
 def _report_failure(lake: Lake, **details: list) -> None:

@@ -27,10 +27,10 @@ def register_sql_functions(
 
 
 def register_views(
-    spark: SparkSession, namespace: str, location: str, views: Mapping[str, str]
+    spark: SparkSession, namespace: str, location: str, views: Mapping[str, str], comment: str
 ) -> list[str]:
     """Create or replace views, in order, in a namespace; return their full names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": location})
     for name, query in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {comment!r} AS {query}")
     return [f"{namespace}.{name}" for name in views]

@@ -3,7 +3,7 @@
 import json
 import lzma
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +15,12 @@ from cardloom.audits.raw_data import archives_to_refetch
 from cardloom.changes.queries import delivery_diff
 from cardloom.plans import queries
 from cardloom.plans.extract import delivered_cards, extract, landed_documents
-from cardloom.sources.archives import read_archive_files
+from cardloom.plans.reconcile import ReconciliationError, reconcile
+from cardloom.sources.archives import open_archives, read_archive_files
 from cardloom.sources.schemas import FACE_FIELDS
+from cardloom.sources.store import Upsert
 from cardloom.sources.tables import read_table, table_path
-from cardloom.sources.unpacking import describe, pieces, unpacked_chunks
+from cardloom.sources.unpacking import pieces, read_archive, unpacked_chunks
 from tests.comparing import assert_same_rows, defined, keyed, records
 from tests.made_up import add_files, archive, face, table
 from tests.plain_archives import newest_cards, newest_sets, opened_archives
@@ -39,6 +41,11 @@ def cut(text: str, chunk_bytes: int) -> list:
     return list(pieces(unpacked_chunks(lzma.compress(text.encode(), preset=0), chunk_bytes)))
 
 
+def describe(content: bytes) -> dict:
+    *_, description = read_archive(content)
+    return description
+
+
 @pytest.fixture(params=["messy_dir", "data_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -76,6 +83,17 @@ def test_an_archive_is_all_of_its_bytes():
     assert describe(lzma.compress(b"[]", lzma.FORMAT_ALONE))["status"] == "bad_archive"
 
 
+def test_an_archive_damaged_near_its_end_is_read_once_and_lands_nothing(spark, lake):
+    text = json.dumps({f"card {number}": [face()] for number in range(5000)}).encode()
+    cut_short = lzma.compress(text)[:-4]
+    damaged = [archive(1, "cards", text[:-1]), archive(2, "cards", content=cut_short)]
+    opened = open_archives(table(spark, "source_archives", damaged))
+    assert "content" not in opened.columns and opened.count() > 9000
+    outcomes = extract(lake, table(spark, "source_archives", damaged))
+    assert keyed(outcomes, "archive_id", "status") == {1: "bad_json", 2: "bad_archive"}
+    assert landed_documents(lake).isEmpty()
+
+
 def test_extraction_lands_every_sound_document_whole_and_nothing_else(spark, lake, folder):
     extract(lake, table(spark, "source_archives", [archive(-1, "cards", {"Stale": []})]))
     outcomes = keyed(extract(lake, read_table(spark, folder, "source_archives")), "archive_id")
@@ -131,6 +149,35 @@ def test_a_full_rebuild_models_the_newest_copies(spark, folder, tmp_path):
     assert_same_rows(queries.full_rebuild(spark, folder), expected)
 
 
+def test_every_delivered_record_is_traced_and_a_wrong_warehouse_is_caught(spark, lake, tmp_path):
+    downloads = [
+        archive(1, "cards", {"Owl": [face()], "Elk": [face()]}),
+        archive(2, "cards", {"data": {"Owl": [face(isFunny=True)], "Fox": None, "Bee": [face()]}}),
+        archive(3, "sets", [{"code": "A"}, {"code": "A"}, {}, {"code": "B", "isOnlineOnly": True}]),
+        archive(4, "cards", {"Elk": []}, sidecar=None),
+        archive(5, "tokens", {"Elk": []}),
+    ]
+    data_dir = add_files(tmp_path / "in", source_archives=downloads)
+    assert sorted(queries.reconcile_delivery(spark, data_dir, lake.root).collect()) == [
+        (1, "cards", "extracted", 2, 0, 1, 0, 1),
+        (2, "cards", "extracted", 3, 0, 0, 2, 1),
+        (3, "sets", "extracted", 4, 1, 1, 1, 1),
+        (4, "cards", "no_sidecar", 0, 0, 0, 0, 0),
+        (5, "tokens", "extracted", 0, 0, 0, 0, 0),
+    ]
+
+    store = lake.tables("warehouse")
+    cards, sets = store.read("cards"), store.read("sets")
+    renamed = Upsert(cards.replace("Elk", "Imp", "card_key"), cards.select("card_key"))
+    store.commit({"cards": renamed, "sets": Upsert(sets.union(sets), sets.select("id"))})
+    with pytest.raises(ReconciliationError) as caught:
+        reconcile(lake)
+    for key, loaded, saved in [("Elk", 1, 0), ("Imp", 0, 1), ("A", 1, 2)]:
+        assert f"'{key}', 'loaded': {loaded}, 'saved': {saved}" in str(caught.value)
+    trace = records(spark.read.parquet(lake.path("audit", "trace")))
+    assert Counter(row["archive_id"] for row in trace) == {1: 2, 2: 3, 3: 4}
+
+
 def test_a_delivery_is_compared_field_by_field(spark, folder, tmp_path):
     def faces_by_key(data_dir: str) -> dict:
         rows = pq.read_table(table_path(data_dir, "raw_cards")).to_pylist(maps_as_pydicts="strict")

@@ -13,6 +13,7 @@ from cardloom.analyses import creatures, mechanics, reprints, set_contents, tren
 from cardloom.functions.nested import sorted_entries
 from cardloom.model.catalog import PublishedCatalog, SourceCatalog
 from cardloom.model.specs import STAGING, WAREHOUSE, key_order
+from cardloom.plans import publish as publishing
 from cardloom.plans import rebuild, warehouse
 from cardloom.plans.export import STANDARD_ANALYSES, export_queries
 from cardloom.plans.lake import Lake
@@ -20,7 +21,7 @@ from cardloom.plans.publish import publish
 from cardloom.plans.refresh import refresh
 from cardloom.plans.scope_filter import filter_scope, read_filtered
 from cardloom.plans.staging import build_staging
-from cardloom.plans.warehouse import SchemaGateError, build_warehouse, load_warehouse
+from cardloom.plans.warehouse import SchemaGateError, build_warehouse
 from cardloom.sources.files import read_sql_folder
 from cardloom.sources.store import MissingTablesError, Replace
 from cardloom.sources.tables import read_table
@@ -157,6 +158,37 @@ def test_a_stopped_build_is_not_published_and_resumes(staged, messy_dir, monkeyp
     assert_warehouse_of(staged, messy_dir)
 
 
+def test_views_published_once_follow_every_build_and_survive_crashes(
+    spark, staged, built, monkeypatch
+):
+    def build(cards: int) -> None:
+        fewer = built.tables("staging").read("cards").orderBy("card_key").limit(cards)
+        staged.tables("staging").commit({"cards": Replace(fewer)})
+        build_warehouse(staged)
+
+    def shown() -> int:
+        return spark.table("analytics.v_card_design_features").count()
+
+    build(1)
+    publish(staged)
+    for cards in (2, 3):
+        build(cards)
+        assert shown() == cards
+    with monkeypatch.context() as patch:
+        # As if the job had stopped between its commit and moving the views.
+        patch.setattr(publishing, "_move_views", lambda *_: None)
+        build(4)
+    assert shown() == 3
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        spoil_cards(patch, F.raise_error("made-up crash").cast("bigint"))
+        build(5)
+    assert shown() == 4
+
+    publish(built)
+    publishing.commit_warehouse(staged, {})
+    assert shown() == built.tables("warehouse").read("cards").count()
+
+
 def test_published_views_give_the_model(spark, built, messy_dir):
     assert publish(built) == publish(built)
     for view in publish(built)[len(WAREHOUSE) :]:
@@ -198,7 +230,7 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
     assert list(log) == sorted(queries) and report(built, "exports")["total_queries"] == 10
     for name in ("00_unbound", "09_crash"):
         assert log[name]["error"] and not log[name]["success"] and log[name]["output_path"] is None
-        assert not Path(built.path("exports", name)).exists()
+        assert not Path(report(built, "exports")["output_folder"], name).exists()
     assert (log["08_own"]["row_count"], log["08_own"]["result_columns"]) == (3, "id, printings")
 
     category = {"Permanent": 0, "Non-Permanent": 1, None: 2}
@@ -222,14 +254,24 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
         assert len(list(Path(log[name]["output_path"]).glob("*.csv"))) == 1
 
 
+def test_the_output_of_a_rerun_has_nothing_of_a_failed_or_dropped_query(lake):
+    def exported(**queries: str) -> dict:
+        export_queries(lake, queries)
+        folder = Path(report(lake, "exports")["output_folder"])
+        return {path.name: csv_rows(str(path)) for path in folder.iterdir()}
+
+    assert len(exported(q="SELECT 1 AS a", old="SELECT 1 AS a", kept="SELECT 1 AS a")) == 3
+    assert exported(q="SELECT broken", kept="SELECT 2 AS a") == {"kept": [{"a": "2"}]}
+
+
 @pytest.mark.parametrize("name", ["..", "", "a/../..", "report.json"])
 def test_a_query_name_cannot_point_outside_its_own_folder(lake, name):
     with pytest.raises(ValueError, match="folder name"):
         export_queries(lake, {name: "SELECT 1"})
 
 
-def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, messy_dir, tmp_path):
-    load_warehouse(lake, source(spark, messy_dir))
+def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, staged, messy_dir, tmp_path):
+    rebuild.resume(staged, "warehouse")
     feeds = [read_table(spark, messy_dir, name) for name in ("card_feed", "set_feed")]
     for part in ("feed_id % 2 = 0", "feed_id % 2 = 1"):
         refresh(lake, *(feed.where(part) for feed in feeds))
@@ -247,7 +289,6 @@ def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, messy_dir, tmp_
         for row in defined("merge_set_feed", messy_dir)
         if row["verdict"] == "kept"
     ]
-    publish(lake)
     assert_same_rows(spark.table("core.sets"), kept_sets)
     cards_view = spark.table("analytics.v_card_design_features")
     assert_same_rows(cards_view, defined("card_design_features", merged_dir))

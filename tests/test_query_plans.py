@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardloom.directory import all_queries
-from cardloom.model.warehouse import with_first_printing
+from cardloom.operators.joins import lookup_join
 
 
 def run(spark, data_dir: str, name: str) -> str:
@@ -59,24 +60,32 @@ def test_fields_that_a_result_does_not_need_stay_unread(spark, data_dir, name, u
 
 def test_sets_too_large_to_broadcast_are_joined_with_salt(harsh_spark, data_dir):
     plan = run(harsh_spark, data_dir, "card_printings")
-    assert "Broadcast" not in plan
+    assert re.search(r"SortMergeJoin \[set_id#\d+, _salt", plan)
     assert re.search(r"hashpartitioning\(set_id#\d+, _salt", plan)
 
 
-def test_adaptive_execution_can_split_a_salted_hot_key_further(spark):
+def test_a_hot_key_and_null_keys_spread_over_the_whole_shuffle(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "200")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    cards = session.range(0, 200_000, 1, 8).selectExpr(
-        "id AS card_key", "array(string(if(id % 3 = 0, 0, id % 5000))) AS printings"
-    )
-    sets = session.range(5000).selectExpr("string(id) AS id", "current_date() AS release_date")
-    dated = with_first_printing(cards, sets.dropDuplicates(["id"]))
-    earliest = dated.selectExpr("count(first_printing_date)")
-    assert earliest.collect() == [(200_000,)]
-    assert "skew=true" in earliest._jdf.queryExecution().executedPlan().toString()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 5000 END AS key"
+    facts = session.range(0, 150_000, 1, 4).selectExpr("id", key)
+    joined = lookup_join(facts, session.range(5000).toDF("key"), ["key"], ["id"], "left")
+    sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 150_000 and largest < 3 * total / 100
+
+
+def test_the_wide_card_rows_cross_one_shuffle_at_most(harsh_spark, data_dir):
+    def nodes(plan) -> list:
+        children = plan.children()
+        return [plan, *(one for at in range(children.size()) for one in nodes(children.apply(at)))]
+
+    cards = all_queries()["core_cards"](harsh_spark, data_dir)
+    plan = cards._jdf.queryExecution().executedPlan().initialPlan()
+    shuffled = [node.schema().sql() for node in nodes(plan) if node.nodeName() == "Exchange"]
+    assert sum("rulings" in columns or "legalities" in columns for columns in shuffled) == 1
 
 
 def test_printings_are_summed_before_they_are_shuffled(harsh_spark, data_dir):
