@@ -13,7 +13,7 @@ from cardloom.analyses.set_norms import METRICS, REVIEWED_TYPES, SCORE, with_dev
 from cardloom.functions.numbers import safe_ratio
 from cardloom.model.catalog import Catalog
 from cardloom.model.eras import release_period
-from cardloom.operators.aggregates import global_moments, moments, named, top_per_group, z_score
+from cardloom.operators.aggregates import global_moments, moments, named, top_per_group
 from cardloom.operators.joins import attach_totals
 from cardloom.sources.scratch import Scratch
 
@@ -29,6 +29,11 @@ APART_FROM_ERA_Z = 2.0
 # is the one that only one in a thousand sets of randomly drawn cards would clear on any of them.
 BROAD_Z = NormalDist().inv_cdf(1 - 0.001 / (2 * len(METRICS)))
 
+# A set is compared with at least this many others. If those happen to be nearly alike, their spread
+# is taken to be this part of the spread of all sets.
+MIN_PEERS = 2
+MIN_SPREAD = 0.1
+
 # One card can pull a mean. For those metrics, breadth is the share of cards above the usual mean.
 _CARD_VALUES = {"avg_mana_value": "mana_value", "avg_complexity_score": "design_complexity_score"}
 _SHARES = {metric: f"above_{metric}" if metric in _CARD_VALUES else metric for metric in METRICS}
@@ -40,22 +45,23 @@ def set_theme_or_drift(catalog: Catalog) -> DataFrame:
     """Classify each outlier among the expansion and core sets by its most extreme metric.
 
     ``verdict`` is theme, drift or inconclusive, and ``reason`` says why. The evidence is signed:
-    ``metric_z_score`` against all sets, ``era_z_score`` against those of the same era, and
-    ``breadth_z_score`` for how many of its cards lean that way compared with a random draw.
+    ``metric_z_score`` against all other sets, ``era_z_score`` against the others of its era, and
+    ``breadth_z_score`` for how many of its cards lean that way compared with a random draw. A set
+    without a date, or without enough others in its era, is inconclusive.
     """
     scratch = Scratch(catalog.sets.sparkSession)
     sets = scratch.save(
         with_deviation_score(catalog.set_profiles).select(
             *_SHOWN,
             F.col("paper_constructed_cards_in_set").alias("cards"),
-            release_period("release_year"),
+            F.when(F.isnotnull("release_year"), release_period("release_year")).alias("era"),
             *METRICS,
         )
     )
     measures = scratch.save(_measures(catalog, sets))
     # These have one row per metric, and one per metric and era.
     usual = measures.groupBy("metric").agg(moments(["value", "share"]).alias("usual"))
-    in_era = measures.groupBy("metric", "release_period").agg(moments(["value"]).alias("in_era"))
+    in_era = measures.groupBy("metric", "era").agg(moments(["value"]).alias("in_era"))
 
     reviewed = sets.where(F.col("set_type").isin(*REVIEWED_TYPES)).select(*_SHOWN, "cards")
     highest = reviewed.orderBy(F.desc_nulls_last(SCORE)).limit(TOP_OUTLIERS)
@@ -65,7 +71,7 @@ def set_theme_or_drift(catalog: Catalog) -> DataFrame:
     evidence = (
         outliers.join(measures, "set_id")
         .join(F.broadcast(usual), "metric")
-        .join(F.broadcast(in_era), ["metric", "release_period"])
+        .join(F.broadcast(in_era), ["metric", "era"], "left")
         .select(*_SHOWN, "cards", F.col("metric").alias("leading_metric"), *named(_evidence()))
     )
     order = [F.abs("metric_z_score").desc(), F.asc("leading_metric")]
@@ -88,16 +94,25 @@ def _measures(catalog: Catalog, sets: DataFrame) -> DataFrame:
     )
     triples = ", ".join(f"'{metric}', {metric}, {share}" for metric, share in _SHARES.items())
     return sets.join(shares, "set_id").selectExpr(
-        "set_id", "release_period", f"stack({len(_SHARES)}, {triples}) AS (metric, value, share)"
+        "set_id", "era", f"stack({len(_SHARES)}, {triples}) AS (metric, value, share)"
     )
 
 
+def _against_the_others(group: str) -> Column:
+    """The z-score of a set's value among the rest of a group whose moments include the set."""
+    count, mean, spread = (F.col(f"{group}.value.{name}") for name in ("count", "mean", "std_dev"))
+    from_others = (F.col("value") - mean) * count / (count - 1)
+    squares = (count - 1) * spread * spread - (F.col("value") - mean) * from_others
+    variance = F.greatest(squares / (count - 2), (MIN_SPREAD * F.col("usual.value.std_dev")) ** 2)
+    return F.when(count > MIN_PEERS, safe_ratio(from_others, F.sqrt(variance)))
+
+
 def _evidence() -> dict[str, Column]:
     usual_share = F.col("usual.share.mean")
     by_chance = F.sqrt(usual_share * (1 - usual_share) / F.col("cards"))
     return {
-        "metric_z_score": z_score("value", F.col("usual")),
-        "era_z_score": z_score("value", F.col("in_era")),
+        "metric_z_score": _against_the_others("usual"),
+        "era_z_score": _against_the_others("in_era"),
         "breadth_z_score": safe_ratio(F.col("share") - usual_share, by_chance),
     }
 
@@ -111,6 +126,8 @@ def _judgement() -> Column:
 
     return (
         F.when(F.col("cards") < MIN_CARDS, outcome("inconclusive", "too_few_cards"))
+        .when(F.isnull("release_year"), outcome("inconclusive", "undated"))
+        .when(F.expr("era_z_score + breadth_z_score IS NULL"), outcome("inconclusive", "no_peers"))
         .when(falls_short("metric_z_score", MARKED_Z), outcome("drift", "no_marked_trait"))
         .when(falls_short("breadth_z_score", BROAD_Z), outcome("drift", "carried_by_few_cards"))
         .when(falls_short("era_z_score", APART_FROM_ERA_Z), outcome("drift", "follows_its_era"))

@@ -1,8 +1,10 @@
-"""Unnamed mechanics: the phrases that keep coming back in rules text without being a keyword.
+"""Unnamed mechanics: groups of phrases that come back together in rules text, and are no keyword.
 
 Text is cut into clauses, in which the card's name (~), numbers (#) and proper names (@) are masked.
 Two words belong together if one of them often appears next to the other. Cutting the clauses
-everywhere else leaves phrases of any length, and needs no word list of the game.
+everywhere else leaves phrases of any length, and needs no word list of the game. Phrases of
+different clauses are linked if they share a face far more often than chance would have it, and each
+connected group is a theme. Filler goes with everything alike, so it joins no theme.
 """
 
 import math
@@ -17,22 +19,34 @@ from cardloom.model.eras import release_period
 from cardloom.model.semantic import FIRST_PRINTING_YEAR
 from cardloom.model.vocabulary import COLOR_FLAGS, COLORS
 from cardloom.model.warehouse import with_first_printing
-from cardloom.operators.aggregates import overall
-from cardloom.operators.joins import lookup_join
+from cardloom.operators.aggregates import overall, top_per_group
+from cardloom.operators.graphs import connected_components
+from cardloom.operators.joins import attach_totals, lookup_join
 from cardloom.sources.scratch import Scratch
 
 # Words are joined when the pair makes up this part of the uses of the rarer one.
 BOND_SHARE = 1 / 3
 
+# Phrases are linked if they meet this many times as often as expected, and by this many standard
+# deviations; and if each is among the other's closest few, so that themes do not run together.
+LINK_LIFT = 1.5
+LINK_DEVIATIONS = 4.0
+CLOSEST_PHRASES = 5
+NAMING_PHRASES = 3
+
+# A group on a smaller part of the faces is a stock wording, not a theme.
+MIN_THEME_SHARE = 0.01
+
 _CLAUSE_END = r' ?[\n.,;:!?()"•—] ?'
 
 
 def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0.002) -> DataFrame:
     """Per theme, color and era: the faces that have the theme, and how that compares.
 
-    A theme is a phrase on at least ``min_faces`` faces and ``min_share`` of all faces. ``share`` is
-    its part of the faces of that color and era, ``color_lift`` that share over its share among all
-    faces of the era, and ``share_change`` the difference from the color's last era with the theme.
+    A theme has ``phrases``, each on at least ``min_faces`` faces and ``min_share`` of all faces,
+    and is named after the most frequent ones. A face has the theme if it has any of them. ``share``
+    is its part of the faces of that color and era, ``color_lift`` that share over its share among
+    all faces of the era, and ``share_change`` the difference from the color's last era with it.
     """
     scratch = Scratch(catalog.sets.sparkSession)
     faces, measured = scratch.save_measured(_faces_with_clauses(catalog))
@@ -50,15 +64,79 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
 
     face, cell = ["card_key", "face_index"], ["color", "release_period"]
     listed = faces.select(*face, *cell, F.explode_outer("clauses").alias("clause"))
-    counts = (
+    uses = scratch.save(
         lookup_join(listed, phrases, ["clause"], spread_by=["card_key"], how="left")
+        .withColumn("phrase", F.explode_outer("phrases"))
+        .groupBy(*face, *cell, "phrase")
+        .agg(F.min(F.xxhash64("clause")).alias("clause"))
+    )
+    frequent = scratch.save(
+        uses.groupBy("phrase").agg(F.count("phrase").alias("size")).where(F.col("size") >= needed)
+    )
+    frequent_uses = lookup_join(uses, frequent, ["phrase"], ["card_key"], sizes=frequent)
+    links = _links(scratch.save(_meetings(frequent_uses, face)), measured["row_count"])
+    themes = scratch.save(_themes(links, frequent))
+    members = themes.select("theme", F.explode("phrases").alias("phrase"))
+    counts = (
+        lookup_join(uses, members, ["phrase"], ["card_key"], "left", frequent)
         .groupBy(*face, *cell)
-        .agg(F.array_distinct(F.flatten(F.collect_list("phrases"))).alias("themes"))
+        .agg(F.collect_set("theme").alias("themes"))
         .withColumn("theme", F.explode(with_overall(F.col("themes"))))
         .groupBy("theme", *cell)
         .agg(F.count("*").alias("faces"))
     )
-    return _compared(counts, needed)
+    is_common = F.col("theme_faces") >= MIN_THEME_SHARE * measured["row_count"]
+    return _compared(counts).where(is_common).join(themes, "theme")
+
+
+def _meetings(uses: DataFrame, face: list[str]) -> DataFrame:
+    """For the frequent phrases ``a`` and ``b``, the ``faces`` that they share, also as ``votes``.
+
+    A phrase has one vote on each face, shared among its companions there, so that long texts do
+    not link everything. A face has few frequent phrases, since the share threshold bounds them.
+    """
+    return (
+        uses.groupBy(*face)
+        .agg(F.collect_list(F.struct("phrase", "size", "clause")).alias("held"))
+        .selectExpr("inline(held) AS (a, size_a, clause)", "held")
+        .selectExpr("a", "size_a", "filter(held, other -> other.clause <> clause) AS others")
+        .selectExpr("a", "size_a", "inline(others)", "try_divide(1, size(others)) AS vote")
+        .groupBy("a", "size_a", F.col("phrase").alias("b"), F.col("size").alias("size_b"))
+        .agg(
+            F.expr("count(*) AS faces"),
+            F.expr("sum(vote) AS votes"),
+            F.expr("sum(vote * vote) / sum(vote) AS usual_vote"),
+        )
+    )
+
+
+def _links(pairs: DataFrame, all_faces: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that meet more often than expected, both by faces and by votes."""
+    given, received = (F.sum("votes").over(Window.partitionBy(end)) for end in "ab")
+    lift = F.col("votes") / F.col("expected")
+    deviations = F.expr("(votes - expected) / sqrt(expected * usual_vote)")
+    strong = (
+        attach_totals(pairs, pairs.agg(F.sum("votes").alias("all_votes")))
+        .withColumn("expected", given * received / F.col("all_votes"))
+        .where((lift >= LINK_LIFT) & (deviations >= LINK_DEVIATIONS))
+        .where(F.expr("faces / size_a / size_b") * all_faces >= LINK_LIFT)
+    )
+    closest = top_per_group(strong, ["a"], [lift.desc(), F.asc("b")], CLOSEST_PHRASES, "rank")
+    return closest.select("a", "b").intersect(closest.select("b", "a"))
+
+
+def _themes(links: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The name and the ``phrases`` of each connected group, the most frequent first."""
+    by_frequency = F.sort_array(F.collect_list(F.struct(-F.col("size"), "phrase")))["phrase"]
+    name = F.array_join(F.slice("phrases", 1, NAMING_PHRASES), " / ")
+    return (
+        connected_components(links)
+        .withColumnRenamed("node", "phrase")
+        .join(frequent, "phrase")
+        .groupBy("component")
+        .agg(by_frequency.alias("phrases"))
+        .select(name.alias("theme"), "phrases")
+    )
 
 
 def _clauses(text: Column, name: Column) -> Column:
@@ -118,8 +196,8 @@ def _bonds(words: DataFrame, needed: int) -> DataFrame:
     )
 
 
-def _compared(counts: DataFrame, needed: int) -> DataFrame:
-    """Keep the frequent themes, whose number the share threshold bounds, and add their shares."""
+def _compared(counts: DataFrame) -> DataFrame:
+    """Add the shares of the themes, whose number the share threshold bounds."""
     theme = Window.partitionBy("theme")
     era = Window.partitionBy("theme", "release_period")
     earlier = Window.partitionBy("theme", "color").orderBy("release_period")
@@ -129,7 +207,6 @@ def _compared(counts: DataFrame, needed: int) -> DataFrame:
         counts.withColumns(
             {"theme_faces": F.sum("faces").over(theme), "era_faces": F.sum("faces").over(era)}
         )
-        .where(F.col("theme_faces") >= needed)
         .withColumns({"share": share, "color_lift": share / era_share})
         .where("theme IS NOT NULL")
         .withColumn("share_change", F.col("share") - F.lag("share").over(earlier))

@@ -10,29 +10,59 @@ from tests.comparing import keyed, records
 from tests.made_up import card, catalog, raw_set
 
 
-def test_a_planted_phrase_is_a_theme_of_its_color_and_era(spark):
+def test_planted_groups_of_verbs_are_themes_of_their_color_and_era(spark):
+    planted = {("U", "NEW"): ["Scry", "Peek", "Ponder"], ("W", "OLD"): ["Mend", "Bless", "Shield"]}
+    filler = ["Target land taps", "Each relic glows", "One ally waits", "Every foe blinks"]
     dice, cards = random.Random(2), []
-    for number in range(200):
-        color, code = "WU"[number % 2], ["OLD", "NEW"][number // 100]
-        verb = dice.choice(["Tap", "Bury", "Mend", "Hurl", "Hide", "Mark", "Copy", "Lift"])
-        target = dice.choice(["target land", "each relic", "one ally", "every foe", "both decks"])
-        text = f"Soar\n{verb} {target}."
-        if (color, code) == ("U", "NEW"):
-            text += "\nNothing happens." * 300 + f"\nOwl {number} gathers {number} dry leaves."
-        fields = {"name": f"Owl {number}", "keywords": ["Soar"], "printings": [code]}
-        cards.append(card(fields["name"], text=text, colors=[color], **fields))
+    for number in range(600):
+        color, code = "WUR"[number % 3], ["OLD", "NEW"][number // 300]
+        clauses = ["Soar", "Until dusk", *dice.sample(filler, 2)]
+        if verbs := planted.get((color, code)):
+            clauses += ["Until dusk"] * 300 + dice.sample(verbs, 2)
+        fields = {"keywords": ["Soar"], "printings": [code], "colors": [color]}
+        cards.append(card(f"Owl {number}", text=".\n".join(clauses), **fields))
+    cards += [card("Late", text="Mend.", printings=["NEW"], colors=["W"]), card("Blank")]
     sets = [raw_set("OLD", "1994-01-01"), raw_set("NEW", "2018-01-01")]
-    found = records(rules_text_themes(catalog(spark, [*cards, card("Blank")], sets)))
-
-    themes = {row["theme"] for row in found}
-    assert {"target land", "every foe", "bury"} <= themes and not {"soar", "each"} & themes
-    [planted] = [row for row in found if row["theme"] == "~ gathers # dry leaves"]
-    assert (planted["color"], planted["release_period"]) == ("Blue", "2016-2020")
-    assert (planted["faces"], planted["share"], planted["color_lift"]) == (50, 1.0, 2.0)
-    white = [row for row in found if (row["theme"], row["color"]) == ("target land", "White")]
-    old, new = sorted(white, key=lambda row: row["release_period"])
-    assert old["share_change"] is None
-    assert new["share_change"] == pytest.approx(new["share"] - old["share"])
+    themes = rules_text_themes(catalog(spark, cards, sets))
+    found = records(themes.orderBy("color", "release_period"))
+
+    assert [(row["color"], row["release_period"], sorted(row["phrases"])) for row in found] == [
+        ("Blue", "2016-2020", ["peek", "ponder", "scry"]),
+        ("White", "1993-1995", ["bless", "mend", "shield"]),
+        ("White", "2016-2020", ["bless", "mend", "shield"]),
+    ]
+    blue, old, new = found
+    assert (blue["faces"], blue["share"], blue["color_lift"]) == (100, 1.0, pytest.approx(3.01))
+    assert old["share_change"] is None and new["share_change"] == pytest.approx(1 / 101 - 1)
+
+
+def test_a_set_is_judged_against_its_peers_without_itself(spark):
+    costs = {"A": 2.0, "B": 3.0, "C": 3.0, "D": 4.0, "BIG": 8.0}
+    types = ["Creature", "Artifact", "Enchantment", "Instant", "Sorcery", "Land"]
+
+    def cards_of(code: str) -> list[dict]:
+        dice = random.Random(code)
+        return [
+            card(
+                f"{code}{number}",
+                printings=[code],
+                manaValue=costs[code],
+                types=[dice.choice(types)],
+                colors=dice.choice([[], ["W"], ["R", "G"]]),
+                text="word " * dice.randint(1, 9),
+            )
+            for number in range(60)
+        ]
+
+    def judged(release_date: str | None) -> tuple:
+        sets = [*map(raw_set, "ABCD"), raw_set("BIG", release_date)]
+        cards = [row for code in costs for row in cards_of(code)]
+        found = keyed(set_theme_or_drift(catalog(spark, cards, sets)), "set_id")["BIG"]
+        return found["verdict"], found["reason"], found["era_z_score"]
+
+    assert judged("2000-01-01") == ("theme", "marked_broad_and_distinct", pytest.approx(37.5**0.5))
+    assert judged("2012-01-01") == ("inconclusive", "no_peers", None)
+    assert judged(None) == ("inconclusive", "undated", None)
 
 
 def test_a_theme_is_told_from_drift_and_from_too_little_evidence(spark):
