@@ -7,7 +7,7 @@ SELECT
     avg(coalesce(len([
         ruling FOR ruling IN rulings
         IF regexp_full_match(ruling.date, '\d{4}-\d\d-\d\d') AND ruling.date >= '0001'
-            AND try_cast(ruling.date AS DATE) <= first_printing_date + 365
+            AND try_cast(ruling.date AS DATE) - first_printing_date BETWEEN 0 AND 365
     ]), 0)) AS avg_early_rulings
 FROM era_cards
 JOIN (SELECT card_key, rulings FROM stage_cards) USING (card_key)

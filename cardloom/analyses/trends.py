@@ -183,11 +183,11 @@ def early_rulings_trend(catalog: Catalog, days: int = 365) -> DataFrame:
     """Per era: the rulings per dated card in all, and those published within its first year.
 
     Rulings pile up with age, which makes old cards look more complex than they were designed to be.
-    The early rulings compare the eras on equal terms.
+    The early rulings compare the eras on equal terms. One dated before the printing is not early.
     """
 
     def is_early(published: Column) -> Column:
-        return F.datediff(parse_day(published), "first_printing_date") <= days
+        return F.datediff(parse_day(published), "first_printing_date").between(0, days)
 
     early = array_count(F.filter("ruling_dates", is_early))
     return (
