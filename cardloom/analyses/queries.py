@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.analyses import (
     colors,
     creatures,
+    design_shifts,
     families,
     mechanics,
+    popularity,
+    readability,
     release_review,
     reprints,
     set_contents,
@@ -33,6 +36,21 @@ def early_rulings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.early_rulings_trend(SourceCatalog.read(spark, data_dir))
 
 
+def design_shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of the strongest lasting shift in each design metric."""
+    return design_shifts.design_shift_dates(SourceCatalog.read(spark, data_dir))
+
+
+def rules_readability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of rules sentences and the new words to learn, year by year."""
+    return readability.rules_readability_trend(SourceCatalog.read(spark, data_dir))
+
+
+def popularity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which design features go with a card's popularity in each era."""
+    return popularity.popularity_correlations(SourceCatalog.read(spark, data_dir))
+
+
 def mana_curve_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mana values of each era's cards are distributed."""
     return trends.mana_curve_by_era(SourceCatalog.read(spark, data_dir))
@@ -124,7 +142,7 @@ def frequent_trait_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rules_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring phrases of rules text that are no keyword, by color and era."""
+    """The groups of phrases that recur together in rules text, by color and era."""
     return text_themes.rules_text_themes(SourceCatalog.read(spark, data_dir))
 
 

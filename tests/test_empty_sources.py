@@ -12,7 +12,11 @@ ROWS_WITHOUT_DATA = {
     "check_missing_keys": 7,
     "export_analyses": 7,
     "full_rebuild": 0,
+    "reconcile_delivery": 0,
+    "build_warehouse_layer": 5,
     "refresh_warehouse": 0,
+    "rules_readability_trend": 0,
+    "popularity_correlations": 0,
     "preview_card_faces": 0,
     "frequent_trait_sets": 0,
     "mechanic_centrality": 0,
