@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Only the busiest keys are spread, which bounds what is broadcast about them. Any other key holds
-# less than this fraction of the rows.
-MAX_BUSY_KEYS = 10_000
+# less than one in so many rows.
+MAX_BUSY_KEYS = 1_000
 MIN_ROWS_PER_SALT = 128
 
 

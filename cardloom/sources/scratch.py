@@ -46,7 +46,7 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
         yield
         return
