@@ -27,7 +27,9 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 
 _LOOSE_SPACE = re.compile(r" [ \t\n\f\r]+|[\t\n\f\r][ \t\n\f\r]*")
 _STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_STYLE_PROPERTY = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
+_STYLE_PROPERTY = re.compile(
+    r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)"
+)
 
 
 def extract_text(html: Column | str) -> Column:
@@ -167,7 +169,8 @@ class _Layout:
         is_set_apart = block.tag in _SET_APART or (block.tag in LISTS and len(self._counters) == 1)
         self._end_line()
         self._wants_blank |= is_set_apart
-        self._margins.append(self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag, ""))
+        margin = self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag, "")
+        self._margins.append(margin)
         if block.tag == "table":
             self._add_table(block, style)
         elif block.tag in LISTS:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.frames import packed, unpacked, whole_text
 from cardloom.operators.joins import lookup_join
+from cardloom.operators.running import with_running_total
 from cardloom.sources.scratch import Scratch, materialize
 
 
@@ -17,21 +18,10 @@ def word_count(text: Column | str) -> Column:
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the cycle, dealt to the sources by code point, null last."""
-    ordered = materialize(
-        docs.select("source")
-        .distinct()
-        .orderBy(F.asc_nulls_last("source"))
-        .withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
-    )
-    # One row per sorted partition: what turns its consecutive numbers into places among all sources.
-    shifts = (
-        ordered.groupBy("part")
-        .agg(F.count("*").alias("sources"), F.max("number").alias("last"))
-        .withColumn("shift", F.sum("sources").over(Window.orderBy("part")) - 1 - F.col("last"))
-    )
-    turn = F.pmod(F.col("number") + F.col("shift"), F.lit(len(cycle))).cast("int")
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
-    return ordered.join(shifts, "part").select("source", weight.alias("weight"))
+    sources = docs.select("source").distinct()
+    placed = with_running_total(sources, "place", F.lit(1), [F.asc_nulls_last("source")])
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return placed.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def plan_mix(

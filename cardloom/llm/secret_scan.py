@@ -37,7 +37,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -90,8 +91,8 @@ def candidates(postings: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         .groupBy("document")
         .agg(F.collect_list("trigram").alias("held"))
     )
-    met = [F.when(_is_met(query), place) for place, query in queries.items()]
-    found = held.select("document", F.array_compact(F.array(*met).cast("array<int>")).alias("rules"))
+    met = F.array(*(F.when(_is_met(query), place) for place, query in queries.items()))
+    found = held.select("document", F.array_compact(met.cast("array<int>")).alias("rules"))
     return found.where(F.size("rules") > 0)
 
 

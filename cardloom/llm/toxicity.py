@@ -83,12 +83,12 @@ class _Tokens:
         self.words, self._word_codes = coded.dictionary, coded.indices.to_numpy()
         self._form_offsets = list_offsets(parts)
 
-    def text_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a word in it."""
+    def texts_per_word(self) -> np.ndarray:
+        """How many of the texts hold each word."""
         by_token = lists_of(self._word_codes, self._form_offsets).take(self.codes)
         texts = owners_of(list_offsets(by_token)[self.offsets])
         pairs = pd.unique(texts << 32 | by_token.flatten().to_numpy())
-        return pairs >> 32, pairs % 2**32
+        return np.bincount(pairs % 2**32, minlength=len(self.words))
 
     def strongest_words(self, strengths: np.ndarray) -> np.ndarray:
         """For each form, its word of the greatest strength."""
@@ -239,10 +239,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a step's texts, and of its toxic texts, each word is."""
     for batch in batches:
         for label in (False, True):
-            for texts in in_steps(batch["text"].filter(pc.equal(batch["label"], label)), STEP_BYTES):
-                tokens = _Tokens(texts)
-                found = np.bincount(tokens.text_words()[1], minlength=len(tokens.words))
-                yield pa.record_batch({"word": tokens.words, "texts": found, "toxic": found * label})
+            texts = batch["text"].filter(pc.equal(batch["label"], label))
+            for tokens in map(_Tokens, in_steps(texts, STEP_BYTES)):
+                seen = tokens.texts_per_word()
+                yield pa.record_batch({"word": tokens.words, "texts": seen, "toxic": seen * label})
 
 
 def _stems(vocabulary: DataFrame) -> DataFrame:
@@ -268,10 +268,11 @@ def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]
     def surprise(count: Column, rate: float) -> Column:
         return F.when(count > 0, count * F.log(count / (texts * rate))).otherwise(0)
 
-    judged = counts.where(texts >= MIN_SIGHTINGS).where(F.length("word").between(2, MAX_TERM_LENGTH))
+    log_ratio = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
+    judged = counts.where((texts >= MIN_SIGHTINGS) & F.length("word").between(2, MAX_TERM_LENGTH))
     surest = (
         judged.where(toxic / texts >= (1 + base_rate) / 2)
-        .withColumn("log_ratio", surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
+        .withColumn("log_ratio", log_ratio)
         .orderBy(F.desc("log_ratio"), "word")
         .limit(limit)
         .toArrow()
@@ -293,7 +294,8 @@ def _strengths(matches: DataFrame, terms: int, base_rate: float) -> np.ndarray:
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, limit: int) -> ToxicityModel:
     features = in_tasks(model.features, F.col("text"), "array<double>", STEP_BYTES)
-    described = sample.select("label", F.xxhash64("text").alias("order"), features.alias("features"))
+    described = sample.withColumns({"order": F.xxhash64("text"), "features": features}).drop("text")
     rows = described.orderBy("order").limit(limit).toArrow()
     matrix = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(model.calibration))
-    return replace(model, calibration=fit_logistic(matrix, rows["label"].to_numpy(), model.calibration))
+    calibration = fit_logistic(matrix, rows["label"].to_numpy(), model.calibration)
+    return replace(model, calibration=calibration)

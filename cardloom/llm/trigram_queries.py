@@ -15,7 +15,7 @@ MAX_SPELLINGS = 16
 
 @dataclass(frozen=True)
 class TrigramQuery:
-    """True of a text that has all the ``trigrams`` and meets one query of each of the ``choices``."""
+    """True of a text with all the ``trigrams`` that meets one query of each of the ``choices``."""
 
     trigrams: frozenset[str] = frozenset()
     choices: tuple[tuple["TrigramQuery", ...], ...] = ()
@@ -33,7 +33,7 @@ _Knowledge = set[str] | TrigramQuery
 
 
 def trigram_query(pattern: str) -> TrigramQuery:
-    """A query that every text with a match satisfies. Syntax unknown to Python rules out no text."""
+    """A query that every text with a match satisfies. Syntax unknown to Python rules out none."""
     try:
         return _as_query(_of_sequence(syntax.parse(pattern)))
     except re.error:
