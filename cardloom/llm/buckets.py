@@ -2,7 +2,7 @@
 
 Locality-sensitive hashing puts each item into several buckets. An item that shares one joins the
 family of the lowest item that it meets anywhere, and so most near copies end up in one family. A
-family is cut into blocks of bounded load. A task gets a tile, which is one block or two blocks whose
+family is cut into blocks of bounded load. A task gets a tile, one block or two blocks whose
 families share a bucket, compares its members in memory, and returns one row per linked member. Two
 items meet in exactly one tile, however many buckets they share and however large these are.
 
@@ -58,7 +58,7 @@ def shared_buckets(items: DataFrame, scratch: Scratch) -> DataFrame:
         .where("size > 1")
     )
     busy = busy_keys(buckets, ["key"])
-    return scratch.save(
+    return (
         salted_join(with_salts(entries, busy), with_salts(buckets, busy), ["key"], ["number"])
         .groupBy("number")
         .agg(F.expr("min(lowest) AS home"), F.expr("collect_list(struct(key, _salts)) AS buckets"))
@@ -70,8 +70,8 @@ def count_links(
 ) -> DataFrame:
     """Each linked ``item``, the lowest item of its ``group``, and the copies that it ``links`` to.
 
-    Exact counts need every pair of a bucket to be compared, so a huge bucket of distinct items takes
-    work in the square of its size, spread over as many tasks as there are.
+    Exact counts need every pair of a bucket to be compared, so a huge bucket of distinct items
+    takes work in the square of its size, spread over as many tasks as there are.
     """
     families = members.withColumn("family", 2 * F.col("home"))
     found = scratch.save(_compared(_in_tiles(families, members, scratch, block_items), compare))
@@ -85,7 +85,7 @@ def connect(
 
     First every block is compared within itself and with its family's lowest item. Members that are
     connected to that item need not meet each other again, so a huge group of near copies takes work
-    in proportion to its size. A second round compares all that is still in doubt.
+    in proportion to its size. A second pass compares all that is still in doubt.
     """
     blocks = _in_blocks(members.withColumn("family", F.col("home")), scratch, block_items)
     parts = F.when(blocks.item == blocks.pivot_item, F.sequence(F.lit(0), blocks.parts - 1))
@@ -94,19 +94,18 @@ def connect(
     )
     within = scratch.save(_compared(tiles, compare))
 
-    # The connected members of a home form the odd family after that of the others.
-    connected = within.where("reaches_first").select("item", F.lit(1).alias("odd")).distinct()
+    # Those members of a home that need not meet again form the odd family after that of the rest.
+    connected = within.where("reaches_first").groupBy("item").agg(F.lit(True).alias("connected"))
+    family = F.expr("2 * home + int(parts = 1 OR connected IS TRUE) AS family")
     families = scratch.save(
-        members.join(connected, "item", "left").select(
-            "item", "load", "buckets", (2 * F.col("home") + F.zeroifnull("odd")).alias("family")
-        )
+        blocks.join(connected, "item", "left").select("item", "load", "buckets", family)
     )
     across = _compared(_in_tiles(families, members, scratch, block_items), compare)
     return _groups(within.unionByName(across))
 
 
 def _groups(found: DataFrame) -> DataFrame:
-    components = connected_components(found.selectExpr("item AS a", "lowest AS b").distinct())
+    components = connected_components(found.selectExpr("item AS a", "lowest AS b"))
     return components.selectExpr("node AS item", "component AS group")
 
 
@@ -143,8 +142,8 @@ def _in_tiles(
 
 
 def _compared(tiles: DataFrame, compare: Comparison) -> DataFrame:
-    """For each linked ``item`` of each tile: its ``links`` and the ``lowest`` item that it reaches."""
-    rows = tiles.select("tile", "item", "side", "copies", "content", tiles.buckets.key.alias("keys"))
+    """Each tile's linked ``item``s, with their ``links`` and the ``lowest`` item they reach."""
+    rows = tiles.selectExpr("tile", "item", "side", "copies", "content", "buckets.key AS keys")
     result = rows.selectExpr("item", "item AS lowest", "0L AS links", "false AS reaches_first")
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

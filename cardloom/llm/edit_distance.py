@@ -3,7 +3,6 @@
 from bisect import bisect_left
 
 ANCHOR = 12
-SHORT = 8 * ANCHOR
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -11,8 +10,7 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     if abs(len(one) - len(other)) > limit:
         return False
     one, other = _differing_parts(one, other)
-    longer = max(len(one), len(other))
-    if longer <= limit or (longer > SHORT and _anchored_edits(one, other) <= limit):
+    if max(len(one), len(other)) <= limit or _anchored_edits(one, other) <= limit:
         return True
     return edit_distance(one, other) <= limit
 
@@ -45,15 +43,13 @@ def _differing_parts(one: str, other: str) -> tuple[str, str]:
 
 
 def _anchored_edits(one: str, other: str) -> int:
-    """The edits of one good alignment, found quickly by halving at pieces that both strings have."""
-    one, other = _differing_parts(one, other)
-    if min(len(one), len(other)) <= SHORT:
-        return edit_distance(one, other)
-    for tenth in (5, 4, 6, 3, 7):
-        cut, expected = len(one) * tenth // 10, len(other) * tenth // 10
+    """The edits of one good alignment, found quickly by halving at pieces that both have."""
+    for tenth in (5, 4, 6, 3, 7) if min(len(one), len(other)) > 2 * ANCHOR else ():
+        cut, expected = (len(one) - ANCHOR) * tenth // 10, (len(other) - ANCHOR) * tenth // 10
         anchor = one[cut : cut + ANCHOR]
         found = {other.find(anchor, expected), other.rfind(anchor, 0, expected + ANCHOR)} - {-1}
         if found:
             match = min(found, key=lambda place: abs(place - expected))
-            return _anchored_edits(one[:cut], other[:match]) + _anchored_edits(one[cut:], other[match:])
+            halves = (one[:cut], other[:match]), (one[cut:], other[match:])
+            return sum(_anchored_edits(*_differing_parts(*half)) for half in halves)
     return max(len(one), len(other))

@@ -33,12 +33,14 @@ def in_tasks(
     return stepwise(values)
 
 
-def document_key() -> Column:
+def document_key(docs: DataFrame) -> Column:
     """What tells documents apart and orders them: ``doc_id``, null first, then a hash of ``text``.
 
     The key itself is never null, so rows without an id, or with the id of another text, join well.
+    It has the very type that it is read back with, so a join to a saved key keeps its partitioning.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text("text")).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(whole_text("text")))
+    return key.cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>")
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

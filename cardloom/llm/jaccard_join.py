@@ -7,6 +7,7 @@ pair right at the threshold is found with the probability that the bands were ch
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -41,7 +42,7 @@ class Similarity:
     """Texts are linked if their sets of ``ngram`` lower-cased words reach the ``threshold``.
 
     A text with fewer words has one n-gram, of them all; so texts without words are copies of each
-    other. ``recall`` is the least chance of finding a link, and ``max_hashes`` what may be spent on it.
+    other. ``recall`` is the least chance of finding a link, and ``max_hashes`` its budget.
     """
 
     ngram: int = 5
@@ -49,8 +50,9 @@ class Similarity:
     recall: float = 0.9999
     max_hashes: int = 192
 
+    @cached_property
     def banding(self) -> tuple[int, int]:
-        """Bands and rows: the longest bands, which meet the fewest strangers, that reach the recall."""
+        """Bands and rows: of all that reach the recall, the longest bands meet fewest strangers."""
         for rows in range(self.max_hashes, 0, -1):
             for bands in range(1, self.max_hashes // rows + 1):
                 if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
@@ -74,7 +76,7 @@ class Similarity:
         sets = self.ngram_sets(texts)
         ngrams, offsets = sets.flatten().to_numpy(), list_offsets(sets)
         digests = [xxhash.xxh3_128_digest(ngrams[start:end]) for start, end in pairwise(offsets)]
-        bands, rows = self.banding()
+        bands, rows = self.banding
         seeds = scramble(GOLDEN * np.arange(1, bands * rows + 1, dtype=np.uint64))
         # Multiplying by an odd number permutes the odd 32-bit numbers.
         values, keys = ngrams.astype(np.uint32) | 1, np.tile(seeds[:bands], (len(texts), 1))
@@ -91,7 +93,8 @@ class Similarity:
         order = np.argsort(ngrams, kind="stable")
         is_repeat = np.append(False, np.diff(ngrams[order]) == 0)
         is_shared = is_repeat | np.roll(is_repeat, -1)
-        members, columns = owners_of(offsets)[order[is_shared]], np.cumsum(~is_repeat[is_shared]) - 1
+        members = owners_of(offsets)[order[is_shared]]
+        columns = np.cumsum(~is_repeat[is_shared]) - 1
 
         shared = np.zeros((len(tile.left), len(tile.right)))
         total, width = columns.max(initial=-1) + 1, math.ceil(_CELLS_AT_ONCE / len(sizes))
@@ -142,15 +145,16 @@ def drop_near_duplicates(
         sets = _distinct_sets(_signed(docs, similarity), scratch)
         members = _members(docs, sets, similarity, scratch)
         groups = buckets.connect(members, similarity.links, scratch, block_items)
-        firsts = materialize(sets.select("item").join(groups.where("item <> group"), "item", "anti"))
-    kept = packed(docs, item=document_key()).join(firsts, "item", "semi")
+        later = groups.where("item <> group")
+        firsts = materialize(sets.select("item").join(later, "item", "anti"))
+    kept = packed(docs, item=document_key(docs)).join(firsts, "item", "semi")
     return unpacked(kept.dropDuplicates(["item"]))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    similarity.banding()
-    signature = in_tasks(similarity.signatures, whole_text("text"), "digest binary, keys array<bigint>")
-    signed = docs.select(document_key().alias("document"), signature.alias("signature"))
+    fields = "digest binary, keys array<bigint>"
+    signature = in_tasks(similarity.signatures, whole_text("text"), fields)
+    signed = docs.select(document_key(docs).alias("document"), signature.alias("signature"))
     return signed.select("document", "signature.*")
 
 
@@ -167,7 +171,7 @@ def _members(
 ) -> DataFrame:
     """The sets that share a band with another, read again in full."""
     sharing = buckets.shared_buckets(sets, scratch).join(sets, "number")
-    texts = docs.select(document_key().alias("item"), whole_text("text").alias("text"))
+    texts = docs.select(document_key(docs).alias("item"), whole_text("text").alias("text"))
     ngrams = in_tasks(similarity.ngram_sets, F.col("text"), "array<bigint>")
     return scratch.save(
         texts.join(sharing, "item")

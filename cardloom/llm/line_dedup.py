@@ -5,8 +5,10 @@ The distinct lines are joined on the blocks of their SimHash, those that meet ar
 similarity, and the first occurrence of each connected group stays.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from cardloom.sources.scratch import Scratch, materialize
 
 BLOCK_BYTES = 2**22
 _PROFILE_BINS = 509
+# With more neighbours than this, it pays to rule some out by their trigram profiles first.
+_FEW_NEIGHBOURS = 4
 
 
 def normalize_lines(lines: pa.Array) -> pa.Array:
@@ -71,7 +75,7 @@ def dedup_lines(
             .agg(F.array_except(F.collect_list("first"), F.collect_list("later")).alias("firsts"))
         )
     rows = (
-        packed(docs, document=document_key())
+        packed(docs, document=document_key(docs))
         .join(firsts, "document", "left")
         .dropDuplicates(["document"])
         .withColumn("lines", F.split(whole_text("row.text"), "\n"))
@@ -93,13 +97,14 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = batch["document"]
-            for texts in in_steps(batch["text"], 4 * STEP_BYTES):
+            for texts in in_steps(batch["text"], 2 * STEP_BYTES):
                 yield _describe_lines(documents[: len(texts)], texts)
                 documents = documents[len(texts) :]
 
-    texts = docs.select(document_key().alias("document"), whole_text("text").alias("text"))
+    texts = docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
     key_type = texts.schema["document"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"document {key_type}, line int, digest binary, keys array<bigint>")
+    columns = f"document {key_type}, line int, digest binary, keys array<bigint>"
+    return texts.mapInArrow(describe, columns)
 
 
 def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -131,7 +136,7 @@ def _members(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFram
         return F.transform("wanted", lambda one: one.withField("text", F.get(lines, one.item.line)))
 
     return (
-        docs.select(document_key().alias("document"), whole_text("text").alias("text"))
+        docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
         .join(wanted, "document")
         .dropDuplicates(["document"])
         .select(F.inline(bound(F.split("text", "\n"), with_texts)))
@@ -143,36 +148,50 @@ def _members(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFram
 
 def _spanning_links(tile: buckets.Tile, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect a tile's groups. A line is not verified again once it has been reached."""
-    lines = tile.contents.to_pylist()
-    lengths, profiles = np.array(list(map(len, lines))), np.array(list(map(_profile, lines)))
-    keys, owners = tile.keys.flatten().to_numpy(), owners_of(list_offsets(tile.keys))
-    is_left, is_right, is_reached = np.zeros((3, len(lines)), bool)
-    is_left[tile.left] = is_right[tile.right] = True
-
-    def unreached_neighbours(one: int) -> list[int]:
-        is_open = (is_right if is_left[one] else is_left) & ~is_reached
-        if not is_open.any():
-            return []
-        others = np.unique(owners[is_open[owners] & np.isin(keys, keys[owners == one])])
-        longer = np.maximum(lengths[others], lengths[one])
-        limits = np.floor(np.round(longer * (1 - min_similarity), 6)).astype(int)
-        # An edit takes away at most three trigrams and brings at most three.
-        may_link = np.abs(profiles[others] - profiles[one]).sum(axis=1) <= 6 * limits
-        pairs = zip(others[may_link].tolist(), limits[may_link].tolist())
-        return [other for other, limit in pairs if within_edits(lines[one], lines[other], limit)]
-
-    links = []
-    for start in range(len(lines)):
-        waiting = [] if is_reached[start] else [start]
-        is_reached[start] = True
-        while waiting:
-            found = unreached_neighbours(one := waiting.pop())
-            is_reached[found] = True
+    lines, keys = _Verifier(tile.contents.to_pylist(), min_similarity), tile.keys.to_pylist()
+    holders = defaultdict(set)
+    for line, own_keys in enumerate(keys):
+        for key in own_keys:
+            holders[key].add(line)
+    left, right = set(tile.left.tolist()), set(tile.right.tolist())
+    unreached, links = left | right, []
+    while unreached:
+        waiting = [unreached.pop()]
+        while waiting and unreached:
+            one = waiting.pop()
+            facing = unreached & (right if one in left else left)
+            neighbours = set().union(*(facing & holders[key] for key in keys[one]))
+            found = lines.similar(one, sorted(neighbours))
+            unreached.difference_update(found)
             links += [(one, other) for other in found]
             waiting += found
     return tuple(np.array(links, int).reshape(-1, 2).T)
 
 
+class _Verifier:
+    """Decides exactly which of some lines are similar enough."""
+
+    def __init__(self, lines: list[str], min_similarity: float):
+        self._lines = lines
+        self._limits = [int(round(len(line) * (1 - min_similarity), 6)) for line in lines]
+
+    def similar(self, one: int, others: list[int]) -> list[int]:
+        lines, limits = self._lines, self._limits
+        if len(others) > _FEW_NEIGHBOURS:
+            # An edit takes away at most three trigrams and brings at most three.
+            least = np.abs(self._profiles[others] - self._profiles[one]).sum(axis=1) / 6
+            others = compress(others, least <= np.maximum(np.take(limits, others), limits[one]))
+        return [
+            other
+            for other in others
+            if within_edits(lines[one], lines[other], max(limits[one], limits[other]))
+        ]
+
+    @cached_property
+    def _profiles(self) -> np.ndarray:
+        return np.array([_profile(line) for line in self._lines])
+
+
 def _profile(line: str) -> np.ndarray:
     """How many of a line's character trigrams fall into each of a few bins."""
     points = np.frombuffer(line.encode("utf-32-le"), "<u4")

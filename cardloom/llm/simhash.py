@@ -1,6 +1,6 @@
 """SimHash fingerprints of lines, cut into blocks to join on.
 
-Each bit of a fingerprint is a weighted vote of the line's word pairs (Charikar, 2002). By the
+Each bit of a fingerprint is a vote of the line's word pairs (Charikar, 2002). By the
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a
 whole block. A line has so few features that one changed word would flip bits in every block, so
 each pair votes in one block only. A changed word then reaches three blocks at most.
@@ -14,9 +14,13 @@ from cardloom.llm.arrays import GOLDEN, Texts, owners_of, scramble
 
 BLOCKS = 8
 # Wide enough that few of a trillion lines share a block by chance.
-BLOCK_BITS = 44
+BLOCK_BITS = 45
 MIN_VOTERS = 3
 
+# Three votes are counted at a time, in three fields of one 64-bit number.
+_FIELD_BITS = 21
+_FIELD_ONES = 1 | 1 << _FIELD_BITS | 1 << 2 * _FIELD_BITS
+
 # Scripts without spaces between words, in which each character is taken as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
@@ -28,14 +32,20 @@ def simhash_blocks(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(words.hashes, 1), 0)
     pairs = scramble(previous * GOLDEN + words.hashes)
     slots = owners * BLOCKS + (words.hashes % BLOCKS).view(np.int64)
-    # Unequal weights, taken from the bits that do not vote, keep an even vote from tying.
-    weights = 1 + (pairs >> BLOCK_BITS) / 2 ** (64 - BLOCK_BITS)
-
     count = len(lines) * BLOCKS
-    half, blocks = np.bincount(slots, weights, count) / 2, np.zeros(count, np.uint64)
-    for bit in range(BLOCK_BITS):
-        ayes = np.bincount(slots, weights * (pairs & 1 << bit != 0), count)
-        blocks |= (ayes > half).astype(np.uint64) << bit
+    # One pair of each block gets an extra half vote, so that no vote is tied.
+    highest = np.zeros(count, np.uint64)
+    np.maximum.at(highest, slots, pairs)
+    weights = (pairs == highest[slots]) + np.uint64(2)
+
+    # A field starts so high that a majority of ayes just carries into its top bit.
+    half = np.bincount(slots, weights, count).astype(np.uint64) // 2
+    start = (2 ** (_FIELD_BITS - 1) - 1 - half) * _FIELD_ONES
+    blocks = np.zeros(count, np.uint64)
+    for bit in range(BLOCK_BITS // 3):
+        tallies = start.copy()
+        np.add.at(tallies, slots, (pairs >> bit & _FIELD_ONES) * weights)
+        blocks |= (tallies >> (_FIELD_BITS - 1) & _FIELD_ONES) << bit
     return blocks.reshape(-1, BLOCKS), np.bincount(slots, minlength=count).reshape(-1, BLOCKS)
 
 
