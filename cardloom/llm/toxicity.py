@@ -51,7 +51,10 @@ _SCORE = """score double, evidence double,
 
 @dataclass(frozen=True)
 class ContextWeights:
-    """The log odds that a hit is abuse: ``plain``, plus the weight of each cue in its window."""
+    """The log odds that a hit is abuse: ``plain``, plus the weight of each cue in its window.
+
+    That someone is addressed counts only where no other cue speaks against abuse.
+    """
 
     window: int = 6
     denial_window: int = 3
@@ -59,7 +62,7 @@ class ContextWeights:
     plain: float = 2.5
     addressed: float = 1.5
     quoted: float = -5.0
-    reported: float = -3.5
+    reported: float = -5.0
     denied: float = -5.0
 
 
@@ -176,12 +179,14 @@ class ToxicityModel:
             np.maximum(back_to(opening), on_to(closing)) <= weights.quotation_window
         )
         is_addressed = np.minimum(back_to(addressing), on_to(addressing)) <= weights.window
+        is_reported = back_to(tokens.places_of(REPORTING)) <= weights.window
+        is_denied = back_to(tokens.places_of(DENYING)) <= weights.denial_window
         return logistic(
             weights.plain
             + weights.quoted * is_quoted
-            + weights.addressed * (is_addressed & ~is_quoted)
-            + weights.reported * (back_to(tokens.places_of(REPORTING)) <= weights.window)
-            + weights.denied * (back_to(tokens.places_of(DENYING)) <= weights.denial_window)
+            + weights.reported * is_reported
+            + weights.denied * is_denied
+            + weights.addressed * (is_addressed & ~(is_quoted | is_reported | is_denied))
         )
 
 
