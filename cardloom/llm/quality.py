@@ -42,20 +42,20 @@ NOTICES = (
 
 # The features of a line, each with how much it speaks for content before any training.
 _PRIOR_WEIGHTS = {
-    "constant": 0.0,
-    "log_words": 0.7,
+    "constant": -1.0,
+    "log_words": 1.5,
     "ends_sentence": 1.0,
-    "short_words": 1.0,
-    "overlong_words": -4.0,
+    "repeats_a_line": -2.0,
+    "is_stub": -2.5,
+    "is_notice": -10.0,
+    "short_words": 0.5,
+    "overlong_words": -3.0,
     "symbols_per_word": -6.0,
     "marks_per_word": -3.0,
-    "capitals": -4.0,
-    "digits": -5.0,
-    "words_in_repeats": -2.0,
+    "capitals": -3.0,
+    "digits": -4.0,
+    "words_in_repeats": -1.5,
     "doubled_words": -4.0,
-    "repeats_a_line": -2.0,
-    "is_stub": -3.0,
-    "is_notice": -8.0,
 }
 UNTRAINED = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0, -2.0], [-2.0, 0]]))
 
@@ -120,10 +120,7 @@ class _Lines:
         brief = pc.if_else(self.words <= NOTICE_WORDS, self._lines, "")
         is_notice = pc.match_substring_regex(brief, rf"(?i)(?:^|\W)(?:{NOTICES})(?:\W|$)")
         words, chars = np.maximum(self.words, 1), np.maximum(self.word_chars, 1)
-        features = {
-            "constant": np.ones(len(words)),
-            "log_words": np.log(words),
-            "ends_sentence": ends_sentence,
+        shares = {
             "short_words": self._count((lengths >= 2) & (lengths <= 3)) / words,
             "overlong_words": self._count(lengths > 30) / words,
             "symbols_per_word": np.minimum(self.bytes["symbols"] / words, 1),
@@ -132,6 +129,13 @@ class _Lines:
             "digits": self.bytes["digits"] / chars,
             "words_in_repeats": self.words_in_repeats / words,
             "doubled_words": self._count(is_doubled) / words,
+        }
+        # A share says more the longer its line is, so short neighbours cannot outvote a paragraph.
+        log_words = np.log1p(self.words)
+        features = {name: share * log_words for name, share in shares.items()} | {
+            "constant": np.ones(len(words)),
+            "log_words": log_words,
+            "ends_sentence": ends_sentence,
             "repeats_a_line": self.repeats,
             "is_stub": (self.words <= STUB_WORDS) & ~ends_sentence,
             "is_notice": np.asarray(is_notice),
