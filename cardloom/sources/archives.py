@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -99,13 +99,17 @@ def verify_checksums(archives: DataFrame) -> DataFrame:
         "expected_sha256": first_token(F.col("sidecar")),
         "actual_sha256": F.sha2("content", 256),
     }
-    status = (
+    return archives.withColumns(digests).withColumn("status", checksum_status())
+
+
+def checksum_status() -> Column:
+    """What the two digests of an archive say."""
+    return (
         F.when(F.isnull("actual_sha256"), "no_content")
         .when(F.isnull("expected_sha256"), "no_sidecar")
         .when(F.expr("expected_sha256 = actual_sha256"), VERIFIED)
         .otherwise("mismatch")
     )
-    return archives.withColumns(digests).withColumn("status", status)
 
 
 def open_archives(archives: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cardloom.operators.joins import lookup_join
 from cardloom.sources.archives import (
     EXTRACTED,
     card_entries,
+    checksum_status,
     closing_rows,
     open_archives,
     parse_card_entries,
@@ -37,7 +38,7 @@ def start_archive_ingest(
         closing = batch.scratch.save(closing_rows(opened))
         documents = batch.scratch.save(sound_documents(opened, closing))
         landed = {"cards": card_entries(documents), "sets": set_records(documents)}
-        new_contents = closing.select(*_CONTENT, "status")
+        new_contents = closing.withColumn("checksum", checksum_status()).select(*_CONTENT, "status")
         deliveries = _with_status(batch.rows, new_contents, store)
         failed = deliveries.where(F.col("status") != EXTRACTED)
         increments = _increments(deliveries, new_contents, landed)
