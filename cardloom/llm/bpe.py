@@ -3,12 +3,9 @@
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. Words
 are cut at all such pairs; the fragments are merged independently, all at the same time, and their
 tokens are put end to end. The ids are those that the tokenizers library gives for the same file.
-That library only normalises and splits the distinct words, so that the Unicode tables agree.
 """
 
 import heapq
-import json
-import re
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +13,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from tokenizers import Tokenizer
 
 from cardloom.llm.arrays import (
     Texts,
@@ -28,10 +24,11 @@ from cardloom.llm.arrays import (
     records_of,
 )
 from cardloom.llm.frames import in_tasks, whole_text
+from cardloom.llm.pre_tokens import PreTokenizer
 from cardloom.llm.vocabularies import BYTE_OF_LETTER, read_byte_level_bpe, token_bytes
 
-STEP_BYTES = 2**22
-MERGED_AT_ONCE = 2**17
+STEP_BYTES = 2**23
+SYMBOLS_AT_ONCE = 2**17
 LONG_FRAGMENT = 128
 _GONE = -1
 
@@ -103,14 +100,9 @@ class BytePairCodec:
     def __init__(self, path: str | Path):
         spec = read_byte_level_bpe(path)
         ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
-        library = Tokenizer.from_str(json.dumps(spec))
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._pre_tokenizer = PreTokenizer(spec)
         self._merges = _Merges(ids, spec["model"]["merges"])
 
-        self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._at_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
         letters = [chr(letter) for letter in sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)]
         self._inner_ids = np.array([ids[letter] for letter in letters])
         self._final_ids = np.array([ids[letter + suffix] for letter in letters])
@@ -123,7 +115,7 @@ class BytePairCodec:
         # Without a decoder, the library writes the tokens as they are listed, between spaces.
         spell, self._separator = (token_bytes, b"") if spec["decoder"] else (str.encode, b" ")
         spelled = {number: spell(token) for token, number in ids.items()}
-        spelled |= {number: token.encode() for token, number in self._specials.items()}
+        spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
 
     def encode(self, text: Column | str) -> Column:
@@ -132,14 +124,15 @@ class BytePairCodec:
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids. Null and unknown ids are skipped, and a null list is empty."""
-        return in_tasks(self.decode_lists, ids, "string", MERGED_AT_ONCE)
+        return in_tasks(self.decode_lists, ids, "string", SYMBOLS_AT_ONCE)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and what they are ``decoded`` to, in one pass."""
 
         def both(texts: pa.Array) -> pa.Array:
             ids = self.encode_texts(texts)
-            return records_of(ids=ids, decoded=self.decode_lists(ids))
+            decoded = [self.decode_lists(some) for some in in_steps(ids, SYMBOLS_AT_ONCE)]
+            return records_of(ids=ids, decoded=pa.concat_arrays(decoded))
 
         return in_tasks(both, whole_text(text), "ids array<int>, decoded string", STEP_BYTES)
 
@@ -147,7 +140,7 @@ class BytePairCodec:
         """The ids of each of the texts. A word that they hold many times is encoded once."""
         words, offsets = Texts.of(texts).cut_before_spaces()
         coded = words.dictionary_encode()
-        steps = map(self._encode_words, in_steps(coded.dictionary, MERGED_AT_ONCE))
+        steps = map(self._encode_words, in_steps(coded.dictionary, SYMBOLS_AT_ONCE))
         distinct = pa.chunked_array(steps, pa.list_(pa.int32())).combine_chunks()
         by_word = distinct.take(coded.indices)
         return lists_of(by_word.flatten(), list_offsets(by_word)[offsets])
@@ -161,9 +154,9 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        pre_tokens, word_offsets, specials = self._pre_tokens(words)
-        data = np.frombuffer(token_bytes("".join(pre_tokens)), np.uint8)
-        offsets = offsets_of(list(map(len, pre_tokens)))
+        pre_tokens, word_offsets, specials = self._pre_tokenizer.split(words)
+        laid_out = Texts.of(pa.array(pre_tokens, pa.large_string()))
+        data, offsets = laid_out.data, laid_out.offsets
         symbols = self._inner_ids[data]
         symbols[offsets[1:] - 1] = self._final_ids[data[offsets[1:] - 1]]
         symbols[offsets[list(specials)]] = list(specials.values())
@@ -174,18 +167,3 @@ class BytePairCodec:
         self._merges.apply(symbols, np.flatnonzero(is_cut))
         stays = symbols != _GONE
         return lists_of(symbols[stays].astype(np.int32), offsets_of(stays)[offsets[word_offsets]])
-
-    def _pre_tokens(self, words: pa.Array) -> tuple[list[str], list[int], dict[int, int]]:
-        """The pre-tokens, each word's offset in them, and the ids of those that are special."""
-        pre_tokens, word_offsets, specials = [], [0], {}
-        normalize = self._normalizer.normalize_str if self._normalizer else str
-        for word in words.to_numpy(zero_copy_only=False):
-            for part in self._at_specials.split(word):
-                if part in self._specials:
-                    specials[len(pre_tokens)] = self._specials[part]
-                    pre_tokens.append("_")  # Any one byte holds the place of the id.
-                else:
-                    for pre_token, _ in self._splitter.pre_tokenize_str(normalize(part)):
-                        pre_tokens.append(pre_token)
-            word_offsets.append(len(pre_tokens))
-        return pre_tokens, word_offsets, specials

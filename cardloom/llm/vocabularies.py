@@ -28,6 +28,12 @@ def token_bytes(token: str) -> bytes:
     return token.translate(BYTE_OF_LETTER).encode("latin-1")
 
 
+def spec_steps(spec: dict, part: str) -> list[dict]:
+    """The steps of a tokenizer's normalizer, pre_tokenizer or decoder: none, one or a sequence."""
+    members = part.replace("_", "") + "s"
+    return spec[part].get(members, [spec[part]]) if spec[part] else []
+
+
 def read_byte_level_bpe(path: str | Path) -> dict:
     """A tokenizer in JSON, refused unless it is a byte-level BPE that can take words one by one.
 
@@ -35,17 +41,13 @@ def read_byte_level_bpe(path: str | Path) -> dict:
     """
     spec = json.loads(Path(path).read_bytes())
     model = spec["model"]
-
-    def steps(part: str, members: str) -> list[dict]:
-        return spec[part].get(members, [spec[part]]) if spec[part] else []
-
-    splitters = [step["type"] for step in steps("pre_tokenizer", "pretokenizers")]
+    splitters = [step["type"] for step in spec_steps(spec, "pre_tokenizer")]
     is_supported = (
         model.get("type", "BPE") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and splitters[-1:] == ["ByteLevel"]
-        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(step["type"] == "ByteLevel" for step in steps("decoder", "decoders"))
+        and all(step in _WORDWISE_NORMALIZERS for step in spec_steps(spec, "normalizer"))
+        and all(step["type"] == "ByteLevel" for step in spec_steps(spec, "decoder"))
         and not any(
             token["single_word"]
             or token["lstrip"]
