@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import buckets
@@ -71,8 +71,11 @@ class Similarity:
             sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         return lists_of(np.concatenate(sets), offsets_of(list(map(len, sets))))
 
-    def signatures(self, texts: pa.Array) -> pa.Array:
-        """The ``digest`` of each text's whole set, and the ``keys`` of its bands."""
+    def signature(self, text: Column | str) -> Column:
+        """A struct of the ``digest`` of a text's whole set, and the ``keys`` of its bands."""
+        return in_tasks(self._signatures, whole_text(text), "digest binary, keys array<bigint>")
+
+    def _signatures(self, texts: pa.Array) -> pa.Array:
         sets = self.ngram_sets(texts)
         ngrams, offsets = sets.flatten().to_numpy(), list_offsets(sets)
         digests = [xxhash.xxh3_128_digest(ngrams[start:end]) for start, end in pairwise(offsets)]
@@ -152,9 +155,8 @@ def drop_near_duplicates(
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    fields = "digest binary, keys array<bigint>"
-    signature = in_tasks(similarity.signatures, whole_text("text"), fields)
-    signed = docs.select(document_key(docs).alias("document"), signature.alias("signature"))
+    signature = similarity.signature("text").alias("signature")
+    signed = docs.select(document_key(docs).alias("document"), signature)
     return signed.select("document", "signature.*")
 
 

@@ -3,6 +3,10 @@
 A word's Levenshtein automaton accepts the strings within a few edits of it. It is intersected with
 the trie of the lexicon: both are walked together, and a branch is left as soon as the automaton has
 no state left. The automata are bit-parallel (Wu and Manber, 1992), and many are walked at once.
+
+Edits near the root of a trie open nearly all its branches. But either the first half of a word is
+exact, or its second half has an edit to spare. So the word is walked once forwards and once
+backwards, each time with fewer edits allowed in the half that comes first (Mihov and Schulz, 2004).
 """
 
 from collections.abc import Sequence
@@ -11,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardloom.llm.arrays import Texts, offsets_of, owners_of, ranges
+from cardloom.llm.arrays import Texts, offsets_of, owners_of, ranges, segment_sums
 
 STEM_MARK = "*"
 MAX_TERM_LENGTH = 48
@@ -20,6 +24,7 @@ EDIT_LENGTHS = (4, 7)
 MAX_EDITS = len(EDIT_LENGTHS)
 _NO_MATCH = (MAX_EDITS + 1) << 32
 _BRANCHES_AT_ONCE = 2**17
+_TRIGRAM_SLOTS = 2**20
 
 
 def allowed_edits(lengths: np.ndarray | int) -> np.ndarray:
@@ -28,81 +33,112 @@ def allowed_edits(lengths: np.ndarray | int) -> np.ndarray:
 
 
 class LexiconTrie:
-    """Terms as a trie whose nodes are numbered level by level, so that siblings are neighbours.
+    """Terms to look words up in.
 
     A term that ends in ``STEM_MARK`` is a stem: it matches, with no edits, all words that start so.
     """
 
     def __init__(self, terms: Sequence[str]):
-        spellings = [term.removesuffix(STEM_MARK) for term in terms]
-        if not all(0 < len(spelling) <= MAX_TERM_LENGTH for spelling in spellings):
+        if not all(0 < len(term.removesuffix(STEM_MARK)) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"a term must have from 1 to {MAX_TERM_LENGTH} characters")
         self.terms = list(terms)
-        prefixes = {""} | {one[:end] for one in spellings for end in range(len(one) + 1)}
-        paths = sorted(prefixes, key=lambda path: (len(path), path))
-        node_of = {path: node for node, path in enumerate(paths)}
-        parents = np.array([node_of[path[:-1]] for path in paths[1:]], int)
-        self._children = np.bincount(parents, minlength=len(paths))
-        self._first_child = offsets_of(self._children)[:-1] + 1
-        self._term_at, self._stem_at = np.full((2, len(paths)), -1)
-        for place, (term, spelling) in enumerate(zip(terms, spellings)):
-            (self._term_at if term == spelling else self._stem_at)[node_of[spelling]] = place
-        last_points = [ord(path[-1]) if path else -1 for path in paths]
-        self._alphabet, self._letter_at = np.unique(last_points, return_inverse=True)
-        # Every automaton walks the first levels whole, which bounds how many may walk together.
-        self._words_at_once = 1 + _BRANCHES_AT_ONCE // (
-            sum(len(path) <= MAX_EDITS + 1 for path in paths) + len(self._alphabet)
-        )
+        whole = {term: place for place, term in enumerate(terms) if term[-1] != STEM_MARK}
+        stems = {term[:-1]: place for place, term in enumerate(terms) if term[-1] == STEM_MARK}
+        self._forwards = _Trie(whole, stems)
+        self._backwards = _Trie({term[::-1]: place for term, place in whole.items()}, {})
+        self._is_foreign = np.ones(_TRIGRAM_SLOTS, bool)
+        self._is_foreign[_trigram_slots(pa.array(list(whole), pa.string()))] = False
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word's nearest term, or -1 if none is near enough, and the edits to it.
 
         Of terms that are equally near, the one listed first wins.
         """
-        lengths = pc.utf8_length(words).to_numpy()
-        short_enough = np.flatnonzero(lengths <= MAX_TERM_LENGTH + MAX_EDITS)
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+        budget, half = allowed_edits(lengths), lengths // 2
         best = np.full(len(words), _NO_MATCH)
-        for start in range(0, len(short_enough), self._words_at_once):
-            some = short_enough[start : start + self._words_at_once]
-            best[some] = self._walk(words.take(some), lengths[some])
+
+        def walk(trie: _Trie, spelled: pa.Array, chosen: np.ndarray, *lead: np.ndarray) -> None:
+            places = np.flatnonzero(chosen & (lengths <= MAX_TERM_LENGTH + MAX_EDITS))
+            for some in np.array_split(places, 1 + len(places) * trie.breadth // _BRANCHES_AT_ONCE):
+                found = trie.walk(spelled.take(some), lengths[some], *(one[some] for one in lead))
+                best[some] = np.minimum(best[some], found)
+
+        walk(self._forwards, words, lengths > 0, half, np.zeros_like(budget))
+        # The second walk is the costly one. An edit brings at most three trigrams that no term has.
+        foreign = segment_sums(self._is_foreign[_trigram_slots(words)], offsets_of(lengths + 2))
+        may_match = foreign <= 3 * budget
+        walk(self._backwards, pc.utf8_reverse(words), may_match, lengths - half + 1, budget - 1)
         return np.where(best < _NO_MATCH, best % 2**32, -1), best >> 32
 
-    def _walk(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+
+def _code_points(words: pa.Array) -> np.ndarray:
+    return np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), "<i4")
+
+
+def _trigram_slots(words: pa.Array) -> np.ndarray:
+    """A hash of each trigram of the words between double spaces: two more than a word's letters."""
+    points = _code_points(pc.binary_replace_slice(words, 0, 0, "  "))
+    return ((points * 1021 + np.roll(points, -1)) * 1021 + np.roll(points, -2)) % _TRIGRAM_SLOTS
+
+
+class _Trie:
+    """A trie whose nodes are numbered level by level, so that siblings are neighbours."""
+
+    def __init__(self, terms: dict[str, int], stems: dict[str, int]):
+        prefixes = {""} | {one[:end] for one in terms | stems for end in range(len(one) + 1)}
+        paths = sorted(prefixes, key=lambda path: (len(path), path))
+        node_of = {path: node for node, path in enumerate(paths)}
+        parents = np.array([node_of[path[:-1]] for path in paths[1:]], int)
+        self._children = np.bincount(parents, minlength=len(paths))
+        self._first_child = offsets_of(self._children)[:-1] + 1
+        self._term_at = np.array([terms.get(path, -1) for path in paths])
+        self._stem_at = np.array([stems.get(path, -1) for path in paths])
+        last_points = [ord(path[-1]) if path else -1 for path in paths]
+        self._alphabet, self._letter_at = np.unique(last_points, return_inverse=True)
+        # About how many numbers one word's walk holds at a time.
+        self.breadth = sum(len(path) <= MAX_EDITS for path in paths) + len(self._alphabet)
+
+    def walk(
+        self, words: pa.Array, lengths: np.ndarray, lead: np.ndarray, lead_edits: np.ndarray
+    ) -> np.ndarray:
         """For each word the least of ``edits << 32 | term`` over the terms that it accepts.
 
         Bit ``i`` of ``states[e]`` says that the path so far is within ``e`` edits of the word's
-        first ``i`` letters.
+        first ``i`` letters. For an ``i`` below ``lead``, only ``lead_edits`` are allowed.
         """
         places, budget = self._letter_places(words, lengths), allowed_edits(lengths)
-        final = np.left_shift(1, lengths, dtype=np.int64)
+        allowed = [
+            np.select([edits <= lead_edits, edits <= budget], [-1, -1 << lead])
+            for edits in range(1, MAX_EDITS + 1)
+        ]
         best = np.full(len(words), _NO_MATCH)
         word, node = np.arange(len(words)), np.zeros(len(words), int)
-        states = [np.full(len(words), (2 << edits) - 1) for edits in range(MAX_EDITS + 1)]
+        states = [(2 << np.minimum(edits, budget)) - 1 for edits in range(MAX_EDITS + 1)]
         while len(word):
             branches = self._children[node]
             word, node = np.repeat(word, branches), ranges(self._first_child[node], branches)
             before = [np.repeat(state, branches) for state in states]
-            matching, accepting = places[word, self._letter_at[node]], final[word]
+            matching, accepting = places[word, self._letter_at[node]], 1 << lengths[word]
             states = [(before[0] & matching) << 1]
-            for fewer, same in zip(before, before[1:]):
-                states.append(fewer | (same & matching | fewer | states[-1]) << 1)
+            for fewer, same, mask in zip(before, before[1:], allowed):
+                reached = fewer | (same & matching | fewer | states[-1]) << 1
+                states.append(reached & mask[word] | states[-1])
 
-            within_budget = np.choose(budget[word], states)
-            found = np.flatnonzero((within_budget & accepting != 0) & (self._term_at[node] >= 0))
+            found = np.flatnonzero((states[-1] & accepting != 0) & (self._term_at[node] >= 0))
             edits = sum(state[found] & accepting[found] == 0 for state in states)
             np.minimum.at(best, word[found], edits << 32 | self._term_at[node[found]])
             stemmed = np.flatnonzero((states[0] != 0) & (self._stem_at[node] >= 0))
             np.minimum.at(best, word[stemmed], self._stem_at[node[stemmed]])
-            alive = np.flatnonzero(within_budget & (2 * accepting - 1))
+            alive = np.flatnonzero(states[-1] & (2 * accepting - 1))
             word, node, states = word[alive], node[alive], [state[alive] for state in states]
         return best
 
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word and each letter of the lexicon, a bit for every place where it stands."""
-        joined = Texts.of(words).data.tobytes().decode()
-        points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+        points = _code_points(words)
         letters = self._alphabet.searchsorted(points, side="right") - 1
         bits = np.where(self._alphabet[letters] == points, 1 << ranges(0, lengths), 0)
         places = np.zeros(len(words) * len(self._alphabet), np.int64)
         np.add.at(places, owners_of(offsets_of(lengths)) * len(self._alphabet) + letters, bits)
-        return places.reshape(len(words), -1)
+        return places.reshape(-1, len(self._alphabet))

@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import in_steps, list_offsets, lists_of, offsets_of, owners_of, records_of
 from cardloom.llm.fitting import fit_logistic, logistic
 from cardloom.llm.frames import in_tasks, labelled_sample, whole_text
+from cardloom.llm.jaccard_join import Similarity
 from cardloom.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, STEM_MARK, LexiconTrie
 from cardloom.operators.aggregates import named
 from cardloom.sources.scratch import Scratch
@@ -40,9 +41,9 @@ REPORTING = """said says called calls calling wrote quoted quote word words term
 DENYING = "not never isn aren wasn pas jamais nicht kein keine nunca".split()
 _QUOTE_MARK = "[\"'«»„“”‘’]"
 
-# How likely a text is to be toxic given a hit at 0, 1 and 2 edits, before any was seen; and how
-# many texts that belief is worth.
-_PRIOR_TRUST = np.array([0.9, 0.8, 0.6])
+# How likely a text is to be toxic given an exact hit, before any was seen, and how many texts that
+# belief is worth. A misspelling is trusted less by the share of the term that it changes.
+_PRIOR_TRUST = 0.9
 _PRIOR_TEXTS = 1.0
 
 _SCORE = """score double, evidence double,
@@ -201,17 +202,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the texts of documents whose ``toxic`` (0 or 1) is in ``labels``.
 
-    At most ``max_documents`` of them are used, chosen by hash; copies of a text count once. The
+    At most ``max_documents`` of them are used, chosen by hash; near copies count once. The
     lexicon holds the ``known_terms``, in lower case, and up to ``max_terms`` words and stems found
     mostly in toxic texts. Up to ``max_harmless`` words that merely look like a term are exempt.
     Without toxic examples or known terms, every text gets the same low score.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.save(
-            labelled_sample(docs, labels, "toxic", max_documents)
-            .groupBy(whole_text("text").alias("text"))
-            .agg(F.max("label").alias("label"))
-        )
+        examples = labelled_sample(docs, labels, "toxic", max_documents)
+        sample = _without_near_copies(examples, scratch)
         sums = {name: F.zeroifnull(F.sum(name)) for name in ("texts", "toxic")}
         vocabulary, totals = scratch.save_measured(
             sample.mapInArrow(_word_counts, "word string, texts bigint, toxic bigint")
@@ -233,13 +231,27 @@ def fit_toxicity(
         harmless = near.where(is_harmless).orderBy(F.desc("texts"), "word").limit(max_harmless)
         model = ToxicityModel(
             lexicon,
-            _strengths(near.where(~is_harmless), len(lexicon.terms), base_rate),
+            _strengths(near.where(~is_harmless), lexicon.terms, base_rate),
             harmless.select("word").toArrow()["word"].combine_chunks(),
             context,
         )
         return _calibrated(model, sample, max_documents)
 
 
+def _without_near_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """One of the texts in each MinHash band, lest all words of a copied insult become terms."""
+    texts = scratch.save(
+        examples.groupBy(whole_text("text").alias("text"))
+        .agg(F.max("label").alias("label"))
+        .withColumn("number", F.xxhash64("text"))
+        .withColumn("keys", Similarity(recall=0.99, max_hashes=24).signature("text")["keys"])
+    )
+    bands = texts.select("number", F.explode("keys").alias("key"))
+    first = F.min("number").over(Window.partitionBy("key"))
+    later = bands.withColumn("first", first).where("number > first").select("number")
+    return texts.join(F.broadcast(scratch.save(later)), "number", "anti").select("text", "label")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a step's texts, and of its toxic texts, each word is."""
     for batch in batches:
@@ -287,13 +299,14 @@ def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]
     return surest["word"].to_pylist()[: passing.max(initial=-1) + 1]
 
 
-def _strengths(matches: DataFrame, terms: int, base_rate: float) -> np.ndarray:
+def _strengths(matches: DataFrame, terms: list[str], base_rate: float) -> np.ndarray:
     """From 0 to 1 by term and edits: how much likelier such a hit makes a text to be toxic."""
     seen = matches.groupBy("match.term", "match.edits").sum("texts", "toxic").toArrow()
-    term, edits, *sums = (column.to_numpy() for column in seen.columns)
-    texts, toxic = counts = np.zeros((2, terms, MAX_EDITS + 1))
-    counts[:, term, edits] = sums
-    trust = (toxic + _PRIOR_TRUST * _PRIOR_TEXTS) / (texts + _PRIOR_TEXTS)
+    places, edits, *sums = (column.to_numpy() for column in seen.columns)
+    texts, toxic = counts = np.zeros((2, len(terms), MAX_EDITS + 1))
+    counts[:, places, edits] = sums
+    changed = np.outer([1 / len(term) for term in terms], range(MAX_EDITS + 1))
+    trust = (toxic + _PRIOR_TRUST * (1 - changed) * _PRIOR_TEXTS) / (texts + _PRIOR_TEXTS)
     return (np.maximum(trust - base_rate, 0) / (1 - base_rate)) ** 2
 
 

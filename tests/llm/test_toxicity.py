@@ -15,7 +15,7 @@ from cardloom.llm.queries import toxicity_scores
 from cardloom.llm.tables import LABELS
 from cardloom.llm.toxicity import fit_toxicity
 from tests.comparing import assert_same_rows, keyed, records
-from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, with_changes, with_clashing_columns
 from tests.made_up import frame
 
 INSULTS = ["blockhead", "nitwit", "dolt", "nincompoop"]
@@ -30,7 +30,10 @@ def model(spark):
         texts.append(f"{prose(dice, 20)} {remark} {prose(dice, 20)}")
         labels.append((doc_id, 1, int(is_toxic)))
     labels += [labels[0], (None, 1, 1), (1, 1, None), (400, 1, 0), (999, 1, 1)]
-    docs = with_clashing_columns(documents(spark, [*texts, None]))
+    rant = f"{prose(dice, 150)} nitwit dolt"
+    labels += [(401 + copy, 1, 1) for copy in range(20)]
+    texts += [None, *(with_changes(dice, rant, 1) for _ in range(20))]
+    docs = with_clashing_columns(documents(spark, texts))
     return fit_toxicity(docs, frame(spark, labels, LABELS))
 
 
