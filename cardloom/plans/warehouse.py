@@ -75,6 +75,8 @@ def warehouse_summary(lake: Lake) -> DataFrame:
         .groupBy("table_name")
         .agg(F.expr("count(*) - 1 AS row_count"), F.count_distinct("id").alias("distinct_ids"))
         .withColumn("schema_validation_passed", F.lit(True))
+        .coalesce(1)
+        .sortWithinPartitions("table_name")
     )
 
 
