@@ -1,12 +1,13 @@
 """SimHash fingerprints of lines, cut into blocks to join on.
 
-Each bit of a fingerprint is a vote of the line's word pairs (Charikar, 2002). By the
+Each bit of a fingerprint is a vote of the line's distinct word pairs (Charikar, 2002). By the
 pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a
 whole block. A line has so few features that one changed word would flip bits in every block, so
 each pair votes in one block only. A changed word then reaches three blocks at most.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -14,7 +15,7 @@ from cardloom.llm.arrays import GOLDEN, Texts, owners_of, scramble
 
 BLOCKS = 8
 # Wide enough that few of a trillion lines share a block by chance.
-BLOCK_BITS = 45
+BLOCK_BITS = 54
 MIN_VOTERS = 3
 
 # Three votes are counted at a time, in three fields of one 64-bit number.
@@ -32,21 +33,19 @@ def simhash_blocks(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(words.hashes, 1), 0)
     pairs = scramble(previous * GOLDEN + words.hashes)
     slots = owners * BLOCKS + (words.hashes % BLOCKS).view(np.int64)
-    count = len(lines) * BLOCKS
-    # One pair of each block gets an extra half vote, so that no vote is tied.
-    highest = np.zeros(count, np.uint64)
-    np.maximum.at(highest, slots, pairs)
-    weights = (pairs == highest[slots]) + np.uint64(2)
+    # Repeats have no vote, or long lines would all agree on the blocks of their commonest pairs.
+    is_new = ~pd.Series(pairs + GOLDEN * owners.view(np.uint64)).duplicated().to_numpy()
+    pairs, slots, count = pairs[is_new], slots[is_new], len(lines) * BLOCKS
 
     # A field starts so high that a majority of ayes just carries into its top bit.
-    half = np.bincount(slots, weights, count).astype(np.uint64) // 2
-    start = (2 ** (_FIELD_BITS - 1) - 1 - half) * _FIELD_ONES
+    voters = np.bincount(slots, minlength=count)
+    start = (2 ** (_FIELD_BITS - 1) - 1 - voters // 2).view(np.uint64) * _FIELD_ONES
     blocks = np.zeros(count, np.uint64)
     for bit in range(BLOCK_BITS // 3):
         tallies = start.copy()
-        np.add.at(tallies, slots, (pairs >> bit & _FIELD_ONES) * weights)
+        np.add.at(tallies, slots, pairs >> bit & _FIELD_ONES)
         blocks |= (tallies >> (_FIELD_BITS - 1) & _FIELD_ONES) << bit
-    return blocks.reshape(-1, BLOCKS), np.bincount(slots, minlength=count).reshape(-1, BLOCKS)
+    return blocks.reshape(-1, BLOCKS), voters.reshape(-1, BLOCKS)
 
 
 def block_keys(lines: pa.Array) -> np.ndarray:
