@@ -20,14 +20,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.graphs import connected_components
-from cardloom.operators.joins import busy_keys, lookup_join, salted_join, with_salts
+from cardloom.operators.joins import busy_keys, lookup_join, salt_of, salted_join
 from cardloom.sources.scratch import Scratch
 
 BLOCK_ITEMS = 1024
+SAMPLE_ONE_IN = 16
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 
 
@@ -46,22 +47,32 @@ class Tile:
 Comparison = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_buckets(items: DataFrame, scratch: Scratch) -> DataFrame:
-    """Of items with a unique ``number`` and a list of ``keys``, those that share a key.
+def shared_buckets(items: DataFrame) -> DataFrame:
+    """Of items with a unique ``number`` and a list of ``keys``, all those that share a key.
 
-    They come with their shared ``buckets`` and their ``home``, the lowest number in any of them.
+    They come with their shared ``buckets`` and their ``home``, a low number in one of them. A
+    sample shows beforehand which buckets are busy. Those are shared for certain, so their members
+    need not come together, and are spread by salt.
     """
     entries = items.select("number", F.explode("keys").alias("key"))
-    buckets = scratch.save(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("number").alias("lowest"))
-        .where("size > 1")
+    estimates = (
+        entries.where(F.xxhash64("number") % SAMPLE_ONE_IN == 0)
+        .groupBy("key")
+        .agg((F.count("*") * SAMPLE_ONE_IN).alias("size"), F.min("number").alias("busy_home"))
     )
-    busy = busy_keys(buckets, ["key"])
+    busy = F.broadcast(busy_keys(estimates, ["key", "busy_home"]))
+    bucket = Window.partitionBy("salted_key")
     return (
-        salted_join(with_salts(entries, busy), with_salts(buckets, busy), ["key"], ["number"])
+        entries.join(busy, "key", "left")
+        .fillna({"_salts": 1})
+        .withColumn("salted_key", F.col("key").bitwiseXOR(salt_of(["number"], F.col("_salts"))))
+        .withColumns({"size": F.count("*").over(bucket), "lowest": F.min("number").over(bucket)})
+        .where("size > 1 OR busy_home IS NOT NULL")
         .groupBy("number")
-        .agg(F.expr("min(lowest) AS home"), F.expr("collect_list(struct(key, _salts)) AS buckets"))
+        .agg(
+            F.expr("coalesce(min(busy_home), min(lowest)) AS home"),
+            F.expr("collect_list(struct(key, _salts)) AS buckets"),
+        )
     )
 
 

@@ -39,7 +39,7 @@ def document_key(docs: DataFrame) -> Column:
     The key itself is never null, so rows without an id, or with the id of another text, join well.
     It has the very type that it is read back with, so a join to a saved key keeps its partitioning.
     """
-    key = F.struct("doc_id", F.xxhash64(whole_text("text")))
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
     return key.cast(f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>")
 
 

@@ -172,7 +172,7 @@ def _members(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The sets that share a band with another, read again in full."""
-    sharing = buckets.shared_buckets(sets, scratch).join(sets, "number")
+    sharing = buckets.shared_buckets(sets).join(sets, "number")
     texts = docs.select(document_key(docs).alias("item"), whole_text("text").alias("text"))
     ngrams = in_tasks(similarity.ngram_sets, F.col("text"), "array<bigint>")
     return scratch.save(

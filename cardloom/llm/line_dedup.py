@@ -69,16 +69,17 @@ def dedup_lines(
         compare = partial(_spanning_links, min_similarity=min_similarity)
         later = buckets.connect(members, compare, scratch, block_items).where("item <> group")
         firsts = materialize(
-            distinct.selectExpr("item.document", "item.line AS first")
-            .unionByName(later.selectExpr("item.document", "item.line AS later"), True)
-            .groupBy("document")
+            distinct.selectExpr("item.document.*", "item.line AS first")
+            .unionByName(later.selectExpr("item.document.*", "item.line AS later"), True)
+            .groupBy("text_hash", "doc_id")
             .agg(F.array_except(F.collect_list("first"), F.collect_list("later")).alias("firsts"))
+            .selectExpr("struct(doc_id, text_hash) AS document", "firsts")
         )
     rows = (
         packed(docs, document=document_key(docs))
         .join(firsts, "document", "left")
         .dropDuplicates(["document"])
-        .withColumn("lines", F.split(whole_text("row.text"), "\n"))
+        .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     )
     wordless = F.transform("lines", lambda line, at: F.when(~line.rlike(r"[\p{L}\p{N}]"), at))
     staying = F.array_union(F.coalesce("firsts", F.array()), F.array_compact(wordless))
@@ -126,7 +127,7 @@ def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
 def _members(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct lines that share a block with another, read again and normalised."""
     wanted = scratch.save(
-        buckets.shared_buckets(distinct, scratch)
+        buckets.shared_buckets(distinct)
         .join(distinct, "number")
         .groupBy("item.document")
         .agg(F.collect_list(F.struct("item", "home", "buckets")).alias("wanted"))
@@ -136,10 +137,10 @@ def _members(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFram
         return F.transform("wanted", lambda one: one.withField("text", F.get(lines, one.item.line)))
 
     return (
-        docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
+        docs.select(document_key(docs).alias("document"), "text")
         .join(wanted, "document")
         .dropDuplicates(["document"])
-        .select(F.inline(bound(F.split("text", "\n"), with_texts)))
+        .select(F.inline(bound(F.split(whole_text("text"), "\n"), with_texts)))
         .withColumn("content", in_tasks(normalize_lines, F.col("text"), "string"))
         .withColumns({"copies": F.lit(1), "load": F.octet_length("content") / BLOCK_BYTES})
         .drop("text")
@@ -179,7 +180,8 @@ class _Verifier:
         lines, limits = self._lines, self._limits
         if len(others) > _FEW_NEIGHBOURS:
             # An edit takes away at most three trigrams and brings at most three.
-            least = np.abs(self._profiles[others] - self._profiles[one]).sum(axis=1) / 6
+            changes = self._profiles[others] - self._profiles[one]
+            least = (np.abs(changes).sum(axis=1) + np.abs(changes.sum(axis=1))) / 6
             others = compress(others, least <= np.maximum(np.take(limits, others), limits[one]))
         return [
             other
