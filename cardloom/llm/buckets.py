@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.graphs import connected_components
@@ -47,14 +47,14 @@ class Tile:
 Comparison = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_buckets(items: DataFrame) -> DataFrame:
+def shared_buckets(items: DataFrame, keys: Column | str = "keys") -> DataFrame:
     """Of items with a unique ``number`` and a list of ``keys``, all those that share a key.
 
     They come with their shared ``buckets`` and their ``home``, a low number in one of them. A
     sample shows beforehand which buckets are busy. Those are shared for certain, so their members
     need not come together, and are spread by salt.
     """
-    entries = items.select("number", F.explode("keys").alias("key"))
+    entries = items.select("number", F.explode(keys).alias("key"))
     estimates = (
         entries.where(F.xxhash64("number") % SAMPLE_ONE_IN == 0)
         .groupBy("key")

@@ -1,38 +1,30 @@
 """Removing lines that the corpus repeats, exactly or with small changes.
 
 Equal normalised lines are reduced to their first occurrence before anything else is done with them.
-The distinct lines are joined on the blocks of their SimHash, those that meet are verified by edit
-similarity, and the first occurrence of each connected group stays.
+The distinct lines are joined on SimHash blocks and on keys of their characters, those that meet are
+verified by edit similarity, and the first occurrence of each connected group stays.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import buckets
-from cardloom.llm.arrays import in_steps, list_offsets, lists_of, owners_of, ranges
+from cardloom.llm.arrays import in_steps, list_offsets, owners_of, ranges
 from cardloom.llm.edit_distance import within_edits
-from cardloom.llm.frames import (
-    STEP_BYTES,
-    bound,
-    document_key,
-    in_tasks,
-    packed,
-    unpacked,
-    whole_text,
-)
-from cardloom.llm.simhash import BLOCKS, block_keys
+from cardloom.llm.frames import STEP_BYTES, document_key, in_tasks, packed, unpacked, whole_text
+from cardloom.llm.line_keys import count_passes, edit_limit, line_keys
 from cardloom.sources.scratch import Scratch, materialize
 
 BLOCK_BYTES = 2**22
+_MEMBER_BYTES = "octet_length(content) + 8 * size(buckets)"
 _PROFILE_BINS = 509
 # With more neighbours than this, it pays to rule some out by their trigram profiles first.
 _FEW_NEIGHBOURS = 4
@@ -50,7 +42,7 @@ def dedup_lines(
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at ``\\n``. Two are linked if they share a SimHash block and one minus their edit
+    Lines end at ``\\n``. Two are linked if they share one of ``line_keys`` and one minus their edit
     distance over the longer length reaches ``min_similarity``, both after ``normalize_lines``. Of
     each connected group the occurrence with the lowest ``doc_id`` (null first) and then the lowest
     line number stays, as it was written. Lines without a letter or digit always stay.
@@ -62,10 +54,10 @@ def dedup_lines(
         distinct = scratch.save(
             _occurrences(docs)
             .groupBy("digest")
-            .agg(F.min(F.struct("document", "line")).alias("item"), F.first("keys").alias("keys"))
-            .select("item", "keys", F.monotonically_increasing_id().alias("number"))
+            .agg(F.expr("min(struct(document, line)) AS item"), F.first("content").alias("content"))
+            .select("item", "content", F.monotonically_increasing_id().alias("number"))
         )
-        members = scratch.save(_members(docs, distinct, scratch))
+        members = scratch.save(_members(distinct, min_similarity, scratch))
         compare = partial(_spanning_links, min_similarity=min_similarity)
         later = buckets.connect(members, compare, scratch, block_items).where("item <> group")
         firsts = materialize(
@@ -93,7 +85,7 @@ def dedup_lines(
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its ``document``, ``line`` number, ``digest`` and block ``keys``."""
+    """Every line with a word: its ``document``, ``line`` number, ``digest`` and normal ``content``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +96,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
     key_type = texts.schema["document"].dataType.simpleString()
-    columns = f"document {key_type}, line int, digest binary, keys array<bigint>"
+    columns = f"document {key_type}, line int, digest binary, content string"
     return texts.mapInArrow(describe, columns)
 
 
@@ -119,41 +111,33 @@ def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             "document": documents.take(owners_of(offsets)[has_words]),
             "line": ranges(0, np.diff(offsets))[has_words].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "keys": lists_of(block_keys(lines).ravel(), BLOCKS * np.arange(len(lines) + 1)),
+            "content": lines,
         }
     )
 
 
-def _members(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct lines that share a block with another, read again and normalised."""
-    wanted = scratch.save(
-        buckets.shared_buckets(distinct)
-        .join(distinct, "number")
-        .groupBy("item.document")
-        .agg(F.collect_list(F.struct("item", "home", "buckets")).alias("wanted"))
-    )
+def _members(distinct: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """The distinct lines that share a key with another."""
 
-    def with_texts(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("text", F.get(lines, one.item.line)))
+    def shared_in(turn: int) -> DataFrame:
+        compute = partial(line_keys, min_similarity=min_similarity, turn=turn)
+        keys = in_tasks(compute, F.col("content"), "array<bigint>")
+        return scratch.save(buckets.shared_buckets(distinct, keys))
 
     return (
-        docs.select(document_key(docs).alias("document"), "text")
-        .join(wanted, "document")
-        .dropDuplicates(["document"])
-        .select(F.inline(bound(F.split(whole_text("text"), "\n"), with_texts)))
-        .withColumn("content", in_tasks(normalize_lines, F.col("text"), "string"))
-        .withColumns({"copies": F.lit(1), "load": F.octet_length("content") / BLOCK_BYTES})
-        .drop("text")
+        reduce(DataFrame.unionByName, map(shared_in, range(count_passes(min_similarity))))
+        .groupBy("number")
+        .agg(F.min("home").alias("home"), F.flatten(F.collect_list("buckets")).alias("buckets"))
+        .join(distinct, "number")
+        .withColumns({"copies": F.lit(1), "load": F.expr(_MEMBER_BYTES) / BLOCK_BYTES})
+        .drop("number")
     )
 
 
 def _spanning_links(tile: buckets.Tile, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect a tile's groups. A line is not verified again once it has been reached."""
-    lines, keys = _Verifier(tile.contents.to_pylist(), min_similarity), tile.keys.to_pylist()
-    holders = defaultdict(set)
-    for line, own_keys in enumerate(keys):
-        for key in own_keys:
-            holders[key].add(line)
+    lines = _Verifier(tile.contents.to_pylist(), min_similarity)
+    keys = [set(own.values.to_numpy().tolist()) for own in tile.keys]
     left, right = set(tile.left.tolist()), set(tile.right.tolist())
     unreached, links = left | right, []
     while unreached:
@@ -161,7 +145,7 @@ def _spanning_links(tile: buckets.Tile, min_similarity: float) -> tuple[np.ndarr
         while waiting and unreached:
             one = waiting.pop()
             facing = unreached & (right if one in left else left)
-            neighbours = set().union(*(facing & holders[key] for key in keys[one]))
+            neighbours = (other for other in facing if not keys[one].isdisjoint(keys[other]))
             found = lines.similar(one, sorted(neighbours))
             unreached.difference_update(found)
             links += [(one, other) for other in found]
@@ -174,7 +158,7 @@ class _Verifier:
 
     def __init__(self, lines: list[str], min_similarity: float):
         self._lines = lines
-        self._limits = [int(round(len(line) * (1 - min_similarity), 6)) for line in lines]
+        self._limits = [edit_limit(len(line), min_similarity) for line in lines]
 
     def similar(self, one: int, others: list[int]) -> list[int]:
         lines, limits = self._lines, self._limits

@@ -1,0 +1,151 @@
+"""Join keys under which similar lines of any length meet.
+
+SimHash blocks only bring together lines that differ in a few words, but the edits that a similarity
+allows grow with a line's length. So lines also get bands: a band joins one MinHash of the character
+n-grams in each of four windows of a line. The chance that two lines agree on it depends on the
+share of their characters that differ, and the number of bands follows from that chance.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cardloom.llm.arrays import GOLDEN, lists_of, offsets_of, ranges, scramble
+from cardloom.llm.simhash import block_keys
+
+# For a pair at the threshold whose edits hit the windows as often as on average.
+TARGET_RECALL = 0.999
+# Keys are joined in passes of about this many per line, which bounds the disk space in use.
+KEYS_PER_PASS = 64
+
+_WINDOWS = 4
+# Narrow windows lie near a line's two ends, where insertions have not yet shifted the text much.
+_NARROW_WIDTH = 16
+_MAX_INSET = 64
+# The windows of a short line overlap, or a shift by a few letters would leave them nothing alike.
+_MIN_WIDTH = 12
+# A band also holds a class of lengths, so many times as wide as similar lines can be apart.
+_LENGTH_CLASS = 4
+_GRAM_FACTOR = np.uint32(0x9E3779B1)
+
+
+@dataclass(frozen=True)
+class _Banding:
+    """Bands for the pairs whose longer line has from ``shortest`` to ``longest`` characters.
+
+    Narrow windows find scattered typos. Wide ones are a line's quarters, and find changed words
+    and passages wherever they are.
+    """
+
+    gram: int
+    shortest: int
+    longest: float = math.inf
+    is_wide: bool = False
+
+    def bands(self, min_similarity: float) -> int:
+        # An n-gram outlasts typos letter by letter, and changed words about four letters at a time.
+        intact = min_similarity ** (1 + (self.gram - 1) / (4 if self.is_wide else 1))
+        agreeing = min((intact / (2 - intact)) ** _WINDOWS, TARGET_RECALL)
+        return math.ceil(math.log1p(-TARGET_RECALL) / math.log1p(-agreeing))
+
+
+_BANDINGS = (
+    _Banding(4, 65),
+    _Banding(9, 128, is_wide=True),
+)
+
+
+def count_passes(min_similarity: float) -> int:
+    """In how many passes the keys are joined."""
+    bands = sum(one.bands(min_similarity) for one in _BANDINGS if one.longest == math.inf)
+    return math.ceil(bands / KEYS_PER_PASS)
+
+
+def edit_limit(length: int, min_similarity: float) -> int:
+    """The edits by which a line may differ from one that is no longer."""
+    return int(round(length * (1 - min_similarity), 6))
+
+
+def line_keys(lines: pa.Array, min_similarity: float, turn: int) -> pa.ListArray:
+    """Each line's keys in the pass with the number ``turn``."""
+    passes = count_passes(min_similarity)
+    points = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    starts = offsets_of(lengths)[:-1]
+    found = [(np.arange(len(lines)), block_keys(lines))] if turn == 0 else []
+    for banding in _BANDINGS:
+        is_served = (lengths >= int(banding.shortest * min_similarity)) & (lengths >= banding.gram)
+        if len(chosen := np.flatnonzero(is_served & (lengths <= banding.longest))):
+            numbers = np.arange(turn, banding.bands(min_similarity), passes, dtype=np.uint64)
+            seeds = scramble(numbers * GOLDEN + banding.gram)
+            firsts, sizes = _windows(lengths[chosen], banding, turn, passes)
+            firsts += starts[chosen, None]
+            keys = _band_keys(points, firsts, sizes, banding.gram, seeds)
+            found.append((chosen, keys + _length_classes(lengths[chosen], min_similarity, seeds)))
+    return _by_line(found, len(lines))
+
+
+def _windows(
+    lengths: np.ndarray, banding: _Banding, turn: int, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables by line and window: its first n-gram, and how many it has.
+
+    Narrow windows move with every pass, so that no single passage can spoil them all.
+    """
+    grams = (lengths - banding.gram + 1)[:, None]
+    covered = grams if banding.is_wide else np.minimum(grams, _WINDOWS * _NARROW_WIDTH)
+    edges = covered * np.arange(_WINDOWS + 1) // _WINDOWS
+    sizes = np.maximum(np.diff(edges), np.minimum(grams, _MIN_WIDTH))
+    spare = grams - covered
+    inset = np.minimum(spare // 2, _MAX_INSET) * turn // passes
+    from_start = np.arange(_WINDOWS) < turn % (_WINDOWS + 1)
+    firsts = (covered - sizes) * np.arange(_WINDOWS) // (_WINDOWS - 1)
+    return firsts + np.where(from_start, inset, spare - inset), sizes
+
+
+def _band_keys(
+    points: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, gram: int, seeds: np.ndarray
+) -> np.ndarray:
+    """One key per line and seed, from the lowest n-gram of each window in that seed's order."""
+    # Minima are fastest down the columns of a table. A window repeats its end to fill its columns.
+    firsts, sizes, height = firsts.ravel(), sizes.ravel(), min(sizes.max(), _NARROW_WIDTH)
+    columns = -(-sizes // height)
+    tops = np.repeat(firsts, columns) + height * ranges(0, columns)
+    places = np.minimum(tops + np.arange(height)[:, None], np.repeat(firsts + sizes - 1, columns))
+    # Each window has its own order, or one common n-gram would win in all four.
+    salts = np.resize(np.arange(_WINDOWS, dtype=np.uint32) * _GRAM_FACTOR, len(sizes))
+    hashes = np.tile(np.repeat(salts, columns), (height, 1))
+    for shift in range(gram):
+        hashes += points[shift:].take(places)
+        hashes *= _GRAM_FACTOR
+    hashes ^= hashes >> 15
+    lowest, edges = np.empty((len(seeds), len(sizes)), np.uint32), offsets_of(columns)[:-1]
+    order = np.empty_like(hashes)
+    for row, factor in zip(lowest, seeds.astype(np.uint32) | 1):
+        least = np.multiply(hashes, factor, out=order).min(axis=0)
+        row[:] = np.minimum.reduceat(least, edges) if len(least) > len(edges) else least
+    keys = seeds[:, None]
+    for window in range(_WINDOWS):
+        keys = keys * GOLDEN + lowest[:, window::_WINDOWS]
+    return scramble(keys).view(np.int64).T
+
+
+def _length_classes(lengths: np.ndarray, min_similarity: float, seeds: np.ndarray) -> np.ndarray:
+    """The class of each line's length, on a scale whose edges differ from seed to seed."""
+    width = -_LENGTH_CLASS * math.log(min_similarity) or 1
+    return (np.log(lengths)[:, None] / width + seeds / 2**64).astype(np.int64)
+
+
+def _by_line(found: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
+    """One list for each of ``count`` lines, from tables of keys for some of them."""
+    sizes = np.zeros(count, np.int64)
+    for chosen, keys in found:
+        sizes[chosen] += keys.shape[1]
+    values, free = np.empty(sizes.sum(), np.int64), offsets_of(sizes)
+    for chosen, keys in found:
+        values[free[chosen, None] + np.arange(keys.shape[1])] = keys
+        free[chosen] += keys.shape[1]
+    return lists_of(values, offsets_of(sizes))

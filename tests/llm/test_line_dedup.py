@@ -37,16 +37,22 @@ def share_a_block(pairs: list[tuple[str, str]]) -> np.ndarray:
     return (one == other).any(axis=1)
 
 
+def with_typos(dice: random.Random, line: str, typos: int) -> str:
+    letters = list(line)
+    for place in dice.sample(range(len(letters)), typos):
+        letters[place] = dice.choice(["", "z", letters[place] + "z"])
+    return "".join(letters)
+
+
 def plain_dedup(texts: list[str | None]) -> dict[int, str]:
     split = [(text or "").split("\n") for text in texts]
     places = [(doc, at) for doc, lines in enumerate(split) for at in range(len(lines))]
     normal = normalize_lines(pa.array([split[doc][at] for doc, at in places]))
-    lines = zip(places, normal.to_pylist(), map(set, block_keys(normal).tolist()))
     links = [
         (place, other_place)
-        for (place, one, keys), (other_place, other, other_keys) in combinations(lines, 2)
+        for (place, one), (other_place, other) in combinations(zip(places, normal.to_pylist()), 2)
         if one
-        and keys & other_keys
+        and 100 * abs(len(one) - len(other)) <= 15 * max(len(one), len(other))
         and (one == other or 100 * edit_distance(one, other) <= 15 * max(len(one), len(other)))
     ]
     first = lowest_connected(places, links)
@@ -122,6 +128,19 @@ def test_small_blocks_connect_what_comparing_all_pairs_connects(harsh_spark):
     assert keyed(found, "doc_id", "text") == plain_dedup(texts)
 
 
+def test_long_lines_with_many_changes_are_found_as_by_comparing_all_pairs(spark):
+    dice, texts = random.Random(6), []
+    for words, changes in [(100, 12), (200, 10), (300, 15), (1000, 20), (1000, 120)] * 3:
+        line = prose(dice, words)
+        texts += [line, with_changes(dice, line, changes)]
+    for words in (15, 30, 100, 400) * 3:
+        line = prose(dice, words)
+        texts += [line, with_typos(dice, line, len(line) // 8), line[len(line) // 8 :]]
+    expected = plain_dedup(texts)
+    assert sum(map(bool, expected.values())) == 27
+    assert keyed(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_odd_rows_and_very_long_lines_have_defined_results(spark):
     dice = random.Random(5)
     long, many = prose(dice, 80_000), "\n".join(f"{number:x}" for number in range(4096, 30_000))
