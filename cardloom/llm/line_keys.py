@@ -8,6 +8,7 @@ share of their characters that differ, and the number of bands follows from that
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _MIN_WIDTH = 12
 # A band also holds a class of lengths, so many times as wide as similar lines can be apart.
 _LENGTH_CLASS = 4
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
+# A few edits can change a whole window of a line this short, so its variants are listed instead.
+_TINY_LENGTH = 19
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,15 @@ class _Banding:
     def bands(self, min_similarity: float) -> int:
         # An n-gram outlasts typos letter by letter, and changed words about four letters at a time.
         intact = min_similarity ** (1 + (self.gram - 1) / (4 if self.is_wide else 1))
+        if self.longest <= _WINDOWS * _NARROW_WIDTH:
+            # Insertions also push a good part of a short line's n-grams into the next window.
+            intact *= min_similarity
         agreeing = min((intact / (2 - intact)) ** _WINDOWS, TARGET_RECALL)
         return math.ceil(math.log1p(-TARGET_RECALL) / math.log1p(-agreeing))
 
 
 _BANDINGS = (
+    _Banding(3, _TINY_LENGTH + 1, 64),
     _Banding(4, 65),
     _Banding(9, 128, is_wide=True),
 )
@@ -85,6 +92,10 @@ def line_keys(lines: pa.Array, min_similarity: float, turn: int) -> pa.ListArray
             firsts += starts[chosen, None]
             keys = _band_keys(points, firsts, sizes, banding.gram, seeds)
             found.append((chosen, keys + _length_classes(lengths[chosen], min_similarity, seeds)))
+    for length in np.unique(lengths[lengths <= _TINY_LENGTH]).tolist() if turn == 0 else ():
+        chosen = np.flatnonzero(lengths == length)
+        letters = points[starts[chosen, None] + np.arange(length)]
+        found.append((chosen, _deletion_keys(letters, edit_limit(length, min_similarity))))
     return _by_line(found, len(lines))
 
 
@@ -139,6 +150,22 @@ def _length_classes(lengths: np.ndarray, min_similarity: float, seeds: np.ndarra
     return (np.log(lengths)[:, None] / width + seeds / 2**64).astype(np.int64)
 
 
+def _deletion_keys(letters: np.ndarray, limit: int) -> np.ndarray:
+    """Keys of equally long lines, one for each way to leave out up to ``limit`` letters.
+
+    Similar lines share one for certain: that of the letters which no edit has touched.
+    """
+    length = letters.shape[1]
+    factors = scramble(GOLDEN * np.arange(1, length + 1, dtype=np.uint64))
+    keys = []
+    for size in range(length - limit, length + 1):
+        kept = np.array(list(combinations(range(length), size)), np.int64)
+        weights = np.zeros((len(kept), length), np.uint64)
+        np.put_along_axis(weights, kept, factors[:size], axis=1)
+        keys.append(letters @ weights.T)
+    return scramble(np.hstack(keys)).view(np.int64)
+
+
 def _by_line(found: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
     """One list for each of ``count`` lines, from tables of keys for some of them."""
     sizes = np.zeros(count, np.int64)

@@ -141,6 +141,16 @@ def test_long_lines_with_many_changes_are_found_as_by_comparing_all_pairs(spark)
     assert keyed(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
 
 
+def test_short_lines_with_a_typo_are_found_as_by_comparing_all_pairs(spark):
+    dice, texts = random.Random(7), ["All rights reserved", "All rights reservd"]
+    for words in [2, 3, 4, 5, 6] * 30:
+        line = prose(dice, words)
+        texts += [line, with_typos(dice, line, 1)]
+    expected = plain_dedup(texts)
+    assert expected[1] == "" and sum(map(bool, expected.values())) < 160
+    assert keyed(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_odd_rows_and_very_long_lines_have_defined_results(spark):
     dice = random.Random(5)
     long, many = prose(dice, 80_000), "\n".join(f"{number:x}" for number in range(4096, 30_000))
