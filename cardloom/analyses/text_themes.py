@@ -28,15 +28,13 @@ from cardloom.sources.scratch import Scratch
 BOND_SHARE = 1 / 3
 
 # Phrases are linked if they meet this many times as often as expected, and by this many standard
-# deviations; and if each is among the other's closest few, so that themes do not run together.
+# deviations. So that themes do not run together, they grow from the pairs in which each is among
+# the other's closest few; every other linked phrase follows its closest partner.
 LINK_LIFT = 1.5
 LINK_DEVIATIONS = 4.0
 CLOSEST_PHRASES = 5
 NAMING_PHRASES = 3
 
-# A group on a smaller part of the faces is a stock wording, not a theme.
-MIN_THEME_SHARE = 0.01
-
 _CLAUSE_END = r' ?[\n.,;:!?()"•—] ?'
 
 
@@ -47,6 +45,7 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
     and is named after the most frequent ones. A face has the theme if it has any of them. ``share``
     is its part of the faces of that color and era, ``color_lift`` that share over its share among
     all faces of the era, and ``share_change`` the difference from the color's last era with it.
+    ``theme_share`` is its part of all faces; a theme is reported however small that is.
     """
     scratch = Scratch(catalog.sets.sparkSession)
     faces, measured = scratch.save_measured(_faces_with_clauses(catalog))
@@ -75,7 +74,7 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
     )
     frequent_uses = lookup_join(uses, frequent, ["phrase"], ["card_key"], sizes=frequent)
     links = _links(scratch.save(_meetings(frequent_uses, face)), measured["row_count"])
-    themes = scratch.save(_themes(links, frequent))
+    themes = scratch.save(_themes(_closest_links(scratch.save(links)), frequent))
     members = themes.select("theme", F.explode("phrases").alias("phrase"))
     counts = (
         lookup_join(uses, members, ["phrase"], ["card_key"], "left", frequent)
@@ -85,8 +84,8 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
         .groupBy("theme", *cell)
         .agg(F.count("*").alias("faces"))
     )
-    is_common = F.col("theme_faces") >= MIN_THEME_SHARE * measured["row_count"]
-    return _compared(counts).where(is_common).join(themes, "theme")
+    theme_share = F.col("theme_faces") / measured["row_count"]
+    return _compared(counts).withColumn("theme_share", theme_share).join(themes, "theme")
 
 
 def _meetings(uses: DataFrame, face: list[str]) -> DataFrame:
@@ -115,14 +114,25 @@ def _links(pairs: DataFrame, all_faces: int) -> DataFrame:
     given, received = (F.sum("votes").over(Window.partitionBy(end)) for end in "ab")
     lift = F.col("votes") / F.col("expected")
     deviations = F.expr("(votes - expected) / sqrt(expected * usual_vote)")
-    strong = (
+    return (
         attach_totals(pairs, pairs.agg(F.sum("votes").alias("all_votes")))
         .withColumn("expected", given * received / F.col("all_votes"))
         .where((lift >= LINK_LIFT) & (deviations >= LINK_DEVIATIONS))
         .where(F.expr("faces / size_a / size_b") * all_faces >= LINK_LIFT)
+        .select("a", "b", lift.alias("lift"))
     )
-    closest = top_per_group(strong, ["a"], [lift.desc(), F.asc("b")], CLOSEST_PHRASES, "rank")
-    return closest.select("a", "b").intersect(closest.select("b", "a"))
+
+
+def _closest_links(links: DataFrame) -> DataFrame:
+    """The links that both ends count among their closest, and the best one of each other phrase.
+
+    A phrase that brings a single link cannot join two themes into one.
+    """
+    by_lift = [F.desc("lift"), F.asc("b")]
+    closest = top_per_group(links, ["a"], by_lift, CLOSEST_PHRASES, "rank")
+    mutual = closest.select("a", "b").intersect(closest.select("b", "a"))
+    loose = links.union(links.select("b", "a", "lift")).join(mutual.select("a"), "a", "left_anti")
+    return mutual.union(top_per_group(loose, ["a"], by_lift, 1, "rank").select("a", "b"))
 
 
 def _themes(links: DataFrame, frequent: DataFrame) -> DataFrame:

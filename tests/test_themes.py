@@ -36,6 +36,24 @@ def test_planted_groups_of_verbs_are_themes_of_their_color_and_era(spark):
     assert old["share_change"] is None and new["share_change"] == pytest.approx(1 / 101 - 1)
 
 
+def test_small_themes_and_loosely_linked_phrases_are_reported(spark):
+    core = ["Scry", "Peek", "Ponder", "Muse", "Dream", "Gaze", "Recall"]
+    filler = ["Target land taps", "Each relic glows", "One ally waits", "Every foe blinks"]
+    dice = random.Random(3)
+    texts = [
+        *[core] * 60,
+        *[[*core, "Wander"]] * 40,
+        *(["Wander", dice.choice(filler)] for _ in range(20)),
+        *[["Mend", "Bless"]] * 12,
+        *(dice.sample(filler, 3) for _ in range(1868)),
+    ]
+    cards = [card(f"Owl {number}", text=".\n".join(text)) for number, text in enumerate(texts)]
+    found = records(rules_text_themes(catalog(spark, cards, [raw_set("OLD", "1994-01-01")])))
+    shares = {frozenset(row["phrases"]): row["theme_share"] for row in found}
+    assert shares[frozenset(map(str.lower, [*core, "Wander"]))] == pytest.approx(0.06)
+    assert shares[frozenset(["mend", "bless"])] == pytest.approx(0.006)
+
+
 def test_a_set_is_judged_against_its_peers_without_itself(spark):
     costs = {"A": 2.0, "B": 3.0, "C": 3.0, "D": 4.0, "BIG": 8.0}
     types = ["Creature", "Artifact", "Enchantment", "Instant", "Sorcery", "Land"]
