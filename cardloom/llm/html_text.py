@@ -31,6 +31,9 @@ _STYLE_PROPERTY = re.compile(
     r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)"
 )
 
+# Work that pauses for each piece of work that it yields, so that nesting needs no recursion.
+type _Steps = Iterator[_Steps]
+
 
 def extract_text(html: Column | str) -> Column:
     """A struct of a page's ``title`` and all its visible ``text``.
@@ -102,10 +105,15 @@ class _Layout:
         return self._lines
 
     def add(self, node: Element | str, inherited: dict[str, str]) -> None:
-        """Lay out a text, or an element with all inside it."""
-        if isinstance(node, str):
-            self._add_text(node, inherited)
-            return
+        """Lay out a text, or an element with all inside it, however deeply that is nested."""
+        begun = [self._add_all([node], inherited)]
+        while begun:
+            if inner := next(begun[-1], None):
+                begun.append(inner)
+            else:
+                begun.pop()
+
+    def _add_element(self, node: Element, inherited: dict[str, str]) -> _Steps:
         style = self._style(node, inherited)
         if style["display"] == "none":
             return
@@ -114,13 +122,16 @@ class _Layout:
         elif style["display"].startswith("inline") and node.tag != "table":
             # Boxes that stand side by side in a line, such as a menu's items, are kept apart.
             is_box = node.tag in _OWN_LINE or node.tag == "button" or style["display"] != "inline"
-            self._add_all([" ", *node.children, " "] if is_box else node.children, style)
+            yield self._add_all([" ", *node.children, " "] if is_box else node.children, style)
         else:
-            self._add_block(node, style)
+            yield self._add_block(node, style)
 
-    def _add_all(self, nodes: list, style: dict[str, str]) -> None:
+    def _add_all(self, nodes: list, style: dict[str, str]) -> _Steps:
         for node in nodes:
-            self.add(node, style)
+            if isinstance(node, str):
+                self._add_text(node, style)
+            else:
+                yield self._add_element(node, style)
 
     def _style(self, element: Element, inherited: dict[str, str]) -> dict[str, str]:
         tag, attributes = element.tag, element.attributes
@@ -165,24 +176,26 @@ class _Layout:
         elif even_if_empty and self._lines:
             self._lines.append("")
 
-    def _add_block(self, block: Element, style: dict[str, str]) -> None:
+    def _add_block(self, block: Element, style: dict[str, str]) -> _Steps:
         is_set_apart = block.tag in _SET_APART or (block.tag in LISTS and len(self._counters) == 1)
         self._end_line()
         self._wants_blank |= is_set_apart
         margin = self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag, "")
-        self._margins.append(margin)
+        if margin:
+            self._margins.append(margin)
         if block.tag == "table":
-            self._add_table(block, style)
+            yield self._add_table(block, style)
         elif block.tag in LISTS:
             self._counters.append(_first_number(block) if block.tag == "ol" else None)
-            self._add_all(block.children, style)
+            yield self._add_all(block.children, style)
             self._counters.pop()
         elif block.tag == "details" and "open" not in block.attributes:
-            self._add_all(_children(block, "summary")[:1], style)
+            yield self._add_all(_children(block, "summary")[:1], style)
         else:
-            self._add_all(block.children, style)
+            yield self._add_all(block.children, style)
         self._end_line()
-        self._margins.pop()
+        if margin:
+            self._margins.pop()
         self._wants_blank |= is_set_apart
 
     def _marker(self, item: Element) -> str:
@@ -193,16 +206,22 @@ class _Layout:
         self._counters[-1] = number + step, step
         return f"{number}. "
 
-    def _add_table(self, table: Element, style: dict[str, str]) -> None:
+    def _add_table(self, table: Element, style: dict[str, str]) -> _Steps:
         rows, taken_until = [], {}
         for row, row_style in self._parts(table, style, {"tr"}):
+            if row_style is None:
+                yield row
+                continue
             cells, column = [], 0
             for cell, cell_style in self._parts(row, row_style, CELLS):
+                if cell_style is None:
+                    yield cell
+                    continue
                 while taken_until.get(column, 0) > len(rows):
                     column += 1
                 span = min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
                 inside = _Layout(self._rules)
-                inside._add_all(cell.children, cell_style)
+                yield inside._add_all(cell.children, cell_style)
                 cells.append(_Cell(inside.finish(), column, span, cell_style.get("text-align")))
                 end_row = len(rows) + _number(cell, "rowspan", 1)
                 taken_until.update(dict.fromkeys(range(column, column + span), end_row))
@@ -213,10 +232,13 @@ class _Layout:
             self._pieces.append(line)
 
     def _parts(self, parent: Element, inherited: dict, wanted: set | frozenset) -> Iterator[tuple]:
-        """The visible rows or cells with their styles. Anything else goes above the table."""
+        """The visible rows or cells with their styles.
+
+        Anything else goes above the table; it comes as the steps that add it, without a style.
+        """
         for child in parent.children:
             if isinstance(child, str) or not (child.tag in wanted or child.tag in ROW_GROUPS):
-                self.add(child, inherited)
+                yield self._add_all([child], inherited), None
             elif (style := self._style(child, inherited))["display"] == "none":
                 continue
             elif child.tag in wanted:

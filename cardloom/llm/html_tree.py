@@ -5,9 +5,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# Elements nested deeper than this become siblings, as in browsers; none of their text is lost.
-MAX_DEPTH = 128
-
 
 def tags(names: str) -> frozenset[str]:
     """A set of tag names, from a list with spaces between them."""
@@ -29,6 +26,7 @@ BLOCKS = (
 _VOID = tags("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
+_FOREIGN = tags("math svg")
 _TABLE_SCOPE = tags("table template")
 _SCOPE = CELLS | _TABLE_SCOPE | tags("caption object")
 
@@ -76,10 +74,57 @@ class Page:
     style_sheets: list[str] = field(default_factory=list)
 
 
+class _Path:
+    """The open elements, numbered as they were opened. No step costs more on a deeper path."""
+
+    def __init__(self, root: Element):
+        self.innermost = root
+        self._opened = 0
+        # Blocks are kept apart, since they outlast the end of an inline element around them.
+        self._blocks, self._others = [(0, root)], [(0, root)]
+        self._numbers: dict[str, list[int]] = {}
+
+    def push(self, element: Element) -> None:
+        """Open an element inside all the others."""
+        self._opened += 1
+        (self._blocks if element.tag in BLOCKS else self._others).append((self._opened, element))
+        self._numbers.setdefault(element.tag, []).append(self._opened)
+        self.innermost = element
+
+    def pop(self) -> None:
+        """End the innermost element."""
+        self._end_from(self._numbers[self.innermost.tag][-1])
+
+    def nearest(self, names: set | frozenset) -> int:
+        """The number of the innermost open element of the names, or 0."""
+        found = self._numbers.keys() & names
+        return max(self._numbers[name][-1] for name in found) if found else 0
+
+    def end_nearest(
+        self, names: set | frozenset, limits: frozenset, keep_blocks: bool = False
+    ) -> bool:
+        """End the innermost element of the names with all inside it, unless a limit intervenes."""
+        number = self.nearest(names)
+        if not number or number < self.nearest(limits):
+            return False
+        self._end_from(number, keep_blocks)
+        return True
+
+    def _end_from(self, number: int, keep_blocks: bool = False) -> None:
+        for stack in (self._others,) if keep_blocks else (self._others, self._blocks):
+            while stack[-1][0] >= number:
+                tag = stack.pop()[1].tag
+                self._numbers[tag].pop()
+                if not self._numbers[tag]:
+                    del self._numbers[tag]
+        block, other = self._blocks[-1], self._others[-1]
+        self.innermost = block[1] if block[0] > other[0] else other[1]
+
+
 def parse(html: str) -> Page:
     """The tree of a page, with the tags that its author left out. No markup is an error."""
     page = Page(Element("body"))
-    path = [page.body]
+    path = _Path(page.body)
     for kind, value, attributes in _tokens(re.sub("\r\n?", "\n", html).replace("\0", "")):
         if kind == "text":
             _add_text(page, path, value)
@@ -115,69 +160,47 @@ def _unescaped(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _add_text(page: Page, path: list[Element], text: str) -> None:
-    parent = path[-1]
+def _add_text(page: Page, path: _Path, text: str) -> None:
+    parent = path.innermost
     if parent.tag == "style":
         page.style_sheets.append(text)
-    elif parent.tag == "title" and page.title is None and not _is_foreign(path):
+    elif parent.tag == "title" and page.title is None and not path.nearest(_FOREIGN):
         page.title = " ".join(text.split())
     elif parent.tag in ("listing", "pre", "textarea") and not parent.children:
         text = text.removeprefix("\n")
     parent.children.append(text)
 
 
-def _open(path: list[Element], tag: str, source: str) -> None:
-    if tag in _TABLE_PARTS and all(element.tag != "table" for element in path):
+def _open(path: _Path, tag: str, source: str) -> None:
+    if tag in _TABLE_PARTS and not path.nearest({"table"}):
         return
     if tag in BLOCKS:
-        _end_nearest(path, {"p"}, _SCOPE)
+        path.end_nearest({"p"}, _SCOPE)
     if tag in _IMPLIED_ENDS:
-        while _end_nearest(path, *_IMPLIED_ENDS[tag]):
+        while path.end_nearest(*_IMPLIED_ENDS[tag]):
             pass
     if tag in _TABLE_PARTS:
-        while path[-1].tag not in ROW_GROUPS | _TABLE_SCOPE | {"tr"}:
+        while path.innermost.tag not in ROW_GROUPS | _TABLE_SCOPE | {"tr"}:
             path.pop()
-    if tag in CELLS and path[-1].tag != "tr":
+    if tag in CELLS and path.innermost.tag != "tr":
         _open(path, "tr", "")
     # Of an attribute that is given twice, the first value counts.
     found = reversed(_ATTRIBUTE.findall(source))
     element = Element(tag, {name.lower(): "".join(values) for name, *values in found})
-    del path[MAX_DEPTH:]
-    path[-1].children.append(element)
-    path.append(element)
-    if tag in _VOID or (source.endswith("/") and _is_foreign(path)):
+    path.innermost.children.append(element)
+    path.push(element)
+    if tag in _VOID or (source.endswith("/") and path.nearest(_FOREIGN)):
         path.pop()
 
 
-def _close(path: list[Element], tag: str) -> None:
-    if path[-1].tag == tag:
+def _close(path: _Path, tag: str) -> None:
+    if path.innermost.tag == tag:
         path.pop()
     elif tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
-        _end_nearest(path, {tag}, _TABLE_SCOPE)
+        path.end_nearest({tag}, _TABLE_SCOPE)
     elif tag in BLOCKS or tag in _SCOPE:
-        if not _end_nearest(path, HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag == "p":
-            path[-1].children.append(Element("p"))
+        if not path.end_nearest(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag == "p":
+            path.innermost.children.append(Element("p"))
     else:
-        _close_inline(path, tag)
-
-
-def _close_inline(path: list[Element], tag: str) -> None:
-    """End an inline element. Blocks that are open inside it go on, and end it when they do."""
-    before = list(path)
-    if _end_nearest(path, {tag}, _SCOPE):
-        path.extend(element for element in before[len(path) :] if element.tag in BLOCKS)
-
-
-def _end_nearest(path: list[Element], names: set | frozenset, limits: frozenset) -> bool:
-    """End the innermost open element of the names with all inside it, unless a limit intervenes."""
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag in names:
-            del path[depth:]
-            return True
-        if path[depth].tag in limits:
-            break
-    return False
-
-
-def _is_foreign(path: list[Element]) -> bool:
-    return any(element.tag in ("math", "svg") for element in path)
+        # Blocks that are open inside an inline element go on, and end it when they do.
+        path.end_nearest({tag}, _SCOPE, keep_blocks=True)

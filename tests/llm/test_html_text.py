@@ -84,6 +84,13 @@ def test_very_deep_nesting_keeps_all_text(opening):
     assert render(f"{opening}x " * 3000)[1].count("x") == 3000
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<span>", "<div>"])
+@pytest.mark.parametrize("depth", [127, 128, 20_000])
+def test_tables_lists_and_hidden_elements_are_the_same_at_any_depth(wrapper, depth):
+    page = "<table><tr><td>A<td>B</table><div hidden><p>unseen</div><ol><li>c<ul><li>d</ol>"
+    assert render(wrapper * depth + page)[1] == "A  B\n\n1. c\n   * d"
+
+
 @pytest.mark.parametrize("unclosed", ["<a ", "<!--", '<a b="', "<script>", "<"])
 def test_unclosed_markup_is_read_once(unclosed):
     assert render("a&#" + "9" * 5000 + unclosed * 100_000)[1].startswith("a�")
