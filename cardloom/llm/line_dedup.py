@@ -10,6 +10,7 @@ from functools import cached_property, partial, reduce
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -17,13 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import buckets
-from cardloom.llm.arrays import in_steps, list_offsets, owners_of, ranges
+from cardloom.llm.arrays import (
+    GOLDEN,
+    in_steps,
+    list_offsets,
+    lists_of,
+    offsets_of,
+    owners_of,
+    ranges,
+    scramble,
+)
 from cardloom.llm.edit_distance import within_edits
 from cardloom.llm.frames import STEP_BYTES, document_key, in_tasks, packed, unpacked, whole_text
-from cardloom.llm.line_keys import count_passes, edit_limit, line_keys
+from cardloom.llm.line_keys import KEYS_PER_PASS, count_passes, edit_limit, line_keys
 from cardloom.sources.scratch import Scratch, materialize
 
 BLOCK_BYTES = 2**22
+_KEYS_PER_PART = 2**18
 _MEMBER_BYTES = "octet_length(content) + 8 * size(buckets)"
 _PROFILE_BINS = 509
 # With more neighbours than this, it pays to rule some out by their trigram profiles first.
@@ -51,13 +62,13 @@ def dedup_lines(
     becomes an empty one, of one line. A document may lose all its lines; it is not dropped.
     """
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.save(
+        distinct, measured = scratch.save_measured(
             _occurrences(docs)
             .groupBy("digest")
             .agg(F.expr("min(struct(document, line)) AS item"), F.first("content").alias("content"))
             .select("item", "content", F.monotonically_increasing_id().alias("number"))
         )
-        members = scratch.save(_members(distinct, min_similarity, scratch))
+        members = scratch.save(_members(distinct, measured["row_count"], min_similarity, scratch))
         compare = partial(_spanning_links, min_similarity=min_similarity)
         later = buckets.connect(members, compare, scratch, block_items).where("item <> group")
         firsts = materialize(
@@ -116,24 +127,58 @@ def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def _members(distinct: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
-    """The distinct lines that share a key with another."""
+def _members(distinct: DataFrame, count: int, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """Those of the ``count`` distinct lines that share a key with another.
 
-    def shared_in(turn: int) -> DataFrame:
-        compute = partial(line_keys, min_similarity=min_similarity, turn=turn)
-        keys = in_tasks(compute, F.col("content"), "array<bigint>")
-        return scratch.save(buckets.shared_buckets(distinct, keys))
+    Nearly every key occurs only once, so keys travel in lists until the repeated ones are known.
+    """
+    lines, parts = distinct.select("number", "content"), count * KEYS_PER_PASS // _KEYS_PER_PART + 1
+
+    def repeated_in(turn: int) -> DataFrame:
+        deal = partial(_deal_keys, parts=parts, min_similarity=min_similarity, turn=turn)
+        return (
+            lines.mapInArrow(deal, "part long, keys array<long>, numbers array<long>")
+            .groupBy("part")
+            .applyInArrow(_repeated_keys, "number long, key long")
+        )
 
+    with Scratch(distinct.sparkSession) as passes:
+        found = [passes.save(repeated_in(turn)) for turn in range(count_passes(min_similarity))]
+        repeated = scratch.save(reduce(DataFrame.union, found).distinct())
     return (
-        reduce(DataFrame.unionByName, map(shared_in, range(count_passes(min_similarity))))
-        .groupBy("number")
-        .agg(F.min("home").alias("home"), F.flatten(F.collect_list("buckets")).alias("buckets"))
+        buckets.shared_buckets(repeated.select("number", F.array("key").alias("keys")))
         .join(distinct, "number")
         .withColumns({"copies": F.lit(1), "load": F.expr(_MEMBER_BYTES) / BLOCK_BYTES})
         .drop("number")
     )
 
 
+def _deal_keys(
+    batches: Iterator[pa.RecordBatch], parts: int, min_similarity: float, turn: int
+) -> Iterator[pa.RecordBatch]:
+    """For each batch and ``part`` of the key space, its ``keys`` and their lines' ``numbers``."""
+    for batch in filter(len, batches):
+        steps = in_steps(batch["content"], STEP_BYTES)
+        lists = pa.concat_arrays([line_keys(lines, min_similarity, turn) for lines in steps])
+        keys = lists.flatten().to_numpy()
+        numbers = np.repeat(batch["number"].to_numpy(), np.diff(list_offsets(lists)))
+        part = (keys % parts).astype(np.min_scalar_type(parts))
+        order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
+        offsets = offsets_of(sizes[sizes > 0])
+        dealt = (lists_of(values[order], offsets) for values in (keys, numbers))
+        yield pa.record_batch([np.flatnonzero(sizes), *dealt], ["part", "keys", "numbers"])
+
+
+def _repeated_keys(part: pa.Table) -> pa.Table:
+    """Rename each repeated key after its lines, so the many that near copies share become one."""
+    keys, numbers = (pc.list_flatten(part[name]).to_numpy() for name in ("keys", "numbers"))
+    is_repeated = pd.Series(keys).duplicated(keep=False).to_numpy()
+    numbers, (bucket, names) = numbers[is_repeated], pd.factorize(keys[is_repeated])
+    holders = np.zeros(len(names), np.uint64)
+    np.add.at(holders, bucket, scramble(numbers.view(np.uint64) + GOLDEN))
+    return pa.table({"number": numbers, "key": holders[bucket].view(np.int64)})
+
+
 def _spanning_links(tile: buckets.Tile, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect a tile's groups. A line is not verified again once it has been reached."""
     lines = _Verifier(tile.contents.to_pylist(), min_similarity)
