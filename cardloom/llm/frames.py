@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import in_steps
+from cardloom.llm.arrays import in_steps, list_offsets
 from cardloom.operators.aggregates import named
 
 STEP_BYTES = 2**19
@@ -33,6 +33,16 @@ def in_tasks(
     return stepwise(values)
 
 
+def packed_ids(ids: Column | str) -> Column:
+    """Token ids as training loaders read them: little-endian unsigned 32-bit numbers."""
+
+    def pack(lists: pa.Array) -> pa.Array:
+        buffers = (4 * list_offsets(lists)).astype("<i4"), lists.flatten().to_numpy().astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
+
+    return in_tasks(pack, F.coalesce(ids, F.array().cast("array<int>")), "binary")
+
+
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart and orders them: ``doc_id``, null first, then a hash of ``text``.
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm.bpe import BytePairCodec
-from cardloom.llm.frames import whole_text
+from cardloom.llm.frames import packed_ids, whole_text
 from cardloom.llm.html_text import extract_text
 from cardloom.llm.jaccard_join import jaccard_join
 from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.mixing import plan_mix, repeating_weights
+from cardloom.llm.pieces import PieceCodec
 from cardloom.llm.quality import assess, fit_line_model
 from cardloom.llm.secret_scan import BASE_RULES, find_secrets
 from cardloom.llm.tables import read_documents, read_labels, read_pages
@@ -18,6 +19,7 @@ from cardloom.llm.vocabularies import tokenizer_file
 
 SOURCE_WEIGHTS = (1, 2, 3)
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 FOLDS = 5
@@ -85,6 +87,20 @@ def round_trip_digests(coded: Column) -> list[Column]:
     ]
 
 
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's SentencePiece ids, with begin and end, and of their decoding."""
+    codec = PieceCodec(tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+    coded = read_documents(spark, data_dir).withColumn("ids", codec.encode("text", framed=True))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the visible text of each web page."""
     pages = read_pages(spark, data_dir).withColumn("page", extract_text("html"))
