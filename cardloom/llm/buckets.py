@@ -185,14 +185,14 @@ def _compare_tiles(batch: pa.RecordBatch, edges: list[int], compare: Comparison)
         left, right = (np.flatnonzero(sides[start:end] != side) for side in (_RIGHT, _LEFT))
         if end - start > 1 and len(left) and len(right):
             one, other = compare(Tile(contents[start:end], keys[start:end], left, right))
-            lowest[start:end] = start + _lowest_connected(end - start, one, other)
+            lowest[start:end] = start + lowest_connected(end - start, one, other)
             np.add.at(links, start + one, copies[start + other])
             np.add.at(links, start + other, copies[start + one])
     found = {"item": batch["item"], "lowest": batch["item"].take(lowest), "links": links}
     return pa.record_batch(found | {"reaches_first": np.isin(lowest, edges)}).filter(links > 0)
 
 
-def _lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``count`` places, the lowest place that the links connect it with."""
     lowest = np.arange(count)
     while (apart := lowest[one] != lowest[other]).any():

@@ -1,8 +1,18 @@
 """Levenshtein distances between lines, in code points."""
 
+import math
 from bisect import bisect_left
+from itertools import batched
+
+import numpy as np
 
 ANCHOR = 12
+_LETTERS_PER_LOOK = 16
+
+
+def edit_limit(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The edits by which a line of each length may differ from one that is no longer."""
+    return (lengths * (1 - min_similarity) + 1e-6).astype(np.int64)
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -12,25 +22,35 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     one, other = _differing_parts(one, other)
     if max(len(one), len(other)) <= limit or _anchored_edits(one, other) <= limit:
         return True
-    return edit_distance(one, other) <= limit
+    return edit_distance(one, other, limit) <= limit
+
 
+def edit_distance(one: str, other: str, limit: float = math.inf) -> int:
+    """The exact distance, by the bit-vector algorithm of Myers (1999).
 
-def edit_distance(one: str, other: str) -> int:
-    """The exact distance, by the bit-vector algorithm of Myers (1999)."""
+    Once it is sure to exceed the ``limit``, some number beyond that is returned instead.
+    """
     shorter, longer = sorted((one, other), key=len)
     places = {}
     for place, letter in enumerate(longer):
         places[letter] = places.get(letter, 0) | 1 << place
     # A column of the distance table, as the rows in which its value rises and falls.
     everywhere = (1 << len(longer)) - 1
-    rises, falls = everywhere, 0
-    for letter in shorter:
-        free = places.get(letter, 0) | falls
-        level = ((free & rises) + rises) ^ rises | free
-        grown = (falls | everywhere ^ (level | rises)) << 1 | 1
-        falls = grown & level & everywhere
-        rises = ((rises & level) << 1 | everywhere ^ (grown | level)) & everywhere
-    return len(shorter) + rises.bit_count() - falls.bit_count()
+    rises, falls, left, distance = everywhere, 0, len(shorter), len(longer) - len(shorter)
+    for letters in batched(shorter, _LETTERS_PER_LOOK):
+        for letter in letters:
+            free = places.get(letter, 0) | falls
+            level = ((free & rises) + rises) ^ rises | free
+            grown = (falls | everywhere ^ (level | rises)) << 1 | 1
+            falls = grown & level & everywhere
+            rises = ((rises & level) << 1 | everywhere ^ (grown | level)) & everywhere
+        # The values on the diagonal that ends in the table's last cell never fall.
+        left -= len(letters)
+        above = everywhere >> left
+        distance = len(shorter) - left + (rises & above).bit_count() - (falls & above).bit_count()
+        if distance > limit:
+            break
+    return distance
 
 
 def _differing_parts(one: str, other: str) -> tuple[str, str]:

@@ -1,16 +1,16 @@
 """Removing lines that the corpus repeats, exactly or with small changes.
 
 Equal normalised lines are reduced to their first occurrence before anything else is done with them.
-The distinct lines are joined on SimHash blocks and on keys of their characters, those that meet are
-verified by edit similarity, and the first occurrence of each connected group stays.
+The distinct lines are joined on blocks of their SimHash fingerprints. Only those that turn out to
+be close to another are read again and verified by edit similarity, and the first occurrence of each
+connected group stays.
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial, reduce
+from functools import partial
 from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -18,58 +18,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import buckets
-from cardloom.llm.arrays import (
-    GOLDEN,
-    in_steps,
-    list_offsets,
-    lists_of,
-    offsets_of,
-    owners_of,
-    ranges,
-    scramble,
-)
-from cardloom.llm.edit_distance import within_edits
+from cardloom.llm.arrays import Texts, binaries_of, in_steps, list_offsets, owners_of, ranges
+from cardloom.llm.edit_distance import edit_limit, within_edits
 from cardloom.llm.frames import STEP_BYTES, document_key, in_tasks, packed, unpacked, whole_text
-from cardloom.llm.line_keys import KEYS_PER_PASS, count_passes, edit_limit, line_keys
+from cardloom.llm.simhash import sketch_lines
+from cardloom.llm.simhash_join import CELL_LINES, BlockJoin
 from cardloom.sources.scratch import Scratch, materialize
 
 BLOCK_BYTES = 2**22
-_KEYS_PER_PART = 2**18
 _MEMBER_BYTES = "octet_length(content) + 8 * size(buckets)"
-_PROFILE_BINS = 509
-# With more neighbours than this, it pays to rule some out by their trigram profiles first.
-_FEW_NEIGHBOURS = 4
+# In a tile of more lines than this, it pays to rule out pairs by their fingerprints first.
+_FEW_LINES = 4
+
+_SPACE = ord(" ")
+_SIGNS_TO_SPACES = bytes(
+    byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)
+)
 
 
 def normalize_lines(lines: pa.Array) -> pa.Array:
     """Lower case, with one space for each run of anything but letters, marks and digits."""
-    other = r"^\p{L}\p{M}\p{N}"
-    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), f"[{other}]{{2,}}|[{other} ]", " ")
-    return pc.ascii_trim(spaced, " ")
+    # Patterns are slow where they match often, so ASCII signs and spaces are handled as bytes.
+    rare_sign = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+    texts = Texts.of(pc.replace_substring_regex(pc.utf8_lower(lines), rare_sign, " "))
+    data = np.frombuffer(texts.data.tobytes().translate(_SIGNS_TO_SPACES), np.uint8)
+    surplus = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] == _SPACE))
+    buffers = texts.offsets - surplus.searchsorted(texts.offsets), np.delete(data, surplus)
+    spaced = pa.LargeStringArray.from_buffers(len(lines), *map(pa.py_buffer, buffers))
+    return pc.ascii_trim(spaced, " ").cast(lines.type)
 
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.85, block_items: int = buckets.BLOCK_ITEMS
+    docs: DataFrame,
+    min_similarity: float = 0.85,
+    recall: float = BlockJoin.recall,
+    block_items: int = buckets.BLOCK_ITEMS,
+    cell_lines: int = CELL_LINES,
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add ``n_lines`` and ``n_removed``.
 
-    Lines end at ``\\n``. Two are linked if they share one of ``line_keys`` and one minus their edit
-    distance over the longer length reaches ``min_similarity``, both after ``normalize_lines``. Of
-    each connected group the occurrence with the lowest ``doc_id`` (null first) and then the lowest
-    line number stays, as it was written. Lines without a letter or digit always stay.
+    Lines end at ``\\n``. Two are linked if one minus their edit distance over the longer length
+    reaches ``min_similarity``, both after ``normalize_lines``. No link is false, and one at the
+    very threshold is found with the chance ``recall``. Of each connected group the occurrence with
+    the lowest ``doc_id`` (null first) and then the lowest line number stays, as it was written.
+    Lines without a letter or digit always stay. ``block_items`` and ``cell_lines`` size the tasks.
 
     Rows that repeat both ``doc_id`` and ``text`` are one document and give one row. A null text
     becomes an empty one, of one line. A document may lose all its lines; it is not dropped.
     """
     with Scratch(docs.sparkSession) as scratch:
-        distinct, measured = scratch.save_measured(
-            _occurrences(docs)
-            .groupBy("digest")
-            .agg(F.expr("min(struct(document, line)) AS item"), F.first("content").alias("content"))
-            .select("item", "content", F.monotonically_increasing_id().alias("number"))
-        )
-        members = scratch.save(_members(distinct, measured["row_count"], min_similarity, scratch))
-        compare = partial(_spanning_links, min_similarity=min_similarity)
+        distinct, measured = scratch.save_measured(_distinct_lines(docs))
+        join = BlockJoin(measured["row_count"], min_similarity, recall, cell_lines)
+        candidates = scratch.save(join.candidates(distinct, scratch))
+        members = _members(docs, distinct, candidates, scratch)
+        compare = partial(_spanning_links, join=join)
         later = buckets.connect(members, compare, scratch, block_items).where("item <> group")
         firsts = materialize(
             distinct.selectExpr("item.document.*", "item.line AS first")
@@ -95,8 +97,8 @@ def dedup_lines(
     )
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its ``document``, ``line`` number, ``digest`` and normal ``content``."""
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct line's ``number``, its fingerprints, and its first occurrence as ``item``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +109,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
     key_type = texts.schema["document"].dataType.simpleString()
-    columns = f"document {key_type}, line int, digest binary, content string"
-    return texts.mapInArrow(describe, columns)
+    columns = f"document {key_type}, line int, digest binary, coarse binary, sketch binary"
+    return (
+        texts.mapInArrow(describe, columns)
+        .groupBy("digest")
+        .agg(
+            F.expr("min(struct(document, line)) AS item"),
+            *(F.first(name).alias(name) for name in ("coarse", "sketch")),
+        )
+        .select("item", "coarse", "sketch", F.monotonically_increasing_id().alias("number"))
+    )
 
 
 def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -117,114 +127,60 @@ def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     has_words = np.asarray(pc.not_equal(lines, ""))
     lines = lines.filter(has_words)
     digests = map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    coarse, sketches = sketch_lines(lines)
     return pa.record_batch(
         {
             "document": documents.take(owners_of(offsets)[has_words]),
             "line": ranges(0, np.diff(offsets))[has_words].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "content": lines,
+            "coarse": binaries_of(coarse),
+            "sketch": binaries_of(sketches),
         }
     )
 
 
-def _members(distinct: DataFrame, count: int, min_similarity: float, scratch: Scratch) -> DataFrame:
-    """Those of the ``count`` distinct lines that share a key with another.
-
-    Nearly every key occurs only once, so keys travel in lists until the repeated ones are known.
-    """
-    lines, parts = distinct.select("number", "content"), count * KEYS_PER_PASS // _KEYS_PER_PART + 1
-
-    def repeated_in(turn: int) -> DataFrame:
-        deal = partial(_deal_keys, parts=parts, min_similarity=min_similarity, turn=turn)
-        return (
-            lines.mapInArrow(deal, "part long, keys array<long>, numbers array<long>")
-            .groupBy("part")
-            .applyInArrow(_repeated_keys, "number long, key long")
-        )
-
-    with Scratch(distinct.sparkSession) as passes:
-        found = [passes.save(repeated_in(turn)) for turn in range(count_passes(min_similarity))]
-        repeated = scratch.save(reduce(DataFrame.union, found).distinct())
-    return (
-        buckets.shared_buckets(repeated.select("number", F.array("key").alias("keys")))
+def _members(
+    docs: DataFrame, distinct: DataFrame, candidates: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The lines that are close to another, read again from their documents."""
+    member = F.struct("item", "home", "buckets")
+    wanted = scratch.save(
+        buckets.shared_buckets(candidates.select("number", F.array("key").alias("keys")))
         .join(distinct, "number")
+        .groupBy(F.col("item.document").alias("document"))
+        .agg(F.collect_list(member).alias("members"))
+    )
+    with_lines = F.transform(
+        "members", lambda one: one.withField("content", F.get("lines", one.item.line))
+    )
+    return scratch.save(
+        docs.select(document_key(docs).alias("document"), "text")
+        .join(wanted, "document")
+        .dropDuplicates(["document"])
+        .withColumn("lines", F.split(whole_text("text"), "\n"))
+        .select(F.inline(with_lines))
+        .withColumn("content", in_tasks(normalize_lines, F.col("content"), "string"))
         .withColumns({"copies": F.lit(1), "load": F.expr(_MEMBER_BYTES) / BLOCK_BYTES})
-        .drop("number")
     )
 
 
-def _deal_keys(
-    batches: Iterator[pa.RecordBatch], parts: int, min_similarity: float, turn: int
-) -> Iterator[pa.RecordBatch]:
-    """For each batch and ``part`` of the key space, its ``keys`` and their lines' ``numbers``."""
-    for batch in filter(len, batches):
-        steps = in_steps(batch["content"], STEP_BYTES)
-        lists = pa.concat_arrays([line_keys(lines, min_similarity, turn) for lines in steps])
-        keys = lists.flatten().to_numpy()
-        numbers = np.repeat(batch["number"].to_numpy(), np.diff(list_offsets(lists)))
-        part = (keys % parts).astype(np.min_scalar_type(parts))
-        order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
-        offsets = offsets_of(sizes[sizes > 0])
-        dealt = (lists_of(values[order], offsets) for values in (keys, numbers))
-        yield pa.record_batch([np.flatnonzero(sizes), *dealt], ["part", "keys", "numbers"])
-
-
-def _repeated_keys(part: pa.Table) -> pa.Table:
-    """Rename each repeated key after its lines, so the many that near copies share become one."""
-    keys, numbers = (pc.list_flatten(part[name]).to_numpy() for name in ("keys", "numbers"))
-    is_repeated = pd.Series(keys).duplicated(keep=False).to_numpy()
-    numbers, (bucket, names) = numbers[is_repeated], pd.factorize(keys[is_repeated])
-    holders = np.zeros(len(names), np.uint64)
-    np.add.at(holders, bucket, scramble(numbers.view(np.uint64) + GOLDEN))
-    return pa.table({"number": numbers, "key": holders[bucket].view(np.int64)})
-
-
-def _spanning_links(tile: buckets.Tile, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_links(tile: buckets.Tile, join: BlockJoin) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect a tile's groups. A line is not verified again once it has been reached."""
-    lines = _Verifier(tile.contents.to_pylist(), min_similarity)
-    keys = [set(own.values.to_numpy().tolist()) for own in tile.keys]
+    lines = tile.contents.to_pylist()
+    limits = edit_limit(np.array(list(map(len, lines))), join.min_similarity).tolist()
+    sketches = sketch_lines(tile.contents)[1] if len(lines) > _FEW_LINES else None
     left, right = set(tile.left.tolist()), set(tile.right.tolist())
     unreached, links = left | right, []
     while unreached:
         waiting = [unreached.pop()]
         while waiting and unreached:
             one = waiting.pop()
-            facing = unreached & (right if one in left else left)
-            neighbours = (other for other in facing if not keys[one].isdisjoint(keys[other]))
-            found = lines.similar(one, sorted(neighbours))
-            unreached.difference_update(found)
-            links += [(one, other) for other in found]
-            waiting += found
+            facing = sorted(unreached & (right if one in left else left))
+            if sketches is not None:
+                facing = compress(facing, join.are_close(sketches[one], sketches.take(facing)))
+            for other in facing:
+                if within_edits(lines[one], lines[other], max(limits[one], limits[other])):
+                    unreached.remove(other)
+                    links.append((one, other))
+                    waiting.append(other)
     return tuple(np.array(links, int).reshape(-1, 2).T)
-
-
-class _Verifier:
-    """Decides exactly which of some lines are similar enough."""
-
-    def __init__(self, lines: list[str], min_similarity: float):
-        self._lines = lines
-        self._limits = [edit_limit(len(line), min_similarity) for line in lines]
-
-    def similar(self, one: int, others: list[int]) -> list[int]:
-        lines, limits = self._lines, self._limits
-        if len(others) > _FEW_NEIGHBOURS:
-            # An edit takes away at most three trigrams and brings at most three.
-            changes = self._profiles[others] - self._profiles[one]
-            least = (np.abs(changes).sum(axis=1) + np.abs(changes.sum(axis=1))) / 6
-            others = compress(others, least <= np.maximum(np.take(limits, others), limits[one]))
-        return [
-            other
-            for other in others
-            if within_edits(lines[one], lines[other], max(limits[one], limits[other]))
-        ]
-
-    @cached_property
-    def _profiles(self) -> np.ndarray:
-        return np.array([_profile(line) for line in self._lines])
-
-
-def _profile(line: str) -> np.ndarray:
-    """How many of a line's character trigrams fall into each of a few bins."""
-    points = np.frombuffer(line.encode("utf-32-le"), "<u4")
-    bins = (points[:-2] * 961 + points[1:-1] * 31 + points[2:]) % _PROFILE_BINS
-    return np.bincount(bins, minlength=_PROFILE_BINS).astype(np.int32)

@@ -1,63 +1,157 @@
-"""SimHash fingerprints of lines, cut into blocks to join on.
+"""SimHash fingerprints of lines, whose distance follows the share of a line that was edited.
 
-Each bit of a fingerprint is a vote of the line's distinct word pairs (Charikar, 2002). By the
-pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree on a
-whole block. A line has so few features that one changed word would flip bits in every block, so
-each pair votes in one block only. A changed word then reaches three blocks at most.
+Each bit is a weighted vote of the features of the whole line (Charikar, 2002). Plain counts would
+make all long lines of one language alike. So the line is laid round a circle, and a feature's
+weight is the sum of the directions in which it occurs: what is spread evenly cancels out, and what
+remains says where this line has its letters. Insertions only turn the directions a little.
 """
 
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardloom.llm.arrays import GOLDEN, Texts, owners_of, scramble
+from cardloom.llm.arrays import GOLDEN, code_points, offsets_of, scramble, window_hashes
+
+_SECTOR_BITS = 6
+_DIRECTIONS = np.exp(2j * np.pi * np.arange(2**_SECTOR_BITS) / 2**_SECTOR_BITS).astype(np.complex64)
+# The energy of ordinary text lies between these, if features in random places have an energy of 1.
+_LEAST_ENERGY, _MOST_ENERGY = 0.75, 1.2
+# The circle has room for so many more letters than its line, so short lines do not cancel out.
+_GAP = 6
+# Odd multipliers that mix 32-bit numbers well.
+_FACTORS = np.uint32([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35])
+_REPEAT_GRAM = 4
+_LINES_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class Fingerprint:
+    """A SimHash of so many ``bits``, over features that are hashed into ``2 ** bin_bits`` bins.
+
+    Attributes:
+        common_share: A bin is damped once it holds about this share of a line's features.
+        damage: How fast the cosine of two lines' weights falls with the share of edited letters,
+            for the kind of edit that does most harm.
+        spread: The standard deviation of the share of equal bits among such pairs.
+    """
+
+    bits: int
+    bin_bits: int
+    common_share: float
+    damage: float
+    spread: float
+
+    def agreement(self, similarity: float) -> float:
+        """The share of bits that two lines of some edit similarity can be expected to share."""
+        return 1 - math.acos(max(1 - self.damage * (1 - similarity), 0)) / math.pi
+
+    def tally(
+        self, features: np.ndarray, owners: np.ndarray, directions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Two tables by line and bin: the sum of the features' directions, and their number."""
+        bins = 2**self.bin_bits
+        slots = owners * bins + ((features ^ features >> 15) * _FACTORS[0] >> 32 - self.bin_bits)
+        sums = np.zeros((owners[-1] + 1) * bins, np.complex64)
+        np.add.at(sums, slots, directions)
+        return sums.reshape(-1, bins), np.bincount(slots, minlength=len(sums)).reshape(-1, bins)
+
+    def weigh(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights by line, axis of the circle and bin; their squares sum to its *energy*."""
+        counts = counts.astype(np.float32)
+        damping = 1 / (counts + self.common_share * counts.sum(axis=1, keepdims=True))
+        scale = np.sqrt(damping / np.vecdot(counts, damping)[:, None])
+        return np.stack([sums.real * scale, sums.imag * scale], axis=1)
+
+    def vote(self, weights: np.ndarray) -> np.ndarray:
+        """The bytes of each line's fingerprint, from its weights by axis and bin."""
+        # Whole numbers add up alike in any order, so no bit depends on the lines beside its own.
+        whole = np.rint(2**14 * weights).reshape(len(weights), -1)
+        return np.packbits(whole @ self._ballots > 0, axis=1)
 
-BLOCKS = 8
-# Wide enough that few of a trillion lines share a block by chance.
-BLOCK_BITS = 54
-MIN_VOTERS = 3
+    @cached_property
+    def _ballots(self) -> np.ndarray:
+        hashes = scramble(GOLDEN * np.arange(2 * self.bits << self.bin_bits, dtype=np.uint64))
+        return np.float32([-1, 1])[hashes & 1].reshape(-1, self.bits)
 
-# Three votes are counted at a time, in three fields of one 64-bit number.
-_FIELD_BITS = 21
-_FIELD_ONES = 1 | 1 << _FIELD_BITS | 1 << 2 * _FIELD_BITS
 
-# Scripts without spaces between words, in which each character is taken as a word.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+# Over single letters: it outlasts typos best, but tells few lines apart.
+COARSE = Fingerprint(bits=128, bin_bits=6, common_share=0.05, damage=1.6, spread=0.055)
+# Over pairs of letters that are one or two places apart.
+FINE = Fingerprint(bits=512, bin_bits=8, common_share=0.01, damage=2.25, spread=0.025)
 
+# An edit flips at most this many bits of ``parity``, which tells the odd counts of adjacent pairs.
+FLIPS_PER_EDIT = 4
+SKETCH = np.dtype([("fine", "<u8", FINE.bits // 64), ("parity", "<u8"), ("length", "<i8")])
 
-def simhash_blocks(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables by line and block: the bits of the fingerprint, and how many pairs voted."""
-    words = Texts.of(pc.replace_substring_regex(lines, _UNSPACED, r" \0 ")).words()
-    owners = owners_of(words.offsets)
-    previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(words.hashes, 1), 0)
-    pairs = scramble(previous * GOLDEN + words.hashes)
-    slots = owners * BLOCKS + (words.hashes % BLOCKS).view(np.int64)
-    # Repeats have no vote, or long lines would all agree on the blocks of their commonest pairs.
-    is_new = ~pd.Series(pairs + GOLDEN * owners.view(np.uint64)).duplicated().to_numpy()
-    pairs, slots, count = pairs[is_new], slots[is_new], len(lines) * BLOCKS
 
-    # A field starts so high that a majority of ayes just carries into its top bit.
-    voters = np.bincount(slots, minlength=count)
-    start = (2 ** (_FIELD_BITS - 1) - 1 - voters // 2).view(np.uint64) * _FIELD_ONES
-    blocks = np.zeros(count, np.uint64)
-    for bit in range(BLOCK_BITS // 3):
-        tallies = start.copy()
-        np.add.at(tallies, slots, pairs >> bit & _FIELD_ONES)
-        blocks |= (tallies >> (_FIELD_BITS - 1) & _FIELD_ONES) << bit
-    return blocks.reshape(-1, BLOCKS), voters.reshape(-1, BLOCKS)
+def sketch_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each line's ``COARSE`` fingerprint, and its ``SKETCH``."""
+    coarse, sketches = np.empty((len(lines), COARSE.bits // 8), "u1"), np.empty(len(lines), SKETCH)
+    sketches["length"] = pc.utf8_length(lines)
+    padded = pc.binary_replace_slice(lines, 0, 0, "  ")
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        some = slice(start, start + _LINES_AT_ONCE)
+        parts = _fingerprints(code_points(padded[some]), sketches["length"][some] + 2)
+        coarse[some], sketches["fine"][some], sketches["parity"][some] = parts
+    return coarse, sketches
 
 
-def block_keys(lines: pa.Array) -> np.ndarray:
-    """One join key per line and block.
+def _fingerprints(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    owners, directions = np.repeat(np.arange(len(sizes)), sizes), _directions(sizes)
+    (adjacent, adjacent_counts), (apart, apart_counts) = (
+        FINE.tally(points * _FACTORS[gap] + np.roll(points, -gap), owners, directions)
+        for gap in (1, 2)
+    )
+    fine = FINE.weigh(adjacent + apart, adjacent_counts + apart_counts)
+    coarse = COARSE.weigh(*COARSE.tally(points, owners, directions))
 
-    A block of one common word pair would join lines that share nothing else. So a key takes in the
-    following blocks until it rests on ``MIN_VOTERS`` pairs, or on the whole line.
+    # A line that repeats itself cancels out. Its longer n-grams, wherever they are, fill the gap.
+    lacking = _LEAST_ENERGY - _energy(fine)
+    if len(repeating := np.flatnonzero(lacking > 0)):
+        ngrams = _placeless_ngrams(points[np.repeat(lacking > 0, sizes)], sizes[repeating])
+        for kind, weights in ((FINE, fine), (COARSE, coarse)):
+            filling = kind.weigh(*kind.tally(*ngrams))
+            scale = np.sqrt(lacking[repeating] / (_energy(filling) + 1e-9))
+            weights[repeating] += scale[:, None, None] * filling
+
+    parity = np.packbits(adjacent_counts.reshape(len(sizes), -1, 64).sum(axis=1) & 1)
+    return COARSE.vote(_level(coarse)), FINE.vote(_level(fine)).view("<u8"), parity.view("<u8")
+
+
+def _energy(weights: np.ndarray) -> np.ndarray:
+    return np.vecdot(weights, weights).sum(axis=1)
+
+
+def _placeless_ngrams(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What to tally for the lines' n-grams, each of which has a direction of its own."""
+    spaced = np.insert(points, np.repeat(np.cumsum(sizes), _REPEAT_GRAM - 1), 0)
+    hashes = window_hashes(spaced, _REPEAT_GRAM)[np.flatnonzero(spaced)]
+    owners = np.repeat(np.arange(len(sizes)), sizes)[points > 0]
+    return hashes.astype(np.uint32), owners, _DIRECTIONS[hashes >> 64 - _SECTOR_BITS]
+
+
+def _level(weights: np.ndarray) -> np.ndarray:
+    """Turn down the axes that have too much energy.
+
+    Where a line changes its language, all weights lean along one axis, as they do in any other line
+    that changes so. That axis says little about the line.
     """
-    blocks, voters = simhash_blocks(lines)
-    keys = np.tile(GOLDEN * np.arange(1, BLOCKS + 1, dtype=np.uint64), (len(lines), 1))
-    heard = np.zeros_like(voters)
-    for step in range(BLOCKS):
-        keys = np.where(heard < MIN_VOTERS, scramble(keys + np.roll(blocks, -step, axis=1)), keys)
-        heard += np.roll(voters, -step, axis=1)
-    return keys.view(np.int64)
+    leaning = np.flatnonzero(_energy(weights) > _MOST_ENERGY)
+    energies, axes = np.linalg.eigh(weights[leaning] @ weights[leaning].mT)
+    excess = np.maximum(2 * energies / _MOST_ENERGY, 1)
+    weights[leaning] = (axes / excess[:, None] ** 0.75) @ axes.mT @ weights[leaning]
+    return weights
+
+
+def _directions(sizes: np.ndarray) -> np.ndarray:
+    """The direction of every place, from the middle of its line. A turn is 2 ** 32."""
+    steps = 2**32 // (sizes + _GAP)
+    halves = steps * sizes // 2
+    angles = np.repeat(steps.astype(np.uint32), sizes)
+    back = halves + np.append(0, (steps * sizes - halves)[:-1])
+    angles[offsets_of(sizes)[:-1]] -= back.astype(np.uint32)
+    return _DIRECTIONS.take(np.cumsum(angles, dtype=np.uint32) >> 32 - _SECTOR_BITS)

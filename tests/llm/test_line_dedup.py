@@ -5,12 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardloom.llm.edit_distance import edit_distance, within_edits
 from cardloom.llm.line_dedup import dedup_lines, normalize_lines
-from cardloom.llm.simhash import block_keys, simhash_blocks
+from cardloom.llm.queries import deduplicated_lines
 from tests.comparing import keyed, records
 from tests.llm.made_up import (
     AWKWARD_TEXTS,
@@ -32,11 +33,6 @@ def table_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def share_a_block(pairs: list[tuple[str, str]]) -> np.ndarray:
-    one, other = (block_keys(normalize_lines(pa.array(side))) for side in zip(*pairs))
-    return (one == other).any(axis=1)
-
-
 def with_typos(dice: random.Random, line: str, typos: int) -> str:
     letters = list(line)
     for place in dice.sample(range(len(letters)), typos):
@@ -78,21 +74,12 @@ def test_the_shortcuts_never_change_a_verdict():
         assert not within_edits(line, changed, distance - 1)
 
 
-def test_similar_lines_have_near_fingerprints_and_strangers_do_not():
-    dice = random.Random(2)
-    line = prose(dice, 200)
-    blocks, _ = simhash_blocks(pa.array([line, with_changes(dice, line, 6), prose(dice, 200)]))
-    _, near, far = np.bitwise_count(blocks ^ blocks[0]).sum(axis=1)
-    assert near < 60 and far > 130
-
-
-def test_small_changes_leave_a_block_whole():
-    dice = random.Random(3)
-    for words, changes, least_recall in [(10, 1, 0.8), (20, 1, 0.97), (40, 2, 0.97), (100, 4, 0.8)]:
-        lines = [prose(dice, words) for _ in range(400)]
-        met = share_a_block([(line, with_changes(dice, line, changes)) for line in lines])
-        assert met.mean() >= least_recall
-        assert not share_a_block(list(zip(lines, lines[1:]))).any()
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.sampled_from(" .,a") | st.characters(codec="utf-8"), max_size=12)))
+def test_normalising_leaves_one_space_between_lower_case_words(lines):
+    lines = pa.array(lines, pa.string())
+    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), r"[^\p{L}\p{M}\p{N}]+", " ")
+    assert normalize_lines(lines) == pc.ascii_trim(spaced, " ")
 
 
 def test_the_first_occurrence_stays_as_it_was_written(spark):
@@ -172,3 +159,51 @@ def test_odd_rows_and_very_long_lines_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_very_long_lines_on_either_side_of_the_threshold_are_told_apart(spark):
+    lines = [prose(random.Random(seed), 5000).replace(" ", "") for seed in (8, 9)]
+    near, far = (
+        "".join("z" if at % period == 0 else letter for at, letter in enumerate(line))
+        for line, period in zip(lines, (7, 6))
+    )
+    found = keyed(dedup_lines(documents(spark, [*lines, near, far])), "doc_id", "n_removed")
+    assert found == {0: 0, 1: 0, 2: 1, 3: 0}
+
+
+def similar_pairs(lines: list[str]) -> list[tuple[str, str]]:
+    """All pairs that reach 0.85. Most are ruled out since an edit spoils only three trigrams."""
+    lines = sorted(lines, key=len)
+    profiles = np.zeros((len(lines), 2048), np.int16)
+    for profile, line in zip(profiles, lines):
+        np.add.at(profile, [hash(line[at : at + 3]) % 2048 for at in range(len(line))], 1)
+    lengths, pairs = np.array(list(map(len, lines))), []
+    for place, line in enumerate(lines):
+        limit = 15 * len(line) // 100
+        first = lengths.searchsorted(len(line) - limit)
+        lost = np.maximum(profiles[place] - profiles[first:place], 0).sum(axis=1)
+        others = (lines[first + at] for at in np.flatnonzero(lost <= 3 * limit))
+        pairs += [(line, other) for other in others if edit_distance(line, other) <= limit]
+    return pairs
+
+
+def test_the_sample_corpus_loses_the_lines_that_comparing_all_pairs_removes(
+    spark, data_dir, sample_texts
+):
+    places = [
+        (doc_id, line) for doc_id, text in sorted(sample_texts.items()) for line in text.split("\n")
+    ]
+    normal = normalize_lines(pa.array([line for _, line in places])).to_pylist()
+    distinct = set(filter(None, normal))
+    group_of = lowest_connected(distinct, similar_pairs(list(distinct)))
+    seen, expected = set(), {doc_id: [] for doc_id in sample_texts}
+    for (doc_id, line), content in zip(places, normal):
+        if not content or group_of[content] not in seen:
+            expected[doc_id].append(line)
+            seen.add(group_of.get(content))
+
+    found = keyed(deduplicated_lines(spark, data_dir), "doc_id")
+    assert all(set(expected[key]) <= set(found[key]["text"].split("\n")) for key in expected)
+    kept = sum(row["n_lines"] - row["n_removed"] for row in found.values())
+    near_copies, missed = len(distinct - seen), kept - sum(map(len, expected.values()))
+    assert near_copies > 100 and 0 <= missed <= near_copies / 100
