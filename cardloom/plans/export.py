@@ -1,10 +1,9 @@
 """Running saved queries over the published views and exporting each result as CSV."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,8 +14,8 @@ from cardloom.analyses import colors, creatures, set_norms, trends
 from cardloom.model.catalog import Catalog, PublishedCatalog
 from cardloom.plans.lake import Lake
 from cardloom.session import for_each, report_frame
+from cardloom.sources.csv_bundle import read_result, render_csv, result_folder, write_bundle
 from cardloom.sources.scratch import Scratch
-from cardloom.sources.sinks import write_csv
 
 # Spark SQL text, or a function of the published catalog.
 SavedQuery = str | Callable[[Catalog], DataFrame]
@@ -47,57 +46,84 @@ STANDARD_ANALYSES: dict[str, SavedQuery] = {
     "07_set_outliers": set_norms.set_outliers,
 }
 
+_RESULTS = ("exports", "results")
 _FOLDER_NAME = re.compile(r"\w[\w -]*")
 _LOG = (
     "query_name string, success boolean, row_count bigint, result_columns string,"
     " output_path string, error string"
 )
+_TOTALS = "query_name string, output_path string, row_count bigint, control_total bigint"
 
 
-def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
-    """Export each query under its name and return the run log, which is saved too.
+def export_path(lake: Lake, name: str) -> str:
+    """The folder of a query's latest result. It is the same in every run."""
+    return result_folder(lake.path(*_RESULTS), name)
+
+
+def read_export(lake: Lake, name: str) -> DataFrame | None:
+    """A query's latest result as text, or None if the last run did not export it."""
+    return read_result(lake.spark, lake.path(*_RESULTS), name)
 
-    Queries are submitted and logged in name order, and their results are written side by side. One
-    that fails is logged and the others go on.
 
-    Each run writes to a new folder, which the saved log then names as its ``output_folder``. So a
-    rerun replaces the output as a whole, and no CSV of a failed or dropped query is left in it.
+def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
+    """Export each query to its ``export_path`` and return the run log, which is saved too.
+
+    Queries are submitted and logged in name order, and computed side by side. One that fails is
+    logged and the others go on. Until all have ended, the earlier results stay readable. Then one
+    write replaces them all, so nothing is left of a query that has failed or was dropped.
     """
     if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
         raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
     catalog = PublishedCatalog(lake.spark)
     log = {name: {"query_name": name, "success": False} for name in sorted(queries)}
-    results, started = {}, datetime.now(UTC)
-    folder = lake.path("exports", f"{started:%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}")
-
-    def export(name: str) -> None:
-        path, columns = f"{folder}/{name}", ", ".join(results[name].columns)
-        with _noting_failure(log[name]):
-            rows = _export_result(results[name], path)
-            log[name].update(success=True, row_count=rows, result_columns=columns, output_path=path)
-
+    run = {"total_queries": len(log), "timestamp": datetime.now(UTC).isoformat(timespec="seconds")}
+    results, rendered = {}, {}
     for name in log:
         query = queries[name]
         with _noting_failure(log[name]):
             results[name] = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
-    for_each(lake.spark, results, export)
 
-    entries = list(log.values())
-    run = {"timestamp": started.isoformat(timespec="seconds"), "output_folder": folder}
-    lake.write_report("exports", {"total_queries": len(log), **run, "results": entries})
-    return report_frame(lake.spark, entries, _LOG)
+    with Scratch(lake.spark) as scratch:
+
+        def render(name: str) -> None:
+            with _noting_failure(log[name]):
+                rendered[name] = render_csv(results[name], scratch)
+
+        for_each(lake.spark, results, render)
+        write_bundle(lake.spark, rendered, lake.path(*_RESULTS))
+
+    for name, result in rendered.items():
+        log[name].update(
+            success=True,
+            row_count=result.row_count,
+            result_columns=", ".join(result.columns),
+            output_path=export_path(lake, name),
+        )
+    lake.write_report("exports", run | {"results": list(log.values())})
+    return report_frame(lake.spark, log.values(), _LOG)
+
+
+def control_totals(lake: Lake, summed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Read exports back from their paths, for a receiver to hold its own figures against.
+
+    ``summed`` names whole-number columns of each query. The result has the ``row_count`` found and
+    the ``control_total`` of those columns, both null where there is no export. The log is not used.
+    """
+
+    def measure(name: str) -> dict:
+        entry = {"query_name": name, "output_path": export_path(lake, name)}
+        if (rows := read_export(lake, name)) is None:
+            return entry
+        sums = (F.zeroifnull(F.sum(rows[column].cast("bigint"))) for column in summed[name])
+        row_count, *totals = rows.agg(F.count("*"), *sums).first()
+        return entry | {"row_count": row_count, "control_total": sum(totals)}
+
+    return report_frame(lake.spark, for_each(lake.spark, summed, measure).values(), _TOTALS)
 
 
 @contextmanager
 def _noting_failure(entry: dict) -> Iterator[None]:
     try:
         yield
-    except (PySparkException, Py4JJavaError, FileExistsError) as error:
+    except (PySparkException, Py4JJavaError) as error:
         entry["error"] = str(error)
-
-
-def _export_result(result: DataFrame, path: str) -> int:
-    """Compute all of the result before writing, so that a query which fails touches no file."""
-    with Scratch(result.sparkSession) as scratch:
-        numbered = scratch.save(result.withColumn("_row", F.monotonically_increasing_id()))
-        return write_csv(numbered.orderBy("_row").drop("_row"), path)

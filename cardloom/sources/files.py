@@ -1,13 +1,16 @@
 """Small files, such as reports, on any file system that Spark can reach."""
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from pathlib import PurePosixPath
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_TASK_AND_FILE = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path as that system takes it."""
@@ -27,7 +30,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_free_for_output(spark: SparkSession, path: str) -> bool:
+def is_free_for_output(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Whether nothing is at the path, or only a folder of part files that a job has written."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
@@ -36,8 +39,23 @@ def is_free_for_output(spark: SparkSession, path: str) -> bool:
     def count(pattern: str) -> int:
         return len(file_system.globStatus(locate(spark, f"{path}/{pattern}")[1]))
 
-    written = count("{part-*,_SUCCESS,_temporary,_changes,_bucket=*,.*.crc}")
-    return file_system.isDirectory(location) and written == count("*")
+    partitions = ",".join(f"{name}=*" for name in {"_bucket", *partition_by})
+    return (
+        file_system.isDirectory(location)
+        and count("*") == count("{part-*,_SUCCESS,_temporary,_changes,.*.crc," + partitions + "}")
+        and count("*=*/*") == count("*=*/{part-*,.*.crc}")
+    )
+
+
+def number_parts(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the part files that a job has just written names that are the same in every run."""
+    file_system, pattern = locate(spark, f"{folder}/part-*")
+    parts = [found.getPath() for found in file_system.globStatus(pattern)]
+    parts.sort(key=lambda part: tuple(map(int, _TASK_AND_FILE.match(part.getName()).groups())))
+    for number, part in enumerate(parts):
+        name = f"{folder}/part-{number:05}.{extension}"
+        if not file_system.rename(part, locate(spark, name)[1]):
+            raise OSError(f"could not create {name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

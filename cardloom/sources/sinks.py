@@ -11,7 +11,7 @@ from cardloom.sources import files
 PREVIEW_ROWS = 100
 
 # CSV as in RFC 4180, with edge spaces kept.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -23,7 +23,7 @@ _CSV_DIALECT = {
 
 
 def _write(rows: DataFrame, path: str, kind: str, metrics: Mapping[str, Column], **options) -> dict:
-    if not files.is_free_for_output(rows.sparkSession, path):
+    if not files.is_free_for_output(rows.sparkSession, path, options.get("partitionBy") or ()):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *named(metrics))
@@ -49,24 +49,34 @@ def write_json_lines(rows: DataFrame, path: str) -> int:
     return _write(rows, path, "json", {}, encoding="UTF-8")["row_count"]
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Write CSV with a header and nested values as JSON; return the row count.
+def write_lines(rows: DataFrame, path: str, partition_by: str, per_file: int) -> None:
+    """Write a column of text, with a folder for each value of the only other column."""
+    options = {"partitionBy": [partition_by], "maxRecordsPerFile": per_file, "compression": "none"}
+    _write(rows, path, "text", {}, **options)
 
-    Sorted rows stay sorted when the part files are read in name order.
-    """
+
+def flat_cells(rows: DataFrame) -> DataFrame:
+    """The rows with their nested values as JSON."""
 
     def flat(name: str, kind: str) -> Column:
         column = F.col("`" + name.replace("`", "``") + "`")
         return F.to_json(column).alias(name) if kind.endswith(">") else column
 
-    cells = rows.select(*(flat(name, kind) for name, kind in rows.dtypes))
-    return _write(cells, path, "csv", {}, **_CSV_DIALECT)["row_count"]
+    return rows.select(*(flat(name, kind) for name, kind in rows.dtypes))
+
+
+def write_csv(rows: DataFrame, path: str) -> int:
+    """Write CSV with a header and nested values as JSON; return the row count.
+
+    Sorted rows stay sorted when the part files are read in name order.
+    """
+    return _write(flat_cells(rows), path, "csv", {}, **CSV_DIALECT)["row_count"]
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, every column as text."""
     ddl = ", ".join(f"`{name}` string" for name in columns)
-    return spark.read.csv(path, ddl, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
+    return spark.read.csv(path, ddl, multiLine=True, enforceSchema=False, **CSV_DIALECT)
 
 
 def write_preview(rows: DataFrame, order: Sequence[str], path: str) -> int:
