@@ -17,7 +17,7 @@ from cardloom.model.staging import CARD_LEVEL_FIELDS, face_count, front, stage_s
 from cardloom.operators.aggregates import named, with_computed
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.rules import KEPT
-from cardloom.sources.archives import EXTRACTED, closing_rows, open_archives
+from cardloom.sources.archives import EXTRACTED, open_archives
 from cardloom.sources.schemas import FACE_FIELDS
 
 
@@ -112,7 +112,7 @@ def set_coverage(catalog: SourceCatalog) -> DataFrame:
 def archives_to_refetch(archives: DataFrame) -> DataFrame:
     """The addresses of which no download could be extracted, with how the last attempt failed."""
     return (
-        closing_rows(open_archives(archives))
+        open_archives(archives, with_documents=False)
         .groupBy("download_url")
         .agg(
             F.count("*").alias("attempts"),

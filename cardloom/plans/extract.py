@@ -1,7 +1,8 @@
 """Stage 1: verify and unpack the downloaded archives into the raw layer.
 
-The layer has ``documents``, cut into rows so that no later task reads a whole one, a ``provenance``
-record per extracted archive, and ``failures``. A failed archive lands nothing and stops nothing.
+The layer has the ``unpacked`` documents, cut into rows so that no later task reads a whole one, a
+``provenance`` record per extracted archive, and ``failures``. A failed archive lands nothing and
+stops nothing. Text goes straight from the task that unpacks it to its place, with no shuffle.
 """
 
 import logging
@@ -13,19 +14,18 @@ from pyspark.sql import functions as F
 from cardloom.operators.aggregates import latest_per_key
 from cardloom.operators.conform import TableSpec
 from cardloom.plans.lake import Lake
-from cardloom.session import side_by_side
+from cardloom.session import side_by_side, with_setting
 from cardloom.sources.archives import (
-    DOCUMENT_PIECES,
     EXTRACTED,
+    OPENED,
     card_entries,
-    closing_rows,
     open_archives,
+    outcome_rows,
     parse_card_entries,
     set_records,
     sound_documents,
 )
 from cardloom.sources.schemas import RAW_SETS
-from cardloom.sources.scratch import Scratch
 from cardloom.sources.sinks import write_json_lines, write_parquet
 
 _LOG = logging.getLogger(__name__)
@@ -50,24 +50,25 @@ OUTCOME = TableSpec(
 def extract(lake: Lake, archives: DataFrame) -> DataFrame:
     """Replace the raw layer by what the archives hold; return the outcome for each archive."""
     provenance_path, failures_path = lake.path("raw", "provenance"), lake.path("raw", "failures")
-    with Scratch(lake.spark) as scratch:
-        opened = scratch.save(open_archives(archives))
-        closing = scratch.save(closing_rows(opened))
-        outcomes = closing.withColumn(
-            "sha256_verified", F.expr("(expected_sha256 = actual_sha256) IS TRUE")
-        ).selectExpr(*OUTCOME.columns)
-        provenance = outcomes.where(F.col("status") == EXTRACTED).withColumns(
-            {
-                "source": F.expr("coalesce(try_parse_url(download_url, 'HOST'), download_url)"),
-                "ingested_at": F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
-            }
-        )
-        *_, failures = side_by_side(
-            lake.spark,
-            lambda: write_parquet(sound_documents(opened, closing), lake.path("raw", "documents")),
-            lambda: write_json_lines(provenance, provenance_path),
-            lambda: write_json_lines(outcomes.where(F.col("status") != EXTRACTED), failures_path),
-        )
+    # With a writer for each kind of row and one to spare, Spark does not sort the text by kind.
+    with with_setting(lake.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        write_parquet(open_archives(archives), lake.path("raw", "unpacked"), partition_by=["kind"])
+    outcomes = (
+        outcome_rows(_unpacked(lake))
+        .withColumn("sha256_verified", F.expr("(expected_sha256 = actual_sha256) IS TRUE"))
+        .selectExpr(*OUTCOME.columns)
+    )
+    provenance = outcomes.where(F.col("status") == EXTRACTED).withColumns(
+        {
+            "source": F.expr("coalesce(try_parse_url(download_url, 'HOST'), download_url)"),
+            "ingested_at": F.lit(datetime.now(UTC).isoformat(timespec="seconds")),
+        }
+    )
+    _, failures = side_by_side(
+        lake.spark,
+        lambda: write_json_lines(provenance, provenance_path),
+        lambda: write_json_lines(outcomes.where(F.col("status") != EXTRACTED), failures_path),
+    )
     if failures:
         _LOG.warning("%d archives could not be read; see %s", failures, failures_path)
     return archive_outcomes(lake)
@@ -81,8 +82,12 @@ def archive_outcomes(lake: Lake) -> DataFrame:
 
 def landed_documents(lake: Lake) -> DataFrame:
     """The documents of the raw layer."""
-    lake.require_written("raw", "documents")
-    return lake.spark.read.schema(DOCUMENT_PIECES.ddl).parquet(lake.path("raw", "documents"))
+    return sound_documents(_unpacked(lake))
+
+
+def _unpacked(lake: Lake) -> DataFrame:
+    lake.require_written("raw", "unpacked")
+    return lake.spark.read.schema(OPENED.ddl).parquet(lake.path("raw", "unpacked"))
 
 
 def newest_cards(documents: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Starting a Spark session and working with it."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -40,6 +41,19 @@ def prepare_local_session(spark: SparkSession) -> None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Other threads see it too, so it must not affect results."""
+    if (before := spark.conf.get(name)) == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def for_each(spark: SparkSession, keys: Iterable, action: Callable) -> dict:
     """Run one independent Spark action per key, side by side, and return the results by key.
 

@@ -12,15 +12,14 @@ from pyspark.sql.types import StructType
 from cardloom.functions.text import first_token
 from cardloom.operators.aggregates import with_computed
 from cardloom.operators.conform import TableSpec
-from cardloom.operators.joins import lookup_join
 from cardloom.sources.schemas import FACES_TYPE, RAW_SETS, SET_DOCUMENT_NAMES, SOURCE_ARCHIVES
 from cardloom.sources.scratch import materialize
-from cardloom.sources.unpacking import read_archive
+from cardloom.sources.unpacking import HELD_BYTES, examine
 
 VERIFIED = "verified"
 EXTRACTED = "extracted"
 
-# What is known of an archive before it is opened, and the columns of its rows afterwards.
+# What is known of an archive before it is opened.
 _VERIFIED_COLUMNS = {
     "archive_id": "bigint",
     "archive_name": "string",
@@ -30,21 +29,6 @@ _VERIFIED_COLUMNS = {
     "expected_sha256": "string",
     "actual_sha256": "string",
 }
-_OPENED = TableSpec(
-    {
-        **_VERIFIED_COLUMNS,
-        "data_date": "string",
-        "data_version": "string",
-        "json_size_bytes": "bigint",
-        "has_envelope": "boolean",
-        "piece": "bigint",
-        "lead": "string",
-        "json": "string",
-        "entry_index": "bigint",
-        "entry_key": "string",
-        "under_data": "boolean",
-    }
-)
 
 # A document as rows: ``lead`` and ``json`` in ``piece`` order spell it out exactly. A piece that is
 # a card or a set has an ``entry_index``, and a card also its ``entry_key``.
@@ -60,6 +44,18 @@ DOCUMENT_PIECES = TableSpec(
     }
 )
 
+# An opened archive has rows of two kinds: the pieces of its document, and one outcome.
+OPENED = TableSpec(
+    {
+        **_VERIFIED_COLUMNS,
+        "data_date": "string",
+        "data_version": "string",
+        "json_size_bytes": "bigint",
+        **DOCUMENT_PIECES.columns,
+        "kind": "string",
+    }
+)
+
 _PIECES_PER_BATCH = 2048
 
 
@@ -112,30 +108,27 @@ def checksum_status() -> Column:
     )
 
 
-def open_archives(archives: DataFrame) -> DataFrame:
-    """Verify every archive and only then read it, once. The content does not travel any further.
+def open_archives(
+    archives: DataFrame, with_documents: bool = True, held_bytes: int = HELD_BYTES
+) -> DataFrame:
+    """Verify every archive and only then read it, as ``OPENED`` rows without the content.
 
-    An archive gives a row for each piece of its document and then one closing row, which alone has
-    a ``status``. Save the result, and take ``closing_rows`` and ``sound_documents`` from that.
+    The task that reads an archive also settles whether it is sound and which pieces are entries.
+    So its text needs no join afterwards, and a damaged archive gives nothing but its outcome.
     """
-    schema = StructType.fromDDL(_OPENED.ddl)
+    schema = StructType.fromDDL(OPENED.ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def rows_of(archive: dict) -> Iterator[dict]:
-        source = {name: archive[name] for name in ("archive_id", "dataset")}
-        found = read_archive(archive.pop("content")) if archive["status"] == VERIFIED else [{}]
-        for number, piece in enumerate(found):
-            if isinstance(piece, dict):
-                yield archive | piece | {"piece": number}
-            else:
-                yield source | {
-                    "piece": number,
-                    "lead": piece.lead,
-                    "json": piece.text,
-                    "entry_index": piece.position,
-                    "entry_key": piece.name,
-                    "under_data": piece.under_data,
-                }
+        content, is_verified = archive.pop("content"), archive["status"] == VERIFIED
+        description, pieces = examine(content, held_bytes) if is_verified else ({}, ())
+        yield archive | description | {"kind": "outcome"}
+        source = {name: archive[name] for name in ("archive_id", "dataset")} | {"kind": "document"}
+        for number, piece in enumerate(pieces if with_documents else ()):
+            row = source | {"piece": number, "lead": piece.lead, "json": piece.text}
+            if piece.under_data == description["has_envelope"]:
+                row.update(entry_index=piece.position, entry_key=piece.name)
+            yield row
 
     def open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         verified = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -146,25 +139,17 @@ def open_archives(archives: DataFrame) -> DataFrame:
     return verified.mapInArrow(open_all, schema)
 
 
-def closing_rows(opened: DataFrame) -> DataFrame:
+def outcome_rows(opened: DataFrame) -> DataFrame:
     """One row per archive, whose status verified has become bad_archive, bad_json or extracted.
 
     An extracted archive also has its document's ``data_date``, ``data_version`` and size.
     """
-    return opened.where("status IS NOT NULL")
+    return opened.where("kind = 'outcome'")
 
 
-def sound_documents(opened: DataFrame, closing: DataFrame) -> DataFrame:
-    """The documents of those archives that ended as extracted, as ``DOCUMENT_PIECES`` rows."""
-    sound = closing.where(F.col("status") == EXTRACTED).select("archive_id", "has_envelope")
-    sizes = closing.selectExpr("archive_id", "piece AS size")
-    pieces = opened.where("status IS NULL").select(*DOCUMENT_PIECES.columns, "under_data")
-    is_entry = F.col("under_data") == F.col("has_envelope")
-    return (
-        lookup_join(pieces, sound, ["archive_id"], spread_by=["piece"], sizes=sizes)
-        .withColumns({name: F.when(is_entry, F.col(name)) for name in ("entry_index", "entry_key")})
-        .select(*DOCUMENT_PIECES.columns)
-    )
+def sound_documents(opened: DataFrame) -> DataFrame:
+    """The documents of the extracted archives, as ``DOCUMENT_PIECES`` rows."""
+    return opened.where("kind = 'document'").select(*DOCUMENT_PIECES.columns)
 
 
 def card_entries(documents: DataFrame) -> DataFrame:

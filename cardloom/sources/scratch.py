@@ -4,20 +4,19 @@ Lineage is cut by writing a table there, so losing an executor never loses an in
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cardloom.session import CHECKPOINT_SETTING
+from cardloom.session import CHECKPOINT_SETTING, with_setting
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
 
 _LOG = logging.getLogger(__name__)
 
+# Has Spark free a query's shuffle files when it ends, not at a later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,19 +43,6 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
     return folder
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
-
-
 class Scratch:
     """A new folder of intermediate tables.
 
@@ -82,7 +68,7 @@ class Scratch:
     def save_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Write the rows and read them back, with ``row_count`` and other aggregates over them."""
         path = f"{self._path}/{next(self._numbers)}"
-        with _releasing_shuffles(self._spark):
+        with with_setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             measured = write_parquet(rows, path, **metrics)
         return self._spark.read.schema(rows.schema).parquet(path), measured
 

@@ -1,7 +1,7 @@
 """The one step that Spark has no function for: opening an xz archive of JSON inside a task.
 
-A document is read as a stream and cut between its entries, so a task holds a chunk and an entry
-at a time, never the document. Spark then parses the entries in parallel.
+A document is read as a stream and cut between its entries, so a task's memory does not depend on
+the document's size. Spark then parses the entries in parallel.
 """
 
 import codecs
@@ -10,7 +10,7 @@ import lzma
 import re
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
@@ -19,6 +19,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 4 * 2**20
+# A document is held back until it has proved sound. One that needs more memory is read twice.
+HELD_BYTES = 64 * 2**20
+_PIECE_BYTES = 300
 
 _SPACE = re.compile(r"[ \t\n\r]*")
 _XZ_PADDING = re.compile(rb"\A(?:\0{4})*")
@@ -174,6 +177,19 @@ def read_archive(content: bytes) -> Iterator[Piece | dict]:
         }
 
 
+def examine(content: bytes, held_bytes: int = HELD_BYTES) -> tuple[dict, Iterable[Piece]]:
+    """An archive's description and, only if it is sound to its last byte, its pieces."""
+    held, room = [], held_bytes
+    for found in read_archive(content):
+        if isinstance(found, dict):
+            description = found
+        elif (room := room - len(found.lead) - len(found.text or "") - _PIECE_BYTES) >= 0:
+            held.append(found._replace(value=None))
+    if description["status"] != "extracted":
+        return description, ()
+    return description, held if room >= 0 else pieces(unpacked_chunks(content))
+
+
 def _unpacks_to_the_end(chunks: Iterator[bytes]) -> bool:
     try:
         deque(chunks, maxlen=0)

@@ -11,8 +11,8 @@ from cardloom.sources.archives import (
     EXTRACTED,
     card_entries,
     checksum_status,
-    closing_rows,
     open_archives,
+    outcome_rows,
     parse_card_entries,
     set_records,
     sound_documents,
@@ -35,10 +35,10 @@ def start_archive_ingest(
 
     def plan_writes(batch: Batch) -> dict[str, Write]:
         opened = batch.scratch.save(open_archives(_first_copies(batch.rows, store)))
-        closing = batch.scratch.save(closing_rows(opened))
-        documents = batch.scratch.save(sound_documents(opened, closing))
+        documents = sound_documents(opened)
         landed = {"cards": card_entries(documents), "sets": set_records(documents)}
-        new_contents = closing.withColumn("checksum", checksum_status()).select(*_CONTENT, "status")
+        outcomes = outcome_rows(opened).withColumn("checksum", checksum_status())
+        new_contents = batch.scratch.save(outcomes.select(*_CONTENT, "status"))
         deliveries = _with_status(batch.rows, new_contents, store)
         failed = deliveries.where(F.col("status") != EXTRACTED)
         increments = _increments(deliveries, new_contents, landed)

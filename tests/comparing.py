@@ -1,11 +1,12 @@
 """Comparing results as unordered rows, among themselves and with their DuckDB definitions."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.sources.schemas import SOURCE_TABLES
 from cardloom.sources.tables import table_path
@@ -24,6 +25,22 @@ def keyed(frame: DataFrame, key: str, value: str | None = None) -> dict:
     return {row[key]: row if value is None else row[value] for row in rows}
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of each query that ran in it."""
+
+    def known() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList().takeRight(50)
+        runs = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    plans, earlier = [], known()
+    yield plans
+    plans += [plan for number, plan in known().items() if number not in earlier]
+
+
 def defined(name: str, data_dir: str) -> list[dict]:
     """The rows of a SQL definition over the source tables in a folder."""
     with duckdb.connect() as connection:

@@ -3,6 +3,7 @@
 import json
 import lzma
 import os
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -15,13 +16,14 @@ from cardloom.audits.raw_data import archives_to_refetch
 from cardloom.changes.queries import delivery_diff
 from cardloom.plans import queries
 from cardloom.plans.extract import delivered_cards, extract, landed_documents
+from cardloom.plans.lake import Lake
 from cardloom.plans.reconcile import ReconciliationError, reconcile
 from cardloom.sources.archives import open_archives, read_archive_files
 from cardloom.sources.schemas import FACE_FIELDS
 from cardloom.sources.store import Upsert
 from cardloom.sources.tables import read_table, table_path
 from cardloom.sources.unpacking import pieces, read_archive, unpacked_chunks
-from tests.comparing import assert_same_rows, defined, keyed, records
+from tests.comparing import assert_same_rows, defined, executed_plans, keyed, records
 from tests.made_up import add_files, archive, face, table
 from tests.plain_archives import newest_cards, newest_sets, opened_archives
 
@@ -83,17 +85,33 @@ def test_an_archive_is_all_of_its_bytes():
     assert describe(lzma.compress(b"[]", lzma.FORMAT_ALONE))["status"] == "bad_archive"
 
 
-def test_an_archive_damaged_near_its_end_is_read_once_and_lands_nothing(spark, lake):
+def test_an_archive_damaged_near_its_end_lands_nothing(spark, lake):
     text = json.dumps({f"card {number}": [face()] for number in range(5000)}).encode()
     cut_short = lzma.compress(text)[:-4]
     damaged = [archive(1, "cards", text[:-1]), archive(2, "cards", content=cut_short)]
-    opened = open_archives(table(spark, "source_archives", damaged))
-    assert "content" not in opened.columns and opened.count() > 9000
+    for held_bytes in (1000, 10**8):
+        opened = open_archives(table(spark, "source_archives", damaged), held_bytes=held_bytes)
+        assert "content" not in opened.columns and opened.count() == 2
     outcomes = extract(lake, table(spark, "source_archives", damaged))
     assert keyed(outcomes, "archive_id", "status") == {1: "bad_json", 2: "bad_archive"}
     assert landed_documents(lake).isEmpty()
 
 
+def test_a_document_too_large_to_hold_back_gives_the_same_rows(spark, messy_dir):
+    archives = read_table(spark, messy_dir, "source_archives")
+    assert_same_rows(open_archives(archives, held_bytes=1000), open_archives(archives))
+
+
+def test_unpacked_text_is_written_once_and_is_never_shuffled_or_sorted(
+    harsh_spark, messy_dir, tmp_path
+):
+    with executed_plans(harsh_spark) as plans:
+        archives = read_table(harsh_spark, messy_dir, "source_archives")
+        extract(Lake(harsh_spark, str(tmp_path)), archives)
+    assert len(plans) == 3 and sum("json#" in plan for plan in plans) == 1
+    assert not any(re.search(r"\b(Exchange|Sort)\b", plan) for plan in plans)
+
+
 def test_extraction_lands_every_sound_document_whole_and_nothing_else(spark, lake, folder):
     extract(lake, table(spark, "source_archives", [archive(-1, "cards", {"Stale": []})]))
     outcomes = keyed(extract(lake, read_table(spark, folder, "source_archives")), "archive_id")
