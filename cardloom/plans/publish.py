@@ -10,7 +10,7 @@ from cardloom.model.semantic import view_definitions
 from cardloom.model.specs import WAREHOUSE
 from cardloom.plans.lake import Lake
 from cardloom.sources import files
-from cardloom.sources.store import SavedTable, TableStore, Write
+from cardloom.sources.store import Planned, SavedTable, TableStore
 from cardloom.sources.views import register_views
 
 
@@ -31,7 +31,7 @@ def publish(lake: Lake, core: str = "core", analytics: str = "analytics") -> lis
 
 
 def commit_warehouse(
-    lake: Lake, writes: Mapping[str, Write], forget: Iterable[str] = ()
+    lake: Lake, writes: Mapping[str, Planned], forget: Iterable[str] = ()
 ) -> dict[str, SavedTable]:
     """Commit to the warehouse, and move the views that are published on it along.
 

@@ -7,7 +7,7 @@ state, and the next commit writes over whatever a stopped one left. One job writ
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 
@@ -19,14 +19,13 @@ from cardloom.session import for_each
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
 
-# Changes are folded into a new base once they hold this share of its rows, and merged into one
-# folder once they are this many. So rewriting costs in proportion to the rows that changed.
-FOLD_AFTER_SHARE = 0.25
-MAX_CHANGES = 16
+# What it costs, in rows read, to open a folder of changes and to rewrite one row of a base.
+FOLDER_COST = 1_000
+REWRITE_COST = 1
 
 # The base of a table that is looked up by key has a folder per bucket of keys.
 ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 2**16
+MAX_BUCKETS = 2**14
 
 _APPENDED = "SELECT {columns} FROM {base} UNION ALL SELECT {columns} FROM {changes}"
 _UPSERTED = """
@@ -78,18 +77,20 @@ class Upsert:
 
 
 Write = Replace | Append | Upsert
+# A function that makes a write is called side by side with the other writes of its commit.
+Planned = Write | Callable[[], Write]
 
 
 @dataclass(frozen=True)
 class SavedTable:
-    """A table's entry in the manifest; ``changes`` has the numbers of the live change folders."""
+    """A table's entry in the manifest; its ``changes`` are folders numbered from 1."""
 
     columns: dict[str, str]
     generation: int
     base_rows: int
     bucket_key: Sequence[str]
     buckets: int
-    changes: Sequence[int] = ()
+    changes: int = 0
     changed_rows: int = 0
     upsert_key: Sequence[str] = ()
 
@@ -98,6 +99,12 @@ class SavedTable:
         """The bucket of a row or of a key."""
         return F.pmod(F.xxhash64(*self.bucket_key), F.lit(self.buckets)).cast("int")
 
+    @property
+    def should_fold(self) -> bool:
+        """Whether reading the changes again at every commit has cost as much as a new base."""
+        per_read = self.changed_rows + FOLDER_COST * self.changes
+        return self.changes * per_read / 2 > REWRITE_COST * self.base_rows
+
 
 class TableStore:
     """The tables under one folder, as of their last commit.
@@ -143,12 +150,8 @@ class TableStore:
 
         ``among`` is a condition that all such rows meet, by which Parquet can skip files.
         """
-        table, folders = self._tables[name], None
-        if table.buckets > 1:
-            touched = keys.select(table.bucket).distinct().collect()
-            folders = [f"{self.folder(name)}/_bucket={bucket}" for (bucket,) in touched]
-            folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        return self._rows(name, table, folders).where(among).join(keys, keys.columns, "left_semi")
+        rows = self._rows(name, self._tables[name], keys)
+        return rows.where(among).join(keys, keys.columns, "left_semi")
 
     def unseen(
         self, name: str, rows: DataFrame, key: list[str], among: Column | str = "true"
@@ -166,7 +169,7 @@ class TableStore:
         return _query(table, *(f"parquet.`{folder}`" for folder in folders))
 
     def commit(
-        self, writes: Mapping[str, Write], batch: int | None = None, forget: Iterable[str] = ()
+        self, writes: Mapping[str, Planned], batch: int | None = None, forget: Iterable[str] = ()
     ) -> dict[str, SavedTable]:
         """Apply all the writes or none, and stop listing the tables named in ``forget``."""
         written = for_each(self.spark, writes, lambda name: self.prepare(name, writes[name]))
@@ -183,25 +186,28 @@ class TableStore:
         self._commits, self.last_batch, self._tables = self._commits + 1, last_batch, tables
         return written
 
-    def prepare(self, name: str, write: Write) -> SavedTable:
+    def prepare(self, name: str, planned: Planned) -> SavedTable:
         """Save the files of one write where no reader looks yet."""
-        if isinstance(write, Replace) or name not in self:
-            return self._write_base(name, write.rows, write.key)
-        table = self._tables[name]
-        if dict(write.rows.dtypes) != table.columns:
-            raise ValueError(f"{name} has the columns {table.columns}, not {write.rows.dtypes}")
-        change = write.rows.withColumn("_is_row", F.lit(True))
-        if isinstance(write, Upsert):
-            table = replace(table, upsert_key=write.key)
-            change = change.unionByName(write.keys, allowMissingColumns=True)
-        table = self._write_change(name, table, change)
-        if table.changed_rows > FOLD_AFTER_SHARE * table.base_rows:
-            return self._write_base(name, self._rows(name, table), table.bucket_key)
-        return self._merge_changes(name, table) if len(table.changes) >= MAX_CHANGES else table
-
-    def _write_base(self, name: str, rows: DataFrame, key: Sequence[str]) -> SavedTable:
-        generation = self._tables[name].generation + 1 if name in self else 0
-        buckets = min(math.ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS) if key else 1
+        write, table = planned() if callable(planned) else planned, self._tables.get(name)
+        if table is None:
+            # Only once its rows are saved is it known whether a new table needs buckets.
+            table = self._write_base(name, write.rows, write.key, generation=0, expected_rows=0)
+            is_large = write.key and table.base_rows > ROWS_PER_BUCKET
+            return self._fold(name, table) if is_large else table
+        if isinstance(write, Replace):
+            generation = table.generation + 1
+            return self._write_base(name, write.rows, write.key, generation, table.base_rows)
+        table = self._write_change(name, table, write)
+        return self._fold(name, table) if table.should_fold else table
+
+    def _fold(self, name: str, table: SavedTable) -> SavedTable:
+        rows, most_rows = self._rows(name, table), table.base_rows + table.changed_rows
+        return self._write_base(name, rows, table.bucket_key, table.generation + 1, most_rows)
+
+    def _write_base(
+        self, name: str, rows: DataFrame, key: Sequence[str], generation: int, expected_rows: int
+    ) -> SavedTable:
+        buckets = min(math.ceil(expected_rows / ROWS_PER_BUCKET), MAX_BUCKETS) if key else 1
         table = SavedTable(dict(rows.dtypes), generation, 0, key, buckets)
         folders = ["_bucket"] if buckets > 1 else []
         if folders:
@@ -209,45 +215,38 @@ class TableStore:
         measured = write_parquet(rows, self._base_folder(name, table), partition_by=folders)
         return replace(table, base_rows=measured["row_count"])
 
-    def _write_change(self, name: str, table: SavedTable, change: DataFrame) -> SavedTable:
-        number = max(table.changes, default=0) + 1
-        folder = self._change_folders(name, replace(table, changes=[number]))
+    def _write_change(self, name: str, table: SavedTable, write: Append | Upsert) -> SavedTable:
+        if dict(write.rows.dtypes) != table.columns:
+            raise ValueError(f"{name} has the columns {table.columns}, not {write.rows.dtypes}")
+        change, number = write.rows.withColumn("_is_row", F.lit(True)), table.changes + 1
+        if isinstance(write, Upsert):
+            table = replace(table, upsert_key=write.key)
+            change = change.unionByName(write.keys, allowMissingColumns=True)
+        folder = f"{self._base_folder(name, table)}/_changes/{number}"
         numbered = change.withColumn("_change", F.lit(number))
         counts = write_parquet(numbered, folder, new=F.count("_is_row"))
         if not (changed := max(counts["new"], counts["row_count"] - counts["new"])):
             return table
-        changes = [*table.changes, number]
-        return replace(table, changes=changes, changed_rows=table.changed_rows + changed)
-
-    def _merge_changes(self, name: str, table: SavedTable) -> SavedTable:
-        changes = self._changes(name, table)
-        if table.upsert_key:
-            latest = changes.groupBy(*table.upsert_key).agg(F.max("_change").alias("_change"))
-            changes = changes.join(latest, latest.columns, "left_semi")
-        merged = self._write_change(name, replace(table, changed_rows=0), changes)
-        return replace(merged, changes=merged.changes[-1:])
-
-    def _rows(self, name: str, table: SavedTable, folders: list[str] | None = None) -> DataFrame:
-        folders = [self._base_folder(name, table)] if folders is None else folders
-        reader = self.spark.read.schema(TableSpec(table.columns).ddl)
-        base = reader.parquet(*folders).drop("_bucket")
+        return replace(table, changes=number, changed_rows=table.changed_rows + changed)
+
+    def _rows(self, name: str, table: SavedTable, keys: DataFrame | None = None) -> DataFrame:
+        ddl = TableSpec(table.columns).ddl
+        base = self.spark.read.schema(ddl).parquet(self._base_folder(name, table))
+        if keys is not None and "_bucket" in base.columns:
+            touched = keys.agg(F.collect_set(table.bucket)).scalar()
+            base = base.where(F.array_contains(touched, F.col("_bucket")))
         if not table.changes:
-            return base
-        query = _query(table, "{base}", "{changes}")
-        return self.spark.sql(query, base=base, changes=self._changes(name, table))
-
-    def _changes(self, name: str, table: SavedTable) -> DataFrame:
-        ddl = f"{TableSpec(table.columns).ddl}, _change int, _is_row boolean"
-        return self.spark.read.schema(ddl).parquet(self._change_folders(name, table))
+            return base.drop("_bucket")
+        reader = self.spark.read.schema(f"{ddl}, _change int, _is_row boolean")
+        changes = reader.parquet(self._change_folders(name, table))
+        return self.spark.sql(_query(table, "{base}", "{changes}"), base=base, changes=changes)
 
     def _base_folder(self, name: str, table: SavedTable) -> str:
         """Two folders take turns, so a table never holds more than its last two generations."""
         return f"{self.root}/{name}/{'ab'[table.generation % 2]}"
 
     def _change_folders(self, name: str, table: SavedTable) -> str:
-        """These take turns too, in a ring of twice as many as can be live."""
-        slots = [str(number % (2 * MAX_CHANGES)) for number in table.changes]
-        listed = slots[0] if len(slots) == 1 else "{" + ",".join(slots) + "}"
+        listed = "{" + ",".join(str(number + 1) for number in range(table.changes)) + "}"
         return f"{self._base_folder(name, table)}/_changes/{listed}"
 
     def _manifest_path(self, commits: int) -> str:

@@ -1,7 +1,9 @@
 """Saved tables and working space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ def saved(store: TableStore, name: str = "t") -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("fold_after_share", [0, 100])
-def test_an_upsert_replaces_all_rows_of_its_keys(store, monkeypatch, fold_after_share):
-    monkeypatch.setattr(store_module, "FOLD_AFTER_SHARE", fold_after_share)
+@pytest.mark.parametrize("rewrite_cost", [0, 10**6])
+def test_an_upsert_replaces_all_rows_of_its_keys(store, monkeypatch, rewrite_cost):
+    monkeypatch.setattr(store_module, "REWRITE_COST", rewrite_cost)
     store.commit({"t": Replace(rows(store, (1, "a"), (1, "b"), (2, "c"), (3, "d")))})
     store.commit({"t": upsert(store, [1, 2, 4], (1, "e"), (4, "f"), (4, "g"))})
     assert saved(store) == [(1, "e"), (3, "d"), (4, "f"), (4, "g")]
@@ -39,25 +41,28 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store, monkeypatch, fold_after_
     assert saved(store) == [(1, "e"), (2, "h"), (3, "d")]
 
 
-def test_small_batches_on_a_large_base_read_their_buckets_and_pile_nothing_up(
-    store, tmp_path, monkeypatch
-):
+def test_a_lookup_reads_only_the_buckets_of_its_keys(store, monkeypatch):
     monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 50)
-    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
-    expected = dict.fromkeys(range(1000), "old")
+    store.commit({"t": Replace(rows(store, *enumerate(["old"] * 1000)), key=["key"])})
+    store.commit({"t": upsert(store, [3, 8], (3, "new"))})
+    buckets = list(Path(store.folder("t").removeprefix("file:")).glob("_bucket=*/*.parquet"))
+    assert len(buckets) == 20
+    for path in buckets:
+        if not {3, 8, 500} & set(pq.read_table(path)["key"].to_pylist()):
+            path.write_text("damaged for the test, so that reading it would fail")
+    found = store.lookup("t", frame(store.spark, [(3,), (8,), (500,)], "key int"))
+    assert sorted(found.collect()) == [(3, "new"), (500, "old")]
+
+
+def test_small_batches_leave_a_large_base_alone_until_they_pile_up(store):
+    expected, live_changes = dict.fromkeys(range(5000), "old"), []
     store.commit({"t": Replace(rows(store, *expected.items()), key=["key"])})
-    base_files = set(store.read("t").inputFiles())
-    for number in range(8):
-        store.commit({"t": upsert(store, [number, number + 1], (number, "new"))})
+    for number in range(6):
+        written = store.commit({"t": upsert(store, [number, number + 1], (number, "new"))})
+        live_changes.append(written["t"].changes)
         expected[number] = "new"
         del expected[number + 1]
-    found = store.lookup("t", frame(store.spark, [(3,), (8,), (500,)], "key int"))
-    assert sorted(found.collect()) == [(3, "new"), (500, "old")]
-    assert len(base_files) == 20 and len(base_files.intersection(found.inputFiles())) <= 3
-    live_files = set(store.read("t").inputFiles())
-    assert live_files > base_files
-    assert len({path.rpartition("/")[0] for path in live_files - base_files}) < 3
-    assert len(list((tmp_path / "store/t/a/_changes").iterdir())) <= 6
+    assert live_changes == [1, 2, 3, 0, 1, 2] and written["t"].generation == 1
     assert saved(store) == sorted(expected.items())
 
 
