@@ -11,6 +11,7 @@ from cardloom.model.catalog import SourceCatalog
 from cardloom.plans.export import STANDARD_ANALYSES, export_queries
 from cardloom.plans.extract import extract
 from cardloom.plans.lake import Lake
+from cardloom.plans.profile import profile
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import STAGES, filter_delivery, rebuild, resume
 from cardloom.plans.reconcile import OUTCOMES, reconcile
@@ -24,7 +25,7 @@ from cardloom.sources.files import read_sql_folder
 from cardloom.sources.store import MissingTablesError
 from cardloom.sources.tables import read_table
 
-SHOWN_ROWS = 50
+SHOWN_ROWS = 100
 
 
 def _archives(spark: SparkSession, data: str | None, downloads: str | None) -> DataFrame:
@@ -130,6 +131,7 @@ COMMANDS = {
     "resume": _resume,
     "refresh": _refresh,
     "reconcile": _reconcile,
+    "profile": profile,
     "export": _export,
     "sql": _sql,
     "query": _query,

@@ -16,6 +16,7 @@ from cardloom.plans.export import STANDARD_ANALYSES, SavedQuery, export_queries
 from cardloom.plans.extract import extract
 from cardloom.plans.from_tables import dataset_documents, filtered_lake, warehouse_lake
 from cardloom.plans.lake import Lake
+from cardloom.plans.profile import profile
 from cardloom.plans.publish import publish, view_sizes
 from cardloom.plans.rebuild import rebuild
 from cardloom.plans.reconcile import reconcile
@@ -70,6 +71,11 @@ def build_warehouse_layer(
     return warehouse_summary(warehouse_lake(spark, data_dir, folder))
 
 
+def profile_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the warehouse and its profile; the gaps, extremes and skew of every column."""
+    return profile(warehouse_lake(spark, data_dir, folder))
+
+
 def publish_semantic_layer(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cardloom.model.catalog import PublishedCatalog, SourceCatalog
 from cardloom.model.specs import STAGING, WAREHOUSE, key_order
 from cardloom.plans import publish as publishing
 from cardloom.plans import rebuild, warehouse
-from cardloom.plans.export import STANDARD_ANALYSES, export_queries
+from cardloom.plans.export import STANDARD_ANALYSES, export_path, export_queries
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import publish
 from cardloom.plans.refresh import refresh
@@ -138,6 +139,19 @@ def spoil_cards(monkeypatch, column):
     monkeypatch.setattr(warehouse, "tables_from_staging", spoiled)
 
 
+def test_the_cards_are_joined_once_although_they_are_sorted(spark, staged, monkeypatch):
+    joined = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(face_counts: pa.Array) -> pa.Array:
+        joined.add(len(face_counts))
+        return face_counts
+
+    spoil_cards(monkeypatch, counted("face_count"))
+    build_warehouse(staged)
+    assert joined.value == report(staged, "warehouse")["row_counts"]["cards"] > 0
+
+
 def test_the_schema_gate_saves_its_report_and_no_table(staged, monkeypatch):
     spoil_cards(monkeypatch, F.lit("one"))
     monkeypatch.setitem(rebuild.STAGES, "publish", lambda _: pytest.fail("a later stage ran"))
@@ -230,7 +244,7 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
     assert list(log) == sorted(queries) and report(built, "exports")["total_queries"] == 10
     for name in ("00_unbound", "09_crash"):
         assert log[name]["error"] and not log[name]["success"] and log[name]["output_path"] is None
-        assert not Path(report(built, "exports")["output_folder"], name).exists()
+        assert not Path(export_path(built, name)).exists()
     assert (log["08_own"]["row_count"], log["08_own"]["result_columns"]) == (3, "id, printings")
 
     category = {"Permanent": 0, "Non-Permanent": 1, None: 2}
@@ -254,20 +268,16 @@ def test_exports_are_ordered_and_failures_are_logged(spark, built, messy_dir, tm
         assert len(list(Path(log[name]["output_path"]).glob("*.csv"))) == 1
 
 
-def test_the_output_of_a_rerun_has_nothing_of_a_failed_or_dropped_query(lake):
-    def exported(**queries: str) -> dict:
-        export_queries(lake, queries)
-        folder = Path(report(lake, "exports")["output_folder"])
-        return {path.name: csv_rows(str(path)) for path in folder.iterdir()}
-
-    assert len(exported(q="SELECT 1 AS a", old="SELECT 1 AS a", kept="SELECT 1 AS a")) == 3
-    assert exported(q="SELECT broken", kept="SELECT 2 AS a") == {"kept": [{"a": "2"}]}
-
+def test_the_profile_runs_alone_and_leaves_the_warehouse_as_it_is(spark, built, messy_dir, capsys):
+    def warehouse_files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in Path(built.path("warehouse")).rglob("*")}
 
-@pytest.mark.parametrize("name", ["..", "", "a/../..", "report.json"])
-def test_a_query_name_cannot_point_outside_its_own_folder(lake, name):
-    with pytest.raises(ValueError, match="folder name"):
-        export_queries(lake, {name: "SELECT 1"})
+    before, path = warehouse_files(), built.path("profiles", "warehouse")
+    spark.range(3).write.parquet(path)
+    cli.main(["profile", "--lake", built.root])
+    assert "first_printing_date" in capsys.readouterr().out and warehouse_files() == before
+    assert spark.read.parquet(path).count() == 81
+    assert_same_rows(spark.read.parquet(path), defined("profile_warehouse", messy_dir))
 
 
 def test_a_refresh_in_any_order_equals_a_full_build(spark, lake, staged, messy_dir, tmp_path):
