@@ -14,6 +14,7 @@ from cardloom.analyses import (
     reprints,
     set_contents,
     set_norms,
+    set_significance,
     text_themes,
     trends,
 )
@@ -166,6 +167,11 @@ def set_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_norms.set_outliers(SourceCatalog.read(spark, data_dir))
 
 
+def set_outlier_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a random set of the same size deviates as much as each expansion and core set."""
+    return set_significance.set_outlier_significance(SourceCatalog.read(spark, data_dir))
+
+
 def masked_set_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier sets that show once more extreme ones are out of the norms."""
     return set_norms.masked_set_outliers(SourceCatalog.read(spark, data_dir))

@@ -46,10 +46,14 @@ def with_norms(profiles: DataFrame) -> DataFrame:
     return attach_totals(profiles, global_moments(profiles, METRICS))
 
 
+def scored(profiles: DataFrame) -> DataFrame:
+    """Add the deviation from the ``norms``, and its parts. A metric without spread nulls it."""
+    return profiles.withColumns(_score_parts()).withColumn(SCORE, total(map(F.col, SCORE_PARTS)))
+
+
 def with_deviation_score(profiles: DataFrame) -> DataFrame:
-    """Add the norms, the deviation score and its parts. A metric without spread nulls it."""
-    parts = with_norms(profiles).withColumns(_score_parts())
-    return parts.withColumn(SCORE, total(map(F.col, SCORE_PARTS)))
+    """Add the profiles' own norms, and each one's deviation from them."""
+    return scored(with_norms(profiles))
 
 
 def standardized_points(catalog: Catalog) -> DataFrame:
