@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cardloom.model.catalog import Catalog, each_listed_set
 from cardloom.model.warehouse import with_first_printing
-from cardloom.operators.graphs import connected_components
 from cardloom.operators.joins import lookup_join
-from cardloom.operators.overlap import overlapping_groups
+from cardloom.operators.overlap import overlap_components, overlapping_groups
 from cardloom.sources.scratch import materialize
 
 # Two sets largely print the same cards if they share this part of all the cards in either.
@@ -82,11 +81,7 @@ def reprint_gaps(catalog: Catalog) -> DataFrame:
 
 def set_overlap(catalog: Catalog, threshold: Fraction = LARGE_OVERLAP) -> DataFrame:
     """Every pair of sets that largely print the same cards."""
-    return overlapping_groups(
-        catalog.designs.selectExpr("card_key AS member", "printings AS groups"),
-        catalog.sets.selectExpr("id AS group"),
-        threshold,
-    ).selectExpr(
+    return overlapping_groups(*_cards_and_sets(catalog), threshold).selectExpr(
         "group_a AS set_a",
         "group_b AS set_b",
         "size_a AS cards_a",
@@ -98,8 +93,7 @@ def set_overlap(catalog: Catalog, threshold: Fraction = LARGE_OVERLAP) -> DataFr
 
 def reprint_lineages(catalog: Catalog, threshold: Fraction = LARGE_OVERLAP) -> DataFrame:
     """Every set with its lineage: the sets that chains of large overlaps connect it to."""
-    links = set_overlap(catalog, threshold).selectExpr("set_a AS a", "set_b AS b")
-    linked = connected_components(links).toDF("set_id", "lineage_id")
+    linked = overlap_components(*_cards_and_sets(catalog), threshold).toDF("set_id", "lineage_id")
     sizes = linked.groupBy("lineage_id").agg(F.count("*").alias("lineage_sets"))
     sets = catalog.of_kept_sets(catalog.designs.select(each_listed_set()).distinct())
     return sets.join(
@@ -109,3 +103,8 @@ def reprint_lineages(catalog: Catalog, threshold: Fraction = LARGE_OVERLAP) -> D
         "coalesce(lineage_id, set_id) AS lineage_id",
         "coalesce(lineage_sets, 1) AS lineage_sets",
     )
+
+
+def _cards_and_sets(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    members = catalog.designs.selectExpr("card_key AS member", "printings AS groups")
+    return members, catalog.sets.selectExpr("id AS group")

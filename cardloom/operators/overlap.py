@@ -6,12 +6,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardloom.operators.graphs import connected_components
 from cardloom.operators.joins import each_salt, lookup_join, salt_count, salt_of
 from cardloom.sources.scratch import Scratch
 
 # A member of more groups than this is widespread.
 WIDESPREAD_ABOVE = 16
 
+_MEETING = ["member", "salt"]
+
 
 def overlapping_groups(
     members: DataFrame,
@@ -38,12 +41,61 @@ def overlapping_groups(
     group therefore does not pair them all, and no qualifying pair is missed.
     """
     scratch = Scratch(members.sparkSession)
-    bundles = scratch.save(
+    entries = scratch.save(_entries(_bundles(members, scratch), groups, widespread_above))
+    smaller, larger = _prefixes(entries, threshold)
+    return _verified(smaller.join(larger, _MEETING), entries, threshold, scratch)
+
+
+def overlap_components(
+    members: DataFrame,
+    groups: DataFrame,
+    threshold: Fraction,
+    widespread_above: int = WIDESPREAD_ABOVE,
+) -> DataFrame:
+    """Each ``node`` in a pair of ``overlapping_groups``, with the lowest of its ``component``.
+
+    Not all pairs are needed for that. At first, the groups of a widespread member meet only a few
+    pivots, one per order of size, which connects a crowd of similar groups by one link each. Then
+    they meet all others, but only those of other components.
+    """
+    scratch = Scratch(members.sparkSession)
+    entries = scratch.save(_entries(_bundles(members, scratch), groups, widespread_above))
+    smaller, larger = _prefixes(entries, threshold)
+    pivots = (
+        smaller.where("tier > 0")
+        .groupBy(*_MEETING, F.floor(F.log2("size_a")))
+        .agg(F.min_by(F.struct(*smaller.columns), F.struct("size_a", "group_a")).alias("pivot"))
+    )
+    meetings = smaller.where("tier = 0").union(pivots.select("pivot.*")).join(larger, _MEETING)
+    ends = ("group_a AS a", "group_b AS b")
+    known = connected_components(_verified(meetings, entries, threshold, scratch).selectExpr(*ends))
+
+    families = known.toDF("group", "family")
+    widespread = lookup_join(entries.where("tier > 0"), families, ["group"], ["member"], "left")
+    widespread = scratch.save(widespread.withColumn("family", F.coalesce("family", "group")))
+    smaller, larger = _prefixes(widespread, threshold)
+    meetings = (
+        smaller.join(larger.select(*_MEETING, "family_b").distinct(), _MEETING)
+        .where("family_a <> family_b")
+        .join(larger, [*_MEETING, "family_b"])
+    )
+    # Pairs that also share a rare member are settled, so here they may well be undercounted.
+    bridges = scratch.save(_verified(meetings, entries, threshold, scratch).selectExpr(*ends))
+    return known if bridges.isEmpty() else connected_components(bridges.union(known))
+
+
+def _bundles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.save(
         members.groupBy(F.expr("sort_array(array_distinct(array_compact(groups))) AS groups")).agg(
             F.min("member").alias("member"), F.count("*").alias("weight")
         )
     )
-    entries = scratch.save(_entries(bundles, groups, widespread_above))
+
+
+def _verified(
+    meetings: DataFrame, entries: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Those pairs of the meetings that reach the threshold."""
 
     def enough(shared: str) -> Column:
         """shared / (size_a + size_b - shared) >= threshold, in whole numbers."""
@@ -51,7 +103,7 @@ def overlapping_groups(
         return F.expr(f"{top + bottom} * ({shared}) >= {top} * (size_a + size_b)")
 
     candidates = (
-        _meetings(entries, threshold)
+        meetings.where("size_a < size_b OR (size_a = size_b AND group_a < group_b)")
         .where(enough("least(reach_a, reach_b)"))
         .groupBy("group_a", "group_b", "size_a", "size_b", "wide_a", "wide_b")
         .agg(F.expr("sum(if(tier = 0, weight, 0)) AS rare"))
@@ -101,24 +153,22 @@ def _entries(bundles: DataFrame, groups: DataFrame, widespread_above: int) -> Da
     return lookup_join(shareable, tiers, ["group", "tier"], spread_by=["member"])
 
 
-def _meetings(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join the prefix of each group ``a`` to the prefixes of the groups ``b`` no smaller than it.
+def _prefixes(entries: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The entries on which a group meets others: as the smaller ``a``, and as the larger ``b``.
 
     The groups of a widespread member are dealt out by salt, so that they do not meet in one task.
     """
 
     def side(suffix: str, least_reach: Fraction, salt: Column) -> DataFrame:
         in_prefix = f"{least_reach.denominator} * reach >= {least_reach.numerator} * size"
-        renamed = {name: f"{name}_{suffix}" for name in ("group", "size", "wide", "reach")}
+        renamed = {one: f"{one}_{suffix}" for one in ("group", "size", "wide", "reach", "family")}
         return entries.where(in_prefix).withColumn("salt", salt).withColumnsRenamed(renamed)
 
     # Both sides are large here, so the root of the partitions balances copies against spread.
     salts = F.when(F.col("tier") > 0, math.isqrt(salt_count(entries.sparkSession)) + 1).otherwise(1)
     smaller = side("a", 2 * threshold / (1 + threshold), each_salt(salts))
     larger = side("b", threshold, salt_of(["group"], salts)).drop("weight", "tier")
-    return smaller.join(larger, ["member", "salt"]).where(
-        "size_a < size_b OR (size_a = size_b AND group_a < group_b)"
-    )
+    return smaller, larger
 
 
 def _with_shared(candidates: DataFrame, widespread: DataFrame) -> DataFrame:

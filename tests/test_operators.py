@@ -9,12 +9,14 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from cardloom.operators import overlap
 from cardloom.operators.dominance import later_dominators
 from cardloom.operators.graphs import connected_components, page_rank, resolve_roots
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.neighbors import nearest_neighbors
 from cardloom.operators.outliers import peel_outliers
-from cardloom.operators.overlap import overlapping_groups
+from cardloom.operators.overlap import overlap_components, overlapping_groups
+from cardloom.operators.profiling import profile_columns
 from cardloom.operators.regression import fit_least_squares
 from cardloom.operators.sequences import with_next, with_previous, with_time_slots
 from cardloom.operators.trailing import trailing_moments
@@ -88,6 +90,49 @@ def test_no_overlapping_pair_is_missed(spark, dice, threshold, widespread_above)
     assert sorted(map(tuple, found)) == expected != []
 
 
+def test_components_need_few_of_the_pairs_of_a_crowd_and_miss_no_link(spark, dice, monkeypatch):
+    crowd = list(range(100, 400))
+    lists = [dice.sample(range(40), dice.choice([1, 1, 2, 8])) for _ in range(60)]
+    lists += [crowd] * 5 + [[group] for group in crowd]
+    members = frame(spark, enumerate(lists), "member int, groups array<int>")
+    groups, threshold = frame(spark, zip(range(400)), "group int"), Fraction(1, 3)
+    pools = {g: {m for m, listed in enumerate(lists) if g in listed} for g in set().union(*lists)}
+    linked = {}
+    for a, b in combinations(pools, 2):
+        if len(pools[a] & pools[b]) >= threshold * len(pools[a] | pools[b]):
+            if b not in linked.get(a, ()):
+                merged = linked.get(a, {a}) | linked.get(b, {b})
+                linked.update(dict.fromkeys(merged, merged))
+
+    verify, met = overlap._verified, []
+    monkeypatch.setattr(overlap, "_verified", lambda *given: met.append(given[0]) or verify(*given))
+    found = overlap_components(members, groups, threshold, widespread_above=2)
+    assert keyed(found, "node", "component") == {g: min(others) for g, others in linked.items()}
+    assert sum(meetings.where("group_a >= 100").count() for meetings in met) <= 2 * len(crowd)
+
+
+def test_columns_are_profiled_as_worked_out_by_hand(harsh_spark):
+    long, day = "é" * 70, START.date()
+    rows = [
+        (2**60, -0.0, "", True, day, [None], None),
+        (2**60 + 1, 0.0, long, False, day + timedelta(1), [], None),
+        (1, 1e308, long, False, None, None, None),
+        (None, 1.5e308, long[1:] + "e", False, None, [1, 1, 2], None),
+    ]
+    ddl = "`a.b` long, x double, measure string, flag boolean, day date, list array<int>, no string"
+    tables = {"t": frame(harsh_spark, rows, ddl), "empty": frame(harsh_spark, [], "m map<int,int>")}
+    assert {row[1]: row[2:] for row in profile_columns(tables).collect()} == {
+        "a.b": (4, 1, 0, 3, 1, 1, 2**60, 2**60),
+        "x": (4, 0, 2, 3, 2, 0, 5e307, 1.5e308),
+        "measure": (4, 0, 1, 3, 2, 0, 70, 70),
+        "flag": (4, 0, 3, 2, 3, 0, 0, 1),
+        "day": (4, 2, 0, 2, 1, 2026, 2026, 2026),
+        "list": (4, 1, 1, None, None, 0, 1, 3),
+        "no": (4, 4, 0, 0, 0, None, None, None),
+        "m": (0, 0, 0, None, None, None, None, None),
+    }
+
+
 def test_dominators_among_many_distinct_values(spark, dice):
     rows = [
         (number, number % 3 // 2, dice.randrange(5), dice.random(), dice.randrange(9), 1)
