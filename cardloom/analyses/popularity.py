@@ -37,9 +37,10 @@ def popularity_correlations(catalog: Catalog) -> DataFrame:
     for rank, column in {"x": "value", "y": "edh_rec_rank"}.items():
         ranks, key = _mean_ranks(known, column, rank), [*_GROUP, column]
         ranked = lookup_join(ranked, ranks.drop("size"), key, ["card_key"], sizes=ranks)
-    correlations = ranked.groupBy(*_GROUP).agg(
-        F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS rank_correlation")
-    )
+    # The variance of equal ranks is not always 0: merging its parts can leave a rounding residue.
+    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
+    pearson = F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))")
+    correlations = ranked.groupBy(*_GROUP).agg(F.when(both_vary, pearson).alias("rank_correlation"))
     sizes = pairs.groupBy(*_GROUP).agg(F.count("value").alias("cards"))
     return sizes.join(correlations, _GROUP, "left")
 

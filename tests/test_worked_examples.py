@@ -227,3 +227,14 @@ def test_a_gap_of_exactly_a_week_still_matches(spark, tmp_path):
     data_dir = add_files(tmp_path, card_feed=feed, set_feed=[set_change(1, "OLD", 0)])
     matches = keyed(stream_release_matches(spark, data_dir), "card_feed_id", "card_first")
     assert matches == {1: True, 2: False, 3: False}
+
+
+def test_a_constant_feature_has_no_correlation_however_the_cards_are_partitioned(harsh_spark):
+    sets = [raw_set(str(era), f"{1994 + 5 * era}-01-01") for era in range(7)]
+    cards = [
+        card(f"c{at}", edhrecRank=at * 37 % 1009, manaValue=float(at % 5), printings=[str(at % 7)])
+        for at in range(4001)
+    ]
+    found = records(popularity_correlations(catalog(harsh_spark, cards, sets)))
+    varying = [row["feature"] for row in found if row["rank_correlation"] is not None]
+    assert len(found) == 49 and varying == ["mana_value"] * 7
