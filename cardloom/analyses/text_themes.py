@@ -7,8 +7,6 @@ different clauses are linked if they share a face far more often than chance wou
 connected group is a theme. Filler goes with everything alike, so it joins no theme.
 """
 
-import math
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,21 +25,22 @@ from cardloom.sources.scratch import Scratch
 # Words are joined when the pair makes up this part of the uses of the rarer one.
 BOND_SHARE = 1 / 3
 
-# Phrases are linked if they meet this many times as often as expected, and by this many standard
-# deviations. So that themes do not run together, they grow from the pairs in which each is among
-# the other's closest few; every other linked phrase follows its closest partner.
+# Phrases are linked if they meet this many times as often as expected, and so surely that chance
+# would give at most this many links among all pairs. So that themes do not run together, they grow
+# from the pairs in which each is among the other's closest few; every other linked phrase follows
+# its closest partner.
 LINK_LIFT = 1.5
-LINK_DEVIATIONS = 4.0
+CHANCE_LINKS = 1
 CLOSEST_PHRASES = 5
 NAMING_PHRASES = 3
 
 _CLAUSE_END = r' ?[\n.,;:!?()"•—] ?'
 
 
-def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0.002) -> DataFrame:
+def rules_text_themes(catalog: Catalog, min_faces: int = 5) -> DataFrame:
     """Per theme, color and era: the faces that have the theme, and how that compares.
 
-    A theme has ``phrases``, each on at least ``min_faces`` faces and ``min_share`` of all faces,
+    A theme has ``phrases``, each on at least ``min_faces`` faces however large the catalog is,
     and is named after the most frequent ones. A face has the theme if it has any of them. ``share``
     is its part of the faces of that color and era, ``color_lift`` that share over its share among
     all faces of the era, and ``share_change`` the difference from the color's last era with it.
@@ -49,7 +48,6 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
     """
     scratch = Scratch(catalog.sets.sparkSession)
     faces, measured = scratch.save_measured(_faces_with_clauses(catalog))
-    needed = max(min_faces, math.ceil(min_share * measured["row_count"]))
 
     # Clauses repeat a great deal, so words are examined once per distinct clause.
     keywords = faces.select(F.explode("keywords").alias("keyword")).select(F.lower("keyword"))
@@ -59,7 +57,7 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
         .agg(F.count("*").alias("uses"))
         .join(keywords.toDF("clause").distinct(), "clause", "left_anti")
     )
-    phrases = scratch.save(_phrases(clauses, needed))
+    phrases = scratch.save(_phrases(clauses, min_faces))
 
     face, cell = ["card_key", "face_index"], ["color", "release_period"]
     listed = faces.select(*face, *cell, F.explode_outer("clauses").alias("clause"))
@@ -69,9 +67,8 @@ def rules_text_themes(catalog: Catalog, min_faces: int = 5, min_share: float = 0
         .groupBy(*face, *cell, "phrase")
         .agg(F.min(F.xxhash64("clause")).alias("clause"))
     )
-    frequent = scratch.save(
-        uses.groupBy("phrase").agg(F.count("phrase").alias("size")).where(F.col("size") >= needed)
-    )
+    sizes = uses.groupBy("phrase").agg(F.count("phrase").alias("size"))
+    frequent = scratch.save(sizes.where(F.col("size") >= min_faces))
     frequent_uses = lookup_join(uses, frequent, ["phrase"], ["card_key"], sizes=frequent)
     links = _links(scratch.save(_meetings(frequent_uses, face)), measured["row_count"])
     themes = scratch.save(_themes(_closest_links(scratch.save(links)), frequent))
@@ -92,7 +89,7 @@ def _meetings(uses: DataFrame, face: list[str]) -> DataFrame:
     """For the frequent phrases ``a`` and ``b``, the ``faces`` that they share, also as ``votes``.
 
     A phrase has one vote on each face, shared among its companions there, so that long texts do
-    not link everything. A face has few frequent phrases, since the share threshold bounds them.
+    not link everything. Pairs are formed only within the text of one face.
     """
     return (
         uses.groupBy(*face)
@@ -110,14 +107,19 @@ def _meetings(uses: DataFrame, face: list[str]) -> DataFrame:
 
 
 def _links(pairs: DataFrame, all_faces: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that meet more often than expected, both by faces and by votes."""
+    """The pairs ``a``, ``b`` that meet more often than expected, both by faces and by votes.
+
+    Rare phrases meet too seldom for a normal approximation, so a pair's ``surprise`` is the Poisson
+    log likelihood ratio. Chance reaches it with a probability below ``exp(-surprise)``.
+    """
     given, received = (F.sum("votes").over(Window.partitionBy(end)) for end in "ab")
     lift = F.col("votes") / F.col("expected")
-    deviations = F.expr("(votes - expected) / sqrt(expected * usual_vote)")
+    surprise = F.expr("(votes * ln(votes / expected) - votes + expected) / usual_vote")
+    totals = pairs.agg(F.sum("votes").alias("all_votes"), F.count("*").alias("all_pairs"))
     return (
-        attach_totals(pairs, pairs.agg(F.sum("votes").alias("all_votes")))
+        attach_totals(pairs, totals)
         .withColumn("expected", given * received / F.col("all_votes"))
-        .where((lift >= LINK_LIFT) & (deviations >= LINK_DEVIATIONS))
+        .where((lift >= LINK_LIFT) & (surprise >= F.log(F.col("all_pairs") / CHANCE_LINKS)))
         .where(F.expr("faces / size_a / size_b") * all_faces >= LINK_LIFT)
         .select("a", "b", lift.alias("lift"))
     )
