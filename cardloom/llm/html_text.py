@@ -10,12 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from cardloom.llm.frames import in_tasks, whole_text
+from cardloom.llm.html_styles import Styles
 from cardloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
 
 COLUMN_GAP = 2
-# A cell that is wider than this keeps all its text, but the other rows are not padded to match.
-MAX_PADDED_WIDTH = 120
-MAX_COLUMN_SPAN = 64
+# The HTML standard's limit on the columns of one cell.
+MAX_COLUMN_SPAN = 1000
+
+# The characters that indenting and aligning may take, per character of a page but at least so many.
+MAX_GROWTH = 32
+MIN_ROOM = 2**20
+_ROOM_PER_COLUMN = _ROOM_PER_LINE = 32
 
 # How browsers show elements by default.
 _INVISIBLE = tags("audio canvas datalist defs desc iframe metadata noembed noframes noscript rp")
@@ -26,54 +31,54 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 
 _LOOSE_SPACE = re.compile(r" [ \t\n\f\r]+|[\t\n\f\r][ \t\n\f\r]*")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_STYLE_PROPERTY = re.compile(
-    r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)"
-)
 
 # Work that pauses for each piece of work that it yields, so that nesting needs no recursion.
 type _Steps = Iterator[_Steps]
 
 
-def extract_text(html: Column | str) -> Column:
+def extract_text(html: Column | str, max_growth: float = MAX_GROWTH) -> Column:
     """A struct of a page's ``title`` and all its visible ``text``.
 
     Blocks start new lines, and paragraphs, headings, lists and tables have a blank line around
     them. List items have bullets or numbers, and the cells of a table stand in columns. Scripts,
-    templates and whatever attributes or styles hide are left out; of a page's style sheets, the
-    unconditional rules for a single class or id count.
+    templates and whatever attributes or style sheets hide on a screen are left out.
 
-    Broken markup is repaired. A null or empty page has an empty text; a missing title is null.
+    Padding can grow with the square of a page. One whose layout would exceed ``max_growth`` times
+    its size keeps all its words, but gets no indents and no aligned columns; ``math.inf`` always
+    gives the exact layout. Broken markup is repaired. A null or empty page has an empty text, and a
+    missing title is null.
     """
 
     def render_all(pages: pa.Array) -> pa.Array:
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
-        return pa.array([render(page) for page in pages.to_pylist()], fields)
+        return pa.array([render(page, max_growth) for page in pages.to_pylist()], fields)
 
     return in_tasks(render_all, whole_text(html), "title string, text string")
 
 
-def render(html: str) -> tuple[str | None, str]:
+def render(html: str, max_growth: float = MAX_GROWTH) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = parse(html)
-    layout = _Layout(_style_rules(page.style_sheets))
-    layout.add(page.body, {})
-    return page.title, "\n".join(layout.finish())
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The properties that style sheets set for each selector, outside blocks such as @media."""
-    rules = {}
-    for sheet in sheets:
-        parts, selectors = re.split("([{}])", _STYLE_COMMENT.sub("", sheet)), []
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors and (closed := selectors.pop()) and not selectors:
-                properties = _STYLE_PROPERTY.findall(text.lower())
-                for selector in closed.split(","):
-                    rules.setdefault(selector.strip(), {}).update(properties)
-    return rules
+    styles = Styles(page.style_sheets)
+    try:
+        lines = _Layout(styles, _Room(max(MIN_ROOM, max_growth * len(html)))).lines_of(page.root)
+    except _OutOfRoomError:
+        lines = _Layout(styles, room=None).lines_of(page.root)
+    return page.title, "\n".join(lines)
+
+
+class _OutOfRoomError(Exception):
+    pass
+
+
+@dataclass
+class _Room:
+    left: float
+
+    def use(self, characters: int) -> None:
+        self.left -= characters
+        if self.left < 0:
+            raise _OutOfRoomError
 
 
 @dataclass
@@ -85,10 +90,10 @@ class _Cell:
 
 
 class _Layout:
-    """Lines of text that elements are added to in the order of the page."""
+    """Lines that elements are added to in the order of the page; flat, without ``room``."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, styles: Styles, room: _Room | None):
+        self._styles, self._room = styles, room
         self._lines: list[str] = []
         self._pieces: list[str] = []
         self._wants_blank = False
@@ -104,14 +109,15 @@ class _Layout:
             self._lines.pop()
         return self._lines
 
-    def add(self, node: Element | str, inherited: dict[str, str]) -> None:
-        """Lay out a text, or an element with all inside it, however deeply that is nested."""
-        begun = [self._add_all([node], inherited)]
+    def lines_of(self, root: Element) -> list[str]:
+        """Lay out an element with all inside it, however deeply that is nested."""
+        begun = [self._add_element(root, {"selectors": frozenset()})]
         while begun:
             if inner := next(begun[-1], None):
                 begun.append(inner)
             else:
                 begun.pop()
+        return self.finish()
 
     def _add_element(self, node: Element, inherited: dict[str, str]) -> _Steps:
         style = self._style(node, inherited)
@@ -138,16 +144,14 @@ class _Layout:
         style = inherited | {"display": "block" if tag in _OWN_LINE else "inline"}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
-        if attributes:
-            if "align" in attributes and tag != "table":
-                style["text-align"] = attributes["align"].lower()
-            for name in attributes.get("class", "").split():
-                style |= self._rules.get(f".{name}", {}) | self._rules.get(f"{tag}.{name}", {})
-            style |= self._rules.get("#" + attributes.get("id", ""), {})
-            style.update(_STYLE_PROPERTY.findall(attributes.get("style", "").lower()))
-        is_shut = tag == "dialog" and "open" not in attributes
-        if tag in _INVISIBLE or "hidden" in attributes or is_shut:
+        if "align" in attributes and tag != "table":
+            style["text-align"] = attributes["align"].lower()
+        if tag in CELLS and not self._room:
+            style["display"] = "inline"
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
+        own, style["selectors"] = self._styles.of(element, inherited["selectors"])
+        style.update({"display": "none"} if tag in _INVISIBLE else own)
         return style
 
     def _add_text(self, text: str, style: dict[str, str]) -> None:
@@ -171,7 +175,9 @@ class _Layout:
             if self._wants_blank and self._lines and self._lines[-1]:
                 self._lines.append("")
             self._lines.append("".join(self._margins) + line)
-            self._margins = [" " * len(margin) for margin in self._margins]
+            if self._room:
+                self._room.use(_ROOM_PER_LINE + len(self._lines[-1]))
+            self._margins = [" " * len(margin) for margin in self._margins if self._room]
             self._wants_blank = False
         elif even_if_empty and self._lines:
             self._lines.append("")
@@ -183,7 +189,7 @@ class _Layout:
         margin = self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag, "")
         if margin:
             self._margins.append(margin)
-        if block.tag == "table":
+        if block.tag == "table" and self._room:
             yield self._add_table(block, style)
         elif block.tag in LISTS:
             self._counters.append(_first_number(block) if block.tag == "ol" else None)
@@ -194,7 +200,7 @@ class _Layout:
         else:
             yield self._add_all(block.children, style)
         self._end_line()
-        if margin:
+        if margin and self._margins:
             self._margins.pop()
         self._wants_blank |= is_set_apart
 
@@ -220,14 +226,15 @@ class _Layout:
                 while taken_until.get(column, 0) > len(rows):
                     column += 1
                 span = min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-                inside = _Layout(self._rules)
+                self._room.use(_ROOM_PER_COLUMN * span)
+                inside = _Layout(self._styles, self._room)
                 yield inside._add_all(cell.children, cell_style)
                 cells.append(_Cell(inside.finish(), column, span, cell_style.get("text-align")))
                 end_row = len(rows) + _number(cell, "rowspan", 1)
                 taken_until.update(dict.fromkeys(range(column, column + span), end_row))
                 column += span
             rows.append([cell for cell in cells if cell.lines])
-        for line in _aligned(rows):
+        for line in _aligned(rows, self._room):
             self._end_line()
             self._pieces.append(line)
 
@@ -247,12 +254,12 @@ class _Layout:
                 yield from self._parts(child, style, wanted)
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(rows: list[list[_Cell]], room: _Room) -> Iterator[str]:
     """The lines of a table, with each column as wide as its cells need."""
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:
-        needed = min(max(map(_width, cell.lines)), MAX_PADDED_WIDTH) + COLUMN_GAP
+        needed = max(map(_width, cell.lines)) + COLUMN_GAP
         end = cell.column + cell.span
         widths[end - 1] += max(needed - sum(widths[cell.column : end]), 0)
     edges = list(accumulate(widths, initial=0))
@@ -262,9 +269,10 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
         for cell in row:
             left, right = edges[cell.column], edges[cell.column + cell.span] - COLUMN_GAP
             for number, text in enumerate(cell.lines):
-                spare = max(right - left - _width(text), 0)
+                spare = right - left - _width(text)
                 start = left + {"right": spare, "center": spare // 2}.get(cell.alignment, 0)
-                padding = max(start - used[number], COLUMN_GAP if used[number] else 0)
+                padding = start - used[number]
+                room.use(padding)
                 lines[number].append(" " * padding + text)
                 used[number] += padding + _width(text)
         yield from map("".join, lines)

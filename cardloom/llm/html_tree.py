@@ -67,11 +67,11 @@ class Element:
 
 @dataclass
 class Page:
-    """A parsed page: its tree, its first title, and the text of its style elements."""
+    """A parsed page: its tree, its first title, and the media and text of its style sheets."""
 
-    body: Element
+    root: Element
     title: str | None = None
-    style_sheets: list[str] = field(default_factory=list)
+    style_sheets: list[tuple[str, str]] = field(default_factory=list)
 
 
 class _Path:
@@ -123,14 +123,16 @@ class _Path:
 
 def parse(html: str) -> Page:
     """The tree of a page, with the tags that its author left out. No markup is an error."""
-    page = Page(Element("body"))
-    path = _Path(page.body)
+    implied = {tag: Element(tag) for tag in ("html", "head", "body")}
+    implied["html"].children.append(implied["body"])
+    page, path = Page(implied["html"]), _Path(implied["body"])
     for kind, value, attributes in _tokens(re.sub("\r\n?", "\n", html).replace("\0", "")):
         if kind == "text":
             _add_text(page, path, value)
-        elif value in ("html", "head", "body"):
-            # These are always implied, and whatever belongs in a head is invisible by itself.
-            continue
+        elif value in implied:
+            # These tags only add attributes. Whatever belongs in a head is invisible by itself.
+            for name, given in _attributes(attributes).items():
+                implied[value].attributes.setdefault(name, given)
         elif kind == "start" or value == "br":
             _open(path, value, attributes)
         else:
@@ -160,11 +162,16 @@ def _unescaped(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Of an attribute that is given twice, the first value counts."""
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
+
+
 def _add_text(page: Page, path: _Path, text: str) -> None:
     parent = path.innermost
-    if parent.tag == "style":
-        page.style_sheets.append(text)
-    elif parent.tag == "title" and page.title is None and not path.nearest(_FOREIGN):
+    if parent.tag == "style" and not path.nearest({"template"}):
+        page.style_sheets.append((parent.attributes.get("media", ""), text))
+    elif parent.tag == "title" and page.title is None and not path.nearest(_FOREIGN | {"template"}):
         page.title = " ".join(text.split())
     elif parent.tag in ("listing", "pre", "textarea") and not parent.children:
         text = text.removeprefix("\n")
@@ -184,9 +191,7 @@ def _open(path: _Path, tag: str, source: str) -> None:
             path.pop()
     if tag in CELLS and path.innermost.tag != "tr":
         _open(path, "tr", "")
-    # Of an attribute that is given twice, the first value counts.
-    found = reversed(_ATTRIBUTE.findall(source))
-    element = Element(tag, {name.lower(): "".join(values) for name, *values in found})
+    element = Element(tag, _attributes(source))
     path.innermost.children.append(element)
     path.push(element)
     if tag in _VOID or (source.endswith("/") and path.nearest(_FOREIGN)):

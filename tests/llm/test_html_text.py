@@ -1,6 +1,7 @@
 """Rendering web pages as text. The pages are made up, and many are broken on purpose."""
 
 import html
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from cardloom.llm.html_text import extract_text, render
 from cardloom.llm.queries import page_texts
 from cardloom.sources.tables import table_path
 from tests.comparing import keyed
+from tests.llm.made_up import with_clashing_columns
 from tests.made_up import frame
 
 LAYOUTS = {
@@ -59,6 +61,56 @@ def test_what_a_browser_hides_is_left_out(hidden):
     assert render(f"a{hidden}b") == (None, "ab")
 
 
+@pytest.mark.parametrize(
+    ("sheet", "is_shown"),
+    [
+        ("<style media=print>.tab{display:none}", True),
+        ("<style media='print, screen'>.tab{display:none}", False),
+        ("<template><style>.tab{display:none}</style></template><style>", True),
+        ("<style>.tab{display:none} .tab.active{display:block}", True),
+        ("<style>.tab.active{display:block} .tab{display:none}", True),
+        ("<style>.tab{display:none} .active{display:block}", True),
+        ("<style>.active{display:block} .tab{display:none}", False),
+        ("<style>.tab{display:none !important} #one{display:block}", False),
+        ("<style>.tab.other, div.tab, [role=x], .TAB, {display:none}", True),
+        ("<style>NAV{display:none}", False),
+        ("<style>[role='menu'] > *{display:none}", False),
+        ("<style>body.wide nav p{display:none}", False),
+        ("<style>body > p, p nav{display:none}", True),
+        ("<style>p{display:none} p:first-child{display:block}", True),
+        ("<style>p:last-child, i + p, p::after, p:not(.a, .tab){display:none}", True),
+        ("<style>p{display:none} nav:hover p{display:block}", False),
+        ("<style>@media screen{p{display:none}}", False),
+        ("<style>@media (max-width:9px){p{display:none}}", True),
+        ("<style>p{display:none} @media (min-width:9px){p{display:block}}", True),
+        ("<style>p{display:none} @media print{p{display:block}}", False),
+        ("<style>html{visibility:hidden} p{visibility:visible}", True),
+        ("<body hidden><style>", False),
+        ("<body hidden><style>body{display:block}", True),
+    ],
+)
+def test_style_sheets_decide_as_in_a_browser(sheet, is_shown):
+    page = f"{sheet}</style><body class=wide><nav role=menu><p id=one class='active tab'>Text<p>"
+    assert render(page)[1] == "Text" * is_shown
+
+
+def test_columns_line_up_after_wide_cells_and_long_spans():
+    wide = render(f"<table><tr><td>{'a' * 500}<td>b<tr><td>c<td>d")[1]
+    spanning = render(f"<table><tr><td colspan=200>a<td>b<tr>{'<td>c' * 200}<td>d")[1]
+    assert list(map(len, f"{wide}\n{spanning}".split("\n"))) == [503, 503, 601, 601]
+
+
+@pytest.mark.parametrize("opening", ["<ul><li>", "<table><td>", "<td colspan=1000>", "<dl><dd>"])
+def test_a_page_whose_layout_would_explode_keeps_its_words_and_stays_small(opening):
+    page = "<table><td>" + f"{opening}x " * 30_000
+    text = render(page)[1]
+    assert text.replace("*", "").split() == ["x"] * 30_000 and len(text) < len(page)
+
+
+def test_the_exact_layout_can_be_had_at_any_size():
+    assert render("<ul><li>x" * 1500, math.inf)[1].endswith("\n" + "  " * 1499 + "* x")
+
+
 def test_hiding_ends_where_a_tag_is_implied():
     page = """<head><title> My  page </title><p hidden>x<p>a<ul><li hidden>x<li>b</ul>
         <table><tr hidden><td>x<tr><td hidden>x<td>c</table><details><summary>d</summary>x</details>
@@ -97,14 +149,19 @@ def test_unclosed_markup_is_read_once(unclosed):
 
 
 def test_null_and_empty_pages_have_an_empty_text(spark):
-    pages = frame(spark, [(None,), ("",), ("<title></title>plain",)], "html string")
+    rows = [(None,), ("",), *[("<title></title>plain",)] * 2]
+    pages = with_clashing_columns(frame(spark, rows, "html string"))
     found = [tuple(row[0]) for row in pages.select(extract_text("html")).collect()]
-    assert found == [(None, ""), (None, ""), ("", "plain")]
+    assert found == [(None, ""), (None, ""), ("", "plain"), ("", "plain")]
     assert pages.limit(0).select(extract_text("html")).collect() == []
 
 
-def test_the_sample_pages_keep_every_visible_word(spark, data_dir):
+def test_the_sample_pages_keep_every_visible_word_in_its_line(spark, data_dir):
     found = keyed(page_texts(spark, data_dir), "page_id", "text")
     for page in pq.read_table(table_path(data_dir, "pages")).to_pylist():
         body = page["html"].partition("<body>")[2].replace("<li>", " * ")
         assert found[page["page_id"]].split() == html.unescape(re.sub("<.*?>", " ", body)).split()
+        blocks = re.sub(r"</?(div|p|ul|li|nav|footer|main|article|h\d|br)\b.*?>", "\0", body)
+        lines = (one.split() for one in html.unescape(re.sub("<.*?>", "", blocks)).split("\0"))
+        shown = (line.split() for line in found[page["page_id"]].split("\n"))
+        assert list(filter(None, shown)) == list(filter(None, lines))
