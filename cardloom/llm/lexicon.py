@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardloom.llm.arrays import Texts, offsets_of, owners_of, ranges, segment_sums
+from cardloom.llm.arrays import code_points, offsets_of, owners_of, ranges, segment_sums
 
 STEM_MARK = "*"
 MAX_TERM_LENGTH = 48
@@ -54,12 +54,14 @@ class LexiconTrie:
 
         Of terms that are equally near, the one listed first wins.
         """
+        # A word of this length is near no whole term, and what follows cannot matter to a stem.
+        words = pc.utf8_slice_codeunits(words, 0, MAX_TERM_LENGTH + MAX_EDITS + 1)
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
         budget, half = allowed_edits(lengths), lengths // 2
         best = np.full(len(words), _NO_MATCH)
 
         def walk(trie: _Trie, spelled: pa.Array, chosen: np.ndarray, *lead: np.ndarray) -> None:
-            places = np.flatnonzero(chosen & (lengths <= MAX_TERM_LENGTH + MAX_EDITS))
+            places = np.flatnonzero(chosen)
             for some in np.array_split(places, 1 + len(places) * trie.breadth // _BRANCHES_AT_ONCE):
                 found = trie.walk(spelled.take(some), lengths[some], *(one[some] for one in lead))
                 best[some] = np.minimum(best[some], found)
@@ -72,13 +74,9 @@ class LexiconTrie:
         return np.where(best < _NO_MATCH, best % 2**32, -1), best >> 32
 
 
-def _code_points(words: pa.Array) -> np.ndarray:
-    return np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), "<i4")
-
-
 def _trigram_slots(words: pa.Array) -> np.ndarray:
     """A hash of each trigram of the words between double spaces: two more than a word's letters."""
-    points = _code_points(pc.binary_replace_slice(words, 0, 0, "  "))
+    points = code_points(pc.binary_replace_slice(words, 0, 0, "  "))
     return ((points * 1021 + np.roll(points, -1)) * 1021 + np.roll(points, -2)) % _TRIGRAM_SLOTS
 
 
@@ -136,7 +134,7 @@ class _Trie:
 
     def _letter_places(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """For each word and each letter of the lexicon, a bit for every place where it stands."""
-        points = _code_points(words)
+        points = code_points(words)
         letters = self._alphabet.searchsorted(points, side="right") - 1
         bits = np.where(self._alphabet[letters] == points, 1 << ranges(0, lengths), 0)
         places = np.zeros(len(words) * len(self._alphabet), np.int64)

@@ -34,12 +34,13 @@ FALSE_TERM_RATE = 0.1
 # Digits and signs that are typed in place of letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-# Words of English, French, German and Spanish that address someone, report speech, or deny.
+# English, French, German and Spanish words that address someone, report speech, name a word, deny.
 ADDRESSING = "you your yours yourself u ur tu toi vous du dich dir euch tú eres usted".split()
-REPORTING = """said says called calls calling wrote quoted quote word words term slur insult
-    dit traité mot terme sagte nannte wort begriff dijo llamó palabra término""".split()
+REPORTING = "said says called calls calling wrote quoted dit traité sagte nannte dijo llamó".split()
+NAMING = "quote word words term slur insult mot terme wort begriff palabra término".split()
 DENYING = "not never isn aren wasn pas jamais nicht kein keine nunca".split()
 _QUOTE_MARK = "[\"'«»„“”‘’]"
+_CLAUSE_END = rf"(?:[.,;!?…—–]|^-+)(?:[)\]]|{_QUOTE_MARK})*$"
 
 # How likely a text is to be toxic given an exact hit, before any was seen, and how many texts that
 # belief is worth. A misspelling is trusted less by the share of the term that it changes.
@@ -54,7 +55,8 @@ _SCORE = """score double, evidence double,
 class ContextWeights:
     """The log odds that a hit is abuse: ``plain``, plus the weight of each cue in its window.
 
-    That someone is addressed counts only where no other cue speaks against abuse.
+    Reporting, naming and denying reach no further than their clause, and the last two not past an
+    address. That someone is addressed counts only where no other cue speaks against abuse.
     """
 
     window: int = 6
@@ -75,10 +77,14 @@ class _Tokens:
     """
 
     def __init__(self, texts: pa.Array):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
+        split = pc.utf8_split_whitespace(lines.flatten())
         coded = split.flatten().dictionary_encode()
-        self.offsets, self.codes = list_offsets(split), coded.indices.to_numpy()
-        self.forms = coded.dictionary
+        self.forms, codes = coded.dictionary, coded.indices.to_numpy()
+        empty = np.flatnonzero(codes == self.forms.index("").as_py())
+        self.codes, starts = np.delete(codes, empty), list_offsets(split)
+        self._line_starts = starts - empty.searchsorted(starts)
+        self.offsets = self._line_starts[list_offsets(lines)]
         parts = pc.split_pattern_regex(self.forms, r"[^\p{L}\p{M}\p{N}*@$]+")
         words = readable = pc.utf8_trim(parts.flatten(), "*@$")
         for sign, letter in LOOKALIKES.items():
@@ -109,6 +115,12 @@ class _Tokens:
         """The tokens in which the pattern matches."""
         return np.flatnonzero(np.asarray(pc.match_substring_regex(self.forms, pattern))[self.codes])
 
+    def clause_starts(self, reporting: np.ndarray) -> np.ndarray:
+        """The tokens that begin a clause. A colon after a ``reporting`` token ends none."""
+        colons = np.setdiff1d(self.places_matching(":$"), reporting, assume_unique=True)
+        ends = np.append(self.places_matching(_CLAUSE_END), colons)
+        return np.sort(np.append(self._line_starts, ends + 1))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -175,13 +187,16 @@ class ToxicityModel:
         weights = self.context
         opening = tokens.places_matching(rf"^[(\[]*{_QUOTE_MARK}")
         closing = tokens.places_matching(rf"{_QUOTE_MARK}[)\].,;:!?]*$")
-        addressing = tokens.places_of(ADDRESSING)
+        addressing, reporting = tokens.places_of(ADDRESSING), tokens.places_of(REPORTING)
+        in_clause = back_to(tokens.clause_starts(reporting))
+        unaddressed = np.minimum(in_clause, back_to(addressing))
         is_quoted = (back_to(opening) < back_to(closing, "left")) & (
             np.maximum(back_to(opening), on_to(closing)) <= weights.quotation_window
         )
         is_addressed = np.minimum(back_to(addressing), on_to(addressing)) <= weights.window
-        is_reported = back_to(tokens.places_of(REPORTING)) <= weights.window
-        is_denied = back_to(tokens.places_of(DENYING)) <= weights.denial_window
+        is_reported = back_to(reporting) <= in_clause.clip(0, weights.window)
+        is_reported |= back_to(tokens.places_of(NAMING)) <= unaddressed.clip(0, weights.window)
+        is_denied = back_to(tokens.places_of(DENYING)) <= unaddressed.clip(0, weights.denial_window)
         return logistic(
             weights.plain
             + weights.quoted * is_quoted
@@ -197,14 +212,14 @@ def fit_toxicity(
     known_terms: Sequence[str] = (),
     context: ContextWeights = ContextWeights(),
     max_documents: int = 40_000,
-    max_terms: int = 3_000,
-    max_harmless: int = 100_000,
+    max_words: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn a model from the texts of documents whose ``toxic`` (0 or 1) is in ``labels``.
 
     At most ``max_documents`` of them are used, chosen by hash; near copies count once. The
-    lexicon holds the ``known_terms``, in lower case, and up to ``max_terms`` words and stems found
-    mostly in toxic texts. Up to ``max_harmless`` words that merely look like a term are exempt.
+    lexicon holds the ``known_terms``, in lower case, and all words and stems found mostly in toxic
+    texts. Words that merely look like a term are exempt. Every task gets both lists, so one of more
+    than ``max_words`` raises an error; neither is ever cut short.
     Without toxic examples or known terms, every text gets the same low score.
     """
     with Scratch(docs.sparkSession) as scratch:
@@ -218,7 +233,7 @@ def fit_toxicity(
             **sums,
         )
         base_rate = (totals["toxic"] + 1) / (totals["texts"] + 10)
-        learned = _telling_terms(vocabulary.unionByName(_stems(vocabulary)), base_rate, max_terms)
+        learned = _telling_terms(vocabulary.unionByName(_stems(vocabulary)), base_rate, max_words)
         lexicon = LexiconTrie(list(dict.fromkeys([*known_terms, *learned])))
 
         def nearest(words: pa.Array) -> pa.Array:
@@ -228,16 +243,22 @@ def fit_toxicity(
         near = scratch.save(vocabulary.withColumn("match", match)).where("match.term >= 0")
         is_harmless = F.expr(f"texts >= {MIN_SIGHTINGS} AND 2 * toxic < texts")
         is_harmless &= ~F.col("word").isin(list(known_terms))
-        harmless = near.where(is_harmless).orderBy(F.desc("texts"), "word").limit(max_harmless)
+        harmless = _all_rows(near.where(is_harmless).select("word"), max_words)
         model = ToxicityModel(
             lexicon,
             _strengths(near.where(~is_harmless), lexicon.terms, base_rate),
-            harmless.select("word").toArrow()["word"].combine_chunks(),
+            harmless["word"].combine_chunks(),
             context,
         )
         return _calibrated(model, sample, max_documents)
 
 
+def _all_rows(words: DataFrame, limit: int) -> pa.Table:
+    if len(rows := words.limit(limit + 1).toArrow()) > limit:
+        raise ValueError(f"the model needs over {limit} words; raise max_words or use fewer texts")
+    return rows
+
+
 def _without_near_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
     """One of the texts in each MinHash band, lest all words of a copied insult become terms."""
     texts = scratch.save(
@@ -287,13 +308,8 @@ def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]
 
     log_ratio = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
     judged = counts.where((texts >= MIN_SIGHTINGS) & F.length("word").between(2, MAX_TERM_LENGTH))
-    surest = (
-        judged.where(toxic / texts >= (1 + base_rate) / 2)
-        .withColumn("log_ratio", log_ratio)
-        .orderBy(F.desc("log_ratio"), "word")
-        .limit(limit)
-        .toArrow()
-    )
+    likely = judged.where(toxic / texts >= (1 + base_rate) / 2).withColumn("log_ratio", log_ratio)
+    surest = _all_rows(likely, limit).sort_by([("log_ratio", "descending"), ("word", "ascending")])
     by_chance = judged.count() * np.exp(-surest["log_ratio"].to_numpy())
     passing = np.flatnonzero(by_chance <= FALSE_TERM_RATE * np.arange(1, len(surest) + 1))
     return surest["word"].to_pylist()[: passing.max(initial=-1) + 1]

@@ -1,6 +1,8 @@
 """The lexicon and the toxicity score. All insults and remarks here are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardloom.llm import toxicity
 from cardloom.llm.edit_distance import edit_distance
 from cardloom.llm.lexicon import LexiconTrie, allowed_edits
 from cardloom.llm.queries import toxicity_scores
@@ -90,6 +93,79 @@ def test_quotation_is_told_from_abuse(model):
     assert all(found["score"] < 0.5 and len(found["hits"]) == 1 for found in mentions)
 
 
+@pytest.mark.parametrize(
+    ("text", "is_abuse"),
+    [
+        ("Mark my words. You are a nitwit.", True),
+        ("Mark my words you nitwit", True),
+        ("Not again, you nitwit!", True),
+        ("I think not.\nYou nitwit!", True),
+        ("So she said \n\n nitwit", True),
+        ("She said: you are a nitwit", False),
+        ("Well, he called me a nitwit.", False),
+    ],
+)
+def test_a_cue_reaches_no_further_than_its_clause(model, text, is_abuse):
+    assert (scored(model, text)[0]["score"] > 0.5) == is_abuse
+
+
+def plain_aim(tokens: list[str], first_of_line: int, at: int) -> float:
+    """The chance of abuse for the token ``at``, by looking through its window word by word."""
+    words = [token.strip('".,:') for token in tokens]
+    is_reported = is_denied = past_address = False
+    for back in range(min(at - first_of_line, 6) + 1):
+        word, mark = words[at - back], tokens[at - back].rstrip('"')[-1]
+        if back and (mark in ".," or (mark == ":" and word not in toxicity.REPORTING)):
+            break
+        is_reported |= word in toxicity.REPORTING or (word in toxicity.NAMING and not past_address)
+        is_denied |= word in toxicity.DENYING and back <= 3 and not past_address
+        past_address |= word in toxicity.ADDRESSING
+    opened = max((place for place in range(at + 1) if tokens[place][0] == '"'), default=None)
+    closed = [place for place in range(opened or 0, len(tokens)) if tokens[place][-1] == '"']
+    against = is_reported + is_denied + (opened is not None and min(closed, default=-1) >= at)
+    is_addressed = not set(words[max(at - 6, 0) : at + 7]).isdisjoint(toxicity.ADDRESSING)
+    return 1 / (1 + math.exp(5 * against - 2.5 - 1.5 * (is_addressed and not against)))
+
+
+def test_hits_aims_and_scores_are_those_of_plain_python(model):
+    dice, terms = random.Random(2), model.lexicon.terms
+    words = "you said word not a fine day bolt nitwit nitwt dolt blokhed".split()
+    shapes = [*["{} "] * 9, '"{} ', '{}" ', '{}." ', "{}, ", "{}. ", "{}: ", "{}\n", "{} \n\n "]
+    texts = [
+        "".join(dice.choice(shapes).format(dice.choice(words)) for _ in range(dice.randrange(30)))
+        for _ in range(500)
+    ]
+    for text, found in zip(texts, scored(model, *texts)):
+        tokens, hits, evidence = text.split(), [], 0
+        for at, token in enumerate(re.finditer(r"\S+", text)):
+            word, earlier_lines = token[0].strip('".,:'), text[: token.start()].rpartition("\n")[0]
+            edits, term = min((edit_distance(word, one), place) for place, one in enumerate(terms))
+            if edits <= allowed_edits(len(word)) and word != "bolt":
+                aim = plain_aim(tokens, len(earlier_lines.split()), at)
+                hits.append((at, word, terms[term], edits, pytest.approx(aim)))
+                evidence += model.strengths[term, edits] * aim
+        features = [1, math.log1p(evidence), math.log1p(100 * evidence / (len(tokens) + 10))]
+        assert [tuple(hit.values()) for hit in found["hits"]] == hits
+        assert found["score"] == pytest.approx(1 / (1 + math.exp(-model.calibration @ features)))
+
+
+def test_a_stem_matches_words_of_any_length():
+    words = pa.array([f"idiot{'t' * more}" for more in (0, 45, 46, 50, 100_000)] + ["é" * 60])
+    assert LexiconTrie(["é" * 48, "idio*"]).nearest(words)[0].tolist() == [1, 1, 1, 1, 1, -1]
+
+
+def test_a_very_long_text_is_read_to_its_end(model):
+    [found] = scored(model, "fine day " * 400_000 + "you nitwit")
+    assert [hit["position"] for hit in found["hits"]] == [800_001]
+
+
+def test_a_model_too_large_to_send_is_refused_and_not_cut_short(spark):
+    docs = documents(spark, [f"{prose(random.Random(seed), 20)} bolt colt" for seed in range(5)])
+    labels = frame(spark, [(doc_id, 1, 0) for doc_id in range(5)], LABELS)
+    with pytest.raises(ValueError, match="max_words"):
+        fit_toxicity(docs, labels, ["dolt"], max_words=1)
+
+
 def test_a_window_ends_with_its_text(model):
     assert scored(model, 'she said "not', "nitwit", 'you"')[1] == scored(model, "nitwit")[0]
 
