@@ -1,9 +1,11 @@
 """Mixing sources to target weights."""
 
 import re
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cardloom.llm.mixing import mix_sources, plan_mix, repeating_weights
@@ -82,3 +84,25 @@ def test_the_sample_corpus_is_shared_out_whole(spark, data_dir, sample_texts):
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     assert sum(row["taken"] for row in mix.values()) == pytest.approx(sum(sizes.values()), rel=0.1)
     assert all(row["taken"] <= 3 * row["size"] for row in mix.values())
+
+
+def test_every_target_and_every_draw_is_as_in_plain_python(spark, data_dir, sample_documents):
+    sizes = Counter()
+    for row in sample_documents:
+        sizes[row["source"]] += len(WORD.findall(row["text"]))
+    weights = {source: 1 + place % 3 for place, source in enumerate(sorted(sizes))}
+    targets, left = {}, sizes.total()
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        open_weight = sum(weight for other, weight in weights.items() if other not in targets)
+        targets[source] = min(3 * sizes[source], left * weights[source] / open_weight)
+        left -= targets[source]
+
+    mix = keyed(source_mix(spark, data_dir), "doc_id")
+    for row in sample_documents:
+        source, draw = row["source"], 42
+        for field in (struct.pack("<i", 0), struct.pack("<q", row["doc_id"]), row["text"].encode()):
+            draw = xxhash.xxh64_intdigest(field, draw)
+        whole, fraction = divmod(targets[source] / sizes[source], 1)
+        taken = (whole + (draw / 2**64 < fraction)) * len(WORD.findall(row["text"]))
+        found = [mix[row["doc_id"]][name] for name in ("source_size", "target", "taken")]
+        assert found == [sizes[source], pytest.approx(targets[source]), taken]
