@@ -6,9 +6,9 @@ longest piece that matches and is compatible with the one before, and by steppin
 end. A prefix has only one encoding, so a position that has failed once is never tried again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, lru_cache, partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +23,7 @@ from cardloom.llm.arrays import Texts, list_offsets, lists_of, offsets_of
 from cardloom.llm.frames import in_tasks, whole_text
 
 STEP_BYTES = 2**22
-REMEMBERED_WORDS = 2**17
+REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**17
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -67,11 +67,10 @@ class WordSplitter:
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word, in time proportional to its length."""
-        longest = list(word)
-        for from_end, piece in self._automaton.iter(word[::-1]):
-            if len(piece) > len(longest[~from_end]):
-                longest[~from_end] = piece
-        longest.append("")
+        # Of the matches at one place, the automaton reports the longest first.
+        backwards = word[::-1]
+        matches = dict(reversed([*self._automaton.iter(backwards)]))
+        longest = ["", *map(matches.get, range(len(word)), backwards)][::-1]
         failed, pieces, start, piece = bytearray(len(word) // 8 + 1), [], 0, longest[0]
         while piece:
             end = start + len(piece)
@@ -89,8 +88,8 @@ class WordSplitter:
 class PieceCodec:
     """Gives the ids and texts that the sentencepiece library gives for a ``.model`` file.
 
-    The model must merge by score within words, fall back to bytes, and leave texts as they are but
-    for one space put before them. Any other is refused. Tasks get its vocabulary, not the library.
+    The model must merge by score, fall back to bytes, and leave texts as they are but for
+    one space put before them. Any other is refused. Tasks get its vocabulary, not the library.
     """
 
     def __init__(self, path: str | Path):
@@ -111,6 +110,7 @@ class PieceCodec:
                 spellings.append(letters.encode())
                 has_own_space[number] = letters.startswith(" ")
         self._spellings, self._has_own_space = pa.array(spellings), has_own_space
+        self._is_gap = _gaps(self._ids)
         if not self._agrees_with(model):
             raise ValueError(f"{path} is not a plain merge-type model with byte fallback")
 
@@ -130,7 +130,7 @@ class PieceCodec:
     def encode_texts(self, texts: pa.Array, framed: bool = False) -> pa.Array:
         """What ``encode`` gives, for an array of texts. Each distinct word is split once."""
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
-        words, firsts = Texts.of(pc.if_else(pc.equal(texts, ""), texts, spaced)).cut_before_spaces()
+        words, firsts = self._words(Texts.of(pc.if_else(pc.equal(texts, ""), texts, spaced)))
         coded = words.dictionary_encode()
         distinct = list(map(self._word_ids, coded.dictionary.to_numpy(zero_copy_only=False)))
         by_word = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
@@ -157,10 +157,27 @@ class PieceCodec:
     def _word_ids(self) -> Callable[[str], tuple[int, ...]]:
         split, ids, byte_ids = WordSplitter(self._scores).split, self._ids, self._byte_ids
 
-        def ids_of(piece: str) -> list[int]:
-            return [ids[piece]] if piece in ids else [byte_ids[byte] for byte in piece.encode()]
-
-        return lru_cache(REMEMBERED_WORDS)(lambda word: (*chain(*map(ids_of, split(word))),))
+        @lru_cache(REMEMBERED_WORDS)
+        def word_ids(word: str) -> tuple[int, ...]:
+            found = []
+            for piece in split(word):
+                if piece in ids:
+                    found.append(ids[piece])
+                else:
+                    found += (byte_ids[byte] for byte in piece.encode())
+            return tuple(found)
+
+        return word_ids
+
+    def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """Cut the texts where no piece can reach across: the words, and each text's first."""
+        is_cut = np.ones(len(texts.data) + 1, bool)
+        is_cut[1:-1] = self._is_gap.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+        return words, cuts.searchsorted(texts.offsets)
 
     def __getstate__(self) -> dict:
         """The automaton and the caches are built again where they are needed."""
@@ -170,11 +187,17 @@ class PieceCodec:
         pieces = list(self._ids)
         odd_letters = "  A\N{LATIN SMALL LIGATURE FI}\t\U0010fffd "
         probes = [odd_letters, " ".join(pieces), "".join(pieces[::10])]
-        return (
-            all(map(model.is_byte, self._byte_ids))
-            and not any(" " in piece.lstrip(" ") for piece in pieces)
-            and self.encode_texts(pa.array(probes)).to_pylist() == model.encode(probes)
-        )
+        found = self.encode_texts(pa.array(probes)).to_pylist()
+        return all(map(model.is_byte, self._byte_ids)) and found == model.encode(probes)
+
+
+def _gaps(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether they lie in two letters that no piece has side by side."""
+    is_gap = np.ones((256, 256), bool)
+    is_gap[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_gap[pair] = False
+    return is_gap.ravel()
 
 
 def _text(spelled: bytes) -> str:
