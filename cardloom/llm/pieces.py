@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cardloom.llm.arrays import Texts, list_offsets, lists_of, offsets_of
+from cardloom.llm.arrays import Texts, list_offsets, lists_of, offsets_of, records_of
 from cardloom.llm.frames import in_tasks, whole_text
 
-STEP_BYTES = 2**22
+STEP_BYTES = 2**21
 REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**17
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -127,6 +127,21 @@ class PieceCodec:
         known = F.coalesce(ids, F.array().cast("array<int>"))
         return in_tasks(self.decode_lists, known, "string")
 
+    def round_trip(self, text: Column | str, framed: bool = False) -> Column:
+        """A struct of a text's ``packed_ids`` and of what they are ``decoded`` to, in one pass.
+
+        The ids are packed as training loaders read them: as little-endian unsigned 32-bit numbers.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            lists = self.encode_texts(texts, framed)
+            ids, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
+            packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)])
+            return records_of(packed_ids=packed, decoded=self.decode_lists(lists))
+
+        columns = "packed_ids binary, decoded string"
+        return in_tasks(both_ways, whole_text(text), columns, STEP_BYTES)
+
     def encode_texts(self, texts: pa.Array, framed: bool = False) -> pa.Array:
         """What ``encode`` gives, for an array of texts. Each distinct word is split once."""
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.llm.bpe import BytePairCodec
-from cardloom.llm.frames import packed_ids, whole_text
+from cardloom.llm.frames import whole_text
 from cardloom.llm.html_text import extract_text
 from cardloom.llm.jaccard_join import jaccard_join
 from cardloom.llm.line_dedup import dedup_lines
@@ -92,12 +92,12 @@ def piece_round_trip(
 ) -> DataFrame:
     """Digests of each document's SentencePiece ids, with begin and end, and of their decoding."""
     codec = PieceCodec(tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
-    coded = read_documents(spark, data_dir).withColumn("ids", codec.encode("text", framed=True))
-    return coded.select(
+    coded = codec.round_trip("text", framed=True)
+    return read_documents(spark, data_dir).withColumn("coded", coded).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "octet_length(coded.packed_ids) div 4 AS n_tokens",
+        "sha2(coded.packed_ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
