@@ -56,7 +56,8 @@ class Fingerprint:
         bins = 2**self.bin_bits
         slots = owners * bins + ((features ^ features >> 15) * _FACTORS[0] >> 32 - self.bin_bits)
         sums = np.zeros((owners[-1] + 1) * bins, np.complex64)
-        np.add.at(sums, slots, directions)
+        # The type of an array that was sent to a task is a copy, for which NumPy has no fast loop.
+        np.add.at(sums, slots, directions.view(np.complex64))
         return sums.reshape(-1, bins), np.bincount(slots, minlength=len(sums)).reshape(-1, bins)
 
     def weigh(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
