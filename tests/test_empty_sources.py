@@ -14,6 +14,8 @@ ROWS_WITHOUT_DATA = {
     "full_rebuild": 0,
     "reconcile_delivery": 0,
     "build_warehouse_layer": 5,
+    "profile_warehouse": 81,
+    "set_outlier_significance": 0,
     "refresh_warehouse": 0,
     "rules_readability_trend": 0,
     "popularity_correlations": 0,
