@@ -69,7 +69,7 @@ class BlockJoin:
     @cached_property
     def radius(self) -> int:
         """The Hamming distance up to which fine fingerprints are close."""
-        return round(FINE.bits * (1 - FINE.agreement(self.min_similarity) + 2.5 * FINE.spread))
+        return round(FINE.bits * (1 - FINE.agreement(self.min_similarity) + 2.4 * FINE.spread))
 
     @cached_property
     def tables(self) -> int:
