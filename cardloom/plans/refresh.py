@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cardloom.changes.card_feed import kept_versions, latest_card_records, parse_card_feed
 from cardloom.changes.set_feed import latest_set_records
 from cardloom.changes.versions import VERSION, unapplied
-from cardloom.model.catalog import each_listed_set
 from cardloom.model.specs import FIRST_PRINTING_COLUMNS, SETS, WAREHOUSE
 from cardloom.model.warehouse import tables_from_nested, with_first_printing
-from cardloom.operators.joins import lookup_join
+from cardloom.operators.narrowing import likely_listing, likely_matches
 from cardloom.operators.rules import KEPT
 from cardloom.plans.lake import Lake
 from cardloom.plans.publish import commit_warehouse
@@ -42,8 +41,9 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         rows = tables_from_nested(kept_versions(card_changes), all_sets) | {"sets": new_sets}
         keys = dict.fromkeys(WAREHOUSE, changed_cards) | {"sets": changed_sets}
         if not changed_sets.isEmpty():
-            cards = store.read("cards")
-            restated = scratch.save(_restated(cards, changed_cards, changed_sets, all_sets))
+            cards = likely_listing(store.read("cards"), "printings", changed_sets)
+            restated, measured = scratch.save_measured(_restated(cards, changed_cards, all_sets))
+            cards = likely_matches(cards, restated, ["card_key"], measured["row_count"])
             redated = cards.drop(*FIRST_PRINTING_COLUMNS).join(restated, "card_key")
             rows["cards"] = rows["cards"].unionByName(redated)
             keys["cards"] = changed_cards.union(restated.select("card_key"))
@@ -57,23 +57,16 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         commit_warehouse(lake, tables | versions)
 
 
-def _restated(
-    cards: DataFrame, changed_cards: DataFrame, changed_sets: DataFrame, all_sets: DataFrame
-) -> DataFrame:
-    """The new first printing of each otherwise unchanged card whose changed sets give it one.
+def _restated(cards: DataFrame, changed_cards: DataFrame, all_sets: DataFrame) -> DataFrame:
+    """The new first printing of each otherwise unchanged card to which the sets give one.
 
-    Only the cards that list a changed set are dated again, and only by their keys and printings.
+    Cards are dated again by their keys and printings alone.
     """
-    listed = cards.select("card_key", each_listed_set())
-    affected = (
-        lookup_join(listed, changed_sets.toDF("set_id"), ["set_id"], ["card_key"], "left_semi")
-        .select("card_key")
-        .join(changed_cards, "card_key", "left_anti")
-    )
     first_printing = F.struct(*FIRST_PRINTING_COLUMNS)
-    candidates = cards.select("card_key", "printings", first_printing.alias("before"))
+    listings = cards.select("card_key", "printings", first_printing.alias("before"))
     return (
-        with_first_printing(candidates.join(affected, "card_key", "left_semi"), all_sets)
+        with_first_printing(listings, all_sets)
         .where(first_printing != F.col("before"))
         .select("card_key", *FIRST_PRINTING_COLUMNS)
+        .join(changed_cards, "card_key", "left_anti")
     )
