@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardloom.llm.fingerprints import GEAR, Chunking, containment, fingerprint, fingerprint_text
-from tests.llm.made_up import AWKWARD_TEXTS, documents, prose
+from tests.comparing import assert_same_rows, records
+from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 from tests.made_up import frame
 
 
@@ -44,6 +45,13 @@ def test_odd_and_very_long_texts_match_the_plain_version(spark):
     assert documents(spark, []).select(fingerprint("text")).collect() == []
 
 
+def test_repeated_rows_and_clashing_columns_pass_through(spark):
+    text = prose(random.Random(3), 200)
+    docs = with_clashing_columns(documents(spark, [text, text, None], ids=[1, 1, None]))
+    expected = [row | {"chunks": plain_fingerprint(row["text"])} for row in records(docs)]
+    assert_same_rows(docs.withColumn("chunks", fingerprint("text")), expected)
+
+
 def test_containment_survives_shifts_and_weighs_by_length(spark):
     dice = random.Random(2)
     text, other = prose(dice, 2000), prose(dice, 6000)

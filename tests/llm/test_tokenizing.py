@@ -17,8 +17,8 @@ from cardloom.llm.bpe import BytePairCodec
 from cardloom.llm.queries import bpe_round_trip, token_counts
 from cardloom.llm.token_counts import TokenCounter
 from cardloom.llm.vocabularies import tokenizer_file
-from tests.comparing import assert_same_rows
-from tests.llm.made_up import AWKWARD_TEXTS, documents
+from tests.comparing import assert_same_rows, records
+from tests.llm.made_up import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 from tests.made_up import frame
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -108,6 +108,22 @@ def test_odd_texts_come_back_from_a_lossless_tokenizer(spark):
     assert broken.select(columns[0]).collect() == [("a�",)]
 
 
+def test_very_long_texts_repeated_rows_and_clashing_columns_are_exact(spark):
+    long = prose(random.Random(4), 120_000)
+    texts = [long, "twice", "twice", None, long[:40_000].replace(" ", "")]
+    docs = with_clashing_columns(documents(spark, texts, ids=[1, 2, 2, None, 3]))
+    coded = ours(BytePairCodec, WORDS).round_trip("text")
+    found = docs.withColumns({"count": ours(TokenCounter, PIECES).count("text"), "coded": coded})
+
+    def expected(row: dict) -> dict:
+        ids = library_ids(WORDS, row["text"])
+        decoded = library(WORDS).decode(ids, skip_special_tokens=False)
+        count = len(library_ids(PIECES, row["text"]))
+        return row | {"count": count, "coded": {"ids": ids, "decoded": decoded}}
+
+    assert_same_rows(found, list(map(expected, records(docs))))
+
+
 def test_decoding_skips_what_is_no_token(spark):
     lists = frame(spark, [(None,), ([],), ([64, None, -1, 10**6, 65],), ([127],)], "ids array<int>")
     decoded = lists.select(ours(BytePairCodec, BYTES).decode(lists.ids)).collect()
