@@ -1,6 +1,5 @@
 """Array helpers with which a task handles many texts at once."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -77,13 +76,6 @@ def code_points(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(str(Texts.of(texts).data, "utf-8").encode("utf-32-le"), "<u4")
 
 
-def binaries_of(rows: np.ndarray) -> pa.Array:
-    """The bytes of each row of a table, or of each record, as one binary value."""
-    width = rows.itemsize * math.prod(rows.shape[1:])
-    fixed = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.tobytes())])
-    return fixed.cast(pa.binary())
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive hashes, by the place where it starts."""
     count = max(len(hashes) - width + 1, 0)

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import buckets
-from cardloom.llm.arrays import Texts, binaries_of, in_steps, list_offsets, owners_of, ranges
+from cardloom.llm.arrays import Texts, in_steps, list_offsets, owners_of, ranges
 from cardloom.llm.edit_distance import edit_limit, within_edits
 from cardloom.llm.frames import STEP_BYTES, document_key, in_tasks, packed, unpacked, whole_text
-from cardloom.llm.simhash import sketch_lines
+from cardloom.llm.simhash import sketch_columns, sketch_lines
 from cardloom.llm.simhash_join import CELL_LINES, BlockJoin
 from cardloom.sources.scratch import Scratch, materialize
 
@@ -127,14 +127,12 @@ def _describe_lines(documents: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     has_words = np.asarray(pc.not_equal(lines, ""))
     lines = lines.filter(has_words)
     digests = map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    coarse, sketches = sketch_lines(lines)
     return pa.record_batch(
         {
             "document": documents.take(owners_of(offsets)[has_words]),
             "line": ranges(0, np.diff(offsets))[has_words].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "coarse": binaries_of(coarse),
-            "sketch": binaries_of(sketches),
+            **sketch_columns(lines),
         }
     )
 
@@ -177,7 +175,8 @@ def _spanning_links(tile: buckets.Tile, join: BlockJoin) -> tuple[np.ndarray, np
             one = waiting.pop()
             facing = sorted(unreached & (right if one in left else left))
             if sketches is not None:
-                facing = compress(facing, join.are_close(sketches[one], sketches.take(facing)))
+                in_each_view = join.are_close(sketches[one], sketches.take(facing, axis=0))
+                facing = compress(facing, in_each_view.any(axis=1))
             for other in facing:
                 if within_edits(lines[one], lines[other], max(limits[one], limits[other])):
                     unreached.remove(other)

@@ -4,6 +4,10 @@ Each bit is a weighted vote of the features of the whole line (Charikar, 2002).
 make all long lines of one language alike. So the line is laid round a circle, and a feature's
 weight is the sum of the directions in which it occurs: what is spread evenly cancels out, and what
 remains says where this line has its letters. Insertions only turn the directions a little.
+
+A line that repeats itself cancels out altogether. Its fingerprint is by *order* instead of by
+*place*: how much more often one letter comes shortly before another than shortly after it. Ordinary
+text is about even in that, while repeats add up. A line between the two kinds gets both.
 """
 
 import math
@@ -14,17 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardloom.llm.arrays import GOLDEN, code_points, offsets_of, scramble, window_hashes
+from cardloom.llm.arrays import GOLDEN, code_points, offsets_of, scramble
 
 _SECTOR_BITS = 6
 _DIRECTIONS = np.exp(2j * np.pi * np.arange(2**_SECTOR_BITS) / 2**_SECTOR_BITS).astype(np.complex64)
-# The energy of ordinary text lies between these, if features in random places have an energy of 1.
-_LEAST_ENERGY, _MOST_ENERGY = 0.75, 1.2
+# The energy of ordinary text lies below this, if features in random places have an energy of 1.
+_MOST_ENERGY = 1.2
+# Which views a line gets, by its energy by order over its energy by place.
+_BY_ORDER_ABOVE, _BY_PLACE_BELOW = 1.3, 8
+# Letters so far apart hardly follow the rules of spelling, and an insertion keeps most in range.
+# Evenly spaced gaps would hold each pair together with its reverse, for a phrase of some length.
+_ORDER_GAPS = (5, 6, 7, 9)
+# Any long text repeats its common words, which adds 1 to its energy by order for so many letters.
+_LETTERS_PER_ENERGY = 6000
 # The circle has room for so many more letters than its line, so short lines do not cancel out.
 _GAP = 6
 # Odd multipliers that mix 32-bit numbers well.
 _FACTORS = np.uint32([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35])
-_REPEAT_GRAM = 4
 _LINES_AT_ONCE = 256
 
 
@@ -90,49 +100,84 @@ SKETCH = np.dtype([("fine", "<u8", FINE.bits // 64), ("parity", "<u8"), ("length
 
 
 def sketch_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of each line's ``COARSE`` fingerprint, and its ``SKETCH``."""
-    coarse, sketches = np.empty((len(lines), COARSE.bits // 8), "u1"), np.empty(len(lines), SKETCH)
-    sketches["length"] = pc.utf8_length(lines)
+    """By line and view: the bytes of the ``COARSE`` fingerprint, and the ``SKETCH``.
+
+    The two views are by place and by order. A line that has only one of them has it twice.
+    """
+    coarse = np.empty((len(lines), 2, COARSE.bits // 8), "u1")
+    sketches = np.empty((len(lines), 2), SKETCH)
+    sketches["length"].T[:] = pc.utf8_length(lines)
     padded = pc.binary_replace_slice(lines, 0, 0, "  ")
     for start in range(0, len(lines), _LINES_AT_ONCE):
         some = slice(start, start + _LINES_AT_ONCE)
-        parts = _fingerprints(code_points(padded[some]), sketches["length"][some] + 2)
+        parts = _fingerprints(code_points(padded[some]), sketches["length"][some, 0] + 2)
         coarse[some], sketches["fine"][some], sketches["parity"][some] = parts
     return coarse, sketches
 
 
+def sketch_columns(lines: pa.Array) -> dict[str, pa.Array]:
+    """The binary columns ``coarse`` and ``sketch``: each line's distinct views, end to end."""
+    coarse, sketches = sketch_lines(lines)
+    is_kept = np.column_stack([np.ones(len(lines), bool), sketches[:, 0] != sketches[:, 1]])
+    offsets = offsets_of(is_kept.sum(axis=1))
+
+    def column(views: np.ndarray, width: int) -> pa.Array:
+        buffers = None, pa.py_buffer(offsets * width), pa.py_buffer(views[is_kept].tobytes())
+        return pa.Array.from_buffers(pa.large_binary(), len(lines), buffers).cast(pa.binary())
+
+    return {"coarse": column(coarse, COARSE.bits // 8), "sketch": column(sketches, SKETCH.itemsize)}
+
+
 def _fingerprints(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     owners, directions = np.repeat(np.arange(len(sizes)), sizes), _directions(sizes)
     (adjacent, adjacent_counts), (apart, apart_counts) = (
         FINE.tally(points * _FACTORS[gap] + np.roll(points, -gap), owners, directions)
         for gap in (1, 2)
     )
-    fine = FINE.weigh(adjacent + apart, adjacent_counts + apart_counts)
-    coarse = COARSE.weigh(*COARSE.tally(points, owners, directions))
+    pairs = FINE.weigh(adjacent + apart, adjacent_counts + apart_counts)
+    letters = COARSE.weigh(*COARSE.tally(points, owners, directions))
+    order = _order_weights(points, owners)
+
+    repetition = np.maximum(_energy(order) / (1 + sizes / _LETTERS_PER_ENERGY), 1)
+    ratio = repetition / np.clip(_energy(pairs), 1e-9, 1)
+    repeating = np.flatnonzero(ratio > _BY_ORDER_ABOVE)
+    is_placeless = ratio[repeating] > _BY_PLACE_BELOW
 
-    # A line that repeats itself cancels out. Its longer n-grams, wherever they are, fill the gap.
-    lacking = _LEAST_ENERGY - _energy(fine)
-    if len(repeating := np.flatnonzero(lacking > 0)):
-        ngrams = _placeless_ngrams(points[np.repeat(lacking > 0, sizes)], sizes[repeating])
-        for kind, weights in ((FINE, fine), (COARSE, coarse)):
-            filling = kind.weigh(*kind.tally(*ngrams))
-            scale = np.sqrt(lacking[repeating] / (_energy(filling) + 1e-9))
-            weights[repeating] += scale[:, None, None] * filling
+    def views(kind: Fingerprint, by_place: np.ndarray) -> np.ndarray:
+        both = kind.vote(_level(by_place))[:, None].repeat(2, axis=1)
+        if len(repeating):
+            folded = order[repeating].reshape(len(repeating), 2, 2**kind.bin_bits, -1).sum(axis=3)
+            both[repeating, 1] = by_order = kind.vote(folded)
+            both[repeating[is_placeless], 0] = by_order[is_placeless]
+        return both
 
-    parity = np.packbits(adjacent_counts.reshape(len(sizes), -1, 64).sum(axis=1) & 1)
-    return COARSE.vote(_level(coarse)), FINE.vote(_level(fine)).view("<u8"), parity.view("<u8")
+    parity = np.packbits(adjacent_counts.reshape(len(sizes), -1, 64).sum(axis=1) & 1, axis=1)
+    return views(COARSE, letters), views(FINE, pairs).view("<u8"), parity.view("<u8")
 
 
 def _energy(weights: np.ndarray) -> np.ndarray:
     return np.vecdot(weights, weights).sum(axis=1)
 
 
-def _placeless_ngrams(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What to tally for the lines' n-grams, each of which has a direction of its own."""
-    spaced = np.insert(points, np.repeat(np.cumsum(sizes), _REPEAT_GRAM - 1), 0)
-    hashes = window_hashes(spaced, _REPEAT_GRAM)[np.flatnonzero(spaced)]
-    owners = np.repeat(np.arange(len(sizes)), sizes)[points > 0]
-    return hashes.astype(np.uint32), owners, _DIRECTIONS[hashes >> 64 - _SECTOR_BITS]
+def _order_weights(points: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Weights in the shape of ``FINE.weigh``: by how much a pair of letters outnumbers its reverse.
+
+    A pair is hashed to the difference of its letters' codes, so its reverse has the negative.
+    """
+    bits, lines = FINE.bin_bits + 2, owners[-1] + 1
+    mixed = points * _FACTORS[1]
+    codes = ((mixed ^ mixed >> 15) * _FACTORS[2] >> 32 - bits).astype(np.int32)
+    firsts, slots = owners.astype(np.int32) << bits, []
+    for gap in _ORDER_GAPS:
+        is_within = firsts[gap:] == firsts[:-gap]
+        slots.append(firsts[gap:] | (codes[gap:] - codes[:-gap]) * is_within & 2**bits - 1)
+    counts = np.bincount(np.concatenate(slots), minlength=lines << bits)
+    counts = counts.astype(np.float32).reshape(lines, -1)
+    forward, backward = counts[:, 1 : 2 ** (bits - 1) + 1], counts[:, : 2 ** (bits - 1) - 1 : -1]
+    either = forward + backward
+    damping = 1 / (either + FINE.common_share * either.sum(axis=1, keepdims=True) + 1)
+    scale = np.sqrt(damping / (np.vecdot(either, damping)[:, None] + 1e-9))
+    return ((forward - backward) * scale).reshape(lines, 2, -1)
 
 
 def _level(weights: np.ndarray) -> np.ndarray:

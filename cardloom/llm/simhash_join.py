@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import GOLDEN, Texts, lists_of, offsets_of, ranges, scramble
+from cardloom.llm.arrays import GOLDEN, Texts, lists_of, offsets_of, owners_of, ranges, scramble
 from cardloom.llm.buckets import lowest_connected
 from cardloom.llm.edit_distance import edit_limit
 from cardloom.llm.simhash import COARSE, FINE, FLIPS_PER_EDIT, SKETCH
@@ -98,7 +98,7 @@ class BlockJoin:
         )
 
     def candidates(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """For lines with a ``number``, ``coarse`` and ``sketch``: ``number`` and ``key`` rows.
+        """For lines with a ``number`` and the ``sketch_columns``: ``number`` and ``key`` rows.
 
         Two lines that were found to be close share a key, which stands for that pair or for a crowd
         of close lines. So a line has a few rows per table however many lines resemble it.
@@ -141,9 +141,11 @@ class BlockJoin:
     def _bundles(
         self, batches: Iterator[pa.RecordBatch], tables: tuple[int, ...]
     ) -> Iterator[pa.RecordBatch]:
-        """The lines of a batch that go to the same cell travel as one row."""
+        """The views of a batch's lines that go to the same cell travel as one row."""
         for batch in filter(len, batches):
-            sketches = Texts.of(batch["sketch"]).data.reshape(len(batch), -1)
+            views = Texts.of(batch["sketch"])
+            sketches = views.data.reshape(-1, SKETCH.itemsize)
+            numbers = batch["number"].take(owners_of(views.offsets // SKETCH.itemsize))
             for table in tables:
                 cell_of = self.cells(_coarse(batch), table)
                 order = np.argsort(cell_of, kind="stable")
@@ -153,7 +155,7 @@ class BlockJoin:
                     {
                         "table": np.full(len(cells), table),
                         "cell": cells,
-                        "numbers": lists_of(batch["number"].take(order), offsets),
+                        "numbers": lists_of(numbers.take(order), offsets),
                         "sketches": [in_order[a:b].tobytes() for a, b in pairwise(offsets)],
                     }
                 )
@@ -169,8 +171,7 @@ class Cell:
     """Some lines in the order of their lengths, and the close ones found among them so far."""
 
     def __init__(self, join: BlockJoin, numbers: np.ndarray, sketches: np.ndarray):
-        order = np.argsort(numbers)
-        order = order[np.argsort(sketches["length"][order], kind="stable")]
+        order = np.lexsort([numbers, sketches["length"]])
         self._join, self._numbers, self._sketches = join, numbers[order], sketches.take(order)
         self._words = self._sketches["fine"].T.copy()
         self._pairs, self._last_met = np.zeros((2, 0), np.int64), np.arange(len(order))
@@ -263,7 +264,7 @@ class Cell:
 
 
 def _coarse(batch: pa.RecordBatch) -> np.ndarray:
-    return Texts.of(batch["coarse"]).data.reshape(len(batch), -1)
+    return Texts.of(batch["coarse"]).data.reshape(-1, COARSE.bits // 8)
 
 
 def _permutation(size: int, table: int) -> np.ndarray:

@@ -138,6 +138,17 @@ def test_short_lines_with_a_typo_are_found_as_by_comparing_all_pairs(spark):
     assert keyed(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
 
 
+def test_lines_that_repeat_a_phrase_are_found_as_by_comparing_all_pairs(spark):
+    dice = random.Random(9)
+    lines = [f"{prose(dice, 7)} " * dice.randint(4, 9) for _ in range(20)]
+    # The last line has so many copies that their tile consults their fingerprints.
+    copied = [*lines, *lines[-1:] * 7]
+    texts = [*lines, *(with_typos(dice, line, len(line) // 8) for line in copied)]
+    expected = plain_dedup(texts)
+    assert sum(map(bool, expected.values())) == len(lines)
+    assert keyed(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_odd_rows_and_very_long_lines_have_defined_results(spark):
     dice = random.Random(5)
     long, many = prose(dice, 80_000), "\n".join(f"{number:x}" for number in range(4096, 30_000))

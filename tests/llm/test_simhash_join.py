@@ -2,15 +2,14 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardloom.llm.arrays import binaries_of
-from cardloom.llm.simhash import SKETCH, sketch_lines
+from cardloom.llm.simhash import SKETCH, sketch_columns, sketch_lines
 from cardloom.llm.simhash_join import BLOCKS, BlockJoin, Cell
 from cardloom.sources.scratch import Scratch
 from tests.comparing import records
@@ -55,8 +54,9 @@ def groups_of(keys: list[dict]) -> list[list[int]]:
 def met_pairs(join: BlockJoin, lines: list[str]) -> set[tuple[int, int]]:
     coarse, sketches = sketch_lines(pa.array(lines))
     pairs = set()
-    for table in range(join.tables):
-        cells, everyone = join.cells(coarse, table), Cell(join, np.arange(len(lines)), sketches)
+    for table, view in product(range(join.tables), range(2)):
+        cells = join.cells(coarse[:, view], table)
+        everyone = Cell(join, np.arange(len(lines)), sketches[:, view])
         everyone.join_on_blocks(table)
         for group in groups_of(everyone.keys().to_pylist()):
             pairs |= {(a, b) for a, b in combinations(group, 2) if cells[a] == cells[b]}
@@ -100,9 +100,29 @@ def test_lines_that_repeat_themselves_meet_their_copies():
     assert recall(BlockJoin(400), lines, copies) >= 0.98
 
 
+@pytest.mark.parametrize("damage", DAMAGES)
+@pytest.mark.parametrize(("phrase", "times"), [(20, 20), (40, 10), (100, 3)])
+def test_lines_that_repeat_a_phrase_meet_at_the_threshold(phrase, times, damage):
+    dice = random.Random(phrase)
+    lines = [text_of(dice, phrase) * times for _ in range(200)]
+    copies = [DAMAGES[damage](dice, line, 15 * len(line) // 100) for line in lines]
+    assert recall(BlockJoin(400), lines, copies) >= 0.9
+
+
+def test_a_line_sends_each_of_its_distinct_views_once():
+    dice = random.Random(8)
+    repeating = text_of(dice, 40) * 10
+    lines = pa.array([text_of(dice, 400), repeating, DAMAGES["random typos"](dice, repeating, 60)])
+    views = [dict.fromkeys(view.tobytes() for view in both) for both in sketch_lines(lines)[1]]
+    assert list(map(len, views)) == [1, 1, 2]
+    assert sketch_columns(lines)["sketch"].to_pylist() == list(map(b"".join, views))
+    assert sketch_columns(lines[:0])["coarse"].to_pylist() == []
+
+
 def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
     dice = random.Random(5)
-    lines = pa.array(["a", "日本語", *(text_of(dice, dice.randint(1, 300)) for _ in range(300))])
+    texts = [text_of(dice, dice.randint(1, 300)) for _ in range(300)]
+    lines = pa.array(["a", "日本語", *texts, *(text * 3 for text in texts[:30])])
     one_by_one = zip(*(sketch_lines(lines[at : at + 1]) for at in range(len(lines))))
     for together, alone in zip(sketch_lines(lines), one_by_one):
         assert together.tobytes() == b"".join(one.tobytes() for one in alone)
@@ -126,8 +146,7 @@ def test_an_overfull_cell_is_cut_into_pieces_and_gives_few_rows_per_line(harsh_s
     dice = random.Random(7)
     template = prose(dice, 60)
     lines = [prose(dice, 60) if at % 3 else with_changes(dice, template, 1) for at in range(900)]
-    coarse, sketches = map(binaries_of, sketch_lines(pa.array(lines)))
-    table = pa.table({"number": range(900), "coarse": coarse, "sketch": sketches})
+    table = pa.table({"number": range(900), **sketch_columns(pa.array(lines))})
     join = BlockJoin(900, cell_lines=50)
     with Scratch(harsh_spark) as scratch:
         found = records(join.candidates(harsh_spark.createDataFrame(table).repartition(9), scratch))
