@@ -31,6 +31,7 @@ from cardloom.llm.arrays import (
 )
 from cardloom.llm.frames import document_key, in_tasks, packed, unpacked, whole_text
 from cardloom.operators.joins import lookup_join
+from cardloom.operators.narrowing import likely_matches
 from cardloom.sources.scratch import Scratch, materialize
 
 BLOCK_NGRAMS = 2**19
@@ -171,12 +172,15 @@ def _distinct_sets(signed: DataFrame, scratch: Scratch) -> DataFrame:
 def _members(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The sets that share a band with another, read again in full."""
-    sharing = buckets.shared_buckets(sets).join(sets, "number")
+    """The sets that share a band with another, read again in full; few other texts travel."""
+    sharing, measured = scratch.save_measured(
+        buckets.shared_buckets(sets).join(sets.select("number", "item", "copies"), "number")
+    )
     texts = docs.select(document_key(docs).alias("item"), whole_text("text").alias("text"))
     ngrams = in_tasks(similarity.ngram_sets, F.col("text"), "array<bigint>")
     return scratch.save(
-        texts.join(sharing, "item")
+        likely_matches(texts, sharing, ["item.doc_id"], measured["row_count"])
+        .join(sharing.hint("merge"), "item")
         .dropDuplicates(["item"])
         .select("item", "copies", "home", "buckets", ngrams.alias("content"))
         .withColumn("load", F.size("content") / BLOCK_NGRAMS)

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from cardloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from cardloom.llm.jaccard_join import BLOCK_NGRAMS, Similarity, drop_near_duplicates, jaccard_join
 from cardloom.llm.queries import near_duplicate_classes
 from tests.comparing import assert_same_rows, records
 from tests.llm.made_up import (
@@ -94,6 +94,15 @@ def test_repeated_rows_and_missing_ids_have_defined_results(spark):
     assert sorted(kept) == [("a b", 1), ("c d", None), ("e f", None)]
 
 
+def test_very_long_texts_that_overfill_a_block_keep_their_links(spark):
+    dice = random.Random(6)
+    text = prose(dice, BLOCK_NGRAMS // 3)
+    texts = [text, *(with_changes(dice, text, changes) for changes in (1, 1000, 3000, 6000))]
+    expected = plain_join(dict(enumerate(texts)))
+    assert [row["class_id"] for row in expected] == [0, 0, 0, 0, 4]
+    assert_same_rows(jaccard_join(documents(spark, texts)), expected)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
