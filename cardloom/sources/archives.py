@@ -1,7 +1,7 @@
 """Downloaded archives: checking them, cutting their documents into rows and parsing those."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from cardloom.operators.aggregates import with_computed
 from cardloom.operators.conform import TableSpec
 from cardloom.sources.schemas import FACES_TYPE, RAW_SETS, SET_DOCUMENT_NAMES, SOURCE_ARCHIVES
 from cardloom.sources.scratch import materialize
-from cardloom.sources.unpacking import HELD_BYTES, examine
+from cardloom.sources.unpacking import HELD_BYTES, examine, in_batches
 
 VERIFIED = "verified"
 EXTRACTED = "extracted"
@@ -56,8 +56,6 @@ OPENED = TableSpec(
     }
 )
 
-_PIECES_PER_BATCH = 2048
-
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<dataset>/*.xz``, each with its ``.sha256`` file, as source archives.
@@ -132,7 +130,7 @@ def open_archives(
 
     def open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         verified = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for rows in batched(chain.from_iterable(map(rows_of, verified)), _PIECES_PER_BATCH):
+        for rows in in_batches(chain.from_iterable(map(rows_of, verified))):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
 
     verified = verify_checksums(archives).select(*_VERIFIED_COLUMNS, "content")

@@ -1,7 +1,7 @@
 """The one step that Spark has no function for: opening an xz archive of JSON inside a task.
 
-A document is read as a stream and cut between its entries, so a task's memory does not depend on
-the document's size. Spark then parses the entries in parallel.
+A document is read as a stream and cut between its entries, so a task's memory follows the
+largest entry and not the document. Spark then parses the entries in parallel.
 """
 
 import codecs
@@ -22,9 +22,13 @@ CHUNK_BYTES = 4 * 2**20
 # A document is held back until it has proved sound. One that needs more memory is read twice.
 HELD_BYTES = 64 * 2**20
 _PIECE_BYTES = 300
+# The decompressor copies what it was given and has not used, so it gets little at a time.
+_FEED_BYTES = 2**16
+BATCH_ROWS = 2048
+BATCH_CHARACTERS = 8 * 2**20
 
 _SPACE = re.compile(r"[ \t\n\r]*")
-_XZ_PADDING = re.compile(rb"\A(?:\0{4})*")
+_XZ_PADDING = re.compile(rb"(?:\0{4})*+")
 # A value that ends or fails this close to the end of a chunk may go on in the next one.
 _LOOKAHEAD = 16
 
@@ -42,14 +46,16 @@ class Piece(NamedTuple):
 
 def unpacked_chunks(content: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     """Decompress xz data bit by bit; raise ``LZMAError`` unless all of it is valid and complete."""
+    at = 0
     while True:
         stream = lzma.LZMADecompressor(lzma.FORMAT_XZ)
-        yield stream.decompress(content, size)
         while not stream.eof:
-            if stream.needs_input:
+            if stream.needs_input and at == len(content):
                 raise lzma.LZMAError("the archive is cut short")
-            yield stream.decompress(b"", size)
-        if not (content := _XZ_PADDING.sub(b"", stream.unused_data)):
+            fed = content[at : at + _FEED_BYTES] if stream.needs_input else b""
+            at += len(fed)
+            yield stream.decompress(fed, size)
+        if (at := _XZ_PADDING.match(content, at - len(stream.unused_data)).end()) == len(content):
             return
 
 
@@ -66,10 +72,15 @@ class _Cursor:
         self._text, self._cut, self._at = "", 0, 0
 
     def _refill(self) -> bool:
-        if chunk := next(self._chunks, ""):
-            self._text = self._text[self._cut :] + chunk
+        """Double the text since the last cut, so that a long value is tried only a few times."""
+        added, wanted = [], len(self._text) - self._cut
+        while wanted >= 0 and (chunk := next(self._chunks, "")):
+            added.append(chunk)
+            wanted -= len(chunk)
+        if added:
+            self._text = "".join([self._text[self._cut :], *added])
             self._cut, self._at = 0, self._at - self._cut
-        return bool(chunk)
+        return bool(added)
 
     def peek(self) -> str:
         """The next character other than white space; empty at the end."""
@@ -190,6 +201,19 @@ def examine(content: bytes, held_bytes: int = HELD_BYTES) -> tuple[dict, Iterabl
     return description, held if room >= 0 else pieces(unpacked_chunks(content))
 
 
+def in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """Gather rows until they are many or their ``lead`` and ``json`` are long; none is cut."""
+    batch, characters = [], 0
+    for row in rows:
+        batch.append(row)
+        characters += len(row.get("lead") or "") + len(row.get("json") or "")
+        if len(batch) == BATCH_ROWS or characters >= BATCH_CHARACTERS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch
+
+
 def _unpacks_to_the_end(chunks: Iterator[bytes]) -> bool:
     try:
         deque(chunks, maxlen=0)
