@@ -14,7 +14,13 @@ from cardloom.analyses import colors, creatures, set_norms, trends
 from cardloom.model.catalog import Catalog, PublishedCatalog
 from cardloom.plans.lake import Lake
 from cardloom.session import for_each, report_frame
-from cardloom.sources.csv_bundle import read_result, render_csv, result_folder, write_bundle
+from cardloom.sources.csv_bundle import (
+    read_result,
+    render_csv,
+    require_replaceable,
+    result_folder,
+    write_bundle,
+)
 from cardloom.sources.scratch import Scratch
 
 # Spark SQL text, or a function of the published catalog.
@@ -70,10 +76,12 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
 
     Queries are submitted and logged in name order, and computed side by side. One that fails is
     logged and the others go on. Until all have ended, the earlier results stay readable. Then one
-    write replaces them all, so nothing is left of a query that has failed or was dropped.
+    write replaces them all, so nothing is left of a query that has failed or was dropped. While
+    it lasts, or if it is stopped, the saved log is not ``finished`` and names no result.
     """
     if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
         raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
+    require_replaceable(lake.spark, lake.path(*_RESULTS))
     catalog = PublishedCatalog(lake.spark)
     log = {name: {"query_name": name, "success": False} for name in sorted(queries)}
     run = {"total_queries": len(log), "timestamp": datetime.now(UTC).isoformat(timespec="seconds")}
@@ -90,6 +98,7 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
                 rendered[name] = render_csv(results[name], scratch)
 
         for_each(lake.spark, results, render)
+        lake.write_report("exports", run | {"finished": False, "results": list(log.values())})
         write_bundle(lake.spark, rendered, lake.path(*_RESULTS))
 
     for name, result in rendered.items():
@@ -99,7 +108,7 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
             result_columns=", ".join(result.columns),
             output_path=export_path(lake, name),
         )
-    lake.write_report("exports", run | {"results": list(log.values())})
+    lake.write_report("exports", run | {"finished": True, "results": list(log.values())})
     return report_frame(lake.spark, log.values(), _LOG)
 
 

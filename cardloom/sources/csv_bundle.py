@@ -43,6 +43,12 @@ def result_folder(root: str, name: str) -> str:
     return f"{root}/query={name}"
 
 
+def require_replaceable(spark: SparkSession, root: str) -> None:
+    """Raise an error if writing a bundle at ``root`` would remove anything but an earlier one."""
+    if not files.is_free_for_output(spark, root, ["query"]):
+        raise FileExistsError(f"{root} holds something other than exported results")
+
+
 def write_bundle(
     spark: SparkSession,
     results: Mapping[str, RenderedCsv],
@@ -80,8 +86,12 @@ def write_bundle(
 
 
 def read_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The result of that name with every column as text, or None if the bundle has none."""
-    if not files.exists(spark, folder := result_folder(root, name)):
+    """The result of that name with every column as text, or None if the bundle has none.
+
+    A write that has not ended may have left only some of a result's files, so it has no results.
+    """
+    folder = result_folder(root, name)
+    if not (files.exists(spark, f"{root}/_SUCCESS") and files.exists(spark, folder)):
         return None
     return spark.read.csv(folder, multiLine=True, **CSV_DIALECT)
 

@@ -1,10 +1,12 @@
 """Exports keep their paths from run to run, and never show a stale result."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
+from cardloom.plans import export
 from cardloom.plans.export import control_totals, export_path, export_queries, read_export
 from cardloom.sources.csv_bundle import read_result, render_csv, result_folder, write_bundle
 from cardloom.sources.scratch import Scratch
@@ -66,6 +68,31 @@ def test_a_run_that_is_stopped_while_computing_leaves_the_earlier_one(lake):
     assert files_under(lake.path("exports")) == before | {"results/query=a/notes.txt": "mine"}
 
 
+def test_a_run_that_is_stopped_while_writing_shows_no_result_until_the_next(lake, monkeypatch):
+    def stop_before_the_marker(spark, results, root) -> None:
+        write_bundle(spark, results, root)
+        Path(root, "_SUCCESS").unlink()
+        raise RuntimeError("made-up stop")
+
+    def logged() -> tuple:
+        report = json.loads(Path(lake.path("exports", "report.json")).read_text())
+        return report["finished"], [entry["success"] for entry in report["results"]]
+
+    export_queries(lake, {"a": "SELECT 1 x"})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(export, "write_bundle", stop_before_the_marker)
+        export_queries(lake, {"a": "SELECT 2 x"})
+    assert logged() == (False, [False]) and read_export(lake, "a") is None
+    export_queries(lake, {"a": "SELECT 3 x"})
+    assert logged() == (True, [True]) and read_export(lake, "a").collect() == [("3",)]
+
+
+def test_a_folder_with_foreign_files_is_refused_before_any_query_runs(lake):
+    Path(lake.path("exports", "results", "mine")).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        export_queries(lake, {"a": lambda _: pytest.fail("the query was run")})
+
+
 @pytest.mark.parametrize("name", ["..", "", "a/../..", "report.json"])
 def test_a_query_name_cannot_point_outside_its_own_folder(lake, name):
     with pytest.raises(ValueError, match="folder name"):
