@@ -7,22 +7,27 @@ fixed offsets from it, where lag and lead find them, and no run is ever gathered
 Digests are SHA-256 in lower-case hex, and are hashed further as that text.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm.frames import unpacked
 from cardloom.operators.joins import lookup_join
 from cardloom.operators.running import with_running_total
+from cardloom.sources import files
 from cardloom.sources.scratch import Scratch
+from cardloom.sources.sinks import write_parquet
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
 # A window holds so many runs of siblings, so a huge source is spread like any other.
 RUNS_PER_WINDOW = 16
 
+_HEAD = "manifest.json"
 _PROOF = "array<struct<before: string, after: string>>"
 
 
@@ -84,6 +89,67 @@ class Manifest:
         results = {"leaf": "digest", "subroot": "subroot", "root": "root", "proof": "proof"}
         return unpacked(leaves, **{name: F.col(column) for name, column in results.items()})
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each ``source`` and ``doc_id`` whose leaves differ, which a proof alone cannot tell.
+
+        The ``change`` is added, removed or changed, by the numbers of leaves ``n_added`` and
+        ``n_removed``. So one more copy of a row is an addition, and a row that moves to another
+        source is listed under both. Null ids and sources are values like any other. The leaves of
+        a source whose subroot is the same are not compared. Both must have hashed the same fields.
+        """
+        gained = self._leaves_outside(earlier).withColumn("gain", F.lit(1))
+        lost = earlier._leaves_outside(self).withColumn("gain", F.lit(-1))
+        change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed")
+        return (
+            gained.union(lost)
+            .groupBy("source", "doc_id", "digest")
+            .agg(F.sum("gain").alias("gain"))
+            .where("gain <> 0")
+            .groupBy("source", "doc_id")
+            .agg(
+                F.expr("sum(greatest(gain, 0)) AS n_added"),
+                F.expr("sum(greatest(-gain, 0)) AS n_removed"),
+            )
+            .withColumn("change", change.otherwise("changed"))
+        )
+
+    def save(self, folder: str) -> None:
+        """Keep the levels as Parquet beyond the session, in a folder that has no manifest yet.
+
+        A small file with the root is written last, so a stopped save is none and can be repeated.
+        """
+        spark = self.top_levels[0].sparkSession
+        if files.exists(spark, head := f"{folder}/{_HEAD}"):
+            raise FileExistsError(f"{folder} already holds a manifest")
+        for kind, levels in vars(self).items():
+            for height, level in enumerate(levels):
+                write_parquet(level, f"{folder}/{kind}/{height}")
+        heights = {kind: len(levels) for kind, levels in vars(self).items()}
+        files.write_report(spark, head, {"root": self.root, "heights": heights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The manifest that ``save`` has left in a folder."""
+        if not files.exists(spark, head := f"{folder}/{_HEAD}"):
+            raise FileNotFoundError(f"{folder} holds no finished manifest")
+        levels = {
+            kind: [spark.read.parquet(f"{folder}/{kind}/{height}") for height in range(count)]
+            for kind, count in json.loads(files.read_text(spark, head))["heights"].items()
+        }
+        return cls(**levels)
+
+    def _leaves_outside(self, other: Self) -> DataFrame:
+        """The leaves of the sources for which the other manifest has another subroot, or none."""
+        top = "struct(row.source, digest) AS top"
+        trees = (
+            self.top_levels[0]
+            .selectExpr(top, "row.tree", "row.documents AS size")
+            .join(other.top_levels[0].selectExpr(top), "top", "left_anti")
+        )
+        sources = trees.select("tree", "top.source")
+        leaves = lookup_join(self.source_levels[0], sources, ["tree"], ["position"], sizes=trees)
+        return leaves.select("source", "row.doc_id", "digest")
+
 
 def build_manifest(
     docs: DataFrame,

@@ -7,7 +7,7 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from cardloom.llm.merkle import FIELDS, build_manifest, leaf_digest, verify
+from cardloom.llm.merkle import FIELDS, Manifest, build_manifest, leaf_digest, verify
 from cardloom.llm.tables import DOCUMENTS
 from tests.comparing import assert_same_rows, keyed, records
 from tests.llm.made_up import AWKWARD_TEXTS, CLASHING_NAMES, documents, with_clashing_columns
@@ -87,6 +87,39 @@ def test_an_empty_table_has_no_root_and_no_proofs(spark):
     assert manifest.root is None and manifest.proofs().collect() == []
 
 
+def test_a_saved_manifest_gives_the_same_proofs_and_is_never_replaced(spark, tmp_path):
+    docs, folder = documents(spark, map(str, range(20))), str(tmp_path / "release")
+    with pytest.raises(FileNotFoundError):
+        Manifest.load(spark, folder)
+    build_manifest(docs).save(folder)
+    loaded = Manifest.load(spark, folder)
+    assert all(folder in path for path in loaded.proofs().inputFiles())
+    with pytest.raises(FileExistsError):
+        loaded.save(folder)
+    assert_same_rows(loaded.proofs(), plain_proofs(records(docs)))
+
+
+def test_two_manifests_tell_which_rows_came_went_or_changed(harsh_spark, tmp_path):
+    def manifest(*rows: tuple) -> Manifest:
+        docs = frame(harsh_spark, rows, "source string, doc_id bigint, text string")
+        return build_manifest(docs, fields=["doc_id", "text"])
+
+    same = [("still", 1, "a"), ("web", 2, None), ("web", 3, "copied"), (None, 4, "b")]
+    before = manifest(*same, ("web", 5, "lost"), (None, None, None), ("old", 6, "moved"))
+    after = manifest(*same, ("web", 3, "copied"), (None, None, ""), ("new", 6, "moved"))
+    assert set(after.changes_since(before).collect()) == {
+        ("web", 3, 1, 0, "added"),
+        ("web", 5, 0, 1, "removed"),
+        (None, None, 1, 1, "changed"),
+        ("old", 6, 0, 1, "removed"),
+        ("new", 6, 1, 0, "added"),
+    }
+    assert after.changes_since(after).collect() == []
+    manifest().save(str(tmp_path))
+    from_nothing = after.changes_since(Manifest.load(harsh_spark, str(tmp_path))).collect()
+    assert sum(row.n_added for row in from_nothing if row.change == "added") == 7
+
+
 def test_runs_of_one_are_refused(spark):
     with pytest.raises(ValueError, match="two nodes"):
         build_manifest(documents(spark, ["a", "b"]), fan_out=1)
