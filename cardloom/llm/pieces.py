@@ -25,6 +25,8 @@ from cardloom.llm.frames import in_tasks, whole_text
 STEP_BYTES = 2**21
 REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**17
+# Longer words hardly come again. They are split anew, so the cache is bounded in bytes too.
+REMEMBERED_LETTERS = 32
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _NO_MERGE = -np.inf
@@ -172,7 +174,6 @@ class PieceCodec:
     def _word_ids(self) -> Callable[[str], tuple[int, ...]]:
         split, ids, byte_ids = WordSplitter(self._scores).split, self._ids, self._byte_ids
 
-        @lru_cache(REMEMBERED_WORDS)
         def word_ids(word: str) -> tuple[int, ...]:
             found = []
             for piece in split(word):
@@ -182,7 +183,8 @@ class PieceCodec:
                     found += (byte_ids[byte] for byte in piece.encode())
             return tuple(found)
 
-        return word_ids
+        remembered = lru_cache(REMEMBERED_WORDS)(word_ids)
+        return lambda word: remembered(word) if len(word) <= REMEMBERED_LETTERS else word_ids(word)
 
     def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts where no piece can reach across: the words, and each text's first."""

@@ -1,6 +1,7 @@
 """Encoding by backtracking against plain merging and against the sentencepiece library."""
 
 import hashlib
+import pickle
 import random
 import struct
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from cardloom.llm.pieces import PieceCodec, WordSplitter
+from cardloom.llm.pieces import REMEMBERED_LETTERS, PieceCodec, WordSplitter
 from cardloom.llm.queries import PIECE_TOKENIZER, piece_round_trip
 from cardloom.llm.vocabularies import tokenizer_file
 from tests.comparing import keyed, records
@@ -111,3 +112,13 @@ def test_the_sample_corpus_is_encoded_once_and_as_by_the_library(
             "ids_sha256": hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(),
             "decoded_sha256": hashlib.sha256(library.decode(ids).encode()).hexdigest(),
         }
+
+
+def test_only_short_words_are_remembered_between_batches(library, monkeypatch):
+    codec, long = PieceCodec(tokenizer_file(PIECE_TOKENIZER)), " " + "a" * REMEMBERED_LETTERS
+    split, seen, text = WordSplitter.split, [], f"tata{long}"
+    monkeypatch.setattr(WordSplitter, "split", lambda *args: seen.append(args[1]) or split(*args))
+    in_a_task = pickle.loads(pickle.dumps(codec))
+    for _ in range(2):
+        assert in_a_task.encode_texts(pa.array([text])).to_pylist() == [library.encode(text)]
+    assert seen == [" tata", long, long]
