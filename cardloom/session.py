@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates more than the 100 classes that Spark keeps, and loops reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, so all can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
