@@ -153,3 +153,21 @@ def test_an_overfull_cell_is_cut_into_pieces_and_gives_few_rows_per_line(harsh_s
     links = [(group[0], other) for group in groups_of(found) for other in group]
     assert lowest_connected(range(900), links) == {at: at if at % 3 else 0 for at in range(900)}
     assert max(map(len, groups_of(found))) <= 300 and len(found) < 300 * join.tables
+
+
+def test_a_twelve_times_larger_corpus_has_more_tables_but_no_more_shuffles():
+    small, large = BlockJoin(2 * 10**6), BlockJoin(24 * 10**6)
+    assert large.tables > 3 * small.tables and large.deals <= small.deals
+
+
+def test_tables_that_share_a_shuffle_each_find_the_pairs_of_their_cells(spark):
+    dice = random.Random(9)
+    lines = [text_of(dice, 200) for _ in range(200)]
+    lines += [DAMAGES["evenly spaced typos"](dice, line, 30) for line in lines]
+    table = pa.table({"number": range(400), **sketch_columns(pa.array(lines))})
+    join = BlockJoin(400, cell_lines=12)
+    with Scratch(spark) as scratch:
+        found = records(join.candidates(spark.createDataFrame(table).repartition(3), scratch))
+    pairs = set(map(tuple, groups_of(found)))
+    assert join.tables_per_deal > 1 and len(pairs) >= 180
+    assert pairs == met_pairs(join, lines)
