@@ -22,7 +22,7 @@ from cardloom.functions.nested import (
 )
 from cardloom.functions.numbers import parse_numeric, safe_ratio
 from cardloom.functions.text import pattern_flag, token_count
-from cardloom.model.specs import CORE_CARDS, FIRST_PRINTING_COLUMNS
+from cardloom.model.specs import CORE_CARDS, FIRST_PRINTING_COLUMNS, key_order
 from cardloom.model.staging import (
     card_keywords,
     face_count,
@@ -33,7 +33,7 @@ from cardloom.model.staging import (
     stage_types,
 )
 from cardloom.model.vocabulary import COLOR_FLAGS, FORMAT_FLAGS, PLAYABLE_STATUSES, TYPE_LISTS
-from cardloom.operators.joins import earliest_id, earliest_related
+from cardloom.operators.joins import earliest_id, earliest_related, join_in_order
 
 # The tables that are the distinct rows of their staging tables.
 TAG_TABLES = ("keywords", "types")
@@ -176,12 +176,13 @@ def core_cards(cards: DataFrame, sets: DataFrame) -> DataFrame:
 def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five warehouse tables from the five staging tables.
 
-    The narrow totals are all grouped by ``card_key`` and so join without a further shuffle; the
-    wide card rows take part in the last join only. The ``TAG_TABLES`` still have any repeated rows,
-    which are dropped in the shuffle that sorts them.
+    The narrow totals are all grouped by ``card_key`` and so join without a further shuffle. The
+    wide card rows travel once, and come out in key order. The ``TAG_TABLES`` still have any
+    repeated rows, which are dropped in the shuffle that sorts them.
     """
     sets = staging["sets"].distinct()
-    first_printings = with_first_printing(staging["cards"].select("card_key", "printings"), sets)
+    staged = staging["cards"].where(F.col("card_key").isNotNull())
+    first_printings = with_first_printing(staged.select("card_key", "id", "printings"), sets)
     totals = reduce(
         lambda joined, part: joined.join(part, "card_key", "left"),
         _grouped_totals(staging),
@@ -189,8 +190,7 @@ def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame
     )
     absent = {"keyword_count": 0, "is_legendary": False, **dict.fromkeys(COLOR_FLAGS, False)}
     cards = (
-        staging["cards"]
-        .join(totals.fillna(absent), "card_key")
+        join_in_order(staged, totals.fillna(absent), key_order(CORE_CARDS))
         .withColumn("ruling_dates", F.col("rulings.date"))
         .withColumns(_card_features())
         .drop("ruling_dates")

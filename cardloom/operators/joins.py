@@ -94,6 +94,24 @@ def lookup_join(
     return joined.drop("_salts")
 
 
+def join_in_order(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to the rows the other columns of ``details``, which has one row per key, and sort them.
+
+    Both sides meet in the one shuffle that sorts, where a join and a sort would move the rows
+    twice. Null keys match each other, and a row without details gets nulls.
+    """
+    packed = details.select(*key, F.struct(*details.drop(*key).columns).alias("_details"))
+    of_key = F.first("_details", ignorenulls=True).over(Window.partitionBy(*key))
+    return (
+        rows.unionByName(packed, allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .withColumn("_found", of_key)
+        .where(F.isnull("_details"))
+        .sortWithinPartitions(*key)
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def explode_join(
     rows: DataFrame, key: Sequence[str], ids: str, lookup: DataFrame, on: str
 ) -> DataFrame:

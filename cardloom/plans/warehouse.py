@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.model.specs import STAGING, WAREHOUSE, key_order
+from cardloom.model.specs import STAGING, WAREHOUSE
 from cardloom.model.warehouse import TAG_TABLES, tables_from_staging
 from cardloom.operators.conform import TableSpec
 from cardloom.operators.quality import check_schema
@@ -14,8 +14,6 @@ from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
 from cardloom.plans.publish import commit_warehouse
 from cardloom.session import report_frame
-from cardloom.sources.scratch import Scratch
-from cardloom.sources.sinks import in_key_order
 from cardloom.sources.store import MissingTablesError, Replace
 
 # Where a refresh notes the last change applied to each card and set. A full build starts afresh.
@@ -45,13 +43,9 @@ def build_warehouse(lake: Lake, specs: Mapping[str, TableSpec] = WAREHOUSE) -> D
     pass_schema_gate(lake, staged, STAGING)
     tables = tables_from_staging(staged)
     pass_schema_gate(lake, tables, specs)
-    with Scratch(lake.spark) as scratch:
-        # A sort reads its input twice, first for a sample. So the joined cards are saved before it.
-        def sorted_cards() -> Replace:
-            return Replace(in_key_order(scratch.save(tables["cards"]), key_order(specs["cards"])))
-
-        writes = sorted_replacements(tables, specs, distinct=TAG_TABLES) | {"cards": sorted_cards}
-        written = commit_warehouse(lake, writes, forget=(CARD_VERSIONS, SET_VERSIONS))
+    # The cards come in key order already.
+    writes = sorted_replacements(tables, specs, TAG_TABLES) | {"cards": Replace(tables["cards"])}
+    written = commit_warehouse(lake, writes, forget=(CARD_VERSIONS, SET_VERSIONS))
     row_counts = {name: table.base_rows for name, table in written.items()}
     lake.write_report("warehouse", {"schema_validation_passed": True, "row_counts": row_counts})
     write_previews(lake, "warehouse", specs)

@@ -152,6 +152,13 @@ def test_the_cards_are_joined_once_although_they_are_sorted(spark, staged, monke
     assert joined.value == report(staged, "warehouse")["row_counts"]["cards"] > 0
 
 
+def test_the_joined_cards_need_no_further_sort(harsh_spark, built):
+    staging = Lake(harsh_spark, built.root).tables("staging")
+    cards = warehouse.tables_from_staging({name: staging.read(name) for name in STAGING})["cards"]
+    keys = [(row.id, row.card_key) for row in cards.collect()]
+    assert keys == sorted(keys) and len(keys) == staging.read("cards").count()
+
+
 def test_the_schema_gate_saves_its_report_and_no_table(staged, monkeypatch):
     spoil_cards(monkeypatch, F.lit("one"))
     monkeypatch.setitem(rebuild.STAGES, "publish", lambda _: pytest.fail("a later stage ran"))

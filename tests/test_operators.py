@@ -12,7 +12,7 @@ import pytest
 from cardloom.operators import overlap
 from cardloom.operators.dominance import later_dominators
 from cardloom.operators.graphs import connected_components, page_rank, resolve_roots
-from cardloom.operators.joins import lookup_join
+from cardloom.operators.joins import join_in_order, lookup_join
 from cardloom.operators.neighbors import nearest_neighbors
 from cardloom.operators.outliers import peel_outliers
 from cardloom.operators.overlap import overlap_components, overlapping_groups
@@ -224,3 +224,18 @@ def test_least_squares_with_constant_and_collinear_inputs(spark):
     fitted = inputs @ np.linalg.lstsq(inputs, target)[0]
     assert [row[0] for row in rows.select(model.prediction()).collect()] == pytest.approx(fitted)
     assert model.rmse == pytest.approx(np.sqrt(np.mean((fitted - target) ** 2)))
+
+
+def test_a_join_in_order_sorts_and_moves_its_rows_once(harsh_spark, dice):
+    pairs = [(dice.choice([None, *range(40)]), value) for value in range(200)]
+    known = {key: f"of {key}" for key in (None, *range(5, 50))}
+    joined = join_in_order(
+        frame(harsh_spark, pairs, "key int, value int"),
+        frame(harsh_spark, known.items(), "key int, detail string"),
+        ["key"],
+    )
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = joined.collect()
+    assert Counter(map(tuple, found)) == Counter((*pair, known.get(pair[0])) for pair in pairs)
+    keys = [-1 if row.key is None else row.key for row in found]
+    assert keys == sorted(keys)
