@@ -21,6 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# One task reads a whole gzip file, so the files are kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 50_000}
+
 
 def _write(rows: DataFrame, path: str, kind: str, metrics: Mapping[str, Column], **options) -> dict:
     if not files.is_free_for_output(rows.sparkSession, path, options.get("partitionBy") or ()):
@@ -44,9 +47,10 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> int:
+def write_json_lines(rows: DataFrame, path: str, gzip: bool = False) -> int:
     """Write UTF-8 JSON, one record per line so that readers can split it; return the row count."""
-    return _write(rows, path, "json", {}, encoding="UTF-8")["row_count"]
+    options = _GZIP if gzip else {}
+    return _write(rows, path, "json", {}, encoding="UTF-8", **options)["row_count"]
 
 
 def write_lines(rows: DataFrame, path: str, partition_by: str, per_file: int) -> None:

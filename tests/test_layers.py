@@ -1,6 +1,7 @@
 """The batch jobs: what they write, what they refuse, and how they restart."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -89,6 +90,13 @@ def test_the_filtered_layer_keeps_cards_intact(spark, built, messy_dir):
     assert [words == sorted(words) for words in saved["rules"].values()] == [True] * 5
 
 
+def test_the_filtered_cards_are_json_lines_in_gzip_files(built):
+    paths = list(Path(built.path("filtered", "cards")).glob("part-*"))
+    lines = [line for path in paths for line in gzip.decompress(path.read_bytes()).splitlines()]
+    keys = {json.loads(line.decode("utf-8"))["card_key"] for line in lines}
+    assert len(keys) == len(lines) == report(built, "filtered")["card_counts"]["kept"] > 0
+
+
 def test_staging_is_written_in_spite_of_its_findings(built, messy_dir):
     saved = report(built, "staging")
     assert not saved["validation_passed"]
