@@ -38,7 +38,8 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **metrics: Column
 ) -> dict:
     """Write a Parquet table; return its ``row_count`` and the given aggregates."""
-    return _write(rows, path, "parquet", metrics, partitionBy=list(partition_by) or None)
+    folders = list(partition_by) or None
+    return _write(rows, path, "parquet", metrics, partitionBy=folders, compression="zstd")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -135,3 +135,10 @@ def test_csv_returns_awkward_text_unchanged(spark, tmp_path):
     pairs, path = list(zip(texts, texts)), str(tmp_path / "t")
     write_csv(frame(spark, pairs, "a string, b string").coalesce(1), path)
     assert read_csv(spark, path, ["a", "b"]).collect() == pairs
+
+
+def test_tables_and_their_changes_are_compressed_with_zstd(store, tmp_path):
+    store.commit({"table": Replace(rows(store, (1, "a"), (2, "b")))})
+    store.commit({"table": upsert(store, [1], (1, "c"))})
+    saved = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {one.row_group(0).column(0).compression for one in saved if one.num_rows} == {"ZSTD"}
