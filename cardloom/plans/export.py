@@ -4,10 +4,11 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.analyses import colors, creatures, set_norms, trends
@@ -61,6 +62,21 @@ _LOG = (
 _TOTALS = "query_name string, output_path string, row_count bigint, control_total bigint"
 
 
+class _ExportCatalog(PublishedCatalog):
+    """The published catalog for one run, whose queries share one reading of the set profiles.
+
+    That view has only a row per set, but takes a pass over every printing.
+    """
+
+    def __init__(self, spark: SparkSession, scratch: Scratch):
+        super().__init__(spark)
+        self._scratch = scratch
+
+    @cached_property
+    def set_profiles(self) -> DataFrame:
+        return self._scratch.save(super().set_profiles)
+
+
 def export_path(lake: Lake, name: str) -> str:
     """The folder of a query's latest result. It is the same in every run."""
     return result_folder(lake.path(*_RESULTS), name)
@@ -82,16 +98,15 @@ def export_queries(lake: Lake, queries: Mapping[str, SavedQuery]) -> DataFrame:
     if unfit := [name for name in queries if not _FOLDER_NAME.fullmatch(name)]:
         raise ValueError(f"a query's name becomes a folder name, so cannot be any of {unfit}")
     require_replaceable(lake.spark, lake.path(*_RESULTS))
-    catalog = PublishedCatalog(lake.spark)
     log = {name: {"query_name": name, "success": False} for name in sorted(queries)}
     run = {"total_queries": len(log), "timestamp": datetime.now(UTC).isoformat(timespec="seconds")}
     results, rendered = {}, {}
-    for name in log:
-        query = queries[name]
-        with _noting_failure(log[name]):
-            results[name] = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
-
     with Scratch(lake.spark) as scratch:
+        catalog = _ExportCatalog(lake.spark, scratch)
+        for name in log:
+            query = queries[name]
+            with _noting_failure(log[name]):
+                results[name] = lake.spark.sql(query) if isinstance(query, str) else query(catalog)
 
         def render(name: str) -> None:
             with _noting_failure(log[name]):

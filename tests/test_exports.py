@@ -4,8 +4,11 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from cardloom.model.catalog import PublishedCatalog
 from cardloom.plans import export
 from cardloom.plans.export import control_totals, export_path, export_queries, read_export
 from cardloom.sources.csv_bundle import read_result, render_csv, result_folder, write_bundle
@@ -118,3 +121,22 @@ def test_large_results_run_in_order_through_files_that_each_have_the_header(hars
     assert numbers == list(reversed(range(1000)))
     read_back = read_result(harsh_spark, str(tmp_path), "texts").collect()
     assert sorted(read_back) == list(zip(texts, texts))
+
+
+def test_the_queries_of_a_run_share_the_set_profiles_and_the_next_run_reads_them_anew(
+    spark, lake, monkeypatch
+):
+    profiled = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(ids: pa.Array) -> pa.Array:
+        profiled.add(len(ids))
+        return ids
+
+    queries = dict.fromkeys("ab", lambda catalog: catalog.set_profiles)
+    for sets, in_all in ((3, 3), (4, 7)):
+        profiles = spark.range(sets).select(counted("id").alias("set_id"))
+        monkeypatch.setattr(PublishedCatalog, "set_profiles", profiles)
+        log = export_queries(lake, queries)
+        assert keyed(log, "query_name", "row_count") == {"a": sets, "b": sets}
+        assert profiled.value == in_all
