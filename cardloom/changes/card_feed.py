@@ -96,7 +96,7 @@ def start_card_catalog(store: TableStore, raw_cards: DataFrame) -> None:
     snapshot = unversioned(raw_cards).selectExpr(
         "card_key", *VERSION, "faces", "true AS in_snapshot", "false AS is_deleted"
     )
-    store.commit({"cards": Replace(snapshot, key=["card_key"])})
+    store.commit({"cards": Replace(snapshot, key=["card_key"], defer_buckets=True)})
 
 
 def merge_card_changes(store: TableStore, feed: DataFrame) -> None:

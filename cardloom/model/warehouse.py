@@ -33,7 +33,8 @@ from cardloom.model.staging import (
     stage_types,
 )
 from cardloom.model.vocabulary import COLOR_FLAGS, FORMAT_FLAGS, PLAYABLE_STATUSES, TYPE_LISTS
-from cardloom.operators.joins import earliest_id, earliest_related, join_in_order
+from cardloom.operators.joins import earliest_id, earliest_related, explode_join, join_in_order
+from cardloom.operators.ranges import IdRanges, Totals
 
 # The tables that are the distinct rows of their staging tables.
 TAG_TABLES = ("keywords", "types")
@@ -107,27 +108,39 @@ def _from_lists() -> dict[str, Column]:
     }
 
 
-def _grouped_totals(staging: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _child_totals(staging: Mapping[str, DataFrame]) -> list[Totals]:
     """The same totals from the child tables, one aggregate each."""
+    card, one = (F.col("card_id").alias("id"), "card_key"), F.lit(1).cast("bigint")
+    faces = core_faces(staging["faces"]).select(
+        *card,
+        one.alias("face_count"),
+        F.length("text").alias("text_length"),
+        token_count(F.col("text")).alias("text_tokens"),
+        *COLOR_FLAGS,
+    )
+    types = staging["types"].select(
+        *card,
+        F.col("type").alias("type_count"),
+        (F.lower("type") == "legendary").alias("is_legendary"),
+    )
+    sums = dict.fromkeys(("face_count", "text_length", "text_tokens"), "sum")
+    keywords = staging["keywords"].select(*card, one.alias("keyword_count"))
     return [
-        core_faces(staging["faces"])
-        .groupBy("card_key")
-        .agg(
-            F.count("*").alias("face_count"),
-            F.sum(F.length("text")).alias("text_length"),
-            F.sum(token_count(F.col("text"))).alias("text_tokens"),
-            *(F.bool_or(flag).alias(flag) for flag in COLOR_FLAGS),
-        ),
-        staging["types"]
-        .groupBy("card_key")
-        .agg(
-            array_count(F.collect_set("type")).alias("type_count"),
-            F.bool_or(F.lower("type") == "legendary").alias("is_legendary"),
-        ),
-        staging["keywords"].groupBy("card_key").agg(F.count("*").alias("keyword_count")),
+        Totals(faces, sums | dict.fromkeys(COLOR_FLAGS, "any")),
+        Totals(types, {"type_count": "count_distinct", "is_legendary": "any"}),
+        Totals(keywords, {"keyword_count": "sum"}),
     ]
 
 
+def _first_printings(listings: DataFrame, sets: DataFrame) -> Totals:
+    """What ``with_first_printing`` adds, as totals over each card's dated printings."""
+    dates = sets.selectExpr("id AS first_printing_set", "release_date AS first_printing_date")
+    known = dates.where(F.col("first_printing_date").isNotNull())
+    printings = explode_join(listings, ["card_key"], "printings", known, on="first_printing_set")
+    order = ("first_printing_date", "position")
+    return Totals(printings, dict.fromkeys(FIRST_PRINTING_COLUMNS, "first"), order)
+
+
 def core_faces(staged_faces: DataFrame) -> DataFrame:
     """Add numeric stats, flags for symbolic stats and costs, and color flags to staged faces."""
     return staged_faces.withColumns(_face_features())
@@ -173,24 +186,34 @@ def core_cards(cards: DataFrame, sets: DataFrame) -> DataFrame:
     return describe_cards(cards).selectExpr(*undated).join(first_printings, "card_key")
 
 
+def card_ranges(staging: Mapping[str, DataFrame]) -> IdRanges | None:
+    """The ranges of card ids by which to sort what is derived from the staging tables, if any."""
+    return IdRanges.of(staging["cards"].select("id"))
+
+
 def tables_from_staging(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five warehouse tables from the five staging tables.
 
-    The narrow totals are all grouped by ``card_key`` and so join without a further shuffle. The
-    wide card rows travel once, and come out in key order. The ``TAG_TABLES`` still have any
-    repeated rows, which are dropped in the shuffle that sorts them.
+    The wide card rows travel once, and come out in key order. With ``card_ranges``, their children
+    meet them there. Without, the narrow totals are all grouped by ``card_key`` and so join without
+    a further shuffle. The ``TAG_TABLES`` still have any repeated rows, which are dropped in the
+    shuffle that sorts them.
     """
-    sets = staging["sets"].distinct()
+    sets, order = staging["sets"].distinct(), key_order(CORE_CARDS)
     staged = staging["cards"].where(F.col("card_key").isNotNull())
-    first_printings = with_first_printing(staged.select("card_key", "id", "printings"), sets)
-    totals = reduce(
-        lambda joined, part: joined.join(part, "card_key", "left"),
-        _grouped_totals(staging),
-        first_printings.drop("printings"),
-    )
+    listings, children = staged.select("card_key", "id", "printings"), _child_totals(staging)
+    if ranges := card_ranges(staging):
+        with_totals = ranges.join(staged, [_first_printings(listings, sets), *children], order)
+    else:
+        totals = reduce(
+            lambda joined, part: joined.join(part.grouped(["card_key"]), "card_key", "left"),
+            children,
+            with_first_printing(listings, sets).drop("printings"),
+        )
+        with_totals = join_in_order(staged, totals, order)
     absent = {"keyword_count": 0, "is_legendary": False, **dict.fromkeys(COLOR_FLAGS, False)}
     cards = (
-        join_in_order(staged, totals.fillna(absent), key_order(CORE_CARDS))
+        with_totals.fillna(absent)
         .withColumn("ruling_dates", F.col("rulings.date"))
         .withColumns(_card_features())
         .drop("ruling_dates")

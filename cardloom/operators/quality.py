@@ -1,12 +1,13 @@
 """Checks of tables against their declarations. They report every finding and raise nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.conform import TableSpec
+from cardloom.operators.ranges import likely_repeats
 
 SCHEMA_FINDING = TableSpec(
     dict.fromkeys(
@@ -81,19 +82,27 @@ def check_unique(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]
 
 
 def count_problems(
-    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], failures: Mapping[str, tuple]
+    tables: Mapping[str, DataFrame],
+    specs: Mapping[str, TableSpec],
+    failures: Mapping[str, tuple],
+    in_order: Collection[str] = (),
 ) -> list[dict]:
     """Sum up the missing keys, repeated keys and failed values of all tables, in one pass.
 
     ``failures`` names, for some tables, a column and the SQL condition under which its conversion
     has failed. Each ``problem`` that occurs is returned with its ``table_name``, its ``columns``
-    and how often it was ``found``.
+    and how often it was ``found``. The tables named ``in_order`` are read straight from files that
+    are in key order, so only those of their rows are shuffled that may have a problem.
     """
     keys, counts = [], {}
     for name, spec in specs.items():
         converted, has_failed = failures.get(name, (None, "false"))
         parts = [f"string({column}) AS part_{place}" for place, column in enumerate(spec.key)]
-        keys.append(tables[name].selectExpr(f"'{name}' AS name", *parts, f"{has_failed} AS failed"))
+        rows = tables[name].selectExpr(*spec.key, f"{has_failed} AS failed")
+        if name in in_order:
+            missing = (f"ifnull(string({column}), '') = ''" for column in spec.required)
+            rows = likely_repeats(rows, spec.key, also=" OR ".join(["failed", *missing]))
+        keys.append(rows.selectExpr(f"'{name}' AS name", *parts, "failed"))
         counts[name, "repeated_keys", ", ".join(spec.key)] = "int(rows > 1)"
         for column in spec.required:
             place = spec.key.index(column)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from cardloom.model.specs import key_order
 from cardloom.operators.conform import TableSpec
+from cardloom.operators.ranges import IdRanges
 from cardloom.plans.lake import Lake
 from cardloom.session import for_each
 from cardloom.sources.sinks import PREVIEW_ROWS, in_key_order, write_preview
@@ -14,13 +15,21 @@ from cardloom.sources.store import Replace
 
 
 def sorted_replacements(
-    tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], distinct: Collection[str] = ()
+    tables: Mapping[str, DataFrame],
+    specs: Mapping[str, TableSpec],
+    distinct: Collection[str] = (),
+    card_ranges: IdRanges | None = None,
 ) -> dict[str, Replace]:
-    """The writes that replace each table by its rows in key order, some by their distinct rows."""
-    return {
-        name: Replace(in_key_order(tables[name], key_order(spec), name in distinct))
-        for name, spec in specs.items()
-    }
+    """The writes that replace each table by its rows in key order, some by their distinct rows.
+
+    The tables about cards are sorted by the ``card_ranges``, if there are any.
+    """
+
+    def replacement(name: str, spec: TableSpec) -> Replace:
+        sort = card_ranges.sort if card_ranges and "card_key" in spec.columns else in_key_order
+        return Replace(sort(tables[name], key_order(spec), name in distinct))
+
+    return {name: replacement(name, spec) for name, spec in specs.items()}
 
 
 def write_previews(lake: Lake, layer: str, specs: Mapping[str, TableSpec]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cardloom.model.specs import STAGING
 from cardloom.model.staging import stage_sets, staging_tables, with_card_id
 from cardloom.operators.quality import check_schema, count_problems
+from cardloom.operators.ranges import IdRanges
 from cardloom.plans.lake import Lake
 from cardloom.plans.layers import sorted_replacements, write_previews
 from cardloom.plans.scope_filter import read_filtered
@@ -31,15 +32,18 @@ def build_staging(lake: Lake) -> DataFrame:
     filtered, store = read_filtered(lake), lake.tables("staging")
     with Scratch(lake.spark) as scratch:
         # The JSON is parsed once; each of the four card tables then reads only its own columns.
-        tables = staging_tables(scratch.save(with_card_id(filtered["cards"])), filtered["sets"])
-        written = store.commit(sorted_replacements(tables, STAGING))
+        cards = scratch.save(with_card_id(filtered["cards"]))
+        tables = staging_tables(cards, filtered["sets"])
+        ranges = IdRanges.of(cards.select("card_id"))
+        written = store.commit(sorted_replacements(tables, STAGING, card_ranges=ranges))
 
     # Only the raw sets can tell a date that was missing from one that did not convert.
     flagged_sets = stage_sets(filtered["sets"], failure_flags={"bad_date": "release_date"})
     checked = {name: store.read(name) for name in STAGING} | {"sets": flagged_sets}
+    in_order = STAGING.keys() - {"sets"} if ranges else ()
     problems, _ = side_by_side(
         lake.spark,
-        lambda: count_problems(checked, STAGING, _FAILURES),
+        lambda: count_problems(checked, STAGING, _FAILURES, in_order=in_order),
         lambda: write_previews(lake, "staging", STAGING),
     )
     summary = [_summarize(name, written[name].base_rows, problems) for name in STAGING]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.model.specs import STAGING, WAREHOUSE
-from cardloom.model.warehouse import TAG_TABLES, tables_from_staging
+from cardloom.model.warehouse import TAG_TABLES, card_ranges, tables_from_staging
 from cardloom.operators.conform import TableSpec
 from cardloom.operators.quality import check_schema
 from cardloom.plans.lake import Lake
@@ -43,8 +43,9 @@ def build_warehouse(lake: Lake, specs: Mapping[str, TableSpec] = WAREHOUSE) -> D
     pass_schema_gate(lake, staged, STAGING)
     tables = tables_from_staging(staged)
     pass_schema_gate(lake, tables, specs)
+    writes = sorted_replacements(tables, specs, TAG_TABLES, card_ranges(staged))
     # The cards come in key order already.
-    writes = sorted_replacements(tables, specs, TAG_TABLES) | {"cards": Replace(tables["cards"])}
+    writes["cards"] = Replace(tables["cards"])
     written = commit_warehouse(lake, writes, forget=(CARD_VERSIONS, SET_VERSIONS))
     row_counts = {name: table.base_rows for name, table in written.items()}
     lake.write_report("warehouse", {"schema_validation_passed": True, "row_counts": row_counts})

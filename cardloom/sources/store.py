@@ -46,10 +46,15 @@ class MissingTablesError(LookupError):
 
 @dataclass(frozen=True)
 class Replace:
-    """The table becomes these rows, in buckets of ``key`` if it is to be looked up by one."""
+    """The table becomes these rows, in buckets of ``key`` if it is to be looked up by one.
+
+    Laying out buckets moves every row, which pays only over many lookups. ``defer_buckets`` leaves
+    it to the second commit that changes the table.
+    """
 
     rows: DataFrame
     key: Sequence[str] = ()
+    defer_buckets: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,6 +104,11 @@ class SavedTable:
         """The bucket of a row or of a key."""
         return F.pmod(F.xxhash64(*self.bucket_key), F.lit(self.buckets)).cast("int")
 
+    @property
+    def lacks_buckets(self) -> bool:
+        """Whether the base is in one piece although it is large and looked up by key."""
+        return bool(self.bucket_key) and self.buckets <= 1 and self.base_rows > ROWS_PER_BUCKET
+
     @property
     def should_fold(self) -> bool:
         """Whether reading the changes again at every commit has cost as much as a new base."""
@@ -189,16 +199,19 @@ class TableStore:
     def prepare(self, name: str, planned: Planned) -> SavedTable:
         """Save the files of one write where no reader looks yet."""
         write, table = planned() if callable(planned) else planned, self._tables.get(name)
+        if isinstance(write, Replace) and write.defer_buckets:
+            generation = table.generation + 1 if table else 0
+            return self._write_base(name, write.rows, write.key, generation, expected_rows=0)
         if table is None:
             # Only once its rows are saved is it known whether a new table needs buckets.
             table = self._write_base(name, write.rows, write.key, generation=0, expected_rows=0)
-            is_large = write.key and table.base_rows > ROWS_PER_BUCKET
-            return self._fold(name, table) if is_large else table
+            return self._fold(name, table) if table.lacks_buckets else table
         if isinstance(write, Replace):
             generation = table.generation + 1
             return self._write_base(name, write.rows, write.key, generation, table.base_rows)
         table = self._write_change(name, table, write)
-        return self._fold(name, table) if table.should_fold else table
+        is_due = table.should_fold or (table.lacks_buckets and table.changes > 1)
+        return self._fold(name, table) if is_due else table
 
     def _fold(self, name: str, table: SavedTable) -> SavedTable:
         rows, most_rows = self._rows(name, table), table.base_rows + table.changed_rows

@@ -142,3 +142,19 @@ def test_tables_and_their_changes_are_compressed_with_zstd(store, tmp_path):
     store.commit({"table": upsert(store, [1], (1, "c"))})
     saved = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {one.row_group(0).column(0).compression for one in saved if one.num_rows} == {"ZSTD"}
+
+
+def test_deferred_buckets_are_laid_out_by_the_second_change(store, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(store_module, "REWRITE_COST", 10**6)
+    expected = dict.fromkeys(range(1000), "old")
+    written = store.commit({"t": Replace(rows(store, *expected.items()), ["key"], True)})
+    layouts = [(written["t"].generation, written["t"].buckets > 1)]
+    for key in range(3):
+        expected[key] = "new"
+        written = store.commit({"t": upsert(store, [key], (key, "new"))})
+        layouts.append((written["t"].generation, written["t"].buckets > 1))
+        found = store.lookup("t", frame(store.spark, [(key,), (900,)], "key int"))
+        assert sorted(found.collect()) == [(key, "new"), (900, "old")]
+    assert layouts == [(0, False), (0, False), (1, True), (1, True)]
+    assert saved(store) == list(expected.items())
