@@ -15,6 +15,7 @@ from cardloom.model.specs import STAGING, WAREHOUSE, key_order
 from cardloom.operators import ranges
 from cardloom.operators.ranges import IdRanges, Totals
 from cardloom.plans.from_tables import warehouse_lake
+from cardloom.plans.queries import refresh_warehouse
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import frame
 from tests.test_layers import assert_warehouse_of, comparable
@@ -97,3 +98,9 @@ def test_a_build_by_ranges_saves_the_defined_tables_in_key_order(built_by_ranges
             saved = pq.read_table(sorted(folder.glob("*.parquet")), columns=list(key_order(spec)))
             keys = [tuple(row.values()) for row in saved.to_pylist()]
             assert keys == sorted(keys)
+
+
+def test_a_build_by_ranges_can_be_refreshed(harsh_spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(IdRanges, "of", lambda _: RANGES)
+    refreshed = refresh_warehouse(harsh_spark, messy_dir, str(tmp_path))
+    assert_same_rows(refreshed, defined("refresh_warehouse", messy_dir))
