@@ -15,6 +15,7 @@ from cardloom.model.specs import STAGING, WAREHOUSE, key_order
 from cardloom.operators import ranges
 from cardloom.operators.ranges import IdRanges, Totals
 from cardloom.plans.from_tables import warehouse_lake
+from cardloom.plans.profile import profile
 from cardloom.plans.queries import refresh_warehouse
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import frame
@@ -104,3 +105,7 @@ def test_a_build_by_ranges_can_be_refreshed(harsh_spark, messy_dir, tmp_path, mo
     monkeypatch.setattr(IdRanges, "of", lambda _: RANGES)
     refreshed = refresh_warehouse(harsh_spark, messy_dir, str(tmp_path))
     assert_same_rows(refreshed, defined("refresh_warehouse", messy_dir))
+
+
+def test_a_build_by_ranges_has_the_defined_profile(built_by_ranges, messy_dir):
+    assert_same_rows(profile(built_by_ranges), defined("profile_warehouse", messy_dir))
