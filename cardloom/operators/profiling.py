@@ -1,11 +1,11 @@
-"""Exact statistics of every column of some tables, from one scan of each.
+"""Exact statistics of every column of some tables, each column being read once.
 
 All cells become rows of one table, which is reduced to counts per value and then per measure. So
 the plan has as many shuffles for a hundred columns as for one, and a value that fills a third of
-its column is summed before it travels.
+its column is summed before it travels. The texts of large tables travel compressed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardloom.operators.running import with_running_total
+from cardloom.operators.text_counts import count_texts, share_count
 from cardloom.session import report_frame
 
 # A longer text is counted by its SHA-256, which in hex is longer than any text counted as it is.
@@ -29,24 +30,15 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``top_value_rows`` hold the commonest value. Lists and maps are not told apart, so they have
     neither that count nor ``distinct_values``. Columns of other types are refused.
     """
-    listed, cells = [], []
+    listed, numbered = [], []
     for table, rows in tables.items():
-        described = []
-        for place, field in enumerate(rows.schema):
-            described.append(_cell(len(listed), F.col(f"value_{place}"), field.dataType))
+        numbered.append(rows.toDF(*(str(len(listed) + at) for at in range(len(rows.columns)))))
+        for field in rows.schema:
             is_nested = isinstance(field.dataType, T.ArrayType | T.MapType)
             names = {"table_name": table, "column_name": field.name}
             listed.append({"column": len(listed), **names, "is_nested": is_nested})
-        renamed = rows.toDF(*(f"value_{place}" for place in range(len(described))))
-        cells.append(renamed.select(F.inline(F.array(*described))))
 
-    measures = (
-        reduce(DataFrame.union, cells)
-        .groupBy("column", "measure", "identity")
-        .count()
-        .groupBy("column", "measure")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("kinds"), F.max("count").alias("top"))
-    )
+    measures = _measures(numbered)
     listing = report_frame(measures.sparkSession, listed, _LISTING)
     return listing.join(_summaries(measures), "column", "left").selectExpr(
         "table_name",
@@ -60,6 +52,34 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _measures(tables: Sequence[DataFrame]) -> DataFrame:
+    """By ``column`` and ``measure``: the ``rows``, the ``kinds`` of value, and the ``top`` count.
+
+    The tables' columns are named by their numbers.
+    """
+    names = [[name for name, kind in rows.dtypes if kind == "string"] for rows in tables]
+    texts = [rows.select(*own) for rows, own in zip(tables, names) if own]
+    counts = []
+    if shares := share_count(texts):
+        counts.append(count_texts(texts, shares))
+        tables = [rows.drop(*own) for rows, own in zip(tables, names)]
+    if cells := [_cells(rows) for rows in tables if rows.columns]:
+        by_value = reduce(DataFrame.union, cells).groupBy("column", "measure", "identity").count()
+        counts.append(
+            by_value.selectExpr("column", "measure", "count AS rows", "1L AS kinds", "count AS top")
+        )
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .groupBy("column", "measure")
+        .agg(F.sum("rows").alias("rows"), F.sum("kinds").alias("kinds"), F.max("top").alias("top"))
+    )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    described = (_cell(int(field.name), rows[field.name], field.dataType) for field in rows.schema)
+    return rows.select(F.inline(F.array(*described)))
+
+
 def _cell(number: int, value: Column, kind: T.DataType) -> Column:
     """A value's ``measure``, and an ``identity`` that tells it from others of that measure."""
     identity = F.lit(None)

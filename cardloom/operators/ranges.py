@@ -123,7 +123,7 @@ class IdRanges:
         layouts = [to_arrow_schema(side.schema.toNullable()) for side in sides]
 
         def pack(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
-            for table in _gathered(batches):
+            for table in gathered(batches):
                 table = _sorted(table, order[:1])
                 ids = table[order[0]].fill_null("").to_numpy()
                 edges = [0, *ids.searchsorted(bounds), len(ids)]
@@ -136,7 +136,7 @@ class IdRanges:
             parts = [[layout.empty_table()] for layout in layouts]
             for batch in batches:
                 for side, bundle in zip(batch["side"].to_pylist(), batch["bundle"]):
-                    parts[side].append(_unbundle(bundle).cast(layouts[side]))
+                    parts[side].append(unbundle(bundle).cast(layouts[side]))
             if len(parts[0]) > 1:
                 finished = finish(*map(pa.concat_tables, parts)).select(schema.names)
                 yield from finished.cast(to_arrow_schema(schema)).to_batches(_ROWS_AT_ONCE)
@@ -149,7 +149,8 @@ class IdRanges:
         return in_ranges.mapInArrow(unpack, schema)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches as tables of a bounded size."""
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
@@ -162,9 +163,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _bundle(table: pa.Table) -> bytes:
     """Texts that begin like their neighbours, as ids and names do, are saved without that part."""
-    leaves = pq.ParquetFile(pa.BufferReader(_parquet(table[:0]))).schema
+    leaves = pq.ParquetFile(pa.BufferReader(parquet_bytes(table[:0]))).schema
     texts = [name for name in table.column_names if _begins_alike(table[name][:_PROBED_ROWS])]
-    return _parquet(
+    return parquet_bytes(
         table,
         use_dictionary=[leaf.path for leaf in leaves if leaf.path not in texts],
         column_encoding=dict.fromkeys(texts, "DELTA_BYTE_ARRAY"),
@@ -178,14 +179,16 @@ def _begins_alike(column: pa.ChunkedArray) -> bool:
     return 8 * beginnings <= pc.count_distinct(column).as_py()
 
 
-def _parquet(table: pa.Table, **encodings) -> bytes:
+def parquet_bytes(table: pa.Table, **encodings) -> bytes:
+    """A table as a bundle, with the given options of the Parquet writer."""
     sink = pa.BufferOutputStream()
     lean = {"write_statistics": False, "store_schema": False}
     pq.write_table(table, sink, compression="zstd", compression_level=3, **lean, **encodings)
     return sink.getvalue().to_pybytes()
 
 
-def _unbundle(bundle: pa.BinaryScalar) -> pa.Table:
+def unbundle(bundle: pa.BinaryScalar) -> pa.Table:
+    """The table in a bundle."""
     return pq.ParquetFile(pa.BufferReader(bundle.as_buffer())).read(use_threads=False)
 
 

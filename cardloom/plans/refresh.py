@@ -8,6 +8,7 @@ from cardloom.changes.set_feed import latest_set_records
 from cardloom.changes.versions import VERSION, unapplied
 from cardloom.model.specs import FIRST_PRINTING_COLUMNS, SETS, WAREHOUSE
 from cardloom.model.warehouse import tables_from_nested, with_first_printing
+from cardloom.operators.joins import explode_join
 from cardloom.operators.narrowing import likely_listing, likely_matches
 from cardloom.operators.rules import KEPT
 from cardloom.plans.lake import Lake
@@ -42,6 +43,8 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         keys = dict.fromkeys(WAREHOUSE, changed_cards) | {"sets": changed_sets}
         if not changed_sets.isEmpty():
             cards = likely_listing(store.read("cards"), "printings", changed_sets)
+            in_doubt, measured = scratch.save_measured(_in_doubt(cards, set_changes))
+            cards = likely_matches(cards, in_doubt, ["card_key"], measured["row_count"])
             restated, measured = scratch.save_measured(_restated(cards, changed_cards, all_sets))
             cards = likely_matches(cards, restated, ["card_key"], measured["row_count"])
             redated = cards.drop(*FIRST_PRINTING_COLUMNS).join(restated, "card_key")
@@ -57,6 +60,25 @@ def refresh(lake: Lake, card_feed: DataFrame, set_feed: DataFrame) -> None:
         commit_warehouse(lake, tables | versions)
 
 
+def _in_doubt(cards: DataFrame, set_changes: DataFrame) -> DataFrame:
+    """The key of a card, once for each changed set that can give it another first printing.
+
+    That is its first set with another date or none, or any other of its sets that is now no later.
+    """
+    new_date = F.when(F.col("verdict") == KEPT, F.col("release_date"))
+    dates = set_changes.select(F.col("id").alias("set_id"), new_date.alias("new_date"))
+    listings = cards.select("card_key", "printings", *FIRST_PRINTING_COLUMNS)
+    can_move = """
+        CASE
+            WHEN first_printing_date IS NULL THEN new_date IS NOT NULL
+            WHEN set_id = first_printing_set THEN new_date IS DISTINCT FROM first_printing_date
+            ELSE new_date <= first_printing_date
+        END
+    """
+    listed = explode_join(listings, ["card_key"], "printings", dates, on="set_id")
+    return listed.where(can_move).select("card_key")
+
+
 def _restated(cards: DataFrame, changed_cards: DataFrame, all_sets: DataFrame) -> DataFrame:
     """The new first printing of each otherwise unchanged card to which the sets give one.
 

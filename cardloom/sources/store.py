@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.conform import TableSpec
+from cardloom.operators.joins import fits_broadcast
+from cardloom.operators.narrowing import split_by_keys
 from cardloom.session import for_each
 from cardloom.sources import files
 from cardloom.sources.sinks import write_parquet
@@ -109,6 +111,12 @@ class SavedTable:
         """Whether the base is in one piece although it is large and looked up by key."""
         return bool(self.bucket_key) and self.buckets <= 1 and self.base_rows > ROWS_PER_BUCKET
 
+    @property
+    def is_mostly_untouched(self) -> bool:
+        """Whether the base is large, and upserts have replaced less than half of its rows."""
+        fewest_rows = max(ROWS_PER_BUCKET, 2 * self.changed_rows)
+        return bool(self.upsert_key) and self.base_rows > fewest_rows
+
     @property
     def should_fold(self) -> bool:
         """Whether reading the changes again at every commit has cost as much as a new base."""
@@ -252,7 +260,12 @@ class TableStore:
             return base.drop("_bucket")
         reader = self.spark.read.schema(f"{ddl}, _change int, _is_row boolean")
         changes = reader.parquet(self._change_folders(name, table))
-        return self.spark.sql(_query(table, "{base}", "{changes}"), base=base, changes=changes)
+        query, key = _query(table, "{base}", "{changes}"), table.upsert_key
+        if keys is None and table.is_mostly_untouched and not fits_broadcast(changes.select(*key)):
+            # Only the rows that may have been replaced are shuffled to meet the changed keys.
+            base, untouched = split_by_keys(base.drop("_bucket"), changes, key, table.changed_rows)
+            return self.spark.sql(query, base=base, changes=changes).unionByName(untouched)
+        return self.spark.sql(query, base=base, changes=changes)
 
     def _base_folder(self, name: str, table: SavedTable) -> str:
         """Two folders take turns, so a table never holds more than its last two generations."""
